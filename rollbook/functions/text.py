@@ -43,8 +43,9 @@ def contains_any(text: Column, phrases: Iterable[str]) -> Column:
 
 
 def percent_decoded(text: Column | str) -> Column:
-    """Undo the percent-encoding of a path, in which a plus sign is not a space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    """Undo the percent-encoding of a path. A plus sign stays, as does a percent sign that encodes nothing."""
+    protected = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
 
 
 def parse_percentage(text: Column | str) -> Column:

@@ -7,12 +7,14 @@ its own ``cells``. ``record_no`` is 0 for the header and counts the other record
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.csv_text import first_record, split_cells, split_records
+from rollbook.functions.csv_text import cell_under, first_record, split_cells, split_records
 from rollbook.functions.text import percent_decoded
-from rollbook.scaling.lookups import local_frame, lookup
+from rollbook.scaling.lookups import collect_bounded, local_frame, lookup
 from rollbook.scaling.ordering import SLICE, running_total
 from rollbook.storage import materialize
 
@@ -64,6 +66,23 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return _with_names(listing)
 
 
+def distinct_headings(records: DataFrame) -> list[str]:
+    """The headings that any of the files has, in the order in which they first stand."""
+    places = (
+        records.where("record_no = 0")
+        .selectExpr("posexplode(headings) AS (position, heading)")
+        .where("heading <> ''")
+        .groupBy("heading")
+        .agg(F.min("position").alias("position"))
+    )
+    return [heading for _, heading in sorted(collect_bounded(places.select("position", "heading"), "headings"))]
+
+
+def cell_columns(headings: Mapping[str, str]) -> list[Column]:
+    """For each column name, the cell under its heading."""
+    return [cell_under(heading).alias(name) for name, heading in headings.items()]
+
+
 def _with_names(files: DataFrame) -> DataFrame:
     segments = F.split("path", "/")
     return files.withColumns(
