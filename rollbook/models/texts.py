@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from rollbook.scaling.joins import splittable_join, spread
 from rollbook.scaling.lookups import collect_bounded, local_frame
 from rollbook.storage import materialize
 
-_HASHED_WORDS = 2**15
+_STORY_VOCABULARY = 2**16
 _THEME_VOCABULARY = 10_000
 _THEME_SCHEMA = "course string, group_name string, theme_no int, theme_words string, reflections bigint, share double"
 
@@ -43,7 +43,7 @@ def story_kind_prediction(
     def fit() -> PipelineModel:
         stages = [
             StringIndexer(inputCol="kind", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_STORY_VOCABULARY),
             NaiveBayes(),
         ]
         return Pipeline(stages=stages).fit(examples)
@@ -64,7 +64,7 @@ def shared_stories(records: Records) -> DataFrame:
     )
     stories = records.submissions.where(F.lower("module_name").contains(rules.story_module_phrase))
     return (
-        surveys.latest_submission(stories)
+        surveys.latest_submission(stories, rules)
         .join(tabs, surveys.TAB)
         .select(
             "course",

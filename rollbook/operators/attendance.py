@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import session_label
@@ -74,12 +74,7 @@ def attended_sessions(report: DataFrame) -> DataFrame:
     )
 
 
-def presence_marker(label: str) -> Column:
-    """The cell of one session's column, for a row with ``sessions``."""
-    return F.when(F.array_contains("sessions", label), PRESENT)
-
-
 def pivot_presence(report: DataFrame, labels: list[str]) -> DataFrame:
     """Exchange ``sessions`` for a column per session. Unlike ``pivot``, this needs no shuffle."""
-    markers = [presence_marker(label).alias(PRESENCE_PREFIX + label) for label in labels]
+    markers = [F.when(F.array_contains("sessions", label), PRESENT).alias(PRESENCE_PREFIX + label) for label in labels]
     return report.select("*", *markers).drop("sessions")

@@ -25,10 +25,11 @@ def free_name(name: str, taken: Iterable[str]) -> str:
 
 def table_names(headings: Iterable[str]) -> list[str]:
     """Headings as the columns of a table, in which two names must differ by more than case."""
-    names: list[str] = []
+    names: dict[str, str] = {}
     for heading in headings:
-        names.append(free_name(heading, names))
-    return names
+        name = free_name(heading, names) if heading.lower() in names else heading
+        names[name.lower()] = name
+    return list(names.values())
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

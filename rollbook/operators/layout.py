@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import contains_any
-from rollbook.operators.attendance import PRESENCE_PREFIX, presence_marker
-from rollbook.operators.columns import free_name
+from rollbook.operators.attendance import PRESENCE_PREFIX, PRESENT
+from rollbook.operators.columns import free_name, table_names
 from rollbook.operators.surveys import with_combined_positions
 from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.scaling.lookups import collect_bounded
 from rollbook.sources.tables import PROGRESS_HEADINGS
 
 ELIGIBILITY_HEADING = "Extended Survey Eligibility"
@@ -28,6 +26,8 @@ FIXED_FIELDS = {
     ELIGIBILITY_HEADING: "eligibility",
 }
 
+_NUMERIC_TYPES = {"Attendance Count": "bigint", "% Completed": "double"}
+
 
 def leading_headings(rules: Rules = DEFAULT_RULES) -> list[str]:
     """The columns that readers look at first, in their order."""
@@ -46,14 +46,18 @@ def leading_headings(rules: Rules = DEFAULT_RULES) -> list[str]:
     ]
 
 
-def further_fields(further_columns: Sequence[str]) -> dict[str, str]:
-    """Headings and fields for an export's further columns, and for credential columns that they displace."""
-    fields = {}
+def report_fields(further_columns: Sequence[str] = ()) -> dict[str, str]:
+    """The fixed headings and those of an export's further columns, each with the field that fills it.
+
+    An export's own ``Notes`` keeps its heading, and the credential sheet's becomes ``Notes_y``.
+    """
+    fields = dict(FIXED_FIELDS)
     for position, heading in enumerate(further_columns):
+        other_heading = free_name(heading, [*fields, *further_columns])
         if heading in CREDENTIAL_FIELDS:
-            fields[free_name(heading, further_columns)] = CREDENTIAL_FIELDS[heading]
-        elif heading in FIXED_FIELDS:
-            heading = free_name(heading, further_columns)
+            fields[other_heading] = fields[heading]
+        elif heading in fields:
+            heading = other_heading
         fields[heading] = f"further[{position}]"
     return fields
 
@@ -61,23 +65,24 @@ def further_fields(further_columns: Sequence[str]) -> dict[str, str]:
 def prefix_columns(modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per course, the array ``module_columns`` of its ``{module}_{heading}`` columns, in workbook order.
 
-    ``positions`` are the cells of a submission that fill a column: 0 is its time, n its nth answer.
+    ``positions`` are the cells of a submission that fill a column: 0 is a blank, 1 its time, and its answers
+    follow. The combined text counts as heading number 0.
     """
-    modules = with_combined_positions(modules, rules)
-    by_heading = (
-        modules.selectExpr("*", "posexplode(headings) AS (heading_no, heading)")
-        .where("heading <> 'email'")
+    return (
+        with_combined_positions(modules, rules)
+        .selectExpr("*", "posexplode(array_prepend(headings, 'concat_answers')) AS (heading_no, heading)")
+        .where("heading <> 'email' AND (heading_no > 0 OR combined_positions IS NOT NULL)")
         .selectExpr(
             "*",
-            """CASE WHEN heading_no < size(questions) THEN array(heading_no + 1)
-                    WHEN heading = 'Submitted At' THEN array(0) ELSE array() END AS positions""",
+            "module_name || '_' || heading AS name",
+            """CASE WHEN heading_no = 0 AND size(combined_positions) > 0 THEN transform(combined_positions, at -> at + 2)
+                    WHEN heading_no BETWEEN 1 AND size(questions) THEN array(heading_no + 1)
+                    WHEN heading = 'Submitted At' THEN array(1) ELSE array(0) END AS positions""",
         )
+        .selectExpr("course", "struct(tab_no, tab_id, heading_no, module_name, heading, name, positions) AS entry")
+        .groupBy("course")
+        .agg(F.expr("sort_array(collect_list(entry)) AS module_columns"))
     )
-    combined = modules.where("combined_positions IS NOT NULL").selectExpr(
-        "*", "-1 AS heading_no", "'concat_answers' AS heading", "transform(combined_positions, p -> p + 1) AS positions"
-    )
-    column = "struct(tab_no, tab_id, heading_no, module_name, heading, module_name || '_' || heading AS name, positions)"
-    return by_heading.union(combined).groupBy("course").agg(F.expr(f"sort_array(collect_list({column})) AS module_columns"))
 
 
 def drop_columns_matching(names: Column, words: Sequence[str]) -> Column:
@@ -86,16 +91,16 @@ def drop_columns_matching(names: Column, words: Sequence[str]) -> Column:
 
 
 def order_columns(
-    attended: DataFrame, modules: DataFrame, further_headings: Sequence[str] = (), rules: Rules = DEFAULT_RULES
+    attended: DataFrame, modules: DataFrame, fields: Sequence[str] = (), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per column of each course in ``attended``, which holds the course's attended ``sessions``.
+    """Add ``headings`` and ``module_columns`` to a frame with each course's attended ``sessions``.
 
     The leading columns come first, then each combined text beside its writer's consent to be quoted,
-    then the course rating, and then everything else. ``sources`` lists the tabs that fill a column.
+    then the course rating, and then everything else. A name stands once, at its earliest place.
     """
-    columns = F.expr("coalesce(module_columns, array())")
+    columns = F.col("module_columns")
 
-    def first_name_where(test) -> Column:
+    def first_name_where(test: Callable[[Column], Column]) -> Column:
         return F.get(drop_columns_matching(F.filter(columns, test)["name"], rules.hidden_column_words), 0)
 
     def beside_consent(combined: Column) -> Column:
@@ -107,64 +112,76 @@ def order_columns(
 
     rating_prefix = f"{rules.feedback_module}_{rules.rating_heading_prefix}"
     names = F.concat(
-        F.filter(
-            F.lit(leading_headings(rules)),
-            lambda name: name.isin(*FIXED_FIELDS) | F.array_contains(columns["name"], name),
-        ),
-        F.flatten(F.transform(F.filter(columns, lambda column: column["heading_no"] < 0), beside_consent)),
+        F.array_intersect(F.lit(leading_headings(rules)), F.concat(F.lit(list(FIXED_FIELDS)), columns["name"])),
+        F.flatten(F.transform(F.expr("filter(module_columns, entry -> entry.heading_no = 0)"), beside_consent)),
         F.array(first_name_where(lambda column: column["name"].startswith(rating_prefix))),
-        F.lit(["Started At", *further_headings]),
-        F.transform("sessions", lambda label: F.concat(F.lit(PRESENCE_PREFIX), label)),
+        F.lit(["Started At", *(heading for heading in fields if heading not in FIXED_FIELDS)]),
+        F.expr(f"transform(sessions, label -> '{PRESENCE_PREFIX}' || label)"),
         columns["name"],
         F.array(F.when(~F.col("course").contains(rules.exempt_term), ELIGIBILITY_HEADING)),
     )
-    header = F.array_distinct(drop_columns_matching(F.array_compact(names), rules.hidden_column_words))
     return (
         attended.join(prefix_columns(modules, rules), "course", "left")
-        .select("course", columns.alias("columns"), F.posexplode(header).alias("position", "column_name"))
-        .selectExpr(
-            "course",
-            "position + 1 AS column_no",
-            "column_name",
-            "transform(filter(columns, c -> c.name = column_name), c -> struct(c.tab_id, c.positions)) AS sources",
-        )
+        .withColumn("module_columns", F.expr("coalesce(module_columns, array())"))
+        .withColumn("headings", F.array_distinct(drop_columns_matching(F.array_compact(names), rules.hidden_column_words)))
     )
 
 
-@dataclass(frozen=True)
-class Layout:
-    """One course's columns: their ``headings``, and the ``cells`` that fill them from a nested row."""
-
-    headings: list[str]
-    cells: list[Column]
-
-    def widen(self, rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
-        """Spread the course's nested rows into its columns, under their headings or other names."""
-        return rows.select(self.cells).toDF(*(self.headings if names is None else names))
+def locate_cells(ordered: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Exchange ``module_columns`` for ``places``, which say for each heading where a row has its text.
 
+    A row is seen as a list of parts: its fields, its marks for the course's ``sessions``, and its
+    submission to each of the course's ``tabs``. A place is a part and a position in it.
+    """
+    return (
+        ordered.withColumns({"fields": F.lit(list(fields)), "tabs": F.array_distinct("module_columns.tab_id")})
+        .selectExpr("*", f"transform(sessions, label -> '{PRESENCE_PREFIX}' || label) AS session_headings")
+        .selectExpr(
+            "course",
+            "headings",
+            "sessions",
+            "tabs",
+            """CAST(transform(headings, heading -> CASE
+                WHEN array_contains(fields, heading) THEN array((0L, array_position(fields, heading) - 1))
+                WHEN array_contains(session_headings, heading)
+                    THEN array((1L, array_position(session_headings, heading) - 1))
+                ELSE flatten(transform(
+                    filter(module_columns, entry -> entry.name = heading),
+                    entry -> transform(entry.positions, at -> (array_position(tabs, entry.tab_id) + 1, at + 0L))
+                ))
+            END) AS array<array<struct<part: int, position: int>>>) AS places""",
+        )
+    )
 
-def collect_layouts(ordered_columns: DataFrame, further: Mapping[str, str]) -> dict[str, Layout]:
-    """Turn the result of ``order_columns`` into a projection per course."""
-    fields = {**FIXED_FIELDS, **further}
-    layouts: dict[str, Layout] = {}
-    for column in sorted(collect_bounded(ordered_columns, "report columns")):
-        layout = layouts.setdefault(column.course, Layout([], []))
-        layout.headings.append(column.column_name)
-        layout.cells.append(_cell(column, fields))
-    return layouts
 
+def fill_cells(rows: DataFrame, layouts: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Add ``cells``, a nested row's text under each of its course's headings.
 
-def _cell(column: Row, fields: Mapping[str, str]) -> Column:
-    if column.column_name in fields:
-        return F.expr(fields[column.column_name])
-    if not column.sources:
-        return presence_marker(column.column_name.removeprefix(PRESENCE_PREFIX))
-    by_tab = ", ".join(_submission_cell(tab_id, positions) for tab_id, positions in column.sources)
-    return F.expr(f"coalesce({by_tab})")
+    A cell with several places, which is a combined text or a column of several tabs, joins those that exist.
+    """
+    field_texts = ", ".join(f"string({field})" for field in fields.values())
+    text = "parts[place.part][place.position]"
+    return (
+        rows.join(layouts.selectExpr("course", "sessions AS labels", "tabs", "places"), "course")
+        .selectExpr(
+            "* EXCEPT (labels, tabs)",
+            f"""concat(
+                array(array({field_texts})),
+                array(transform(labels, label -> if(array_contains(sessions, label), '{PRESENT}', NULL))),
+                transform(tabs, tab -> submissions[tab])
+            ) AS parts""",
+        )
+        .selectExpr(
+            "* EXCEPT (parts, places)",
+            f"""transform(places, cell -> CASE
+                WHEN size(cell) = 1 THEN parts[cell[0].part][cell[0].position]
+                WHEN exists(cell, place -> {text} IS NOT NULL) THEN array_join(transform(cell, place -> {text}), ' ')
+            END) AS cells""",
+        )
+    )
 
 
-def _submission_cell(tab_id: int, positions: list[int]) -> str:
-    cells = [f"submissions[{tab_id}L][{position}]" for position in positions]
-    if len(cells) == 1:
-        return cells[0]
-    return f"if(submissions[{tab_id}L] IS NULL, NULL, concat_ws({', '.join([repr(' '), *cells])}))"
+def widen(rows: DataFrame, headings: Sequence[str], *kept: str) -> DataFrame:
+    """Spread ``cells`` into a column per heading, after the ``kept`` columns."""
+    cells = [f"{_NUMERIC_TYPES.get(heading, 'string')}(cells[{position}])" for position, heading in enumerate(headings)]
+    return rows.selectExpr(*kept, *cells).toDF(*table_names([*kept, *headings]))

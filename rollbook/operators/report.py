@@ -1,8 +1,8 @@
 """The master report: progress, group, attendance, answers and credentials side by side.
 
 Each course's report has its own hundred or more columns. The rows of all courses are nevertheless
-built in one plan, in a nested form with an array of sessions and a map of submissions. Only the writers
-spread them into columns; see ``layout``.
+built in one plan, in a nested form with an array of sessions and a map of submissions. ``layout`` turns
+these into an array of cells, which only the writers spread into columns.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def distinct_submissions(submissions: DataFrame) -> DataFrame:
 def join_modules(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Put each learner's modules side by side, in one row per choice of one submission from each.
 
-    ``submissions`` maps a tab to its cells, which are the time followed by the answers. One aggregation
+    ``submissions`` maps a tab to its cells, which are a blank, the time and the answers. One aggregation
     replaces a join per module, and no row holds more than one submission per module.
     """
     module = F.col("module_name")
@@ -83,7 +83,7 @@ def join_modules(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFA
         .transform(with_eligibility, modules, rules)
         .select(
             *LEARNER_MODULE,
-            F.expr("struct(tab_id, concat(array(submitted_at), answers)) AS entry"),
+            F.expr("struct(tab_id, concat(array('', submitted_at), answers)) AS entry"),
             F.when(module == rules.request_module, F.col("submitted_at")).alias("requested_at"),
             F.when(module == rules.feedback_module, F.col("rating")).alias("rating"),
             ((module == rules.welcome_module) & F.col("eligible")).alias("eligible"),
@@ -112,9 +112,8 @@ def attach_answers(report: DataFrame, answers: DataFrame, rules: Rules = DEFAULT
 
 
 def sort_report(report: DataFrame) -> DataFrame:
-    """Order one course's nested rows by email. The other keys only make a rerun give the same order."""
-    tie_breakers = [*PROGRESS_HEADINGS, "further", "credential_status", "notes"]
-    return report.orderBy("email", "group_name", *tie_breakers, F.sort_array(F.map_entries("submissions")))
+    """Order one course's rows by email. The hash of the ``cells`` only makes a rerun give the same order."""
+    return report.orderBy("email", "group_name", F.xxhash64("cells"))
 
 
 def _into_combinations(submissions: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from rollbook.functions.text import contains_any
 from rollbook.functions.times import format_submitted_at, parse_submitted_at
 from rollbook.operators.courses import course_tabs
 from rollbook.rules import DEFAULT_RULES, Rules
+from rollbook.scaling.joins import splittable_join
 
 TAB = ["course", "tab_id"]
 LEARNER_MODULE = ["course", "module_name", "email"]
@@ -83,16 +84,17 @@ def latest_timestamp(submissions: DataFrame) -> DataFrame:
     )
 
 
-def latest_submission(submissions: DataFrame) -> DataFrame:
-    """Keep each learner's latest submissions to each module, all ties included.
+def latest_submission(submissions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Keep each learner's latest submissions to each module, with all ties unless the rules say otherwise.
 
     Unreadable times come before readable ones and tie with each other. A ranking window would send all
     rows of a shared address to one task. Here the latest times are aggregated from a narrow scan, and the
     time is part of the join key, so such an address spreads over all tasks.
     """
-    timed = submissions.selectExpr("*", f"{_SORTABLE_TIME} AS _time")
+    time = _SORTABLE_TIME if rules.keep_ties else f"struct({_SORTABLE_TIME}, row_id)"
+    timed = submissions.selectExpr("*", f"{time} AS _time")
     latest_times = timed.groupBy(LEARNER_MODULE).agg(F.max("_time").alias("_time"))
-    return timed.join(latest_times, [*LEARNER_MODULE, "_time"]).drop("_time")
+    return splittable_join(timed, latest_times, [*LEARNER_MODULE, "_time"]).select(submissions.columns)
 
 
 def current_submission(submissions: DataFrame, *columns: str) -> DataFrame:

@@ -10,7 +10,8 @@ from rollbook.plans.records import Records, Source
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.scaling.joins import spread
 from rollbook.sinks.snapshots import write_run_log
-from rollbook.sources.csv_files import list_files, parse_csv_texts, scan_csv_folder
+from rollbook.sources.csv_files import parse_csv_texts, scan_csv_folder
+from rollbook.sources.files import list_files
 
 
 def new_downloads(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that turn folders of CSV files into input tables."""
+"""Jobs that turn folders of CSV files and of mail into input tables."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.session import concurrently
 from rollbook.sinks.snapshots import overwrite_table, write_run_log
 from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_csv_folder
+from rollbook.sources.files import scan_files, with_names
 from rollbook.sources.tables import PROGRESS_HEADINGS
 from rollbook.storage import materialize
 
@@ -94,6 +95,23 @@ def import_workbooks(spark: SparkSession, folder: str, tables_dir: OutputDir = N
     return account_for_cells(parsed)
 
 
+def import_mail(spark: SparkSession, folder: str, tables_dir: OutputDir = None) -> DataFrame:
+    """Write ``mailbox`` from the MIME files ``{folder}/{course}/{any name}``, and return each course's count.
+
+    All messages count as unread, and as received when their file was saved.
+    """
+    table = f"{output_root(spark, tables_dir)}/mailbox.parquet"
+    mailbox = with_names(scan_files(spark, folder)).selectExpr(
+        "xxhash64(folder_name, file_name) AS message_id",
+        "folder_name AS course",
+        "saved_at AS received_at",
+        "false AS seen",
+        "string(content) AS raw_message",
+    )
+    overwrite_table(mailbox, table)
+    return spark.read.schema(mailbox.schema).parquet(table).groupBy("course").agg(F.count("*").alias("messages"))
+
+
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed records of ``{folder}/{workbook_url}/{tab_no}.{tab_id}_{title}.csv``, with those four values.
 

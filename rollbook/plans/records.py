@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ class Records:
 
     def checked(self, *names: str) -> Records:
         """The same records, after making sure that these tables have their required columns."""
-        return Records(self.tables.checked(*names), self.rules, self.course)
+        return replace(self, tables=self.tables.checked(*names))
 
     def prepared(self, *views: str) -> Records:
         """Compute these small views side by side now, rather than one after another when they are used."""
@@ -58,8 +58,11 @@ class Records:
         return self
 
     def with_exports(self, progress_rows: DataFrame, roster_rows: DataFrame) -> Records:
-        """The same records with other course folders."""
-        return Records(self.tables.using(progress_rows=progress_rows, roster_rows=roster_rows), self.rules, self.course)
+        """The same records with other course folders. What is known about the workbooks is kept."""
+        other = replace(self, tables=self.tables.using(progress_rows=progress_rows, roster_rows=roster_rows))
+        for view in vars(self).keys() & {"sessions", "modules"}:
+            setattr(other, view, getattr(self, view))
+        return other
 
     def table(self, name: str) -> DataFrame:
         """An input table, narrowed to the chosen course if it names courses."""
@@ -84,10 +87,15 @@ class Records:
         """The configured courses, and whether the platform lists them."""
         return courses.validate_courses(self.courses, self.table("course_catalog"))
 
+    @cached_property
+    def listing(self) -> DataFrame:
+        """Just the name of each configured course and whether it is listed."""
+        return lookup(self.settings.select("course", "listed"))
+
     @cached_property
     def listed_courses(self) -> DataFrame:
         """The names of the configured courses that the platform lists."""
-        return lookup(self.settings.where("listed").select("course"))
+        return self.listing.where("listed").select("course")
 
     @cached_property
     def roles(self) -> DataFrame:
@@ -178,7 +186,7 @@ class Records:
     @cached_property
     def latest_submissions(self) -> DataFrame:
         """Each learner's latest submissions to each module."""
-        return surveys.latest_submission(self.submissions)
+        return surveys.latest_submission(self.submissions, self.rules)
 
     def submissions_to(self, module: str) -> DataFrame:
         """The submissions to one module."""

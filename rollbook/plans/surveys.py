@@ -49,7 +49,8 @@ def latest_answers(spark: SparkSession, source: Source) -> DataFrame:
 def combined_answers(spark: SparkSession, source: Source) -> DataFrame:
     """The reflective answers of each latest submission, merged into one text."""
     records = Records.open(spark, source)
-    latest = surveys.latest_submission(surveys.in_reflective_modules(records.submissions, records.rules))
+    reflective = surveys.in_reflective_modules(records.submissions, records.rules)
+    latest = surveys.latest_submission(reflective, records.rules)
     combined = surveys.with_combined_answers(latest, records.modules, records.rules)
     return combined.select("course", "row_id", "module_name", "email", "concat_answers")
 
@@ -59,7 +60,7 @@ def survey_eligibility(spark: SparkSession, source: Source) -> DataFrame:
     records = Records.open(spark, source).prepared("current_exports", "modules")
     rules = records.rules
     welcome = surveys.with_eligibility(records.submissions_to(rules.welcome_module), records.modules, rules)
-    verdicts = surveys.latest_submission(welcome).select(*LEARNER, "eligible").distinct()
+    verdicts = surveys.latest_submission(welcome, rules).select(*LEARNER, "eligible").distinct()
     return (
         records.grouped_learners.join(verdicts, LEARNER, "left")
         .select(*LEARNER, eligibility_flag(F.col("course"), F.col("eligible"), rules).alias("eligibility"))

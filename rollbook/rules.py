@@ -96,6 +96,10 @@ class Rules:
     consent_heading_prefix: str = "Thank"
     combine_rules: tuple[CombineRule, ...] = COMBINE_RULES
 
+    # Whether submissions made in the same second all count as the latest. They multiply a learner's
+    # report rows across modules; otherwise the one with the greatest row id stands alone.
+    keep_ties: bool = True
+
     # The extended survey. It was not offered in courses whose name holds the exempt term.
     study_level: EligibilityTest = STUDY_LEVEL
     residency: EligibilityTest = RESIDENCY

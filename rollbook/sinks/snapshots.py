@@ -8,8 +8,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
-from rollbook.storage import list_names
-
 # Plain CSV as spreadsheets read it. Spark's defaults escape quotes with a backslash and trim cells.
 CSV_DIALECT = {
     "header": "true",
@@ -53,15 +51,12 @@ def write_run_log(frame: DataFrame, root: str, course: str | None) -> DataFrame:
 def replace_courses(frame: DataFrame, root: str, courses: Iterable[str], file_format: str = "parquet") -> None:
     """Replace the folders of these courses in one job, and leave those of other courses alone.
 
-    Spark replaces only the partitions that get rows, so a course that had rows and now has none is
-    emptied separately.
+    Spark replaces only the partitions that get rows, so a course without any is emptied separately.
     """
-    before = {f"{root}/{name}" for name in list_names(frame.sparkSession, root)}
-    replaced = {course for course in courses if course_folder(root, course) in before}
     written = Observation()
-    observed = frame.observe(written, F.collect_set("course").alias("courses")) if replaced else frame
+    observed = frame.observe(written, F.collect_set("course").alias("courses"))
     _writer(observed, file_format).option("partitionOverwriteMode", "dynamic").partitionBy("course").save(root)
-    for course in replaced and replaced - set(written.get.get("courses", ())):
+    for course in set(courses).difference(written.get["courses"]):
         _writer(frame.drop("course").limit(0), file_format).save(course_folder(root, course))
 
 

@@ -13,25 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import cell_under, first_record, split_cells, split_records
-from rollbook.functions.text import percent_decoded
-from rollbook.scaling.lookups import collect_bounded, local_frame, lookup
+from rollbook.scaling.lookups import collect_bounded, lookup
 from rollbook.scaling.ordering import SLICE, running_total
+from rollbook.sources.files import scan_files, with_names
 from rollbook.storage import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
-_SCAN_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "lineSep": "\n",
-    # Hadoop's checksummed local file system cannot open a file with a colon in its name.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-_FILE = (
-    "_metadata.file_path AS path",
-    "TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * unix_micros(_metadata.file_modification_time)"
-    " AS saved_at",
-)
+_FILE = ["path", "folder_name", "file_name", "saved_at"]
 
 
 def parse_csv_texts(files: DataFrame) -> DataFrame:
@@ -50,20 +39,12 @@ def scan_csv_folder(spark: SparkSession, folder: str | list[str], whole_file_byt
     Files up to ``whole_file_bytes`` are parsed in one piece, without a shuffle. Larger ones are divided
     between tasks, although their cells may hold line breaks. ``saved_at`` is in UTC.
     """
-    reader = spark.read.options(**_SCAN_OPTIONS)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    texts = reader.format("binaryFile").load(folder)
-    records = parse_csv_texts(texts.where(~is_large).selectExpr(*_FILE, "string(content) AS csv_text"))
-    if not texts.where(is_large).isEmpty():
-        records = records.unionByName(_parse_lines(reader.text(folder).where(is_large)))
-    return _with_names(records)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's own listing of a folder. Unlike a scan, it includes the files that have no bytes."""
-    paths = spark.read.options(**_SCAN_OPTIONS).format("binaryFile").load(folder).inputFiles()
-    listing = local_frame(spark, [(path.replace(":///", ":/", 1),) for path in paths], "path string")
-    return _with_names(listing)
+    is_large = F.col("file_size") > whole_file_bytes
+    files = scan_files(spark, folder)
+    records = parse_csv_texts(with_names(files.where(~is_large)).selectExpr(*_FILE, "string(content) AS csv_text"))
+    if files.where(is_large).isEmpty():
+        return records
+    return records.unionByName(_parse_lines(scan_files(spark, folder, "text").where(is_large)))
 
 
 def distinct_headings(records: DataFrame) -> list[str]:
@@ -83,16 +64,6 @@ def cell_columns(headings: Mapping[str, str]) -> list[Column]:
     return [cell_under(heading).alias(name) for name, heading in headings.items()]
 
 
-def _with_names(files: DataFrame) -> DataFrame:
-    segments = F.split("path", "/")
-    return files.withColumns(
-        {
-            "folder_name": percent_decoded(F.element_at(segments, -2)),
-            "file_name": percent_decoded(F.element_at(segments, -1)),
-        }
-    )
-
-
 def _parse_lines(scan: DataFrame) -> DataFrame:
     """Put records together from the lines of a scan that splits files anywhere.
 
@@ -100,8 +71,9 @@ def _parse_lines(scan: DataFrame) -> DataFrame:
     count of quotes finds the records. This needs well-formed quoting.
     """
     lines = scan.selectExpr(
-        *_FILE,
-        f"_metadata.file_block_start AS {SLICE}",
+        "path",
+        "saved_at",
+        f"block_start AS {SLICE}",
         "monotonically_increasing_id() AS line_no",
         "value AS line",
         """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
@@ -122,5 +94,5 @@ def _parse_lines(scan: DataFrame) -> DataFrame:
         .union(joined)
         .select(*record, split_cells(F.regexp_replace("line", r"\r\z", "")).alias("cells"))
     )
-    headers = lookup(records.where("record_no = 0").selectExpr("path", "cells AS headings"))
+    headers = lookup(with_names(records.where("record_no = 0").selectExpr("path", "cells AS headings")))
     return records.join(headers, "path")

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.columns import quoted, table_names
+from rollbook.errors import MissingColumnError
+from rollbook.operators.columns import table_names
 from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_csv_folder
 from rollbook.sources.tables import require_columns
 
@@ -42,15 +43,13 @@ def read_course_config(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_routing_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """The table ``group_routing``, from a sheet with the column ``Group`` and a column per course."""
-    sheet = scan_table(spark, path, ["row_no", "Group"])
-    cells = [
-        F.struct(F.lit(course).alias("course"), F.col(quoted(course)).alias("cell")) for course in sheet.columns if course not in ("row_no", "Group")
-    ]
-    return sheet.select(
-        "row_no",
-        F.col("Group").alias("group_name"),
-        F.array(cells).cast("array<struct<course: string, cell: string>>").alias("cells"),
+    """The table ``group_routing``, from a CSV sheet with the column ``Group`` and a column per course."""
+    records = scan_csv_folder(spark, path)
+    if "Group" not in distinct_headings(records):
+        raise MissingColumnError(f"{path} lacks the column 'Group'.")
+    cells = "filter(zip_with(headings, cells, (course, cell) -> struct(course, cell)), entry -> entry.course <> 'Group')"
+    return records.where("record_no > 0").select(
+        F.col("record_no").alias("row_no"), *cell_columns({"group_name": "Group"}), F.expr(cells).alias("cells")
     )
 
 

@@ -13,6 +13,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = "-- uses:"
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states this job's result. Jobs that estimate or learn have no statement."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """One self-contained statement, with those that it builds on as common table expressions."""
     steps: dict[str, str] = {}

@@ -29,13 +29,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute a frame once and continue from its written copy.
+def materialize(frame: DataFrame, *partition_by: str, session: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once and continue from its written copy, in its own session or another.
 
     The copy outlives any executor, ends the lineage and gives the optimizer a true size. It lies in a
     folder made for it alone, which is removed when the application ends.
     """
-    spark = frame.sparkSession
+    spark = session or frame.sparkSession
     folder = new_folder(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(folder)
     file_system, path = _locate(spark, folder)

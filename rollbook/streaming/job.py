@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.plans.records import Records, Source
+from rollbook.scaling.lookups import local_frame
 from rollbook.sinks.keyed_table import KeyedTable
+from rollbook.storage import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -44,16 +45,24 @@ class StreamJob:
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store the rows of a streaming aggregate as they change, and return the table."""
         table = KeyedTable(self.records.spark, f"{self.folder}/table", aggregate.schema, keys)
-        writer = aggregate.writeStream.outputMode("update")
-        self._run(writer.foreachBatch(_evaluated_once(lambda rows, batch: table.replace(rows, batch))))
+        # A batch that is replayed after a stop stores the same totals again, which changes nothing.
+        self._run(aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.replace(rows)))
         return table.read()
 
-    def merge(self, stream: DataFrame, schema: StructType, keys: Sequence[str], prepare: Step, combine: Step) -> DataFrame:
-        """Turn each batch into table rows with ``prepare``, ``combine`` them with the stored ones, and return the table."""
-        table = KeyedTable(self.records.spark, f"{self.folder}/table", schema, keys)
-        self._run(
-            stream.writeStream.foreachBatch(_evaluated_once(lambda rows, batch: table.merge(prepare(rows), combine, batch)))
-        )
+    def merge(
+        self, stream: DataFrame, keys: Sequence[str], combine: Step, prepare: Step = lambda batch: batch
+    ) -> DataFrame:
+        """``prepare`` table rows from each batch, ``combine`` them with the stored ones, and return the table."""
+        spark = self.records.spark
+        schema = combine(prepare(local_frame(spark, [], stream.schema))).schema
+        table = KeyedTable(spark, f"{self.folder}/table", schema, keys)
+
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
+            # Writing the batch down runs its plan exactly once, so that its state is committed even if the
+            # table has the batch already. The merge then runs outside the stream, with adaptive execution.
+            table.merge(prepare(materialize(rows, session=spark)), combine, f"batch-{batch_id}")
+
+        self._run(stream.writeStream.foreachBatch(on_batch))
         return table.read()
 
     def _run(self, writer: DataStreamWriter) -> None:
@@ -62,17 +71,3 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def _evaluated_once(store: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
-    """Run a batch's plan exactly once, so that its state is committed even if the table already has the batch."""
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            rows.write.format("noop").mode("overwrite").save()
-            store(rows, f"batch-{batch_id}")
-        finally:
-            rows.unpersist()
-
-    return on_batch

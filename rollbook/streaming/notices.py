@@ -57,7 +57,7 @@ def notice_download_stream(
     downloads = finished_downloads(job.arrivals("downloads"), job.records.rules)
     matches = _timely_downloads(notices, downloads, tolerated_delay)
     rows = matches.unionByName(notices.select("message_id", "course", "received_at"), allowMissingColumns=True)
-    return job.merge(rows, rows.schema, ["message_id"], prepare=lambda batch: batch, combine=_without_refuted_misses)
+    return job.merge(rows, ["message_id"], combine=_without_refuted_misses)
 
 
 def _classified(job: StreamJob) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollbook.functions.times import interval_start
 from rollbook.operators import LEARNER
@@ -18,10 +17,6 @@ from rollbook.streaming.job import StreamJob
 SITTING_GAP_MINUTES = 30
 MAX_SITTING_DELAY = "INTERVAL 30 DAYS"
 
-_SITTINGS = (
-    "course string, email string, started_at timestamp_ntz, ended_at timestamp_ntz, submissions bigint, modules array<string>"
-)
-_PARTNER_DAYS = "course string, group_name string, activity_date date, submissions bigint, learners bigint"
 _PARTNER_DAY = ["course", "group_name", "activity_date"]
 
 
@@ -37,7 +32,7 @@ def latest_submission_stream(
     rows = with_combined_answers(_submissions(job), job.records.modules, job.records.rules).select(
         "course", "row_id", "module_name", "email", "submitted_ts", "concat_answers"
     )
-    return job.merge(rows, rows.schema, LEARNER_MODULE, prepare=lambda batch: batch, combine=latest_submission)
+    return job.merge(rows, LEARNER_MODULE, combine=lambda stack: latest_submission(stack, job.records.rules))
 
 
 def study_sittings_stream(
@@ -54,7 +49,7 @@ def study_sittings_stream(
         .where(f"loaded_at BETWEEN submitted_ts AND submitted_ts + {MAX_SITTING_DELAY}")
         .select(*LEARNER_MODULE, "submitted_ts")
     )
-    sittings = job.merge(timely, StructType.fromDDL(_SITTINGS), LEARNER, prepare=half_hour_stints, combine=unite_stints)
+    sittings = job.merge(timely, LEARNER, prepare=half_hour_stints, combine=unite_stints)
     return sittings.withColumn("modules", F.size("modules").cast("bigint"))
 
 
@@ -126,7 +121,7 @@ def partner_activity_stream(
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(_PARTNER_DAY).agg(*(F.sum(name).alias(name) for name in ("submissions", "learners")))
 
-    return job.merge(marks, StructType.fromDDL(_PARTNER_DAYS), _PARTNER_DAY, prepare=credit_partners, combine=add_up)
+    return job.merge(marks, _PARTNER_DAY, prepare=credit_partners, combine=add_up)
 
 
 def _submissions(job: StreamJob) -> DataFrame:
