@@ -16,9 +16,12 @@ _SKETCH_BITS = 14
 
 
 def activities(records: Records) -> DataFrame:
-    """One ``(course, email, active_at)`` per activity."""
+    """One ``(course, email, active_at)`` per check-in and submission with an email.
+
+    Unreadable times are left in as nulls, which aggregates skip. A filter would parse every time twice.
+    """
     checkins = records.attendance_log.selectExpr(*LEARNER, "checked_in_at AS active_at").where("email <> ''")
-    return checkins.union(records.submissions.select(*LEARNER, "submitted_ts")).where("active_at IS NOT NULL")
+    return checkins.union(records.submissions.select(*LEARNER, "submitted_ts"))
 
 
 def weekly_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,7 +51,8 @@ def active_learners_approx(spark: SparkSession, source: Source) -> DataFrame:
     return (
         activities(records)
         .groupBy("course", week_start("active_at").alias("week"))
-        .agg(F.count("*").alias("activities"), F.hll_sketch_agg("email", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("active_at").alias("activities"), F.hll_sketch_agg("email", _SKETCH_BITS).alias("sketch"))
+        .where("activities > 0")
         .cube("course", "week")
         .agg(F.sum("activities").alias("activities"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("learners"))
         .selectExpr("course", "string(week) AS week_start", "activities", "learners")

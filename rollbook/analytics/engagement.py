@@ -144,9 +144,8 @@ def inactive_learners(spark: SparkSession, source: Source, silent_days: int = 21
     last_activity = (
         activities(records)
         .join(report_times, "course")
-        .where("active_at <= saved_at")
         .groupBy(LEARNER)
-        .agg(F.max("active_at").alias("last_active_at"))
+        .agg(F.expr("max(if(active_at <= saved_at, active_at, NULL)) AS last_active_at"))
     )
     idle_seconds = seconds_between(F.col("last_active_at"), F.col("saved_at"))
     silent = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import folded
@@ -10,7 +10,7 @@ from rollbook.operators import LEARNER
 from rollbook.operators.columns import union_by_name
 from rollbook.operators.rosters import count_groups
 from rollbook.plans.records import Records, Source
-from rollbook.scaling.joins import splittable_join, spread
+from rollbook.scaling.joins import shuffle_tasks, splittable_join
 from rollbook.storage import materialize
 
 
@@ -61,40 +61,62 @@ def nearest_emails(unknown: DataFrame, known: DataFrame) -> DataFrame:
     character, and only the first email under a pattern is kept. An unknown one looks up itself, itself with
     a character dropped, and itself with a blank put in or in place of a character. That finds every match
     at a cost in proportion to the emails' length, however alike they all are.
+
+    One edit leaves one half of an email intact, so only emails that share a half with the other side are
+    spread into patterns.
     """
+    known_halves = _halves(known, "array(0)")
+    unknown_halves = _halves(unknown, "array(-1, 0, 1)")
     filed = (
-        _cuts(known)
-        .selectExpr("course", "email", f"if(cut = 0, {_whole('address')}, {_blanked('before', 'after')}) AS pattern")
-        .groupBy("course", "pattern")
+        _cuts(known_halves, unknown_halves)
+        .selectExpr("course", "email", "if(cut = 0, '=' || address, cut || '?' || before || after) AS pattern")
+        .groupBy(*_digest("course", "pattern"))
         .agg(F.min("email").alias("suggested_email"))
     )
-    inserted = _blanked("left(address, cut)", "after")
-    dropped = _whole("before || after")
-    replaced = _blanked("before", "after")
-    sought = _cuts(unknown).selectExpr(
-        *LEARNER, f"stack(3, {inserted}, 1, {replaced}, 1, {dropped}, least(cut, 1)) AS (pattern, edits)"
+    sought = _cuts(unknown_halves, known_halves).selectExpr(
+        *LEARNER,
+        """CASE WHEN growth = 1 THEN (cut + 1) || '?' || address
+                WHEN growth = -1 OR cut = 0 THEN '=' || before || after
+                ELSE cut || '?' || before || after END AS pattern""",
+        "int(growth = 1 OR cut > 0) AS edits",
     )
+    # Spark takes an exploded table to be as small as its source, and would broadcast the patterns.
     return (
-        sought.join(filed, ["course", "pattern"])
+        sought.select(*_digest("course", "pattern"), *LEARNER, "edits")
+        .join(filed.hint("merge"), ["digest_0", "digest_1"])
         .groupBy(LEARNER)
         .agg(F.min(F.struct("edits", "suggested_email")).alias("best"))
         .select(*LEARNER, "best.suggested_email", "best.edits")
     )
 
 
-def _cuts(emails: DataFrame) -> DataFrame:
-    """The text before and after each character of the folded email; cut 0 is at no character."""
+def _halves(emails: DataFrame, growths: str) -> DataFrame:
+    """For each ``growth`` in length, the two halves that a known email of that length could share with this one."""
     return (
-        spread(emails, "email")
-        .select(*LEARNER, folded("email").alias("address"))
-        .selectExpr("*", "explode(sequence(0, length(address))) AS cut")
-        .selectExpr("*", "left(address, cut - 1) AS before", "substr(address, cut + 1) AS after")
+        emails.select(*LEARNER, folded("email").alias("address"), F.explode(F.expr(growths)).alias("growth"))
+        .selectExpr("*", "length(address) + growth AS size")
+        .selectExpr(
+            "*",
+            """explode(array(
+                xxhash64(course, size, 'left', left(address, size div 2)),
+                xxhash64(course, size, 'right', right(address, size - size div 2))
+            )) AS half""",
+        )
     )
 
 
-def _whole(text: str) -> str:
-    return f"unhex(md5('=' || {text}))"
+def _cuts(halves: DataFrame, other_halves: DataFrame) -> DataFrame:
+    """For the emails that share a half, the text before and after each character; cut 0 is at no character."""
+    return (
+        splittable_join(halves, other_halves.select("half").distinct(), ["half"])
+        .repartition(shuffle_tasks(halves), *LEARNER)
+        .select(*LEARNER, "address", "growth")
+        .distinct()
+        .selectExpr("*", "explode(sequence(0, length(address))) AS cut")
+        .selectExpr("*", "left(address, cut - 1) AS before", "substr(address, cut + 1) AS after")
+    )
 
 
-def _blanked(before: str, after: str) -> str:
-    return f"unhex(md5(length({before}) || '?' || {before} || {after}))"
+def _digest(*columns: str) -> list[Column]:
+    """128 bits that stand for a pattern in the shuffle, however long the email is."""
+    return [F.xxhash64(F.lit(seed), *columns).alias(f"digest_{seed}") for seed in range(2)]

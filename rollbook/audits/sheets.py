@@ -9,12 +9,11 @@ from rollbook.functions.names import is_finished
 from rollbook.functions.text import title_case
 from rollbook.operators.columns import union_by_name
 from rollbook.operators.notices import read_notices
-from rollbook.operators.routing import exportable_groups, participant_groups
+from rollbook.operators.routing import ROSTER, exportable_groups, participant_groups
 from rollbook.operators.surveys import tab_questions
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.joins import splittable_join
 
-_ROSTER = ["course", "roster_name"]
 _QUESTION = ["module_name", "question"]
 
 
@@ -26,9 +25,9 @@ def routing_audit(spark: SparkSession, source: Source) -> DataFrame:
     catalog = exportable_groups(records.table("group_catalog"))
     findings = {
         "no_folder": records.partners.where("folder_id IS NULL"),
-        "no_roster": roles.join(rostered, _ROSTER, "left_anti"),
+        "no_roster": roles.join(rostered, ROSTER, "left_anti"),
         "not_in_catalog": participant_groups(roles).join(catalog, "group_name", "left_anti"),
-        "not_routed": rostered.join(roles, _ROSTER, "left_anti").withColumnRenamed("roster_name", "group_name"),
+        "not_routed": rostered.join(roles, ROSTER, "left_anti").withColumnRenamed("roster_name", "group_name"),
     }
     return union_by_name(
         groups.select("course", "group_name", F.lit(finding).alias("finding")) for finding, groups in findings.items()

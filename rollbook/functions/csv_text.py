@@ -8,14 +8,21 @@ take linear time and constant stack.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import contains_any
+
 _QUOTED = r'(?:"[^"]*+")++'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
 _CELL_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?+,'
 
+# Stands between cells while their quotes are doubled. Like a MIME boundary it is random, so no cell holds it.
+_BOUNDARY = f"<{secrets.token_urlsafe(12)}>"
+
 
 def split_records(text: Column | str) -> Column:
     """The records of a CSV text, without empty lines and without a leading byte-order mark."""
@@ -30,7 +37,8 @@ def first_record(text: Column | str) -> Column:
 def split_cells(record: Column | str) -> Column:
     """A record's cells, unquoted and untrimmed."""
     contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_CONTENT), 1)
-    return F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    unquoted = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    return F.when(F.contains(record, F.lit('"')), unquoted).otherwise(F.split(record, ","))
 
 
 def cell_under(heading: str, headings: Column | str = "headings", cells: Column | str = "cells") -> Column:
@@ -40,11 +48,12 @@ def cell_under(heading: str, headings: Column | str = "headings", cells: Column
 
 
 def join_cells(cells: Column | str) -> Column:
-    """The record that holds these cells, quoted where they need it. Null cells are empty."""
-
-    def enclosed(cell: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), in_quotes).otherwise(cell)
-
-    # A lone empty cell is quoted, or the record would read as an empty line.
-    return F.regexp_replace(F.array_join(F.transform(cells, enclosed), ",", ""), r"\A\z", '""')
+    """The record that holds these cells. Null cells are empty.
+
+    If any cell needs quotes, all get them. That takes a few passes over the whole record, which is many
+    times faster than a test per cell. A lone empty cell is quoted too, or it would read as an empty line.
+    """
+    marked = F.array_join(cells, _BOUNDARY, "")
+    inner = F.replace(F.replace(marked, F.lit('"'), F.lit('""')), F.lit(_BOUNDARY), F.lit('","'))
+    needs_quotes = contains_any(marked, '",\r\n') | (marked == "")
+    return F.when(needs_quotes, F.concat(F.lit('"'), inner, F.lit('"'))).otherwise(F.array_join(cells, ",", ""))

@@ -65,8 +65,13 @@ def attach_attendance(report: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def attended_sessions(report: DataFrame) -> DataFrame:
-    """Per course of a report, the sorted ``sessions`` that any of its learners attended."""
+def attended_sessions(learners: DataFrame, log: DataFrame) -> DataFrame:
+    """Per course of these distinct learners, the sorted ``sessions`` that any of them attended."""
+    return sessions_by_course(learners.join(count_sessions(log), LEARNER, "left"))
+
+
+def sessions_by_course(report: DataFrame) -> DataFrame:
+    """Unite the ``sessions`` of a report's rows by course."""
     return (
         report.select("course", F.explode_outer("sessions").alias("session_label"))
         .groupBy("course")

@@ -122,7 +122,7 @@ def order_columns(
     )
     return (
         attended.join(prefix_columns(modules, rules), "course", "left")
-        .withColumn("module_columns", F.expr("coalesce(module_columns, array())"))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("sessions", "module_columns")})
         .withColumn("headings", F.array_distinct(drop_columns_matching(F.array_compact(names), rules.hidden_column_words)))
     )
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.names import folder_id
 from rollbook.functions.text import first_line, title_case
 from rollbook.rules import DEFAULT_RULES, Rules
+from rollbook.scaling.joins import splittable_join
+
+ROSTER = ["course", "roster_name"]
 
 
 def group_roles(group_routing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -42,6 +45,11 @@ def partner_groups(roles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def route_to_partners(rows: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pair rows with the partners whose name, in the spelling of rosters, is the row's group."""
+    return splittable_join(rows.withColumnRenamed("group_name", "roster_name"), partners, ROSTER)
+
+
 def participant_groups(roles: DataFrame) -> DataFrame:
     """One row per course and group whose roster is requested from the platform."""
     return roles.where("group_role = 'participant'").select("course", "group_name", "roster_name")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.attendance import attach_attendance, attended_sessions, pivot_presence
+from rollbook.operators.attendance import attach_attendance, pivot_presence, sessions_by_course
 from rollbook.operators.columns import table_names
 from rollbook.plans.outputs import OutputDir, Outputs
 from rollbook.plans.records import Records, Source
@@ -24,7 +24,7 @@ def attendance_log(spark: SparkSession, source: Source) -> DataFrame:
 
 def attendance_report(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """The sessions that each learner in each group attended, published with a column per session."""
-    records = Records.open(spark, source)
+    records = Records.open(spark, source).prepared("current_exports", "sessions")
     root = Outputs.under(spark, output_dir).attendance_tables
     columns = ["course", "group_name", "email", "attendance_count", "sessions"]
     report = materialize(attach_attendance(records.members, records.attendance_log).select(columns), "course")
@@ -33,5 +33,6 @@ def attendance_report(spark: SparkSession, source: Source, output_dir: OutputDir
         wide = pivot_presence(report.where(F.col("course") == course).drop("course"), labels)
         overwrite_table(wide.toDF(*table_names(wide.columns)), course_folder(root, course))
 
-    concurrently(spark, *(partial(publish, *row) for row in collect_bounded(attended_sessions(report), "courses")))
+    courses = collect_bounded(sessions_by_course(report), "courses")
+    concurrently(spark, *(partial(publish, course, labels) for course, labels in courses))
     return report.select(columns).withColumn("sessions", F.array_join("sessions", "|"))

@@ -26,7 +26,12 @@ def export_requests(spark: SparkSession, source: Source, output_dir: OutputDir =
     records = Records.open(spark, source)
     if records.course is not None and records.listed_courses.isEmpty():
         refuse(records.course, "unlisted")
-    return write_run_log(records.requests, Outputs.under(spark, output_dir).export_requests, records.course)
+    return write_requests(records, Outputs.under(spark, output_dir))
+
+
+def write_requests(records: Records, outputs: Outputs) -> DataFrame:
+    """Replace the request list, and return it."""
+    return write_run_log(records.requests, outputs.export_requests, records.course)
 
 
 def course_names(frame: DataFrame) -> list[str]:

@@ -78,11 +78,12 @@ def import_workbooks(spark: SparkSession, folder: str, tables_dir: OutputDir = N
     """
     root = output_root(spark, tables_dir)
     parsed = materialize(scan_workbooks(spark, folder))
-    tabs = parsed.where("record_no = 0").select("tab_id", "workbook_url", "tab_no", "title", "headings")
+    tabs = parsed.where("record_no = 0").select("tab_id", "workbook_url", "tab_no", "title", "headings").distinct()
     records = parsed.where("record_no > 0")
     is_attendance = F.size(F.array_except(F.lit(list(CHECKIN_HEADINGS.values())), "headings")) == 0
     checkins = records.where(is_attendance).select("tab_id", *cell_columns(CHECKIN_HEADINGS), "loaded_at")
-    answers = F.zip_with("headings", "cells", lambda heading, cell: F.when(~heading.isin(*SURVEY_HEADINGS.values()), cell))
+    # A tab without an email heading keeps all its cells, since nothing says where its questions end.
+    answers = F.expr("slice(cells, 1, coalesce(nullif(array_position(headings, 'email'), 0) - 1, size(cells)))")
     survey_rows = records.where(~is_attendance).select(
         "row_id", "tab_id", *cell_columns(SURVEY_HEADINGS), answers.alias("answers"), "loaded_at"
     )

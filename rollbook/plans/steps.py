@@ -17,7 +17,6 @@ from rollbook.operators import LEARNER, attendance, notices, progress, report, r
 from rollbook.operators.columns import table_names
 from rollbook.plans.export_store import folder_rows
 from rollbook.plans.mail import mail_parts
-from rollbook.plans.partners import route_to_partners
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.lookups import collect_bounded
 from rollbook.sources.mail import scan_messages
@@ -36,7 +35,7 @@ def participants(spark: SparkSession, source: Source) -> DataFrame:
 def routed_learners(spark: SparkSession, source: Source) -> DataFrame:
     """Whose data goes to which partner's folder, and in which report."""
     records = Records.open(spark, source).prepared("listing", "current_exports")
-    routed = route_to_partners(records.members.join(records.listed_courses, "course"), records.partners)
+    routed = routing.route_to_partners(records.members.join(records.listed_courses, "course"), records.partners)
     return routed.select(*LEARNER, "group_name", "report_name", "folder_id")
 
 

@@ -31,6 +31,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return matches.unionByName(misses, allowMissingColumns=True)
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in ``repartition`` keeps adaptive execution from merging partitions that are few in bytes but
+    costly to process.
+    """
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has few splits but costly rows. Large scans stay put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -16,6 +16,9 @@ from rollbook.scaling.joins import splittable_join
 from rollbook.scaling.lookups import local_frame
 from rollbook.storage import create_marker, list_names
 
+_IS_CURRENT = "revision = coalesce(_newest, revision)"
+_MAX_PUSHED_VALUES = 200
+
 
 class _Commit(NamedTuple):
     revision: str
@@ -52,10 +55,7 @@ class KeyedTable:
         """Stack ``rows`` on the stored rows of their keys, and store what ``combine`` makes of the stack."""
 
         def merged(live: list[str]) -> DataFrame:
-            if not live:
-                return combine(rows)
-            stored = self._current(live).join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
-            return combine(rows.unionByName(stored))
+            return combine(rows.unionByName(self._stored_rows_of(rows, live)) if live else rows)
 
         self._commit(batch, merged)
 
@@ -71,6 +71,8 @@ class KeyedTable:
         if compacting:
             untouched = self._current(live).join(rows.select(*self.keys).distinct(), list(self.keys), "left_anti")
             rows = rows.unionByName(untouched)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.withColumn("revision", F.lit(revision)).write.mode("append")
         writer.partitionBy(*self.partition_by, "revision").parquet(self.folder)
         marker = _Commit(revision, "full" if compacting or not live else "changes", batch or "")
@@ -87,9 +89,27 @@ class KeyedTable:
     def _current(self, live: list[str]) -> DataFrame:
         if not live:
             return local_frame(self.spark, [], self.schema)
-        schema = StructType([*self.schema, StructField("revision", StringType())])
-        rows = self.spark.read.schema(schema).parquet(self.folder).where(F.col("revision").isin(live))
+        rows = self._revisions(live)
         if len(live) > 1:
-            changed = rows.where(F.col("revision") > live[0]).groupBy(*self.keys).agg(F.max("revision").alias("_newest"))
-            rows = splittable_join(rows, changed, self.keys, "left").where("revision = coalesce(_newest, revision)")
+            rows = splittable_join(rows, self._changed_keys(rows, live), self.keys, "left").where(_IS_CURRENT)
         return rows.select(*map(quoted, self.schema.names))
+
+    def _stored_rows_of(self, batch: DataFrame, live: list[str]) -> DataFrame:
+        """The current rows of a batch's keys.
+
+        A batch usually touches few values of the first key, such as the running courses. Naming them lets
+        the scan skip the rest of the table.
+        """
+        rows = self._revisions(live)
+        leading = batch.select(self.keys[0]).distinct().take(_MAX_PUSHED_VALUES + 1)
+        if len(leading) <= _MAX_PUSHED_VALUES:
+            rows = rows.where(F.col(self.keys[0]).isin([value for (value,) in leading]))
+        wanted = batch.select(*self.keys).distinct().join(self._changed_keys(rows, live), list(self.keys), "left")
+        return splittable_join(rows, wanted, self.keys).where(_IS_CURRENT).select(*map(quoted, self.schema.names))
+
+    def _revisions(self, live: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("revision", StringType())])
+        return self.spark.read.schema(schema).parquet(self.folder).where(F.col("revision").isin(live))
+
+    def _changed_keys(self, rows: DataFrame, live: list[str]) -> DataFrame:
+        return rows.where(F.col("revision") > live[0]).groupBy(*self.keys).agg(F.max("revision").alias("_newest"))

@@ -19,7 +19,8 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import count, groupby
+from itertools import batched, chain, count, groupby
+from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.scaling.joins import shuffle_tasks
 from rollbook.scaling.lookups import lookup
 from rollbook.scaling.ordering import number_rows
 from rollbook.storage import materialize, qualified
@@ -35,6 +37,7 @@ from rollbook.storage import materialize, qualified
 VOLUME_ROWS = 100_000
 STAGING_FOLDER = "_staging"
 
+_RECEIPTS_PER_BATCH = 1_000
 _MAX_NAME_BYTES = 240
 _UNSAFE_CHARACTER = r"[\x00-\x1f/\\:]|%(?=\p{XDigit}{2})|\A[._]"
 
@@ -72,10 +75,8 @@ def write_named_files(
     files = files.withColumn("volumes", F.greatest(F.ceil(F.col("records") / volume_rows), F.lit(1)))
     headers = files.selectExpr("path", "volumes", "explode(sequence(1, volumes)) AS volume", "header AS line")
     stacked = headers.unionByName(_with_volumes(lines, files, order, volume_rows), allowMissingColumns=True)
-    # An explicit number of tasks, because the cost lies in the number of files rather than in their bytes.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     receipts = (
-        stacked.repartition(tasks, "path", "volume")
+        stacked.repartition(shuffle_tasks(stacked), "path", "volume")
         .sortWithinPartitions("path", "volume", F.asc_nulls_last("volumes"), *order)
         .selectExpr("path", "volume", "volumes", "binary(line || '\\n') AS line")
         .mapInArrow(
@@ -89,9 +90,9 @@ def write_named_files(
 def copy_named_files(copies: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """Copy the volume of each receipt to its ``target_path``, and return the rows once all are copied."""
     spark = copies.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     copy = partial(_copy_volumes, qualified(spark, source_root), qualified(spark, target_root))
-    return materialize(copies.repartition(tasks, "target_path", "volume").mapInArrow(copy, copies.schema))
+    by_file = copies.repartition(shuffle_tasks(copies), "target_path", "volume")
+    return materialize(by_file.mapInArrow(copy, copies.schema))
 
 
 def _with_volumes(lines: DataFrame, files: DataFrame, order: list[str], volume_rows: int) -> DataFrame:
@@ -142,15 +143,30 @@ class _Folder:
 
 def _write_volumes(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = _Folder(root)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (path, volume), volume_rows in groupby(rows, key=lambda row: row[:2]):
-        *_, volumes, header = next(volume_rows)
-        records = 0
-        with folder.replacing(path, volume, volumes) as stream:
-            stream.write(header)
-            for records, (*_, line) in enumerate(volume_rows, start=1):
-                stream.write(line)
-        yield pa.record_batch({"path": [path], "volume": [volume], "volumes": [volumes], "records": [records]})
+    volumes = groupby(_runs_of_one_volume(batches), key=itemgetter(0))
+    receipts = (_write_volume(folder, *volume, map(itemgetter(1), runs)) for volume, runs in volumes)
+    for some in batched(receipts, _RECEIPTS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _runs_of_one_volume(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+    for batch in batches:
+        start = 0
+        for volume, rows in groupby(zip(batch["path"].to_pylist(), batch["volume"].to_pylist())):
+            length = len(list(rows))
+            yield volume, batch.slice(start, length)
+            start += length
+
+
+def _write_volume(folder: _Folder, path: str, volume: int, runs: Iterator[pa.RecordBatch]) -> dict:
+    first = next(runs)
+    volumes = first["volumes"][0].as_py()
+    lines = 0
+    with folder.replacing(path, volume, volumes) as stream:
+        for run in chain([first], runs):
+            stream.write(b"".join(run["line"].to_pylist()))
+            lines += run.num_rows
+    return {"path": path, "volume": volume, "volumes": volumes, "records": lines - 1}
 
 
 def _copy_volumes(source_root: str, target_root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
