@@ -54,7 +54,9 @@ def active_learners_approx(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("active_at").alias("activities"), F.hll_sketch_agg("email", _SKETCH_BITS).alias("sketch"))
         .where("activities > 0")
         .cube("course", "week")
-        .agg(F.sum("activities").alias("activities"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("learners"))
+        .agg(
+            F.sum("activities").alias("activities"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("learners")
+        )
         .selectExpr("course", "string(week) AS week_start", "activities", "learners")
         .fillna(TOTAL_LABEL)
     )

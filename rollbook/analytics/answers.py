@@ -70,9 +70,10 @@ def frequent_answers_approx(spark: SparkSession, source: Source, min_percent: fl
 def answer_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """The answers that learners changed when they submitted a module again."""
     records = Records.open(spark, source)
-    timed = records.submissions.where("submitted_ts IS NOT NULL").select(*TAB, "email", "submitted_ts", "row_id", "answers")
+    keys, order = [*TAB, "email"], ["submitted_ts", "row_id"]
+    timed = records.submissions.where("submitted_ts IS NOT NULL").select(*keys, *order, "answers")
     return (
-        with_previous(timed, [*TAB, "email"], ["submitted_ts", "row_id"], ["answers"])
+        with_previous(timed, keys, order, ["answers"])
         .where("previous.answers <> answers")
         .selectExpr("*", "posexplode(answers) AS (position, new_answer)")
         .selectExpr("*", "position + 1 AS question_no", "previous.answers[position] AS old_answer")

@@ -28,7 +28,7 @@ def learner_engagement(spark: SparkSession, source: Source) -> DataFrame:
 
     Each source is reduced to a row per learner first, so the joins reuse those shuffles and cannot skew.
     """
-    records = Records.open(spark, source).prepared("current_exports", "sessions", "modules")
+    records = Records.open(spark, source).prepared("current_exports", "sessions", "modules", "credentials")
     surveyed = records.submissions.groupBy(LEARNER).agg(
         F.size(F.collect_set("module_name")).alias("modules"),
         F.max("submitted_ts").alias("last_submitted_at"),
@@ -59,14 +59,15 @@ def group_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     the running count of a histogram, so no task holds all values of a line.
     """
     records = Records.open(spark, source)
-    learners = materialize(
-        learner_engagement(spark, records).where("group_count > 0").select(*LEARNER, "pct_completed", "sessions", "issued")
-    )
+    grouped = learner_engagement(spark, records).where("group_count > 0")
+    learners = materialize(grouped.select(*LEARNER, "pct_completed", "sessions", "issued"))
     measures = ["pct_completed AS pct", "1L AS learners", "sessions", "bigint(issued) AS issued"]
     by_group = splittable_join(records.rosters, learners, LEARNER).selectExpr(
         "'group' AS grain", "course", "group_name", *measures
     )
-    totals = learners.selectExpr("stack(2, 'course', course, 'all', '') AS (grain, course)", "'' AS group_name", *measures)
+    totals = learners.selectExpr(
+        "stack(2, 'course', course, 'all', '') AS (grain, course)", "'' AS group_name", *measures
+    )
     overall_line = local_frame(spark, [("all", "", "", None, 0, 0, 0)], by_group.schema.toNullable())
     histogram = (
         by_group.union(totals)
@@ -162,7 +163,7 @@ def inactive_learners(spark: SparkSession, source: Source, silent_days: int = 21
 
 def credential_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """The queue of enrolled learners who asked for a credential and were neither issued nor declined one."""
-    records = Records.open(spark, source).prepared("current_exports", "modules")
+    records = Records.open(spark, source).prepared("current_exports", "modules", "credentials")
     requests = (
         records.submissions_to(records.rules.request_module)
         .groupBy(LEARNER)

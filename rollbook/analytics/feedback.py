@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.analytics.activity import TOTAL_LABEL
 from rollbook.functions.answers import eligibility_flag
-from rollbook.functions.text import folded
 from rollbook.operators import LEARNER, surveys
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.joins import splittable_join
@@ -18,7 +17,8 @@ NO_ANSWER_LABEL = "(none)"
 def feedback_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Each group's mean course rating beside that of the whole course, in which a learner counts once."""
     records = Records.open(spark, source).prepared("current_exports", "modules")
-    feedback = surveys.with_rating(records.submissions_to(records.rules.feedback_module), records.modules, records.rules)
+    rules = records.rules
+    feedback = surveys.with_rating(records.submissions_to(rules.feedback_module), records.modules, rules)
     ratings = (
         surveys.current_submission(feedback, "rating")
         .where("rating IN ('1', '2', '3', '4', '5')")
@@ -72,8 +72,8 @@ def quotable_reflections(spark: SparkSession, source: Source, places: int = 3) -
     reflective = (
         surveys.in_reflective_modules(records.submissions, rules)
         .transform(surveys.with_combined_answers, records.modules, rules)
-        .transform(surveys.pick_answers, records.modules, consent=lambda text: text.startswith(rules.consent_heading_prefix))
-        .withColumn("reflection", F.when(folded("consent") == "yes", F.trim("concat_answers")))
+        .transform(surveys.with_consent, records.modules, rules)
+        .withColumn("reflection", F.when(F.col("consent"), F.trim("concat_answers")))
     )
     quotable = surveys.current_submission(reflective, "reflection").where("reflection <> ''")
     # Spark keeps only each task's best rows per group before it shuffles for this window.

@@ -9,36 +9,51 @@ from rollbook.functions.text import folded
 from rollbook.operators import LEARNER
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.components import connected_components
-from rollbook.scaling.joins import splittable_join
+from rollbook.scaling.joins import shuffle_tasks, splittable_join
 from rollbook.storage import materialize
 
 
 def group_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """The pairs of groups in a course whose reports count the same learners, with their Jaccard index.
+    """The pairs of groups in a course whose reports count the same learners, with their Jaccard index."""
+    members = materialize(Records.open(spark, source).members.select("course", "group_name", "email"))
+    sizes = members.groupBy("course", "group_name").count()
+    pairs = shared_members(members)
+    for side in ("a", "b"):
+        group = ["course", f"group_{side}"]
+        pairs = splittable_join(pairs, sizes.toDF(*group, f"size_{side}"), group)
+    return pairs.selectExpr(
+        "course", "group_a", "group_b", "shared", "size_a", "size_b", "shared / (size_a + size_b - shared) AS jaccard"
+    )
+
+
+def shared_members(members: DataFrame, tile_size: int = 500) -> DataFrame:
+    """Count the learners that each two groups of a course have in common.
 
-    Learners are never paired, so a huge group costs no more than its rows. Those with the same groups are
-    counted together first, and only the distinct sets of groups are expanded into the pairs that the result
-    lists, spread by the pair's first group.
+    Learners are never paired, so a huge group costs no more than its rows. Of all learners with the same
+    set of groups one stands for the rest, so each pair that is formed is a row of the result. A set of more
+    than ``tile_size`` groups is cut into square tiles, which go to different tasks.
     """
-    members = Records.open(spark, source).members
-    sizes = members.groupBy("course", "group_name").count()
-    pairs = (
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "group_name")).alias(f"digest_{seed}") for seed in range(2)]
+    sets = (
         members.groupBy(LEARNER)
-        .agg(F.sort_array(F.collect_list("group_name")).alias("groups"))
-        .where("size(groups) > 1")
-        .groupBy("course", "groups")
-        .count()
-        .selectExpr("*", "posexplode(slice(groups, 1, size(groups) - 1)) AS (position, group_a)")
-        .selectExpr("course", "group_a", "count", "slice(groups, position + 2, size(groups)) AS later_groups")
-        .repartition("course", "group_a", F.expr("later_groups[0]"))
-        .selectExpr("course", "group_a", "explode(later_groups) AS group_b", "count")
-        .groupBy("course", "group_a", "group_b")
-        .agg(F.sum("count").alias("shared"))
+        .agg(F.count("*").alias("groups"), *digests)
+        .where("groups > 1")
+        .groupBy("course", "groups", "digest_0", "digest_1")
+        .agg(F.min("email").alias("email"), F.count("*").alias("learners"))
+        .select(*LEARNER, "learners", F.ceil(F.col("groups") / tile_size).alias("bands"))
     )
-    for side in "ab":
-        pairs = splittable_join(pairs, sizes.toDF("course", f"group_{side}", f"size_{side}"), ["course", f"group_{side}"])
-    return pairs.selectExpr(
-        "course", "group_a", "group_b", "shared", "size_a", "size_b", "shared / (size_a + size_b - shared) AS jaccard"
+    banded = splittable_join(members, sets, LEARNER).selectExpr(
+        "*", "pmod(xxhash64(group_name), bands) AS band", "explode(sequence(0, bands - 1)) AS other_band"
+    )
+    tile = [*LEARNER, "band_a", "band_b"]
+    firsts = banded.selectExpr(*LEARNER, "band AS band_a", "other_band AS band_b", "group_name AS group_a", "learners")
+    seconds = banded.selectExpr(*LEARNER, "other_band AS band_a", "band AS band_b", "group_name AS group_b")
+    return (
+        firsts.repartition(shuffle_tasks(members), *tile)
+        .join(seconds.hint("merge"), tile)
+        .where("group_a < group_b")
+        .groupBy("course", "group_a", "group_b")
+        .agg(F.sum("learners").alias("shared"))
     )
 
 

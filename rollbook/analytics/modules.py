@@ -119,4 +119,5 @@ def module_path_outlook(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _first_submissions(submissions: DataFrame) -> DataFrame:
-    return submissions.groupBy(LEARNER_MODULE).agg(F.min("submitted_ts").alias("reached_at")).where("reached_at IS NOT NULL")
+    firsts = submissions.groupBy(LEARNER_MODULE).agg(F.min("submitted_ts").alias("reached_at"))
+    return firsts.where("reached_at IS NOT NULL")

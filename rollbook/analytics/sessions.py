@@ -29,7 +29,9 @@ def session_turnout(spark: SparkSession, source: Source) -> DataFrame:
     return (
         held.join(turnout, ["course", "session_no"], "left")
         .fillna(0)
-        .select("course", "session_label", "session_no", "check_ins", "attendees", "enrolled", "first_timers", "returners")
+        .select(
+            "course", "session_label", "session_no", "check_ins", "attendees", "enrolled", "first_timers", "returners"
+        )
     )
 
 

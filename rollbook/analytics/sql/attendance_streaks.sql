@@ -6,6 +6,7 @@ WITH runs AS (
     GROUP BY course, email, session_no - visit_no
 )
 SELECT course, email, sum(run_length)::INTEGER AS sessions, max(run_length)::INTEGER AS longest_streak,
-       first(first_label ORDER BY run_length DESC, last_no) AS streak_start, max(final_no) - max(last_no) AS missed_since
+       first(first_label ORDER BY run_length DESC, last_no) AS streak_start,
+       max(final_no) - max(last_no) AS missed_since
 FROM runs JOIN (SELECT course, max(session_no) AS final_no FROM numbered_sessions GROUP BY course) USING (course)
 GROUP BY course, email

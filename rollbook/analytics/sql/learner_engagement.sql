@@ -7,7 +7,8 @@ SELECT course, email, pct_completed,
         WHERE s.course = e.course AND s.email = e.email) AS modules,
        (SELECT max(active_at) FROM activities a WHERE a.course = e.course AND a.email = e.email) AS last_active_at,
        EXISTS (SELECT 1 FROM module_submissions s
-               WHERE s.course = e.course AND s.email = e.email AND module_name = 'Request a micro-credential') AS requested,
+               WHERE s.course = e.course AND s.email = e.email
+                 AND module_name = 'Request a micro-credential') AS requested,
        EXISTS (SELECT 1 FROM course_credentials c
                WHERE c.course = e.course AND c.email = e.email AND status = 'issued') AS issued
 FROM enrolled_learners e

@@ -7,5 +7,6 @@ WITH weeks AS (
 SELECT course, cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_since, count(*) AS active, cohort_size,
        count(*) / cohort_size AS retention
 FROM weeks
-JOIN (SELECT course, cohort_week, count(DISTINCT email) AS cohort_size FROM weeks GROUP BY ALL) USING (course, cohort_week)
+JOIN (SELECT course, cohort_week, count(DISTINCT email) AS cohort_size FROM weeks GROUP BY ALL)
+    USING (course, cohort_week)
 GROUP BY course, cohort_week, week, cohort_size

@@ -37,7 +37,7 @@ def roster_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def unmatched_emails(spark: SparkSession, source: Source) -> DataFrame:
     """Emails in check-ins, submissions and credentials that match no enrolled learner, and whose they may be."""
-    records = Records.open(spark, source).prepared("current_exports", "sessions", "modules")
+    records = Records.open(spark, source).prepared("current_exports", "sessions", "modules", "credentials")
     sources = {
         "enrolments": records.progress,
         "check_ins": records.attendance_log,

@@ -19,7 +19,7 @@ _GROUP = ["course", "group_name"]
 
 def report_row_inflation(spark: SparkSession, source: Source) -> DataFrame:
     """The learners with several report rows per group, and the factors whose product those rows are."""
-    records = Records.open(spark, source).prepared("current_exports", "modules", "listed_courses")
+    records = Records.open(spark, source).prepared("current_exports", "modules", "credentials", "listing")
     progress_variants = (
         records.progress.join(records.listed_courses, "course", "left_semi")
         .where("email <> ''")
@@ -57,7 +57,7 @@ def master_report_changes(spark: SparkSession, source: Source) -> DataFrame:
     Mail changes only progress and rosters. A learner's attendance, answers and credentials multiply their
     progress rows alike before and after, so the reports differ exactly where the progress rows do.
     """
-    before = Records.open(spark, source).prepared("current_exports", "listed_courses", "stopped_courses")
+    before = Records.open(spark, source).prepared("current_exports", "listing", "stopped_courses")
     fetched = materialize(announced_exports(before).where("delivery IS NOT NULL"))
     after = reading_from(materialize(with_mailed_files(folder_rows(before), fetched, before)), before)
     signed = (

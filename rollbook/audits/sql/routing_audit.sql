@@ -1,5 +1,6 @@
 -- uses: reporting_groups, group_rosters
-SELECT course, group_name, 'no_folder' AS finding FROM reporting_groups WHERE group_role = 'partner' AND folder_id IS NULL
+SELECT course, group_name, 'no_folder' AS finding
+FROM reporting_groups WHERE group_role = 'partner' AND folder_id IS NULL
 UNION
 SELECT course, group_name, 'no_roster'
 FROM reporting_groups g ANTI JOIN group_rosters r ON r.course = g.course AND r.group_name = g.roster_name

@@ -14,7 +14,8 @@ from rollbook.scaling.lookups import lookup
 from rollbook.sinks.keyed_table import KeyedTable
 
 _SCHEMA = (
-    "course string, email string, valid_from timestamp_ntz, valid_to timestamp_ntz, pct_completed double, company string"
+    "course string, email string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+    "pct_completed double, company string"
 )
 
 
@@ -57,10 +58,13 @@ def _changed_periods(history: DataFrame, progress: DataFrame, waiting: DataFrame
         .groupBy(*EXPORT, "email")
         .agg(F.max("pct_completed").alias("pct_completed"), F.max("company").alias("company"))
         .join(waiting, EXPORT)
-        .selectExpr(*LEARNER, "saved_at AS valid_from", "next_at AS valid_to", "pct_completed", "company", "false AS stored")
+        .selectExpr(
+            *LEARNER, "saved_at AS valid_from", "next_at AS valid_to", "pct_completed", "company", "false AS stored"
+        )
     )
     first_waiting = waiting.groupBy("course").agg(F.min("saved_at").alias("valid_to"))
-    carried = history.where("valid_to IS NULL").drop("valid_to").join(first_waiting, "course").selectExpr("*", "true AS stored")
+    still_open = history.where("valid_to IS NULL").drop("valid_to")
+    carried = still_open.join(first_waiting, "course").selectExpr("*", "true AS stored")
 
     in_order = Window.partitionBy(LEARNER).orderBy("valid_from")
     ends_in = F.expr("struct(valid_to AS time, pct_completed, company)")

@@ -15,7 +15,8 @@ from rollbook.storage import materialize
 
 _SCHEMA = (
     "course string, module_name string, email string, row_id bigint, token string, submitted_ts timestamp_ntz, "
-    "submissions bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz, tab_id bigint, answers array<string>"
+    "submissions bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz, "
+    "tab_id bigint, answers array<string>"
 )
 
 
@@ -50,7 +51,9 @@ def upsert_submissions(table: KeyedTable, submissions: DataFrame, batch: str) ->
 
 
 def _as_entries(submissions: DataFrame) -> DataFrame:
-    return submissions.selectExpr("*", "1L AS submissions", "loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at")
+    return submissions.selectExpr(
+        "*", "1L AS submissions", "loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at"
+    )
 
 
 def _newest(entries: DataFrame, *also_by: str) -> DataFrame:

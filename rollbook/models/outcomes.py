@@ -48,7 +48,9 @@ def credential_prediction(
         return _fit(GeneralizedLinearRegression(family="binomial", regParam=_RIDGE), examples)
 
     model = trained_or_saved(spark, output_dir, "credentials", train, fit)
-    return model.transform(signals.where(in_term)).select(*LEARNER, F.round("prediction", _DECIMALS).alias("probability"))
+    return model.transform(signals.where(in_term)).select(
+        *LEARNER, F.round("prediction", _DECIMALS).alias("probability")
+    )
 
 
 def completion_forecast(
@@ -81,7 +83,10 @@ def early_signals(records: Records) -> DataFrame:
         records.attendance_log.groupBy("course", "session_label")
         .agg(F.min("checked_in_at").alias("opened_at"))
         .groupBy("course")
-        .agg(F.expr(f"min(opened_at) + INTERVAL {EARLY_DAYS} DAYS AS cutoff"), F.collect_list("opened_at").alias("openings"))
+        .agg(
+            F.expr(f"min(opened_at) + INTERVAL {EARLY_DAYS} DAYS AS cutoff"),
+            F.collect_list("opened_at").alias("openings"),
+        )
         .where("cutoff IS NOT NULL")
         .selectExpr("course", "cutoff", "size(filter(openings, time -> time < cutoff)) AS sessions_held")
     )
@@ -112,6 +117,7 @@ def early_signals(records: Records) -> DataFrame:
 def _fit(regression: Estimator, examples: DataFrame) -> PipelineModel:
     """Fit to the examples and to one silent learner of each outcome, a prior that keeps any fit defined."""
     examples = materialize(examples.select(*SIGNALS, "label"))
-    prior = local_frame(examples.sparkSession, [(*[0.0] * len(SIGNALS), label) for label in (0.0, 1.0)], examples.schema)
+    silence = [0.0] * len(SIGNALS)
+    prior = local_frame(examples.sparkSession, [(*silence, 0.0), (*silence, 1.0)], examples.schema)
     stages = [VectorAssembler(inputCols=SIGNALS, outputCol="features"), regression]
     return Pipeline(stages=stages).fit(examples.union(prior))

@@ -29,7 +29,8 @@ def engagement_segments(spark: SparkSession, source: Source, segments: int = 4)
     measured = materialize(engagement_measures(Records.open(spark, source)))
     learners = measured.withColumn("cell", F.array(*map(_on_grid, MEASURES)))
     cells = learners.groupBy("cell").agg(F.count("*").alias("learners"), F.sum("completion").alias("completions"))
-    cells = materialize(cells.repartition(1).sortWithinPartitions("cell")).withColumn("features", array_to_vector("cell"))
+    features = array_to_vector("cell")
+    cells = materialize(cells.repartition(1).sortWithinPartitions("cell")).withColumn("features", features)
     if cells.isEmpty():
         return measured.withColumn("segment", F.lit(0))
 
@@ -37,7 +38,7 @@ def engagement_segments(spark: SparkSession, source: Source, segments: int = 4)
     means = model.transform(cells).groupBy("prediction").agg(F.expr("sum(completions) / sum(learners) AS mean"))
     ranked = sorted(collect_bounded(means, "segments"), key=lambda row: (row.mean, row.prediction))
     segment = F.array_position(F.lit([row.prediction for row in ranked]), F.col("prediction")) - 1
-    return model.transform(learners.withColumn("features", array_to_vector("cell"))).select(
+    return model.transform(learners.withColumn("features", features)).select(
         *LEARNER, *MEASURES, segment.cast("int").alias("segment")
     )
 
@@ -58,6 +59,5 @@ def engagement_measures(records: Records) -> DataFrame:
 
 def _on_grid(measure: str) -> Column:
     """The nearest grid line. Beyond 1, which only a faulty export reaches, the lines grow ever further apart."""
-    return F.expr(
-        f"if({measure} <= 1, round({measure} * {_GRID_STEPS}) / {_GRID_STEPS}, exp(round(ln(least({measure}, 1e9)), 1)))"
-    )
+    value = F.least(measure, F.lit(1e9))
+    return F.when(value <= 1, F.round(value * _GRID_STEPS) / _GRID_STEPS).otherwise(F.exp(F.round(F.ln(value), 1)))

@@ -60,7 +60,7 @@ def shared_stories(records: Records) -> DataFrame:
     tabs = surveys.with_combined_positions(records.modules, rules).select(
         *surveys.TAB,
         (F.array_position("questions", kind_heading) - 1).cast("int").alias("kind_position"),
-        F.filter("combined_positions", lambda position: F.get("questions", position) != kind_heading).alias("positions"),
+        F.filter("combined_positions", lambda at: F.get("questions", at) != kind_heading).alias("positions"),
     )
     stories = records.submissions.where(F.lower("module_name").contains(rules.story_module_phrase))
     return (
@@ -98,7 +98,9 @@ def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, word
     by_learner = (
         model.transform(corpus)
         .select(*LEARNER, vector_to_array("topicDistribution").alias("mix"))
-        .selectExpr(*LEARNER, "array_position(mix, array_max(mix)) - 1 AS strongest", "posexplode(mix) AS (theme, weight)")
+        .selectExpr(
+            *LEARNER, "array_position(mix, array_max(mix)) - 1 AS strongest", "posexplode(mix) AS (theme, weight)"
+        )
         .groupBy(*LEARNER, "theme")
         .agg(F.expr("count(*) AS texts"), F.expr("count_if(theme = strongest) AS led"), F.expr("sum(weight) AS weight"))
     )

@@ -75,7 +75,8 @@ def prefix_columns(modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         .selectExpr(
             "*",
             "module_name || '_' || heading AS name",
-            """CASE WHEN heading_no = 0 AND size(combined_positions) > 0 THEN transform(combined_positions, at -> at + 2)
+            """CASE WHEN heading_no = 0 AND size(combined_positions) > 0
+                        THEN transform(combined_positions, at -> at + 2)
                     WHEN heading_no BETWEEN 1 AND size(questions) THEN array(heading_no + 1)
                     WHEN heading = 'Submitted At' THEN array(1) ELSE array(0) END AS positions""",
         )
@@ -120,10 +121,11 @@ def order_columns(
         columns["name"],
         F.array(F.when(~F.col("course").contains(rules.exempt_term), ELIGIBILITY_HEADING)),
     )
+    headings = F.array_distinct(drop_columns_matching(F.array_compact(names), rules.hidden_column_words))
     return (
         attended.join(prefix_columns(modules, rules), "course", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("sessions", "module_columns")})
-        .withColumn("headings", F.array_distinct(drop_columns_matching(F.array_compact(names), rules.hidden_column_words)))
+        .withColumn("headings", headings)
     )
 
 

@@ -21,7 +21,7 @@ from rollbook.functions.answers import (
     questions_of,
 )
 from rollbook.functions.names import module_name
-from rollbook.functions.text import contains_any
+from rollbook.functions.text import contains_any, folded
 from rollbook.functions.times import format_submitted_at, parse_submitted_at
 from rollbook.operators.courses import course_tabs
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -136,6 +136,12 @@ def with_rating(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAU
     return pick_answers(submissions, modules, rating=lambda text: text.startswith(rules.rating_heading_prefix))
 
 
+def with_consent(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``consent``, true if the writer agreed to be quoted; null where the tab doesn't ask."""
+    asked = pick_answers(submissions, modules, consent=lambda text: text.startswith(rules.consent_heading_prefix))
+    return asked.withColumn("consent", folded("consent") == "yes")
+
+
 def with_eligibility(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``study_level``, ``residency``, ``placement`` and ``eligible``, true if all three qualify."""
     tests = {"study_level": rules.study_level, "residency": rules.residency, "placement": rules.placement}

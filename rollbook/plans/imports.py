@@ -22,7 +22,12 @@ from rollbook.storage import materialize
 
 # The headings of a roster, an attendance tab and a survey tab, by the column that holds their cells.
 ROSTER_HEADINGS = {"email": "Email", "first_name": "First Name", "last_name": "Last Name"}
-CHECKIN_HEADINGS = {"first_name": "First name", "last_name": "Last name", "email": "Email", "submitted_at": "Submitted At"}
+CHECKIN_HEADINGS = {
+    "first_name": "First name",
+    "last_name": "Last name",
+    "email": "Email",
+    "submitted_at": "Submitted At",
+}
 SURVEY_HEADINGS = {
     "email": "email",
     "first_name": "first_name",
@@ -45,10 +50,11 @@ def import_course_folders(
     root = output_root(spark, tables_dir)
     file_name = F.col("file_name")
     is_roster = is_roster_file(file_name, rules) & F.array_contains("headings", "Email")
+    is_progress = is_progress_file(file_name, F.col("course"), rules)
     parsed = materialize(
         scan_csv_folder(spark, folder)
         .withColumnRenamed("folder_name", "course")
-        .withColumn("kind", F.when(is_progress_file(file_name, F.col("course"), rules), "progress").when(is_roster, "roster"))
+        .withColumn("kind", F.when(is_progress, "progress").when(is_roster, "roster"))
     )
     records = parsed.where("record_no > 0")
 

@@ -16,6 +16,9 @@ from rollbook.session import concurrently
 from rollbook.sources.tables import Tables
 from rollbook.storage import materialize
 
+# The views that run a job when they are built, and that don't depend on the course folders.
+WORKBOOK_VIEWS = frozenset({"sessions", "modules", "credentials"})
+
 _COURSE_COLUMNS = {
     "course_config": "course_name",
     "progress_rows": "course",
@@ -53,14 +56,14 @@ class Records:
         return replace(self, tables=self.tables.checked(*names))
 
     def prepared(self, *views: str) -> Records:
-        """Compute these small views side by side now, rather than one after another when they are used."""
+        """Build these views side by side now, so that their small jobs don't run one after another."""
         concurrently(self.spark, *(partial(getattr, self, view) for view in views))
         return self
 
     def with_exports(self, progress_rows: DataFrame, roster_rows: DataFrame) -> Records:
         """The same records with other course folders. What is known about the workbooks is kept."""
         other = replace(self, tables=self.tables.using(progress_rows=progress_rows, roster_rows=roster_rows))
-        for view in vars(self).keys() & {"sessions", "modules"}:
+        for view in vars(self).keys() & WORKBOOK_VIEWS:
             setattr(other, view, getattr(self, view))
         return other
 
@@ -195,7 +198,7 @@ class Records:
     @cached_property
     def credentials(self) -> DataFrame:
         """The rows of each course's credential sheet."""
-        return credentials.course_credentials(self.table("credential_rows"), self.courses)
+        return credentials.course_credentials(self.table("credential_rows"), lookup(self.courses))
 
     @cached_property
     def notices(self) -> DataFrame:

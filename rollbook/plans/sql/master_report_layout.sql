@@ -13,7 +13,8 @@ WITH reported AS (
     ]) WITH ORDINALITY AS leaders(name, number)
     WHERE NOT contains(name, '_') OR (course, name) IN (SELECT (course, name) FROM module_columns)
     UNION ALL
-    SELECT course, module_name || '_concat_answers', [2, tab_no, tab_id, 1] FROM module_tabs WHERE reflective IS NOT NULL
+    SELECT course, module_name || '_concat_answers', [2, tab_no, tab_id, 1]
+    FROM module_tabs WHERE reflective IS NOT NULL
     UNION ALL
     SELECT course, first(name ORDER BY place), [2, tab_no, tab_id, 2]
     FROM module_tabs JOIN module_columns USING (course, module_name)
@@ -25,7 +26,8 @@ WITH reported AS (
     UNION ALL
     SELECT course, 'Started At', [4] FROM reported
     UNION ALL
-    SELECT course, 'Attendance - ' || session_label, [5] FROM attendance_log SEMI JOIN group_members USING (course, email)
+    SELECT course, 'Attendance - ' || session_label, [5]
+    FROM attendance_log SEMI JOIN group_members USING (course, email)
     UNION ALL
     SELECT course, name, [6] || place FROM module_columns
     UNION ALL

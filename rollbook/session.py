@@ -12,6 +12,13 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A run compiles more classes than the default cache holds, and builds thousands of column expressions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split a heavy join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,9 +29,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "rollbook") -> SparkSession:
-    """Start a session with the recommended settings, except where ``spark-submit`` gave others."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+def build_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """Start a session with the recommended settings, except where ``spark-submit`` or the builder gave others."""
+    spark = (builder or SparkSession.builder.appName("rollbook")).config(map=_START_SETTINGS).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not submitted.contains(name):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rollbook.operators.columns import quoted
 from rollbook.scaling.joins import splittable_join
 from rollbook.scaling.lookups import local_frame
-from rollbook.storage import create_marker, list_names
+from rollbook.storage import create_marker, list_names, read_partitioned
 
 _IS_CURRENT = "revision = coalesce(_newest, revision)"
 _MAX_PUSHED_VALUES = 200
@@ -31,9 +31,9 @@ class KeyedTable:
     """Each update appends a revision with the new rows of the keys it changes; the newest revision wins.
 
     An update therefore writes as much as it changes, not the whole table. It counts only once its marker
-    exists in ``_commits``, so a job that stops half way leaves the table as it was. The marker names the
-    batch, and a batch that has one is not applied again. After ``max_revisions`` the table is written in
-    full, and older revisions are no longer read. One job at a time may write. Keys must not be null.
+    exists in ``_commits``, so a job that stops half way leaves the table as it was. At ``max_revisions``
+    the table is written in full, and older revisions are no longer read. One job at a time may write, and
+    keys must not be null.
     """
 
     spark: SparkSession
@@ -45,71 +45,67 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._current(self._live(self._commits()))
+        live = self._live_revisions()
+        if not live:
+            return local_frame(self.spark, [], self.schema)
+        rows = self._scan(live)
+        if len(live) > 1:
+            rows = splittable_join(rows, self._changed_keys(rows, live), self.keys, "left").where(_IS_CURRENT)
+        return self._own_columns(rows)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make ``rows`` the only rows of their keys."""
-        self._commit(batch, lambda live: rows)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
-        """Stack ``rows`` on the stored rows of their keys, and store what ``combine`` makes of the stack."""
+        revisions = len(self._live_revisions()) + 1
+        self._commit(rows, "full" if revisions == 1 else "changes", batch)
+        if revisions >= self.max_revisions:
+            self._commit(self.read(), "full", "")
 
-        def merged(live: list[str]) -> DataFrame:
-            return combine(rows.unionByName(self._stored_rows_of(rows, live)) if live else rows)
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str = "") -> None:
+        """Stack ``rows`` on the stored rows of their keys, and store what ``combine`` makes of the stack.
 
-        self._commit(batch, merged)
-
-    def _commit(self, batch: str | None, changes: Callable[[list[str]], DataFrame]) -> None:
-        commits = self._commits()
-        if batch in {commit.batch for commit in commits}:
+        A named batch that has been committed before is skipped.
+        """
+        if batch and batch in {commit.batch for commit in self._commits()}:
             return
-        live = self._live(commits)
+        live = self._live_revisions()
+        self.replace(combine(rows.unionByName(self._stored_rows_of(rows, live)) if live else rows), batch)
+
+    def _commit(self, rows: DataFrame, extent: str, batch: str) -> None:
         # The random part hides whatever a stopped attempt at the same revision has left behind.
-        revision = f"{len(commits):08d}-{uuid.uuid4().hex[:8]}"
-        rows = changes(live).select(*map(quoted, self.schema.names))
-        compacting = len(live) >= self.max_revisions
-        if compacting:
-            untouched = self._current(live).join(rows.select(*self.keys).distinct(), list(self.keys), "left_anti")
-            rows = rows.unionByName(untouched)
+        commit = _Commit(f"{len(self._commits()):08d}-{uuid.uuid4().hex[:8]}", extent, batch)
+        rows = self._own_columns(rows).withColumn("revision", F.lit(commit.revision))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.withColumn("revision", F.lit(revision)).write.mode("append")
-        writer.partitionBy(*self.partition_by, "revision").parquet(self.folder)
-        marker = _Commit(revision, "full" if compacting or not live else "changes", batch or "")
-        create_marker(self.spark, f"{self.folder}/_commits/{'_'.join(marker)}")
+        rows.write.mode("append").partitionBy(*self.partition_by, "revision").parquet(self.folder)
+        create_marker(self.spark, f"{self.folder}/_commits/{'_'.join(commit)}")
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("_", 2)) for name in list_names(self.spark, f"{self.folder}/_commits")]
 
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[str]:
+    def _live_revisions(self) -> list[str]:
+        commits = self._commits()
         last_full = max((commit.revision for commit in commits if commit.extent == "full"), default="")
         return [commit.revision for commit in commits if commit.revision >= last_full]
 
-    def _current(self, live: list[str]) -> DataFrame:
-        if not live:
-            return local_frame(self.spark, [], self.schema)
-        rows = self._revisions(live)
-        if len(live) > 1:
-            rows = splittable_join(rows, self._changed_keys(rows, live), self.keys, "left").where(_IS_CURRENT)
-        return rows.select(*map(quoted, self.schema.names))
-
     def _stored_rows_of(self, batch: DataFrame, live: list[str]) -> DataFrame:
         """The current rows of a batch's keys.
 
         A batch usually touches few values of the first key, such as the running courses. Naming them lets
         the scan skip the rest of the table.
         """
-        rows = self._revisions(live)
+        rows = self._scan(live)
         leading = batch.select(self.keys[0]).distinct().take(_MAX_PUSHED_VALUES + 1)
         if len(leading) <= _MAX_PUSHED_VALUES:
             rows = rows.where(F.col(self.keys[0]).isin([value for (value,) in leading]))
         wanted = batch.select(*self.keys).distinct().join(self._changed_keys(rows, live), list(self.keys), "left")
-        return splittable_join(rows, wanted, self.keys).where(_IS_CURRENT).select(*map(quoted, self.schema.names))
+        return self._own_columns(splittable_join(rows, wanted, self.keys).where(_IS_CURRENT))
 
-    def _revisions(self, live: list[str]) -> DataFrame:
+    def _scan(self, live: list[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("revision", StringType())])
-        return self.spark.read.schema(schema).parquet(self.folder).where(F.col("revision").isin(live))
+        return read_partitioned(self.spark, self.folder, schema, self.partition_by).where(F.col("revision").isin(live))
 
     def _changed_keys(self, rows: DataFrame, live: list[str]) -> DataFrame:
         return rows.where(F.col("revision") > live[0]).groupBy(*self.keys).agg(F.max("revision").alias("_newest"))
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(quoted, self.schema.names))

@@ -34,7 +34,9 @@ def parse_csv_texts(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv_folder(spark: SparkSession, folder: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def scan_csv_folder(
+    spark: SparkSession, folder: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The records of all files under a folder, with ``path``, ``folder_name``, ``file_name`` and ``saved_at``.
 
     Files up to ``whole_file_bytes`` are parsed in one piece. Larger ones are divided
@@ -89,8 +91,8 @@ def _parse_lines(scan: DataFrame) -> DataFrame:
     lines = materialize(lines.selectExpr("*", "records_so_far - 1 AS record_no"))
 
     record = ["path", "saved_at", "record_no"]
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line_no", "line")))
-    joined = lines.where("NOT (starts AND ends)").groupBy(record).agg(F.array_join(in_order["line"], "\n").alias("line"))
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line_no", "line")))["line"]
+    joined = lines.where("NOT (starts AND ends)").groupBy(record).agg(F.array_join(in_order, "\n").alias("line"))
     records = (
         lines.where("starts AND ends")
         .select(*record, "line")

@@ -30,8 +30,8 @@ def scan_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
         return require_columns(spark.read.parquet(path), required, path)
     records = scan_csv_folder(spark, path)
     headings = distinct_headings(records)
-    names = table_names(["row_no", *headings])[1:]
-    sheet = records.where("record_no > 0").select(F.col("record_no").alias("row_no"), *cell_columns(dict(zip(names, headings))))
+    cells = cell_columns(dict(zip(table_names(["row_no", *headings])[1:], headings)))
+    sheet = records.where("record_no > 0").select(F.col("record_no").alias("row_no"), *cells)
     return require_columns(sheet, required, path)
 
 
@@ -47,7 +47,7 @@ def read_routing_matrix(spark: SparkSession, path: str) -> DataFrame:
     records = scan_csv_folder(spark, path)
     if "Group" not in distinct_headings(records):
         raise MissingColumnError(f"{path} lacks the column 'Group'.")
-    cells = "filter(zip_with(headings, cells, (course, cell) -> struct(course, cell)), entry -> entry.course <> 'Group')"
+    cells = "filter(zip_with(headings, cells, (course, cell) -> struct(course, cell)), pair -> pair.course <> 'Group')"
     return records.where("record_no > 0").select(
         F.col("record_no").alias("row_no"), *cell_columns({"group_name": "Group"}), F.expr(cells).alias("cells")
     )

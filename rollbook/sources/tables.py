@@ -65,7 +65,9 @@ def require_columns(frame: DataFrame, required: Iterable[str], source: str) -> D
     return frame
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of Parquet files. By default Spark would ignore files a week older than the newest one."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
@@ -85,8 +87,8 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that land in it. A given streaming frame is used as it is."""
-        if name in self.given and self.given[name].isStreaming:
+        """A table as a stream of the files that land in it. A table that was given must be a stream itself."""
+        if name in self.given:
             return self.given[name]
         # As a pattern, the path may name a single file as well as a folder.
         return file_stream(self.spark, self._path(f"{{{name}}}"), SCHEMAS[name], files_per_batch)

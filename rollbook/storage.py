@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.errors import SharedFolderError
 
@@ -29,18 +32,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, *partition_by: str, session: SparkSession | None = None) -> DataFrame:
-    """Compute a frame once and continue from its written copy, in its own session or another.
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute a frame once and continue from its written copy. Partition columns must not be null.
 
     The copy outlives any executor, ends the lineage and gives the optimizer a true size. It lies in a
     folder made for it alone, which is removed when the application ends.
     """
-    spark = session or frame.sparkSession
+    spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return read_partitioned(spark, folder, frame.schema, partition_by)
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is read in the given session and removed at the end of the block."""
+    folder = new_folder(spark, "stage")
+    frame.write.parquet(folder)
+    try:
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
+def read_partitioned(spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+    """Read a Parquet table, restoring the empty texts that its folder names turned into nulls."""
+    rows = spark.read.schema(schema).parquet(folder)
+    return rows.fillna("", list(partition_by)) if partition_by else rows
 
 
 def qualified(spark: SparkSession, location: str) -> str:

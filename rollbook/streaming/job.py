@@ -12,7 +12,7 @@ from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.lookups import local_frame
 from rollbook.sinks.keyed_table import KeyedTable
-from rollbook.storage import materialize
+from rollbook.storage import temporary_copy
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -60,7 +60,8 @@ class StreamJob:
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             # Writing the batch down runs its plan exactly once, so that its state is committed even if the
             # table has the batch already. The merge then runs outside the stream, with adaptive execution.
-            table.merge(prepare(materialize(rows, session=spark)), combine, f"batch-{batch_id}")
+            with temporary_copy(spark, rows) as batch:
+                table.merge(prepare(batch), combine, f"batch-{batch_id}")
 
         self._run(stream.writeStream.foreachBatch(on_batch))
         return table.read()

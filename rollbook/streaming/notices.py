@@ -73,9 +73,11 @@ def _timely_downloads(notices: DataFrame, downloads: DataFrame, tolerated_delay:
         .selectExpr("*", "explode(array(date(received_at), date(received_at) + 1)) AS due_day")
         .withWatermark("offered", tolerated_delay)
     )
-    fetched = downloads.select(
-        "file_id", "source_url", "saved_at", F.to_date("saved_at").alias("day"), as_utc_instant("saved_at").alias("fetched")
-    ).withWatermark("fetched", tolerated_delay)
+    fetched = (
+        downloads.select("file_id", "source_url", "saved_at", as_utc_instant("saved_at").alias("fetched"))
+        .withColumn("day", F.to_date("saved_at"))
+        .withWatermark("fetched", tolerated_delay)
+    )
     in_time = f"link = source_url AND due_day = day AND fetched >= offered AND fetched <= offered + {FETCH_DEADLINE}"
     wait = seconds_between(F.col("received_at"), F.col("saved_at"))
     return offered.join(fetched, F.expr(in_time)).select(

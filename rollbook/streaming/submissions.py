@@ -74,8 +74,9 @@ def unite_stints(stints: DataFrame) -> DataFrame:
     """Unite each learner's stints and sittings wherever they overlap or lie within the gap of each other."""
     in_order = Window.partitionBy(LEARNER).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.expr(f"INTERVAL {SITTING_GAP_MINUTES} MINUTES")
     return (
-        stints.withColumn("after_gap", F.col("started_at") - reached > F.expr(f"INTERVAL {SITTING_GAP_MINUTES} MINUTES"))
+        stints.withColumn("after_gap", F.col("started_at") - reached > gap)
         .withColumn("sitting", F.count_if("after_gap").over(in_order))
         .groupBy(*LEARNER, "sitting")
         .agg(

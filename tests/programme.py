@@ -39,7 +39,9 @@ def config_row(row_no: int, course: str | None, key: str) -> tuple:
     return (row_no, course, *(f"{kind}/{key}" for kind in kinds))
 
 
-def progress_row(course: str, email: str | None, pct: str | None, saved_at: datetime = LATE, **cells: str | None) -> tuple:
+def progress_row(
+    course: str, email: str | None, pct: str | None, saved_at: datetime = LATE, **cells: str | None
+) -> tuple:
     """A row of a course's progress export."""
     name = (email or "nobody").partition("@")[0].title()
     return (
@@ -58,7 +60,9 @@ def progress_row(course: str, email: str | None, pct: str | None, saved_at: date
 
 def roster(course: str, group: str, emails: list[str | None], headings: tuple[str, ...] = ("Email",)) -> list[tuple]:
     """The rows of a group's roster."""
-    return [(course, f"Group_Progress Report_{group}.csv", EARLY, list(headings), email, None, None) for email in emails]
+    return [
+        (course, f"Group_Progress Report_{group}.csv", EARLY, list(headings), email, None, None) for email in emails
+    ]
 
 
 def checkin(tab_id: int, email: str | None, time: str | None, name: str = "", loaded_at: datetime = MIDDLE) -> tuple:
@@ -149,7 +153,13 @@ TABLES = {
         (13, "answers/demo", 3, "W2 - Feedback", ["Overall how do you rate it?", *FORM_HEADINGS]),
         (14, "answers/demo", 4, "W3 - Anonymous", ["Pace?", "Email"]),
         (15, "answers/demo", 5, "Scratch", ["Test", *FORM_HEADINGS]),
-        (21, "answers/messy", 1, "W1 - Deliberate Values - A", ["What stood out?", "Thanks!", "How was it?", *FORM_HEADINGS]),
+        (
+            21,
+            "answers/messy",
+            1,
+            "W1 - Deliberate Values - A",
+            ["What stood out?", "Thanks!", "How was it?", *FORM_HEADINGS],
+        ),
         (22, "answers/messy", 5, "W9 - Deliberate Values - A", ["How was it?", "A `new`.one, ok? ", *FORM_HEADINGS]),
         (23, "answers/messy", 2, "W2 - Career Management", ["Token of thanks", "Mentor?", *FORM_HEADINGS]),
         (24, "answers/messy", 3, "W3 - Request a micro-credential", FORM_HEADINGS),

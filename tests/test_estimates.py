@@ -6,11 +6,13 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import combinations
 
 import pytest
 
 from rollbook.analytics.activity import active_learners_approx
 from rollbook.analytics.answers import frequent_answers_approx
+from rollbook.analytics.links import shared_members
 from rollbook.analytics.modules import module_pace_quantiles, module_path_outlook
 from rollbook.audits.emails import nearest_emails
 from rollbook.rules import DEFAULT_RULES
@@ -84,6 +86,17 @@ def test_request_chances_equal_the_limit_of_repeated_substitution(spark, folder)
     assert_same_rows(module_path_outlook(spark, folder), expected)
 
 
+def test_shared_members_are_counted_alike_when_large_sets_of_groups_are_cut_into_tiles(spark):
+    generator = random.Random(6)
+    groups = {f"group {n:02d}": {"kiosk", *generator.sample("abcdefghijklmnopqrstuvwxyz", 3)} for n in range(25)}
+    for twin in ("first twin", "second twin"):
+        groups["group 00"].add(twin)
+        groups["group 01"].add(twin)
+    members = [("Art", group, email) for group, emails in groups.items() for email in emails]
+    found = shared_members(local_frame(spark, members, "course string, group_name string, email string"), tile_size=4)
+    assert_same_rows(found, [("Art", a, b, len(groups[a] & groups[b])) for a, b in combinations(groups, 2)])
+
+
 @cache
 def edit_distance(a: str, b: str) -> int:
     if not a or not b:
@@ -95,13 +108,18 @@ def test_nearest_emails_equal_a_comparison_of_all_pairs(spark):
     generator = random.Random(4)
 
     def emails(count: int) -> set[tuple]:
-        return {(generator.choice("AB"), "".join(generator.choices("aAé1?=🙂 ", k=generator.randint(1, 6)))) for _ in range(count)}
+        return {
+            (generator.choice("AB"), "".join(generator.choices("aAé1?=🙂 ", k=generator.randint(1, 6))))
+            for _ in range(count)
+        }
 
     known, unknown = emails(200), emails(400)
     expected = []
     for course, email in unknown:
         folded = email.strip().lower()
-        edits, nearest = min((edit_distance(folded, other.strip().lower()), other) for of, other in known if of == course)
+        edits, nearest = min(
+            (edit_distance(folded, other.strip().lower()), other) for of, other in known if of == course
+        )
         if edits <= 1:
             expected.append((course, email, nearest, edits))
     frames = (local_frame(spark, side, "course string, email string") for side in (unknown, known))

@@ -43,9 +43,15 @@ def apply(spark):
         (text.percent_decoded, {"a%20b+c": "a b+c", "100% é": "100% é", "%2525": "%25"}),
         (text.parse_percentage, {"85": 85, "07.50": 7.5, **dict.fromkeys(["85%", "1.", ".5", "1e2", "5\n", "٥", ""])}),
         (names.name_from_file, {"Group_A_Lab_North.csv": "North", "Ethics.csv": "Ethics", "a_b.csv.csv": "b.csv"}),
-        (names.session_label, {"Session - Sept 12": "Sept 12", "Session - Session - 1": "Session - 1", "Extra": "Extra"}),
+        (
+            names.session_label,
+            {"Session - Sept 12": "Sept 12", "Session - Session - 1": "Session - 1", "Extra": "Extra"},
+        ),
         (names.module_name, {"W6 - Story - Team": "Story - Team", "W1 - ": "", "Scratch": None}),
-        (names.folder_id, {"d/folders/sales?x=1": "sales", "/folders/a/folders/b": "a", "/folders//a": None, "d": None}),
+        (
+            names.folder_id,
+            {"d/folders/sales?x=1": "sales", "/folders/a/folders/b": "a", "/folders//a": None, "d": None},
+        ),
         (
             times.parse_submitted_at,
             {
@@ -132,7 +138,9 @@ def test_csv_written_by_python_is_read_back(apply, files):
         written = io.StringIO()
         quoting = csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL
         csv.writer(written, lineterminator=line_end, quoting=quoting).writerows(records)
-        texts.append("\N{BYTE ORDER MARK}" + written.getvalue().removesuffix(line_end) if with_mark else written.getvalue())
+        texts.append(
+            "\N{BYTE ORDER MARK}" + written.getvalue().removesuffix(line_end) if with_mark else written.getvalue()
+        )
     assert apply(_parsed, texts) == [records for records, *_ in files]
 
 

@@ -29,14 +29,21 @@ def test_mail_is_read_as_by_hand(spark, request, tables):
             for index, body in enumerate(parsed["bodies"])
         ],
     )
-    for job, condition in [(mail.export_notices, True), (mail.classified_exports, True), (mail.wrong_course_notices, "wrong_course")]:
+    conditions = {mail.export_notices: True, mail.classified_exports: True, mail.wrong_course_notices: "wrong_course"}
+    for job, condition in conditions.items():
         result = job(spark, folder)
-        assert_same_rows(result, query(folder, f"SELECT {', '.join(result.columns)} FROM parsed_notices WHERE {condition}"))
+        assert_same_rows(
+            result, query(folder, f"SELECT {', '.join(result.columns)} FROM parsed_notices WHERE {condition}")
+        )
 
 
 def test_the_single_steps_of_reading_mail_agree_with_reading_by_hand(spark, handmade):
     messages = [parse_message(row) for row in pq.read_table(handmade / "mailbox.parquet").to_pylist()]
-    links = [(parsed["message_id"], index, link_in(body)) for parsed in messages for index, body in enumerate(parsed["bodies"])]
+    links = [
+        (parsed["message_id"], index, link_in(body))
+        for parsed in messages
+        for index, body in enumerate(parsed["bodies"])
+    ]
     assert_same_rows(steps.offered_links(spark, handmade), [row for row in links if row[2]])
     subjects = Counter(parsed["subject"] for parsed in messages)
     readings = [(subject, count, course_in(subject or "")) for subject, count in subjects.items()]
@@ -49,7 +56,11 @@ def test_damaged_messages_do_not_stop_the_job(spark, handmade):
     # These messages are damaged on purpose.
     damaged = [
         mime("a", "café", "Content-Type: text/plain; charset=no-such-charset\r\n"),
-        mime("=?utf-8?B?/w==?= é", "=FF!", "Content-Type: text/plain; charset=utf-8\r\nContent-Transfer-Encoding: quoted-printable\r\n"),
+        mime(
+            "=?utf-8?B?/w==?= é",
+            "=FF!",
+            "Content-Type: text/plain; charset=utf-8\r\nContent-Transfer-Encoding: quoted-printable\r\n",
+        ),
         mime("c", "no boundary", "Content-Type: multipart/mixed\r\n"),
         mime("d", "+2AA-", "Content-Type: text/plain; charset=utf-7\r\n"),
         "Content-Type: message/rfc822\n\n" * 5_000,
@@ -57,7 +68,8 @@ def test_damaged_messages_do_not_stop_the_job(spark, handmade):
     tables = tables_with(spark, handmade, mailbox=[message(number, DEMO, raw) for number, raw in enumerate(damaged)])
     unknown = "\N{REPLACEMENT CHARACTER}"
     assert_same_rows(
-        mail.mail_parts(spark, tables).select("subject", "body"), [("a", "café"), (f"{unknown} é", f"{unknown}!"), ("d", unknown)]
+        mail.mail_parts(spark, tables).select("subject", "body"),
+        [("a", "café"), (f"{unknown} é", f"{unknown}!"), ("d", unknown)],
     )
 
 
@@ -75,7 +87,9 @@ def test_the_manifest_holds_the_newest_notice_per_file_and_reports_the_rest(spar
     )
     rejects = spark.read.parquet(f"{tmp_path}/rejected_notices/all").select("item", "reason")
     assert_same_rows(rejects, [("2", "no_link"), ("8", "bad_subject"), ("11", "no_link")])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/stopped_courses/all").select("course", "message_id"), [(STOPPED, 14)])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/stopped_courses/all").select("course", "message_id"), [(STOPPED, 14)]
+    )
 
 
 def test_a_manifest_for_a_stopped_course_fails_before_writing(spark, handmade, tmp_path):
@@ -105,7 +119,9 @@ def test_the_store_catches_up_after_a_stop_and_then_stays_as_it_is(spark, handma
 def test_a_fetched_export_stays_when_its_notice_has_been_read(spark, handmade, tmp_path):
     def refresh(*mailbox):
         downloads = [download(1, 1, "Email\nolder"), download(2, 2, "Email\nnewer\nexport")]
-        files = export_store_refresh(spark, tables_with(spark, handmade, mailbox=mailbox, downloads=downloads), tmp_path)
+        files = export_store_refresh(
+            spark, tables_with(spark, handmade, mailbox=mailbox, downloads=downloads), tmp_path
+        )
         return files.where("file_name = 'User Report.csv'").select("outcome", "records")
 
     assert_same_rows(refresh(notice(1, DEMO, "Users"), notice(2, DEMO, "Users")), [("replaced", 2)])

@@ -32,7 +32,9 @@ def other_ending(spark, sample) -> Tables:
     early = "NOT coalesce(submitted_at, '') RLIKE '^1[12]/[0-9]+/2023 '"
     return tables.using(
         credential_rows=tables["credential_rows"].join(new_sheets, F.expr("sheet_url = credential_url"), "left_anti"),
-        progress_rows=tables["progress_rows"].withColumn("pct_completed", F.expr("if(saved_at > '2023-11-01', '1', pct_completed)")),
+        progress_rows=tables["progress_rows"].withColumn(
+            "pct_completed", F.expr("if(saved_at > '2023-11-01', '1', pct_completed)")
+        ),
         checkins=tables["checkins"].where(early),
         survey_rows=tables["survey_rows"].where(early).repartition(5),
     )
@@ -47,7 +49,9 @@ def test_credentials_are_predicted_from_the_first_weeks_alone(spark, sample, lea
     assert scored.probability.mean() == pytest.approx(scored.issued.mean(), abs=0.05)
 
     assert_same_rows(credential_prediction(spark, other_ending), predicted)
-    assert_same_rows(credential_prediction(spark, tables_with(spark, sample, credential_rows=[]), tmp_path, train=False), predicted)
+    assert_same_rows(
+        credential_prediction(spark, tables_with(spark, sample, credential_rows=[]), tmp_path, train=False), predicted
+    )
 
 
 def test_completion_is_forecast_from_the_first_weeks_alone(spark, sample, learners, other_ending, tmp_path):
@@ -65,16 +69,23 @@ def test_segments_are_tight_ordered_and_independent_of_partitioning(spark, sampl
     segmented = engagement_segments(spark, sample)
     sql = """
         SELECT course, email, coalesce(pct_completed / 100, 0) AS completion,
-               sessions / (SELECT count(DISTINCT session_label) FROM attendance_log a WHERE a.course = e.course) AS attendance,
-               modules / (SELECT count(DISTINCT module_name) FROM survey_submissions s WHERE s.course = e.course) AS participation
+               sessions / (SELECT count(DISTINCT session_label) FROM attendance_log a
+                           WHERE a.course = e.course) AS attendance,
+               modules / (SELECT count(DISTINCT module_name) FROM survey_submissions s
+                          WHERE s.course = e.course) AS participation
         FROM learner_engagement e"""
-    assert_same_rows(segmented.drop("segment"), query(sample, sql, "learner_engagement", "attendance_log", "survey_submissions"))
+    assert_same_rows(
+        segmented.drop("segment"), query(sample, sql, "learner_engagement", "attendance_log", "survey_submissions")
+    )
 
     rows = segmented.toArrow()
     found = rows.to_pandas()
     by_segment = found.groupby("segment")[MEASURES]
     assert list(by_segment.mean().sort_values("completion").index) == [0, 1, 2, 3]
-    within, overall = (((found[MEASURES] - centre) ** 2).sum().sum() for centre in (by_segment.transform("mean"), found[MEASURES].mean()))
+    within, overall = (
+        ((found[MEASURES] - centre) ** 2).sum().sum()
+        for centre in (by_segment.transform("mean"), found[MEASURES].mean())
+    )
     assert within <= 0.16 * overall
 
     request.getfixturevalue("many_tasks")
@@ -104,13 +115,18 @@ def test_planted_themes_are_found_and_credited_to_their_groups(spark, handmade):
     words = {"Gardeners": "soil seed harvest compost", "Sailors": "anchor mast harbour tide"}
     writers = [(group, f"{group}{number}@example.org") for group in words for number in range(150)]
     survey_rows = [
-        submission(row_id, 12, email, "9/1/2023 9:00:00", [" and the ".join(generator.choices(words[group].split(), k=12))])
+        submission(
+            row_id, 12, email, "9/1/2023 9:00:00", [" and the ".join(generator.choices(words[group].split(), k=12))]
+        )
         for row_id, (group, email) in enumerate(writers)
     ]
     survey_rows.append(submission(999, 12, "silent@example.org", None, [None, "42 🙂"]))
-    rosters = [row for group, email in [*writers, ("Silent", "silent@example.org")] for row in roster(DEMO, group, [email])]
+    rosters = [
+        row for group, email in [*writers, ("Silent", "silent@example.org")] for row in roster(DEMO, group, [email])
+    ]
 
-    themes = reflection_themes(spark, tables_with(spark, handmade, survey_rows=survey_rows, roster_rows=rosters), 2, 4).toPandas()
+    tables = tables_with(spark, handmade, survey_rows=survey_rows, roster_rows=rosters)
+    themes = reflection_themes(spark, tables, themes=2, words_per_theme=4).toPandas()
     assert themes.groupby("group_name").share.sum().to_dict() == pytest.approx({"Gardeners": 1, "Sailors": 1})
     strongest = themes[themes.share > 0.8].set_index("group_name")
     assert strongest.reflections.to_dict() == {"Gardeners": 150, "Sailors": 150}

@@ -23,7 +23,9 @@ def whole_plans(spark, many_tasks):
 def test_the_report_needs_no_python_no_cross_join_and_no_single_partition(spark, handmade):
     records = Records.open(spark, handmade)
     grouped = records.grouped_progress.join(records.listed_courses, "course")
-    rows = report_rows(grouped, records.attendance_log, records.latest_submissions, records.modules, records.credentials)
+    rows = report_rows(
+        grouped, records.attendance_log, records.latest_submissions, records.modules, records.credentials
+    )
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", final_plan(rows))
     assert_same_rows(rows.select(SUMMARY_COLUMNS), stated(handmade, "master_report"))
 
@@ -44,5 +46,5 @@ def test_a_course_and_the_unread_flag_are_filtered_in_the_scan(spark, handmade):
 
 
 @pytest.mark.parametrize("job", ["group_scorecard", "credential_backlog", "learner_identities", "group_families"])
-def test_jobs_that_slice_or_contract_agree_with_their_statements_on_many_partitions(spark, sample, job):
+def test_ranks_medians_and_components_agree_with_their_statements_on_many_partitions(spark, sample, job):
     assert_same_rows(JOBS[job](spark, sample), stated(sample, job))

@@ -1,4 +1,4 @@
-"""Whole runs, judged by the files that they leave."""
+"""Whole runs, checked by the files that they leave."""
 
 from __future__ import annotations
 
@@ -138,7 +138,12 @@ def test_a_rerun_completes_a_failed_delivery_and_touches_no_other_file(spark, ru
 
 @pytest.mark.parametrize(
     ("course", "reason"),
-    [("Unknown", "course config"), (UNLISTED, "catalog"), (STOPPED, "survey export"), (UNSTARTED, "no progress export")],
+    [
+        ("Unknown", "course config"),
+        (UNLISTED, "catalog"),
+        (STOPPED, "survey export"),
+        (UNSTARTED, "no progress export"),
+    ],
 )
 def test_a_single_course_that_cannot_be_reported_is_refused_before_writing(spark, handmade, tmp_path, course, reason):
     with pytest.raises(CourseRefusedError, match=reason):
@@ -159,7 +164,8 @@ def test_one_course_with_further_columns_and_other_rules(spark, handmade, tmp_pa
     records = Records(tables.using(progress_rows=tables["progress_rows"].withColumns(further)), Rules(keep_ties=False))
     result = run_reporting(spark, records, tmp_path, Mode.STORED, DEMO)
     master = snapshot(result.outputs.master_snapshots, DEMO)
-    assert columns(master, "Seat No.", "Notes", "Notes_y", "Group", "Group_y")[0] == ("7", "from the export", "ok", "North Campus", "own")
+    assert columns(master, "Seat No.", "Notes", "Notes_y")[0] == ("7", "from the export", "ok")
+    assert columns(master, "Group", "Group_y")[0] == ("North Campus", "own")
     assert_same_rows(result.master.where(F.col("email") == CY).select("rating"), [("5",)])
     assert [path.name for path in Path(result.outputs.master_snapshots).iterdir()] == [f"course={DEMO}"]
 
@@ -227,17 +233,25 @@ class TestRunsFromMail:
         assert_same_rows(result.deliveries, stated(after, "partner_folder_delivery"))
 
         def tally(folder: Path, job: str, measure: str = "count(*)") -> Counter:
-            return Counter(dict(rows_of(query(folder, f"SELECT course, {measure}::BIGINT FROM {job} GROUP BY course", job))))
+            return Counter(
+                dict(rows_of(query(folder, f"SELECT course, {measure}::BIGINT FROM {job} GROUP BY course", job)))
+            )
 
         stopped = query(before, "SELECT course FROM parsed_notices WHERE wrong_course")["course"].to_pylist()
         requests, progress = tally(before, "export_requests"), tally(after, "current_progress")
         fetched = tally(before, "export_store_refresh", "count_if(outcome <> 'kept')")
-        figures = [tally(after, "master_report"), tally(after, "partner_reports"), tally(after, "partner_reports", "sum(report_rows)")]
+        figures = [
+            tally(after, "master_report"),
+            tally(after, "partner_reports"),
+            tally(after, "partner_reports", "sum(report_rows)"),
+        ]
         expected = []
         for course, *_, listed in rows_of(stated(before, "course_settings")):
             failure = "unlisted" if not listed else "wrong_course" if course in stopped else None
             status = failure or ("done" if progress[course] else "no_progress")
-            expected.append((course, status, requests[course], 0 if failure else fetched[course], *(n[course] for n in figures)))
+            expected.append(
+                (course, status, requests[course], 0 if failure else fetched[course], *(n[course] for n in figures))
+            )
         assert_same_rows(result.outcomes, expected)
 
     def test_changes_equal_a_comparison_of_the_two_whole_reports(self, spark, before, after):

@@ -6,7 +6,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollbook.errors import TooLargeError
 from rollbook.scaling.components import connected_components
@@ -23,7 +22,10 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 def uneven_rows() -> list[tuple]:
     """Half of the rows have one key."""
     numbers = random.Random(1).sample(range(10_000), 600)
-    return [("heavy" if index % 2 else f"key {number % 40}", number, f"text {number}") for index, number in enumerate(numbers)]
+    return [
+        ("heavy" if index % 2 else f"key {number % 40}", number, f"text {number}")
+        for index, number in enumerate(numbers)
+    ]
 
 
 def by_key(rows: list[tuple]) -> list[list[tuple]]:
@@ -47,7 +49,9 @@ def test_rows_are_numbered_across_slices(spark, uneven_rows):
 @pytest.mark.parametrize("max_window_rows", [5, 1_000])
 def test_the_previous_row_is_found_across_slices(spark, uneven_rows, max_window_rows):
     frame = local_frame(spark, uneven_rows, "key string, number int, text string")
-    expected = [(*row, before and before[2]) for group in by_key(uneven_rows) for row, before in zip(group, [None, *group])]
+    expected = [
+        (*row, before and before[2]) for group in by_key(uneven_rows) for row, before in zip(group, [None, *group])
+    ]
     found = with_previous(frame, ["key"], ["number"], ["text"], max_window_rows)
     assert_same_rows(found.selectExpr("key", "number", "text", "previous.text AS before"), expected)
 

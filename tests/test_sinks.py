@@ -42,14 +42,18 @@ def test_replacing_courses_empties_those_without_rows_and_spares_the_others(spar
 def test_names_from_hand_typed_text_are_safe_and_stay_distinct(spark):
     plain = ["O'Neil 100% R&D + Co, École.csv"]
     risky = ["..", "../x", "a/b", "a%2Fb", "a:b", "_hidden", "a\\b\n", "🙂" * 300, "🙂" * 301]
-    names = [name for (name,) in rows_of(local_frame(spark, zip(plain + risky), "name string").select(safe_name("name")))]
+    names = [
+        name for (name,) in rows_of(local_frame(spark, zip(plain + risky), "name string").select(safe_name("name")))
+    ]
     assert names[:5] == [*plain, "%2E.", "%2E.%2Fx", "a%2Fb", "a%252Fb"]
     assert len(set(names)) == len(names)
     assert all(len(name.encode()) <= 240 and name[0] not in "._" and not set(name) & set("/\\:\n") for name in names)
 
 
 def write_numbers(spark, root: Path, counts: dict[str, int]):
-    files = local_frame(spark, [(path, "n", n) for path, n in counts.items()], "path string, header string, records int")
+    files = local_frame(
+        spark, [(path, "n", n) for path, n in counts.items()], "path string, header string, records int"
+    )
     lines = [(path, n, str(n)) for path, count in counts.items() for n in reversed(range(count))]
     return write_named_files(files, local_frame(spark, lines, "path string, n int, line string"), str(root), ["n"], 10)
 

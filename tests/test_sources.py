@@ -34,7 +34,9 @@ def test_files_are_read_alike_in_one_piece_and_divided_between_tasks(spark, tmp_
     generator = random.Random(3)
     texts = ["plain", "", AWKWARD_TEXT, '"', "\n\n", 'two\r\n"lines"', LONG_TEXT[:9_000]]
     files = {
-        name: [["first\nheading", name, ""], *(generator.choices(texts, [30, 9, 9, 9, 9, 9, 1], k=3) for _ in range(count))]
+        name: [
+            ["first\nheading", name, ""], *(generator.choices(texts, [30, 9, 9, 9, 9, 9, 1], k=3) for _ in range(count))
+        ]
         for name, count in {"large: a+b 100%.csv": 300, "é.csv": 200, "header only.csv": 0}.items()
     }
     for name, records in files.items():
@@ -42,13 +44,17 @@ def test_files_are_read_alike_in_one_piece_and_divided_between_tasks(spark, tmp_
 
     found = scan_csv_folder(spark, str(tmp_path), whole_file_bytes)
     assert sorted(rows_of(found.select("folder_name", "file_name", "record_no", "headings", "cells"))) == sorted(
-        ("folder", name, number, records[0], record) for name, records in files.items() for number, record in enumerate(records)
+        ("folder", name, number, records[0], record)
+        for name, records in files.items()
+        for number, record in enumerate(records)
     )
 
 
 def test_course_folders_become_tables_that_jobs_can_run_on(spark, tmp_path):
     course, tables = tmp_path / "in" / "Art 2023", tmp_path / "tables"
-    save(course / "Progress Report_ART 2023.csv", ["Seat No.", "Email", "% Completed"], ["7", ADA, "40"], ["8", "", "1"])
+    save(
+        course / "Progress Report_ART 2023.csv", ["Seat No.", "Email", "% Completed"], ["7", ADA, "40"], ["8", "", "1"]
+    )
     save(course / "Copy of Progress Report_Art 2023.csv", ["Email"], [BO])
     save(course / "Group_A_École: 1+1 100%.csv", ["Last Name", "Email", "course"], [" Young", ADA, "x"], ["Xu", BO])
     save(course / "Group_A_Broken.csv", ["email"], [ADA], [BO])
@@ -129,7 +135,9 @@ def test_a_missing_config_column_is_named(spark, tmp_path):
 
 
 def test_a_routing_sheet_has_a_column_per_course(spark, tmp_path):
-    path = save(tmp_path / "routing.csv", ["Art 1.0", "Group", "art 1.0"], ["x", "LAB", f"{DRIVE}/folders/f"], ["X", "B"])
+    path = save(
+        tmp_path / "routing.csv", ["Art 1.0", "Group", "art 1.0"], ["x", "LAB", f"{DRIVE}/folders/f"], ["X", "B"]
+    )
     assert_same_rows(
         group_roles(read_routing_matrix(spark, path)),
         [("Art 1.0", "LAB", "participant", None, "Lab"), ("art 1.0", "LAB", "partner", "f", "Lab")],
