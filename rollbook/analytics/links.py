@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import folded
 from rollbook.operators import LEARNER
+from rollbook.operators.attendance import count_sessions
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.components import connected_components
 from rollbook.scaling.joins import shuffle_tasks, splittable_join
@@ -106,3 +107,30 @@ def learner_identities(spark: SparkSession, source: Source, max_names: int = 5)
     return addresses.join(splittable_join(linked, persons, ["component"]), "address", "left").selectExpr(
         "address", "coalesce(person, address) AS person", "coalesce(addresses, 1) AS addresses", "shared"
     )
+
+
+def credited_attendance(spark: SparkSession, source: Source) -> DataFrame:
+    """Each enrolled learner's sessions under their own email, and with all their linked addresses credited.
+
+    Nothing is credited through a shared address, or where two of a course's learners seem to be one person.
+    """
+    records = Records.open(spark, source)
+    persons = materialize(learner_identities(spark, records).where("NOT shared").select("address", "person"))
+    attended = count_sessions(records.attendance_log)
+
+    def by_person(learners: DataFrame) -> GroupedData:
+        addressed = learners.withColumn("address", folded("email"))
+        return splittable_join(addressed, persons, ["address"]).groupBy("course", "person")
+
+    owners = by_person(records.enrolled).agg(F.min("email").alias("email"), F.count("*").alias("claims"))
+    visits = attended.select(*LEARNER, F.explode("sessions").alias("session_label"))
+    united = by_person(visits).agg(F.count_distinct("session_label").alias("credited"))
+    return (
+        records.enrolled.join(attended, LEARNER, "left")
+        .join(owners.where("claims = 1").join(united, ["course", "person"]), LEARNER, "left")
+        .selectExpr(
+            *LEARNER,
+            "coalesce(attendance_count, 0) AS own_sessions",
+            "coalesce(credited, attendance_count, 0) AS credited_sessions",
+        )
+    )

@@ -13,6 +13,7 @@ from rollbook.operators.routing import ROSTER, exportable_groups, participant_gr
 from rollbook.operators.surveys import tab_questions
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.joins import splittable_join
+from rollbook.scaling.lookups import lookup
 
 _QUESTION = ["module_name", "question"]
 
@@ -34,6 +35,21 @@ def routing_audit(spark: SparkSession, source: Source) -> DataFrame:
     ).distinct()
 
 
+def delivery_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Routes by which a later course's report replaces this one, or a folder also gets other groups' data."""
+    records = Records.open(spark, source)
+    file = ["folder_id", "report_name"]
+    listed = lookup(records.settings.where("listed").select("course", "row_no"))
+    routes = records.partners.where("folder_id IS NOT NULL").join(listed, "course")
+    last_courses = routes.groupBy(file).agg(F.max_by("course", "row_no").alias("last_course"))
+    neighbours = routes.groupBy("folder_id").agg((F.count_distinct("roster_name") - 1).alias("other_groups"))
+    return (
+        splittable_join(routes.join(last_courses, file), neighbours, ["folder_id"])
+        .where("last_course <> course OR other_groups > 0")
+        .selectExpr("course", "group_name", "folder_id", "nullif(last_course, course) AS replaced_by", "other_groups")
+    )
+
+
 def export_fulfilment(spark: SparkSession, source: Source) -> DataFrame:
     """How far each requested export got: announced by a notice, linked, and downloaded."""
     records = Records.open(spark, source)

@@ -99,11 +99,13 @@ JOBS_BY_TOPIC = {
         links.group_overlap,
         links.group_families,
         links.learner_identities,
+        links.credited_attendance,
     ),
     "Audits": (
         emails.roster_reconciliation,
         emails.unmatched_emails,
         sheets.routing_audit,
+        sheets.delivery_conflicts,
         sheets.export_fulfilment,
         sheets.question_drift,
         reports.report_row_inflation,

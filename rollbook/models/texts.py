@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from rollbook.plans.outputs import OutputDir
 from rollbook.plans.records import Records, Source
 from rollbook.plans.surveys import combined_answers
 from rollbook.scaling.joins import splittable_join, spread
-from rollbook.scaling.lookups import collect_bounded, local_frame
+from rollbook.scaling.lookups import local_frame
 from rollbook.storage import materialize
 
 _STORY_VOCABULARY = 2**16
@@ -86,21 +87,21 @@ def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, word
     worded = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en_US").transform(
         spread(reflections, "row_id").withColumn("all_words", words_of("concat_answers", min_letters=3))
     )
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_THEME_VOCABULARY).fit(worded)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_THEME_VOCABULARY).fit(worded)
     vocabulary = vectorizer.vocabulary
     if not vocabulary:
         return local_frame(spark, [], _THEME_SCHEMA)
 
-    corpus = materialize(vectorizer.transform(worded.where("size(words) > 0")).select(*LEARNER, "features"))
+    counted = materialize(vectorizer.transform(worded).select(*LEARNER, "counts"))
+    corpus = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
     model = LDA(k=themes, seed=SEED, learningOffset=1, optimizeDocConcentration=False).fit(corpus)
-    topics = sorted(collect_bounded(model.describeTopics(words_per_theme), "themes"))
-    names = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in topics])
+    names = F.lit(_theme_names(model.topicsMatrix().toArray(), vocabulary, words_per_theme))
     by_learner = (
         model.transform(corpus)
         .select(*LEARNER, vector_to_array("topicDistribution").alias("mix"))
-        .selectExpr(
-            *LEARNER, "array_position(mix, array_max(mix)) - 1 AS strongest", "posexplode(mix) AS (theme, weight)"
-        )
+        .selectExpr("*", "array_position(mix, array_max(mix)) - 1 AS strongest", "posexplode(mix) AS (theme, weight)")
+        # A text without any telling word has no weights at all.
+        .where("weight > 0")
         .groupBy(*LEARNER, "theme")
         .agg(F.expr("count(*) AS texts"), F.expr("count_if(theme = strongest) AS led"), F.expr("sum(weight) AS weight"))
     )
@@ -119,6 +120,13 @@ def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, word
     )
 
 
+def _theme_names(word_weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
+    """Name each theme by the words that are both common in it and rarer in the others."""
+    shares = word_weights / word_weights.sum(axis=0)
+    scores = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
+    return [" ".join(vocabulary[index] for index in np.argsort(-theme)[:count]) for theme in scores.T]
+
+
 def words_of(text: str, min_letters: int = 1) -> Column:
     """The lower-case words of a text, in any script."""
     return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{min_letters},}}+"), 0)

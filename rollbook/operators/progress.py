@@ -19,7 +19,9 @@ EXPORT = ["course", "file_name", "saved_at"]
 def progress_exports(progress_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each course's own exports as ``(course, file_name, saved_at)``; copies and strays are left out."""
     own = is_progress_file(F.col("file_name"), F.col("course"), rules)
-    return progress_rows.select(EXPORT).where(own).distinct()
+    candidates = progress_rows.where(F.col("file_name").startswith(rules.progress_file_prefix))
+    # Tying the test to the count keeps it above the aggregation, where it runs once per file and not per row.
+    return candidates.groupBy(EXPORT).count().where(F.when(F.col("count") > 0, own)).drop("count")
 
 
 def newest_exports(exports: DataFrame, count: int = 1) -> DataFrame:

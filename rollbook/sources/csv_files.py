@@ -39,8 +39,8 @@ def scan_csv_folder(
 ) -> DataFrame:
     """The records of all files under a folder, with ``path``, ``folder_name``, ``file_name`` and ``saved_at``.
 
-    Files up to ``whole_file_bytes`` are parsed in one piece. Larger ones are divided
-    between tasks, although their cells may hold line breaks. ``saved_at`` is in UTC.
+    Files up to ``whole_file_bytes`` are parsed in one piece. Larger ones are divided between tasks, although
+    their cells may hold line breaks. ``saved_at`` is in UTC.
     """
     is_large = F.col("file_size") > whole_file_bytes
     files = scan_files(spark, folder)

@@ -15,6 +15,7 @@ from rollbook.audits.reports import master_report_changes
 from rollbook.errors import CourseRefusedError, MissingColumnError
 from rollbook.operators.credentials import attach_credentials
 from rollbook.plans.attendance import attendance_report
+from rollbook.plans.steps import presence_matrix
 from rollbook.plans.wide_reports import all_courses_master
 from rollbook.sinks.snapshots import course_folder
 from rollbook.sources.tables import SCHEMAS
@@ -183,6 +184,13 @@ def test_attendance_is_published_with_a_column_per_attended_session(spark, handm
     assert_same_rows(wide, [(ADA, 2, "ATTENDED", "ATTENDED"), (BO, 1, "ATTENDED", None), (CY, 0, None, None)])
 
 
+def test_the_presence_matrix_marks_every_attendee_and_session(spark, sample):
+    rows = presence_matrix(spark, sample).toArrow().to_pylist()
+    marked = [(row["course"], row["email"], name) for row in rows for name in row if row[name] == "ATTENDED"]
+    sql = "SELECT DISTINCT course, email, 'Attendance - ' || session_label FROM attendance_log WHERE email <> ''"
+    assert sorted(marked) == sorted(rows_of(query(sample, sql, "attendance_log")))
+
+
 def test_the_table_of_all_courses_stacks_their_tables_by_column_name(spark, run, handmade):
     stacked = all_courses_master(spark, handmade)
     rows = [
