@@ -5,9 +5,9 @@ Partners expect ``North Campus Progress Report.csv`` in a folder that also holds
 another on a single machine. Here each task streams its files to a staging folder and moves them into
 place, so a reader never sees half a file and a retried task simply writes the same bytes again.
 
-A file of more than ``volume_rows`` records continues in ``name (2).csv`` and so on, each volume with
+A file of more than ``volume_rows`` records continues in ``name.volume-2.csv`` and so on, each volume with
 the header. That keeps a very large group out of a single task. When a file shrinks, its surplus volumes
-are left empty.
+are left empty, so their names must be unlike the ``name (2).csv`` of a copy that somebody has saved.
 """
 
 from __future__ import annotations
@@ -116,7 +116,7 @@ class _Folder:
 
     def locate(self, path: str, volume: int) -> str:
         stem, extension = posixpath.splitext(path)
-        return f"{self.root}/{path}" if volume == 1 else f"{self.root}/{stem} ({volume}){extension}"
+        return f"{self.root}/{path}" if volume == 1 else f"{self.root}/{stem}.volume-{volume}{extension}"
 
     @contextmanager
     def replacing(self, path: str, volume: int, volumes: int) -> Iterator[pa.NativeFile]:
@@ -136,9 +136,10 @@ class _Folder:
     def _empty_volumes_after(self, path: str, last_volume: int) -> None:
         for volume in count(last_volume + 1):
             surplus = self.file_system.get_file_info(self.locate(path, volume))
-            if not surplus.size:
+            if not surplus.is_file:
                 return
-            self.file_system.open_output_stream(surplus.path, compression=None).close()
+            if surplus.size:
+                self.file_system.open_output_stream(surplus.path, compression=None).close()
 
 
 def _write_volumes(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

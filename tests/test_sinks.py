@@ -72,9 +72,18 @@ def test_a_large_file_continues_in_volumes_and_leaves_no_stale_rows_when_it_shri
     assert_same_rows(
         receipts, [("f/big.csv", 1, 3, 10), ("f/big.csv", 2, 3, 10), ("f/big.csv", 3, 3, 5), ("f/none.csv", 1, 1, 0)]
     )
-    assert files["big (2).csv"] == ["n", *map(str, range(10, 20))]
+    assert files["big.volume-2.csv"] == ["n", *map(str, range(10, 20))]
     _, files = write_and_copy({"f/big.csv": 2})
-    assert files == {"big.csv": ["n", "0", "1"], "big (2).csv": [], "big (3).csv": [], "none.csv": ["n"]}
+    assert files == {"big.csv": ["n", "0", "1"], "big.volume-2.csv": [], "big.volume-3.csv": [], "none.csv": ["n"]}
+
+
+def test_a_saved_copy_is_spared_and_a_half_finished_shrinking_is_completed(spark, tmp_path):
+    before = {"big (2).csv": "a partner's copy", "big.volume-2.csv": "", "big.volume-3.csv": "stale"}
+    for name, text in before.items():
+        (tmp_path / name).write_text(text)
+    write_numbers(spark, tmp_path, {"big.csv": 1})
+    after = {file.name: file.read_text() for file in tmp_path.glob("*.csv")}
+    assert after == {**before, "big.csv": "n\n0\n", "big.volume-3.csv": ""}
 
 
 class TestKeyedTable:
