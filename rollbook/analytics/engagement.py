@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rollbook.analytics.activity import activities
 from rollbook.functions.times import seconds_between
 from rollbook.operators import LEARNER
-from rollbook.operators.attendance import count_sessions
 from rollbook.operators.credentials import credential_states
 from rollbook.operators.rosters import count_groups
 from rollbook.plans.records import Records, Source
@@ -36,7 +35,7 @@ def learner_engagement(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         records.enrolled.join(count_groups(records.rosters), LEARNER, "left")
-        .join(count_sessions(records.attendance_log), LEARNER, "left")
+        .join(records.attendees, LEARNER, "left")
         .join(surveyed, LEARNER, "left")
         .join(credential_states(records.credentials), LEARNER, "left")
         .selectExpr(

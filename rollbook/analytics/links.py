@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import folded
 from rollbook.operators import LEARNER
-from rollbook.operators.attendance import count_sessions
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.components import connected_components
 from rollbook.scaling.joins import shuffle_tasks, splittable_join
@@ -116,7 +115,7 @@ def credited_attendance(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = Records.open(spark, source)
     persons = materialize(learner_identities(spark, records).where("NOT shared").select("address", "person"))
-    attended = count_sessions(records.attendance_log)
+    attended = records.attendees
 
     def by_person(learners: DataFrame) -> GroupedData:
         addressed = learners.withColumn("address", folded("email"))

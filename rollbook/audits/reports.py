@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import LEARNER
 from rollbook.operators.credentials import credential_states
-from rollbook.operators.report import distinct_rows, distinct_submissions
+from rollbook.operators.report import distinct_rows, reported_submissions
 from rollbook.operators.rosters import count_groups
 from rollbook.operators.surveys import LEARNER_MODULE
 from rollbook.plans.export_store import announced_exports, folder_rows, reading_from, with_mailed_files
@@ -28,7 +28,7 @@ def report_row_inflation(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("progress_variants"))
     )
     answer_variants = (
-        distinct_submissions(records.latest_submissions)
+        reported_submissions(records.submissions, records.grouped_learners, records.rules)
         .groupBy(LEARNER_MODULE)
         .count()
         .where("count > 1")

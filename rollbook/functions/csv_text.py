@@ -13,8 +13,6 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import contains_any
-
 _QUOTED = r'(?:"[^"]*+")++'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
@@ -55,5 +53,5 @@ def join_cells(cells: Column | str) -> Column:
     """
     marked = F.array_join(cells, _BOUNDARY, "")
     inner = F.replace(F.replace(marked, F.lit('"'), F.lit('""')), F.lit(_BOUNDARY), F.lit('","'))
-    needs_quotes = contains_any(marked, '",\r\n') | (marked == "")
+    needs_quotes = marked.rlike(r'[",\r\n]|\A\z')
     return F.when(needs_quotes, F.concat(F.lit('"'), inner, F.lit('"'))).otherwise(F.array_join(cells, ",", ""))

@@ -54,9 +54,9 @@ def count_sessions(log: DataFrame) -> DataFrame:
     )
 
 
-def attach_attendance(report: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``sessions`` and ``attendance_count`` to every row. Attendees outside the report are ignored."""
-    attended = count_sessions(log).drop("last_checked_in_at")
+def attach_attendance(report: DataFrame, attendees: DataFrame) -> DataFrame:
+    """Add its attendee's ``sessions`` and ``attendance_count`` to every row. Other attendees are ignored."""
+    attended = attendees.select(*LEARNER, "sessions", "attendance_count")
     return splittable_join(report, attended, LEARNER, "left").withColumns(
         {
             "sessions": F.expr("coalesce(sessions, array())"),
@@ -65,9 +65,9 @@ def attach_attendance(report: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def attended_sessions(learners: DataFrame, log: DataFrame) -> DataFrame:
+def attended_sessions(learners: DataFrame, attendees: DataFrame) -> DataFrame:
     """Per course of these distinct learners, the sorted ``sessions`` that any of them attended."""
-    return sessions_by_course(learners.join(count_sessions(log), LEARNER, "left"))
+    return sessions_by_course(learners.join(attendees, LEARNER, "left"))
 
 
 def sessions_by_course(report: DataFrame) -> DataFrame:

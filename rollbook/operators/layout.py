@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rollbook.functions.text import contains_any
 from rollbook.operators.attendance import PRESENCE_PREFIX, PRESENT
@@ -26,7 +27,7 @@ FIXED_FIELDS = {
     ELIGIBILITY_HEADING: "eligibility",
 }
 
-_NUMERIC_TYPES = {"Attendance Count": "bigint", "% Completed": "double"}
+_NUMERIC_TYPES = {"Attendance Count": LongType(), "% Completed": DoubleType()}
 
 
 def leading_headings(rules: Rules = DEFAULT_RULES) -> list[str]:
@@ -184,6 +185,12 @@ def fill_cells(rows: DataFrame, layouts: DataFrame, fields: dict[str, str]) -> D
 
 
 def widen(rows: DataFrame, headings: Sequence[str], *kept: str) -> DataFrame:
-    """Spread ``cells`` into a column per heading, after the ``kept`` columns."""
-    cells = [f"{_NUMERIC_TYPES.get(heading, 'string')}(cells[{position}])" for position, heading in enumerate(headings)]
-    return rows.selectExpr(*kept, *cells).toDF(*table_names([*kept, *headings]))
+    """Spread ``cells`` into a column per heading, after the ``kept`` columns.
+
+    One cast names and types all columns, which is much quicker to plan than an expression for each.
+    """
+    names = table_names([*kept, *headings])[len(kept) :]
+    types = [_NUMERIC_TYPES.get(heading, StringType()) for heading in headings]
+    cells = ", ".join(f"cells[{position}]" for position in range(len(headings)))
+    record = F.expr(f"struct({cells})").cast(StructType(list(map(StructField, names, types))))
+    return rows.select(*kept, F.inline(F.array(record)))

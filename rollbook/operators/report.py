@@ -16,9 +16,11 @@ from rollbook.operators.attendance import attach_attendance
 from rollbook.operators.columns import quoted
 from rollbook.operators.credentials import attach_credentials
 from rollbook.operators.progress import further_columns
-from rollbook.operators.surveys import LEARNER_MODULE, with_eligibility, with_rating
+from rollbook.operators.surveys import LEARNER_MODULE, latest_submission, recency, with_eligibility, with_rating
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.scaling.joins import splittable_join
+from rollbook.scaling.lookups import heavy_keys, lookup
+from rollbook.scaling.ordering import MAX_WINDOW_ROWS
 from rollbook.sources.tables import PROGRESS_HEADINGS
 
 # The columns that every course's report has, and that jobs return.
@@ -39,22 +41,25 @@ SUMMARY_COLUMNS = [
     "eligibility",
 ]
 
+# Sorting by a hash first brings a learner's rows together without comparing long, similar texts.
+_HASHED_LEARNER = ["learner_hash", *LEARNER]
+
 
 def report_rows(
     grouped_progress: DataFrame,
-    log: DataFrame,
-    latest: DataFrame,
+    attendees: DataFrame,
+    submissions: DataFrame,
     modules: DataFrame,
     credentials: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The nested report: a row per distinct progress row, group, combination of answers and credential."""
     learners = grouped_progress.select(LEARNER).distinct()
-    answers = join_modules(distinct_submissions(latest).join(learners, LEARNER), modules, rules)
+    answers = join_modules(reported_submissions(submissions, learners, rules), modules, rules)
     return (
         distinct_rows(grouped_progress)
         .transform(attach_credentials, credentials)
-        .transform(attach_attendance, log)
+        .transform(attach_attendance, attendees)
         .transform(attach_answers, answers, rules)
     )
 
@@ -65,24 +70,52 @@ def distinct_rows(grouped_progress: DataFrame) -> DataFrame:
     return grouped_progress.select("course", "group_name", *PROGRESS_HEADINGS, further.alias("further")).distinct()
 
 
-def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """Count submissions once if they are alike in every cell, as a row that was delivered twice is."""
-    cells = ["token", "first_name", "last_name", "submitted_at", "answers"]
-    return submissions.groupBy(*LEARNER_MODULE, *cells).agg(F.min("tab_id").alias("tab_id"))
+def reported_submissions(
+    submissions: DataFrame, learners: DataFrame, rules: Rules = DEFAULT_RULES, max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
+    """The latest submissions of these distinct learners. Copies that are alike in every cell count once.
+
+    Answers are most of a report's bytes. They are shuffled once, by learner, and ``join_modules`` goes on
+    from there without another shuffle. An address with more than ``max_window_rows`` submissions first loses
+    its older rows and its copies in steps that spread over all tasks.
+    """
+
+    def as_entries(rows: DataFrame) -> DataFrame:
+        cells = F.expr("struct(token, first_name, last_name, submitted_at, answers) AS cells")
+        return rows.select(*LEARNER_MODULE, recency(rules).alias("recency"), cells, "tab_id")
+
+    heavy = heavy_keys(submissions, LEARNER, max_window_rows)
+    entries = as_entries(submissions)
+    if not heavy.isEmpty():
+        latest = latest_submission(submissions.join(lookup(learners.join(heavy, LEARNER)), LEARNER), rules)
+        thinned = as_entries(latest).groupBy(*LEARNER_MODULE, "recency", "cells").agg(F.min("tab_id").alias("tab_id"))
+        entries = entries.join(heavy, LEARNER, "left_anti").unionByName(thinned)
+
+    learner_hash = F.xxhash64(*LEARNER)
+    newest_first = Window.partitionBy(*_HASHED_LEARNER, "module_name").orderBy(F.desc("recency"), "cells", "tab_id")
+    return (
+        entries.withColumn("learner_hash", learner_hash)
+        .repartition(*_HASHED_LEARNER)
+        .withColumns({"newest": F.first("recency").over(newest_first), "before": F.lag("cells").over(newest_first)})
+        .where("recency = newest AND NOT cells <=> before")
+        .select(*_HASHED_LEARNER, "module_name", "tab_id", "cells.submitted_at", "cells.answers")
+        .join(learners.withColumn("learner_hash", learner_hash), _HASHED_LEARNER)
+    )
 
 
 def join_modules(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Put each learner's modules side by side, in one row per choice of one submission from each.
+    """Put each learner's ``reported_submissions`` side by side, in one row per choice of one from each module.
 
-    ``submissions`` maps a tab to its cells, which are a blank, the time and the answers. One aggregation
-    replaces a join per module, and no row holds more than one submission per module.
+    The column ``submissions`` maps a tab to its cells, which are a blank, the time and the answers. One
+    aggregation replaces a join per module, and no row holds more than one submission per module.
     """
     module = F.col("module_name")
     described = (
         submissions.transform(with_rating, modules, rules)
         .transform(with_eligibility, modules, rules)
         .select(
-            *LEARNER_MODULE,
+            *_HASHED_LEARNER,
+            "module_name",
             F.expr("struct(tab_id, concat(array('', submitted_at), answers)) AS entry"),
             F.when(module == rules.request_module, F.col("submitted_at")).alias("requested_at"),
             F.when(module == rules.feedback_module, F.col("rating")).alias("rating"),
@@ -91,14 +124,14 @@ def join_modules(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFA
     )
     return (
         _into_combinations(described)
-        .groupBy(*LEARNER, "combination")
+        .groupBy(*_HASHED_LEARNER, "combination")
         .agg(
             F.expr("map_from_entries(collect_list(entry)) AS submissions"),
             F.expr("max(requested_at) AS requested_at"),
             F.expr("max(rating) AS rating"),
             F.expr("bool_or(eligible) AS eligible"),
         )
-        .drop("combination")
+        .drop("learner_hash", "combination")
     )
 
 
@@ -123,7 +156,7 @@ def _into_combinations(submissions: DataFrame) -> DataFrame:
     of ties. A submission belongs to the combinations that have its own digit in its module's place.
     Without ties, which is the usual case, there is only combination 0.
     """
-    by_module = Window.partitionBy(LEARNER).orderBy("module_name")
+    by_module = Window.partitionBy(_HASHED_LEARNER).orderBy("module_name")
     all_modules = by_module.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bases = F.product(F.expr("if(digit = 0, base, 1)"))
     return (

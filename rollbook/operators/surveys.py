@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.answers import (
@@ -84,6 +84,11 @@ def latest_timestamp(submissions: DataFrame) -> DataFrame:
     )
 
 
+def recency(rules: Rules = DEFAULT_RULES) -> Column:
+    """A value that is never null, and greatest for the submissions that count as a learner's latest."""
+    return F.expr(_SORTABLE_TIME if rules.keep_ties else f"struct({_SORTABLE_TIME}, row_id)")
+
+
 def latest_submission(submissions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep each learner's latest submissions to each module, with all ties unless the rules say otherwise.
 
@@ -91,8 +96,7 @@ def latest_submission(submissions: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     rows of a shared address to one task. Here the latest times are aggregated from a narrow scan, and the
     time is part of the join key, so such an address spreads over all tasks.
     """
-    time = _SORTABLE_TIME if rules.keep_ties else f"struct({_SORTABLE_TIME}, row_id)"
-    timed = submissions.selectExpr("*", f"{time} AS _time")
+    timed = submissions.withColumn("_time", recency(rules))
     latest_times = timed.groupBy(LEARNER_MODULE).agg(F.max("_time").alias("_time"))
     return splittable_join(timed, latest_times, [*LEARNER_MODULE, "_time"]).select(submissions.columns)
 

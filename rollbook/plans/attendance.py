@@ -27,7 +27,7 @@ def attendance_report(spark: SparkSession, source: Source, output_dir: OutputDir
     records = Records.open(spark, source).prepared("current_exports", "sessions")
     root = Outputs.under(spark, output_dir).attendance_tables
     columns = ["course", "group_name", "email", "attendance_count", "sessions"]
-    report = materialize(attach_attendance(records.members, records.attendance_log).select(columns), "course")
+    report = materialize(attach_attendance(records.members, records.attendees).select(columns), "course")
 
     def publish(course: str, labels: list[str]) -> None:
         wide = pivot_presence(report.where(F.col("course") == course).drop("course"), labels)

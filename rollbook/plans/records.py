@@ -171,6 +171,11 @@ class Records:
         """Every check-in, with its course and session."""
         return attendance.label_checkins(self.table("checkins"), self.sessions)
 
+    @cached_property
+    def attendees(self) -> DataFrame:
+        """One row per address that checked in, enrolled or not, with its sessions."""
+        return attendance.count_sessions(self.attendance_log)
+
     @cached_property
     def survey_tabs(self) -> DataFrame:
         """The tabs of the answers workbooks, including those that are skipped."""

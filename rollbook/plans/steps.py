@@ -56,7 +56,7 @@ def sorted_progress(spark: SparkSession, source: Source) -> DataFrame:
 
 def session_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many distinct sessions each address attended, whether or not it is a learner's."""
-    return attendance.count_sessions(Records.open(spark, source).attendance_log).select(*LEARNER, "attendance_count")
+    return Records.open(spark, source).attendees.select(*LEARNER, "attendance_count")
 
 
 def presence_matrix(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +71,7 @@ def presence_matrix(spark: SparkSession, source: Source) -> DataFrame:
 def combined_modules(spark: SparkSession, source: Source) -> DataFrame:
     """Each combination of latest submissions that a grouped learner's report rows will show."""
     records = Records.open(spark, source).prepared("current_exports", "modules")
-    submissions = report.distinct_submissions(records.latest_submissions).join(records.grouped_learners, LEARNER)
+    submissions = report.reported_submissions(records.submissions, records.grouped_learners, records.rules)
     return report.join_modules(submissions, records.modules, records.rules).selectExpr(
         *LEARNER, "size(submissions) AS modules", "requested_at", "rating", "eligible"
     )

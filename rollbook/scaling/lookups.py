@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,6 +29,11 @@ def lookup(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def heavy_keys(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The keys that have more than ``max_rows`` rows, as a lookup. Only the key columns are read."""
+    return lookup(frame.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
+
+
 def collect_bounded(frame: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:
     """Fetch the rows that shape a plan, such as column names, and fail rather than fetch only some."""
     rows = frame.limit(max_rows + 1).collect()

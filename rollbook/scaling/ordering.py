@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.scaling.lookups import lookup
+from rollbook.scaling.lookups import heavy_keys
 from rollbook.storage import materialize
 
 SLICE = "_slice"
@@ -62,7 +62,7 @@ def with_previous(
     keys = list(keys)
     row = F.struct(*order, *carried)
     in_group = Window.partitionBy(*keys).orderBy(*order)
-    heavy = lookup(frame.groupBy(*keys).count().where(F.col("count") > max_window_rows).select(*keys))
+    heavy = heavy_keys(frame, keys, max_window_rows)
     if heavy.isEmpty():
         return frame.withColumn("previous", F.lag(row).over(in_group))
 

@@ -6,12 +6,15 @@ import re
 
 import pytest
 
-from rollbook import Records, Tables
+from rollbook import Records, Rules, Tables
 from rollbook.jobs import JOBS
-from rollbook.operators.report import SUMMARY_COLUMNS, report_rows
+from rollbook.operators import LEARNER
+from rollbook.operators.report import SUMMARY_COLUMNS, join_modules, report_rows, reported_submissions
+from rollbook.operators.surveys import LEARNER_MODULE
 from rollbook.session import session_settings
+from rollbook.storage import materialize
 from tests.programme import DEMO
-from tests.support import assert_same_rows, final_plan, stated
+from tests.support import assert_same_rows, final_plan, rows_of, stated
 
 
 @pytest.fixture(autouse=True)
@@ -23,13 +26,31 @@ def whole_plans(spark, many_tasks):
 def test_the_report_needs_no_python_no_cross_join_and_no_single_partition(spark, handmade):
     records = Records.open(spark, handmade)
     grouped = records.grouped_progress.join(records.listed_courses, "course")
-    rows = report_rows(
-        grouped, records.attendance_log, records.latest_submissions, records.modules, records.credentials
-    )
+    rows = report_rows(grouped, records.attendees, records.submissions, records.modules, records.credentials)
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", final_plan(rows))
     assert_same_rows(rows.select(SUMMARY_COLUMNS), stated(handmade, "master_report"))
 
 
+def test_answers_are_shuffled_once_on_their_way_into_one_row_per_learner(spark, handmade):
+    records = Records.open(spark, handmade)
+    reported = reported_submissions(records.submissions, materialize(records.grouped_learners))
+    plan = final_plan(join_modules(reported, records.modules))
+    # The other shuffle is that of the learners.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("keep_ties", [True, False])
+@pytest.mark.parametrize(("tables", "max_window_rows"), [("handmade", 2), ("sample", 10), ("handmade", 1_000)])
+def test_heavy_and_light_addresses_report_their_distinct_latest_submissions(
+    spark, request, tables, max_window_rows, keep_ties
+):
+    records = Records(Tables(spark, str(request.getfixturevalue(tables))), Rules(keep_ties=keep_ties))
+    reported = reported_submissions(records.submissions, records.grouped_learners, records.rules, max_window_rows)
+    shown = [*LEARNER_MODULE, "submitted_at", "to_json(answers)"]
+    expected = records.latest_submissions.join(records.grouped_learners, LEARNER).drop("row_id", "tab_id", "loaded_at")
+    assert_same_rows(reported.selectExpr(shown), rows_of(expected.distinct().selectExpr(shown)))
+
+
 @pytest.mark.parametrize(
     ("job", "unread"),
     [("learner_engagement", "answers"), ("latest_submissions", "answers"), ("new_downloads", "csv_text")],
