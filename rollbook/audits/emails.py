@@ -10,9 +10,11 @@ from rollbook.operators import LEARNER
 from rollbook.operators.columns import union_by_name
 from rollbook.operators.rosters import count_groups
 from rollbook.plans.records import Records, Source
-from rollbook.scaling.joins import shuffle_tasks, splittable_join
+from rollbook.scaling.joins import splittable_join
 from rollbook.storage import materialize
 
+_SEGMENTS = 4
+
 
 def roster_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Who is enrolled but in no group, or on a roster but not enrolled, with a differently typed twin if any."""
@@ -62,18 +64,18 @@ def nearest_emails(unknown: DataFrame, known: DataFrame) -> DataFrame:
     a character dropped, and itself with a blank put in or in place of a character. That finds every match
     at a cost in proportion to the emails' length, however alike they all are.
 
-    One edit leaves one half of an email intact, so only emails that share a half with the other side are
-    spread into patterns.
+    One edit touches one segment of an email and leaves the rest intact. Patterns are therefore made only for
+    the few segments whose rest occurs on both sides.
     """
-    known_halves = _halves(known, "array(0)")
-    unknown_halves = _halves(unknown, "array(-1, 0, 1)")
+    known_gapped = _gapped(known, "array(0)")
+    unknown_gapped = _gapped(unknown, "array(-1, 0, 1)")
     filed = (
-        _cuts(known_halves, unknown_halves)
+        _cuts(known_gapped, unknown_gapped)
         .selectExpr("course", "email", "if(cut = 0, '=' || address, cut || '?' || before || after) AS pattern")
         .groupBy(*_digest("course", "pattern"))
         .agg(F.min("email").alias("suggested_email"))
     )
-    sought = _cuts(unknown_halves, known_halves).selectExpr(
+    sought = _cuts(unknown_gapped, known_gapped).selectExpr(
         *LEARNER,
         """CASE WHEN growth = 1 THEN (cut + 1) || '?' || address
                 WHEN growth = -1 OR cut = 0 THEN '=' || before || after
@@ -90,29 +92,27 @@ def nearest_emails(unknown: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _halves(emails: DataFrame, growths: str) -> DataFrame:
-    """For each ``growth`` in length, the two halves that a known email of that length could share with this one."""
+def _gapped(emails: DataFrame, growths: str) -> DataFrame:
+    """For each ``growth`` in length and each segment of a known email of that length, a hash of the ``rest``."""
     return (
         emails.select(*LEARNER, folded("email").alias("address"), F.explode(F.expr(growths)).alias("growth"))
-        .selectExpr("*", "length(address) + growth AS size")
+        .selectExpr("*", "length(address) + growth AS size", f"explode(sequence(1, {_SEGMENTS})) AS segment")
         .selectExpr(
-            "*",
-            """explode(array(
-                xxhash64(course, size, 'left', left(address, size div 2)),
-                xxhash64(course, size, 'right', right(address, size - size div 2))
-            )) AS half""",
+            "*", f"int((segment - 1) * size div {_SEGMENTS}) AS start", f"int(segment * size div {_SEGMENTS}) AS stop"
         )
+        .selectExpr("*", "xxhash64(course, size, segment, left(address, start), right(address, size - stop)) AS rest")
     )
 
 
-def _cuts(halves: DataFrame, other_halves: DataFrame) -> DataFrame:
-    """For the emails that share a half, the text before and after each character; cut 0 is at no character."""
+def _cuts(gapped: DataFrame, others: DataFrame) -> DataFrame:
+    """The text before and after each character in or beside a segment whose rest the other side has too.
+
+    Cut 0 is at no character.
+    """
+    places = "sequence(least(start, length(address)), least(stop + 1, length(address)))"
     return (
-        splittable_join(halves, other_halves.select("half").distinct(), ["half"])
-        .repartition(shuffle_tasks(halves), *LEARNER)
-        .select(*LEARNER, "address", "growth")
-        .distinct()
-        .selectExpr("*", "explode(sequence(0, length(address))) AS cut")
+        splittable_join(gapped, others.select("rest").distinct().hint("merge"), ["rest"])
+        .selectExpr("*", f"explode(array_prepend({places}, 0)) AS cut")
         .selectExpr("*", "left(address, cut - 1) AS before", "substr(address, cut + 1) AS after")
     )
 
