@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from rollbook.operators.surveys import LEARNER_MODULE
 from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.plans.records import Records, Source
-from rollbook.scaling.lookups import collect_bounded
+from rollbook.scaling.joins import splittable_join
+from rollbook.scaling.lookups import collect_bounded, lookup
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.storage import materialize
 
@@ -23,20 +24,20 @@ _SCHEMA = (
 def latest_submissions_upsert(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
     """Upsert the submissions loaded since the last run, one batch per quarter, and return the table.
 
-    The table itself says how far loading has come, so a restart skips exactly the committed batches, and
-    a later run picks up rows that were added to a quarter in the meantime.
+    The table itself says how far each course's modules have come, so a restart skips exactly the committed
+    batches. A later run picks up rows that were added to a quarter in the meantime, and all rows of a course
+    or module that earlier runs did not cover. Answers are read only from the oldest waiting row on.
     """
     records = Records.open(spark, source)
     table = submissions_table(spark, f"{output_root(spark, output_dir)}/current_submissions")
-    (loaded_until,) = table.read().agg(F.max("last_loaded_at").cast("string")).first()
-    waiting = records.submissions
-    if loaded_until is not None:
-        waiting = waiting.where(F.col("loaded_at") > F.lit(loaded_until).cast("timestamp_ntz"))
-
-    quarter = F.trunc(F.to_date("loaded_at"), "quarter")
-    batches = materialize(_newest(_as_entries(waiting.withColumn("quarter", quarter)), "quarter"), "quarter")
-    for row in sorted(collect_bounded(batches.select("quarter").distinct(), "quarters")):
-        table.merge(batches.where(F.col("quarter") == row.quarter).drop("quarter"), _newest)
+    waiting = _waiting(records.submissions, table.read())
+    first_loads = waiting.groupBy("quarter").agg(F.min("loaded_at").cast("string"))
+    quarters = dict(collect_bounded(first_loads, "quarters"))
+    if quarters:
+        recent = waiting.where(F.col("loaded_at") >= F.lit(quarters[min(quarters)]).cast("timestamp_ntz"))
+        batches = materialize(_newest(_as_entries(recent), "quarter"), "quarter")
+        for quarter in sorted(quarters):
+            table.merge(batches.where(F.col("quarter") == quarter).drop("quarter"), _newest)
     return table.read().drop("last_loaded_at", "tab_id", "answers")
 
 
@@ -50,6 +51,17 @@ def upsert_submissions(table: KeyedTable, submissions: DataFrame, batch: str) ->
     table.merge(_as_entries(submissions).select(table.schema.names), _newest, batch)
 
 
+def _waiting(submissions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The submissions that were loaded after the last stored one of their module, each with its ``quarter``."""
+    module = ["course", "module_name"]
+    applied = lookup(stored.groupBy(module).agg(F.max("last_loaded_at").alias("applied_until")))
+    return (
+        splittable_join(submissions, applied, module, "left")
+        .where("applied_until IS NULL OR loaded_at > applied_until")
+        .withColumn("quarter", F.trunc(F.to_date("loaded_at"), "quarter"))
+    )
+
+
 def _as_entries(submissions: DataFrame) -> DataFrame:
     return submissions.selectExpr(
         "*", "1L AS submissions", "loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at"

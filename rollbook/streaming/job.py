@@ -12,6 +12,7 @@ from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.lookups import local_frame
 from rollbook.sinks.keyed_table import KeyedTable
+from rollbook.sinks.snapshots import course_folder
 from rollbook.storage import temporary_copy
 
 Step = Callable[[DataFrame], DataFrame]
@@ -29,8 +30,13 @@ class StreamJob:
     def open(
         cls, spark: SparkSession, source: Source, output_dir: OutputDir, name: str, files_per_batch: int | None = None
     ) -> StreamJob:
-        """The job of this name under an output folder."""
-        return cls(Records.open(spark, source), f"{output_root(spark, output_dir)}/{name}", files_per_batch)
+        """The job of this name under an output folder.
+
+        A job for one course has a folder of its own, as it counts files as handled that hold other courses too.
+        """
+        records, root = Records.open(spark, source), output_root(spark, output_dir)
+        scope = root if records.course is None else course_folder(root, records.course)
+        return cls(records, f"{scope}/{name}", files_per_batch)
 
     def arrivals(self, table: str) -> DataFrame:
         """An input table as a stream of its files, oldest first."""
