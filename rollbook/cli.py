@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from rollbook.errors import RollbookError
+from rollbook.errors import RollbookError, UnknownSettingError
 from rollbook.jobs import JOBS, JOBS_BY_TOPIC
 from rollbook.operators.courses import lookup_config
-from rollbook.plans.imports import import_course_folders, import_mail, import_workbooks
+from rollbook.plans.imports import import_course_folders, import_downloads, import_mail, import_sheets, import_workbooks
 from rollbook.plans.records import Records
 from rollbook.plans.reporting_run import Mode, run_reporting
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -22,7 +23,13 @@ from rollbook.sinks.snapshots import overwrite_table
 from rollbook.sources.sheets import read_course_config, read_routing_matrix
 from rollbook.sources.tables import Tables
 
-_IMPORTS = {"courses": import_course_folders, "workbooks": import_workbooks, "mail": import_mail}
+_IMPORTS = {
+    "sheets": import_sheets,
+    "courses": import_course_folders,
+    "workbooks": import_workbooks,
+    "mail": import_mail,
+    "downloads": import_downloads,
+}
 _PREVIEW_ROWS = 50
 
 
@@ -38,12 +45,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--tables", required=True, help="the folder of the input tables")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", required=True, help="the folder of the input tables")
+    tables.add_argument("--rules", type=Path, help="a JSON file with the rules that differ from the defaults")
+
+    inputs = argparse.ArgumentParser(add_help=False, parents=[tables])
     inputs.add_argument("--course", help="handle only this course")
     inputs.add_argument("--config", help="a CSV sheet to use instead of the table course_config")
     inputs.add_argument("--routing", help="a CSV sheet to use instead of the table group_routing")
-    inputs.add_argument("--rules", type=Path, help="a JSON file with the rules that differ from the defaults")
 
     parser = argparse.ArgumentParser(prog="rollbook", description="Reporting on online courses with Spark.")
     commands = parser.add_subparsers(required=True)
@@ -61,12 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[inputs], help="run one job and save its result as results/NAME")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--output", required=True, help="the folder for the result and for what the job stores")
+    job.add_argument(
+        "--options", type=json.loads, default={}, help="""the job's own parameters as JSON, like {"train": false}"""
+    )
     job.set_defaults(command=_job)
 
-    folders = commands.add_parser("import", help="turn a folder of files into input tables")
+    folders = commands.add_parser("import", parents=[tables], help="turn a folder of files into input tables")
     folders.add_argument("kind", choices=_IMPORTS)
     folders.add_argument("folder")
-    folders.add_argument("--tables", required=True, help="the folder in which to write the tables")
     folders.set_defaults(command=_import)
 
     commands.add_parser("course", parents=[inputs], help="show one course's settings").set_defaults(command=_course)
@@ -81,14 +92,18 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _job(arguments: argparse.Namespace) -> None:
     records, job = _records(arguments), JOBS[arguments.name]
-    options = {"output_dir": arguments.output} if "output_dir" in inspect.signature(job).parameters else {}
+    unknown = arguments.options.keys() - _accepted_by(job, **arguments.options)
+    if unknown:
+        raise UnknownSettingError(f"{arguments.name} has no option named {', '.join(map(repr, sorted(unknown)))}.")
+    options = _accepted_by(job, output_dir=arguments.output) | arguments.options
     folder = f"{arguments.output}/results/{arguments.name}"
     overwrite_table(job(records.spark, records, **options), folder)
     _preview(records.spark.read.parquet(folder))
 
 
 def _import(arguments: argparse.Namespace) -> None:
-    _preview(_IMPORTS[arguments.kind](build_session(), arguments.folder, arguments.tables))
+    job = _IMPORTS[arguments.kind]
+    _preview(job(build_session(), arguments.folder, arguments.tables, **_accepted_by(job, rules=_rules(arguments))))
 
 
 def _course(arguments: argparse.Namespace) -> None:
@@ -111,8 +126,15 @@ def _records(arguments: argparse.Namespace) -> Records:
         tables = tables.using(course_config=read_course_config(spark, arguments.config))
     if arguments.routing:
         tables = tables.using(group_routing=read_routing_matrix(spark, arguments.routing))
-    rules = Rules.from_json(arguments.rules.read_text(encoding="utf-8")) if arguments.rules else DEFAULT_RULES
-    return Records(tables, rules, arguments.course)
+    return Records(tables, _rules(arguments), arguments.course)
+
+
+def _rules(arguments: argparse.Namespace) -> Rules:
+    return Rules.from_json(arguments.rules.read_text(encoding="utf-8")) if arguments.rules else DEFAULT_RULES
+
+
+def _accepted_by(job: Callable, **options: object) -> dict[str, object]:
+    return {name: value for name, value in options.items() if name in inspect.signature(job).parameters}
 
 
 def _preview(frame: DataFrame) -> None:

@@ -9,6 +9,14 @@ class MissingColumnError(RollbookError):
     """An input lacks a column that the job needs."""
 
 
+class MissingInputError(RollbookError):
+    """A folder holds none of the files that an import looks for."""
+
+
+class UnknownSettingError(RollbookError):
+    """A rule or an option of a job was given that doesn't exist."""
+
+
 class CourseRefusedError(RollbookError):
     """The one course that was asked for cannot be reported on."""
 

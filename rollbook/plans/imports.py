@@ -1,24 +1,30 @@
-"""Jobs that turn folders of CSV files and of mail into input tables."""
+"""Jobs that turn folders of sheets, exports, workbooks and mail into the input tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.errors import MissingInputError
 from rollbook.functions.names import is_progress_file, is_roster_file, name_from_file
 from rollbook.functions.text import percent_decoded
-from rollbook.operators.columns import table_names
+from rollbook.operators.columns import table_names, union_by_name
+from rollbook.operators.notices import read_notices
 from rollbook.operators.rejects import rejected_rosters
 from rollbook.plans.outputs import OutputDir, Outputs, output_root
 from rollbook.rules import DEFAULT_RULES, Rules
+from rollbook.scaling.joins import splittable_join
 from rollbook.session import concurrently
 from rollbook.sinks.snapshots import overwrite_table, write_run_log
+from rollbook.sources.catalogs import read_course_catalog, read_group_catalog
 from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_csv_folder
-from rollbook.sources.files import scan_files, with_names
-from rollbook.sources.tables import PROGRESS_HEADINGS
-from rollbook.storage import materialize
+from rollbook.sources.files import list_files, scan_files, with_names
+from rollbook.sources.sheets import read_course_config, read_credential_sheets, read_routing_matrix
+from rollbook.sources.tables import PROGRESS_HEADINGS, Tables
+from rollbook.storage import list_names, materialize
 
 # The headings of a roster, an attendance tab and a survey tab, by the column that holds their cells.
 ROSTER_HEADINGS = {"email": "Email", "first_name": "First Name", "last_name": "Last Name"}
@@ -38,22 +44,52 @@ SURVEY_HEADINGS = {
 
 _TAB_FILE_NAME = r"(?s)\A(?:(-?\d+)(?:\.(-?\d+))?_)?(.*?)(?:\.csv)?\z"
 
+# The names in a folder of sheets, each with the table that it becomes and its reader.
+_SHEETS = {
+    "config.csv": ("course_config", read_course_config),
+    "routing.csv": ("group_routing", read_routing_matrix),
+    "groups.csv": ("group_catalog", read_group_catalog),
+    "courses": ("course_catalog", read_course_catalog),
+    "credentials": ("credential_rows", read_credential_sheets),
+}
+
+
+def import_sheets(spark: SparkSession, folder: str, tables_dir: OutputDir = None) -> DataFrame:
+    """Write a table for each hand-kept sheet and platform list in a folder, and return the tables' row counts.
+
+    The folder may hold any of ``config.csv``, ``routing.csv``, ``groups.csv``, ``courses`` and ``credentials``.
+    All of them are read before any table is replaced.
+    """
+    present = sorted(_SHEETS.keys() & list_names(spark, folder))
+    if not present:
+        raise MissingInputError(f"{folder} holds none of {', '.join(_SHEETS)}.")
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        table, reader = _SHEETS[name]
+        return table, materialize(reader(spark, f"{folder}/{name}"))
+
+    tables = dict(concurrently(spark, *(partial(read, name) for name in present)))
+    return _write_tables(spark, tables, output_root(spark, tables_dir))
+
 
 def import_course_folders(
     spark: SparkSession, folder: str, tables_dir: OutputDir = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write ``progress_rows`` and ``roster_rows`` from the files ``{folder}/{course}/{file name}``.
 
+    The files may also lie in the course's subfolder for exports, while its subfolder of reports is left out.
     Every file is read by its own header, and all its columns are kept. Rosters without an ``Email`` heading
     are skipped and reported. Returns one row per imported record, with its file's ``kind`` and subject.
     """
     root = output_root(spark, tables_dir)
-    file_name = F.col("file_name")
+    file_name, folder_name = F.col("file_name"), F.col("folder_name")
+    course = F.when(folder_name == rules.exports_subfolder, F.col("parent_name")).otherwise(folder_name)
     is_roster = is_roster_file(file_name, rules) & F.array_contains("headings", "Email")
     is_progress = is_progress_file(file_name, F.col("course"), rules)
     parsed = materialize(
         scan_csv_folder(spark, folder)
-        .withColumnRenamed("folder_name", "course")
+        .where(folder_name != rules.reports_subfolder)
+        .select(course.alias("course"), "file_name", "saved_at", "record_no", "headings", "cells")
         .withColumn("kind", F.when(is_progress, "progress").when(is_roster, "roster"))
     )
     records = parsed.where("record_no > 0")
@@ -93,12 +129,7 @@ def import_workbooks(spark: SparkSession, folder: str, tables_dir: OutputDir = N
     survey_rows = records.where(~is_attendance).select(
         "row_id", "tab_id", *cell_columns(SURVEY_HEADINGS), answers.alias("answers"), "loaded_at"
     )
-    concurrently(
-        spark,
-        lambda: overwrite_table(tabs, f"{root}/workbook_tabs.parquet"),
-        lambda: overwrite_table(checkins, f"{root}/checkins.parquet"),
-        lambda: overwrite_table(survey_rows, f"{root}/survey_rows.parquet"),
-    )
+    _write_tables(spark, {"workbook_tabs": tabs, "checkins": checkins, "survey_rows": survey_rows}, root)
     return account_for_cells(parsed)
 
 
@@ -119,6 +150,27 @@ def import_mail(spark: SparkSession, folder: str, tables_dir: OutputDir = None)
     return spark.read.schema(mailbox.schema).parquet(table).groupBy("course").agg(F.count("*").alias("messages"))
 
 
+def import_downloads(spark: SparkSession, folder: str, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Write ``downloads`` from the files ``{folder}/{message_id}/{any name}``, and return its row count.
+
+    Whatever fetches the manifest's links saves each under its notice's id, as a link is too long for a name.
+    The links are looked up in the ``mailbox`` of ``tables_dir``. All files count as shown by listing 1.
+    """
+    notices = read_notices(Tables(spark, tables_dir)["mailbox"], rules)
+    links = notices.selectExpr("string(message_id) AS folder_name", "link AS source_url")
+    scanned = with_names(scan_files(spark, folder))
+    without_bytes = list_files(spark, folder).join(scanned.select("path"), "path", "left_anti")
+    downloads = splittable_join(union_by_name([scanned, without_bytes]), links, ["folder_name"], "left").selectExpr(
+        "xxhash64(path, saved_at) AS file_id",
+        "source_url",
+        "file_name",
+        "coalesce(saved_at, convert_timezone('UTC', localtimestamp())) AS saved_at",
+        "array(1) AS listings",
+        "string(content) AS csv_text",
+    )
+    return _write_tables(spark, {"downloads": downloads}, tables_dir)
+
+
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed records of ``{folder}/{workbook_url}/{tab_no}.{tab_id}_{title}.csv``, with those four values.
 
@@ -151,3 +203,9 @@ def account_for_cells(parsed: DataFrame) -> DataFrame:
             F.expr("sum(cell_length) AS characters"),
         )
     )
+
+
+def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
+    concurrently(spark, *(partial(overwrite_table, rows, f"{root}/{name}.parquet") for name, rows in tables.items()))
+    written = Tables(spark, root)
+    return union_by_name(written[name].agg(F.lit(name).alias("table"), F.count("*").alias("rows")) for name in tables)

@@ -7,9 +7,11 @@ titles or eligibility answers changes settings and not code.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import NamedTuple
 
+from rollbook.errors import UnknownSettingError
+
 
 class CombineRule(NamedTuple):
     """Modules named with one of the phrases combine the questions that hold one of the keywords."""
@@ -72,6 +74,8 @@ class Rules:
     """How inputs are named, and which of their contents have a meaning of their own."""
 
     # Files in a course folder and in the download folder.
+    exports_subfolder: str = "Downloaded Reports"
+    reports_subfolder: str = "Reports"
     progress_file_prefix: str = "Progress Report"
     roster_file_prefix: str = "Group"
     unfinished_suffix: str = ".crdownload"
@@ -113,6 +117,9 @@ class Rules:
     def from_json(cls, text: str) -> Rules:
         """Build rules from a JSON object that holds only the settings that differ from the defaults."""
         settings = json.loads(text)
+        unknown = settings.keys() - {field.name for field in fields(cls)}
+        if unknown:
+            raise UnknownSettingError(f"There is no rule named {', '.join(map(repr, sorted(unknown)))}.")
         for name in settings.keys() & {"study_level", "residency", "placement"}:
             settings[name] = EligibilityTest(**settings[name])
         if "combine_rules" in settings:

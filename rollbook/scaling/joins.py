@@ -41,8 +41,11 @@ def shuffle_tasks(frame: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has few splits but costly rows. Large scans stay put."""
+    """Give every core an even share of a small scan with costly rows. Large scans are not shuffled.
+
+    Spark cuts a small input into about one split per core at most, and often only one of them holds much.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= 2 * cores:
         return scan
     return scan.repartition(cores, key)

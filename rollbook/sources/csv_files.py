@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import cell_under, first_record, split_cells, split_records
-from rollbook.scaling.joins import shuffle_tasks
+from rollbook.scaling.joins import spread
 from rollbook.scaling.lookups import collect_bounded, lookup
 from rollbook.scaling.ordering import SLICE, running_total
 from rollbook.sources.files import scan_files, with_names
@@ -21,7 +21,7 @@ from rollbook.storage import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
-_FILE = ["path", "folder_name", "file_name", "saved_at"]
+_FILE = ["path", "parent_name", "folder_name", "file_name", "saved_at"]
 
 
 def parse_csv_texts(files: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def parse_csv_texts(files: DataFrame) -> DataFrame:
 def scan_csv_folder(
     spark: SparkSession, folder: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of all files under a folder, with ``path``, ``folder_name``, ``file_name`` and ``saved_at``.
+    """The records of all files under a folder, with ``path``, the names in it, and ``saved_at``.
 
     Files up to ``whole_file_bytes`` are parsed in one piece. Larger ones are divided between tasks, although
     their cells may hold line breaks. ``saved_at`` is in UTC.
@@ -45,8 +45,7 @@ def scan_csv_folder(
     is_large = F.col("file_size") > whole_file_bytes
     files = scan_files(spark, folder)
     texts = with_names(files.where(~is_large)).selectExpr(*_FILE, "string(content) AS csv_text")
-    # The scan gives the largest files to one task and only a few small ones to each of the others.
-    records = parse_csv_texts(texts.repartition(shuffle_tasks(texts), "path"))
+    records = parse_csv_texts(spread(texts, "path"))
     if files.where(is_large).isEmpty():
         return records
     return records.unionByName(_parse_lines(scan_files(spark, folder, "text").where(is_large)))

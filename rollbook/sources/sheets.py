@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import MissingColumnError
+from rollbook.functions.text import percent_decoded
 from rollbook.operators.columns import table_names
 from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_csv_folder
 from rollbook.sources.tables import require_columns
@@ -57,3 +58,17 @@ def read_credential_sheet(spark: SparkSession, path: str, sheet_url: str) -> Dat
     """Rows of the table ``credential_rows``, from the saved copy of the sheet at ``sheet_url``."""
     sheet = scan_table(spark, path, CREDENTIAL_HEADINGS)
     return sheet.select(F.lit(sheet_url), *CREDENTIAL_HEADINGS).toDF("sheet_url", *CREDENTIAL_HEADINGS.values())
+
+
+def read_credential_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``credential_rows``, from the files ``{folder}/{percent-encoded sheet link}.csv``.
+
+    Each sheet is read by its own header. One with rows must have all three headings.
+    """
+    records = scan_csv_folder(spark, folder).where("record_no > 0")
+    lacking = F.explode(F.array_except(F.lit(list(CREDENTIAL_HEADINGS)), "headings"))
+    for file_name, heading in records.where("record_no = 1").select("file_name", lacking).take(1):
+        raise MissingColumnError(f"{folder}/{file_name} lacks the column {heading!r}.")
+    sheet_url = percent_decoded(F.regexp_replace("file_name", r"\.csv\z", ""))
+    cells = cell_columns({name: heading for heading, name in CREDENTIAL_HEADINGS.items()})
+    return records.select(sheet_url.alias("sheet_url"), *cells)

@@ -95,6 +95,14 @@ def stated(folder: Path, job: str) -> pa.Table:
     return query(folder, statement(job))
 
 
+def save(path: Path, *records: list[str], encoding: str = "utf-8") -> str:
+    """Write a CSV file, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding=encoding) as file:
+        csv.writer(file).writerows(records)
+    return str(path)
+
+
 def read_csv(path: Path) -> list[list[str]]:
     """The header and the records of a CSV file, or of a folder of part files that each have the header."""
     records: list[list[str]] = []

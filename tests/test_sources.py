@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-import csv
 import random
-from pathlib import Path
 
 import pytest
 
 from rollbook import Tables
-from rollbook.errors import CourseRefusedError, MissingColumnError
+from rollbook.errors import CourseRefusedError, MissingColumnError, MissingInputError
 from rollbook.operators.courses import configured_courses, lookup_config
 from rollbook.operators.routing import group_roles
 from rollbook.plans.downloads import download_folder_records
-from rollbook.plans.imports import import_course_folders, import_mail, import_workbooks
+from rollbook.plans.imports import import_course_folders, import_mail, import_sheets, import_workbooks
 from rollbook.plans.mail import export_notices
 from rollbook.plans.progress import grouped_progress
 from rollbook.sources.csv_files import scan_csv_folder
 from rollbook.sources.sheets import CONFIG_HEADINGS, read_course_config, read_credential_sheet, read_routing_matrix
 from tests.programme import ADA, AWKWARD_TEXT, BO, CHECKIN_HEADINGS, DRIVE, FORM_HEADINGS, LONG_TEXT, link, mime, offer
-from tests.support import assert_same_rows, rows_of
-
-
-def save(path: Path, *records: list[str], encoding: str = "utf-8") -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", newline="", encoding=encoding) as file:
-        csv.writer(file).writerows(records)
-    return str(path)
+from tests.support import assert_same_rows, rows_of, save
 
 
 @pytest.mark.parametrize("whole_file_bytes", [1_000, 10**6])
@@ -147,3 +138,14 @@ def test_a_routing_sheet_has_a_column_per_course(spark, tmp_path):
 def test_a_credential_sheet_is_read_by_its_headings(spark, tmp_path):
     path = save(tmp_path / "sheet.csv", ["Notes", "Other", "Credential Status", "Email"], ["ok", "x", "Issued", ADA])
     assert_same_rows(read_credential_sheet(spark, path, "sheet"), [("sheet", ADA, "Issued", "ok")])
+
+
+def test_no_table_is_written_unless_all_sheets_can_be_read(spark, tmp_path):
+    sheets, tables = tmp_path / "sheets", tmp_path / "tables"
+    with pytest.raises(MissingInputError, match="config.csv"):
+        import_sheets(spark, str(sheets), tables)
+    save(sheets / "groups.csv", ["href", "row_text"], ["groups/1", "Lab"])
+    save(sheets / "credentials" / "art.csv", ["Email", "Notes"], [ADA, "ok"])
+    with pytest.raises(MissingColumnError, match="art.csv lacks the column 'Credential Status'"):
+        import_sheets(spark, str(sheets), tables)
+    assert not tables.exists()
