@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Plain CSV as spreadsheets read it. Spark's defaults escape quotes with a backslash and trim cells.
 CSV_DIALECT = {
     "header": "true",
+    "lineSep": "\n",
     "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -32,6 +34,12 @@ def write_csv_snapshot(frame: DataFrame, folder: str) -> None:
     _writer(frame, "csv").save(folder)
 
 
+def read_csv_snapshot(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
+    """Read a snapshot with these columns back as text, one part file per task. Empty cells are null."""
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    return spark.read.options(**CSV_DIALECT).csv(folder, schema, multiLine=True)
+
+
 def overwrite_table(frame: DataFrame, folder: str) -> None:
     """Replace the rows and the columns of a published table."""
     _writer(frame, "parquet").save(folder)

@@ -104,16 +104,17 @@ def edit_distance(a: str, b: str) -> int:
     return min(edit_distance(a[1:], b[1:]) + (a[0] != b[0]), edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
 
 
-def test_nearest_emails_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize(("letters", "lengths", "count"), [("aAé1?=🙂 ", (1, 6), 200), ("ab", (8, 11), 100)])
+def test_nearest_emails_equal_a_comparison_of_all_pairs(spark, letters, lengths, count):
     generator = random.Random(4)
 
     def emails(count: int) -> set[tuple]:
         return {
-            (generator.choice("AB"), "".join(generator.choices("aAé1?=🙂 ", k=generator.randint(1, 6))))
+            (generator.choice("AB"), "".join(generator.choices(letters, k=generator.randint(*lengths))))
             for _ in range(count)
         }
 
-    known, unknown = emails(200), emails(400)
+    known, unknown = emails(count), emails(2 * count)
     expected = []
     for course, email in unknown:
         folded = email.strip().lower()
