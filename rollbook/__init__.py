@@ -3,6 +3,7 @@
 from rollbook.plans.records import Records
 from rollbook.plans.reporting_run import Mode, run_reporting
 from rollbook.rules import Rules
+from rollbook.session import build_session
 from rollbook.sources.tables import Tables
 
-__all__ = ["Mode", "Records", "Rules", "Tables", "run_reporting"]
+__all__ = ["Mode", "Records", "Rules", "Tables", "build_session", "run_reporting"]

@@ -6,13 +6,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.lookups import local_frame
 from rollbook.sinks.keyed_table import KeyedTable
-from rollbook.sinks.snapshots import course_folder
+from rollbook.sinks.snapshots import course_folder, overwrite_table
 from rollbook.storage import temporary_copy
 
 Step = Callable[[DataFrame], DataFrame]
@@ -48,9 +50,13 @@ class StreamJob:
         self._run(stream.writeStream.format("parquet").option("path", log))
         return log
 
+    def table(self, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        """The table that the job keeps current."""
+        return KeyedTable(self.records.spark, f"{self.folder}/table", schema, keys)
+
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store the rows of a streaming aggregate as they change, and return the table."""
-        table = KeyedTable(self.records.spark, f"{self.folder}/table", aggregate.schema, keys)
+        table = self.table(aggregate.schema, keys)
         # A batch that is replayed after a stop stores the same totals again, which changes nothing.
         self._run(aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.replace(rows)))
         return table.read()
@@ -59,18 +65,37 @@ class StreamJob:
         self, stream: DataFrame, keys: Sequence[str], combine: Step, prepare: Step = lambda batch: batch
     ) -> DataFrame:
         """``prepare`` table rows from each batch, ``combine`` them with the stored ones, and return the table."""
-        spark = self.records.spark
-        schema = combine(prepare(local_frame(spark, [], stream.schema))).schema
-        table = KeyedTable(spark, f"{self.folder}/table", schema, keys)
+        table = self.table(combine(prepare(local_frame(self.records.spark, [], stream.schema))).schema, keys)
+        self.for_each_batch(stream, lambda batch, batch_id: table.merge(prepare(batch), combine, f"batch-{batch_id}"))
+        return table.read()
+
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch and its number to ``handle``, which must be safe to repeat after a stop.
+
+        Writing the batch down runs its plan exactly once, so that its state is committed whatever ``handle``
+        does. The handling then runs outside the stream, with adaptive execution.
+        """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            # Writing the batch down runs its plan exactly once, so that its state is committed even if the
-            # table has the batch already. The merge then runs outside the stream, with adaptive execution.
-            with temporary_copy(spark, rows) as batch:
-                table.merge(prepare(batch), combine, f"batch-{batch_id}")
+            with temporary_copy(self.records.spark, rows) as batch:
+                handle(batch, batch_id)
 
         self._run(stream.writeStream.foreachBatch(on_batch))
-        return table.read()
+
+    def unseen(self, rows: DataFrame, date: str, batch_id: int) -> DataFrame:
+        """Log and return the distinct rows of a batch that no earlier batch has had.
+
+        ``dropDuplicates`` would hold every row ever seen in the state store, and send all copies of a row to
+        one task. Here copies collapse before the shuffle, and the log is read only for the batch's dates.
+        """
+        spark, log = self.records.spark, f"{self.folder}/seen"
+        new_rows = rows.distinct()
+        if batch_id > 0:
+            in_dates = F.col(date).between(*rows.agg(F.min(date), F.max(date)).first())
+            logged = spark.read.schema(rows.schema).parquet(log).where((F.col("batch") < batch_id) & in_dates)
+            new_rows = new_rows.subtract(logged.drop("batch"))
+        overwrite_table(new_rows, f"{log}/batch={batch_id}")
+        return spark.read.schema(rows.schema).parquet(f"{log}/batch={batch_id}")
 
     def _run(self, writer: DataStreamWriter) -> None:
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions.times import interval_start
 from rollbook.operators import LEARNER
@@ -18,6 +19,7 @@ SITTING_GAP_MINUTES = 30
 MAX_SITTING_DELAY = "INTERVAL 30 DAYS"
 
 _PARTNER_DAY = ["course", "group_name", "activity_date"]
+_PARTNER_DAY_SCHEMA = "course string, group_name string, activity_date date, submissions bigint, learners bigint"
 
 
 def latest_submission_stream(
@@ -44,12 +46,9 @@ def study_sittings_stream(
     are stored at once, and a late row extends or unites stored ones.
     """
     job = StreamJob.open(spark, source, output_dir, "study_sittings", files_per_batch)
-    timely = (
-        _submissions(job)
-        .where(f"loaded_at BETWEEN submitted_ts AND submitted_ts + {MAX_SITTING_DELAY}")
-        .select(*LEARNER_MODULE, "submitted_ts")
-    )
-    sittings = job.merge(timely, LEARNER, prepare=half_hour_stints, combine=unite_stints)
+    rows = _submissions(job).select(*LEARNER_MODULE, "submitted_ts", "loaded_at")
+    timely = f"loaded_at BETWEEN submitted_ts AND submitted_ts + {MAX_SITTING_DELAY}"
+    sittings = job.merge(rows, LEARNER, unite_stints, prepare=lambda batch: half_hour_stints(batch.where(timely)))
     return sittings.withColumn("modules", F.size("modules").cast("bigint"))
 
 
@@ -95,34 +94,39 @@ def partner_activity_stream(
     """Keep each partner's daily count of submissions and of learners who submitted.
 
     A stream cannot count distinct values. So each row leaves one mark for the submission and one for the
-    learner's day, the stream lets every mark through once, and the stored counts are sums of marks.
+    learner's day, every mark is let through once, and the stored counts are sums of marks.
     """
     job = StreamJob.open(spark, source, output_dir, "partner_activity", files_per_batch)
     records = job.records
     partners = records.partners.select("course", "group_name", "roster_name").distinct()
     rosters = records.rosters.withColumnRenamed("group_name", "roster_name")
     members = materialize(splittable_join(rosters, partners, ["course", "roster_name"]).drop("roster_name"))
-    marks = (
-        _submissions(job)
-        .where("submitted_ts IS NOT NULL")
-        .selectExpr(
-            *LEARNER,
-            "date(submitted_ts) AS activity_date",
-            "explode(array(struct(module_name, token, submitted_ts), NULL)) AS submission",
+    counts = job.table(StructType.fromDDL(_PARTNER_DAY_SCHEMA), _PARTNER_DAY)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        marks = _marks(splittable_join(batch, members.select(LEARNER).distinct(), LEARNER))
+        by_learner = (
+            job.unseen(marks, "activity_date", batch_id)
+            .groupBy(*LEARNER, "activity_date")
+            .agg(F.expr("count(submission) AS submissions"), F.expr("count_if(submission IS NULL) AS learners"))
         )
-        .dropDuplicates()
-    )
+        counts.merge(splittable_join(by_learner, members, LEARNER).drop("email"), _add_up, f"batch-{batch_id}")
 
-    def credit_partners(new_marks: DataFrame) -> DataFrame:
-        by_learner = new_marks.groupBy(*LEARNER, "activity_date").agg(
-            F.expr("count(submission) AS submissions"), F.expr("count_if(submission IS NULL) AS learners")
-        )
-        return splittable_join(by_learner, members, LEARNER).drop("email")
+    job.for_each_batch(_submissions(job).select(*LEARNER_MODULE, "token", "submitted_ts"), count_batch)
+    return counts.read()
+
+
+def _marks(submissions: DataFrame) -> DataFrame:
+    """Two rows per timed submission: one that identifies the ``submission``, and one without, for the day."""
+    return submissions.where("submitted_ts IS NOT NULL").selectExpr(
+        *LEARNER,
+        "date(submitted_ts) AS activity_date",
+        "explode(array(struct(module_name, token, submitted_ts), NULL)) AS submission",
+    )
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(_PARTNER_DAY).agg(*(F.sum(name).alias(name) for name in ("submissions", "learners")))
 
-    return job.merge(marks, _PARTNER_DAY, prepare=credit_partners, combine=add_up)
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_PARTNER_DAY).agg(*(F.sum(name).alias(name) for name in ("submissions", "learners")))
 
 
 def _submissions(job: StreamJob) -> DataFrame:
