@@ -12,9 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from rollbook.errors import RollbookError, UnknownSettingError
-from rollbook.jobs import JOBS, JOBS_BY_TOPIC
+from rollbook.jobs import JOBS, JOBS_BY_TOPIC, STORE_KEEPERS
 from rollbook.operators.courses import lookup_config
+from rollbook.plans.export_store import with_collected_exports
 from rollbook.plans.imports import import_course_folders, import_downloads, import_mail, import_sheets, import_workbooks
+from rollbook.plans.outputs import Outputs
 from rollbook.plans.records import Records
 from rollbook.plans.reporting_run import Mode, run_reporting
 from rollbook.rules import DEFAULT_RULES, Rules
@@ -96,6 +98,8 @@ def _job(arguments: argparse.Namespace) -> None:
     if unknown:
         raise UnknownSettingError(f"{arguments.name} has no option named {', '.join(map(repr, sorted(unknown)))}.")
     options = _accepted_by(job, output_dir=arguments.output) | arguments.options
+    if job not in STORE_KEEPERS:
+        records = with_collected_exports(records, Outputs.under(records.spark, arguments.output))
     folder = f"{arguments.output}/results/{arguments.name}"
     overwrite_table(job(records.spark, records, **options), folder)
     _preview(records.spark.read.parquet(folder))

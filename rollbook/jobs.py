@@ -141,3 +141,11 @@ JOBS_BY_TOPIC = {
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}
+
+# The jobs that open the store of exports themselves. The command line opens it for all others.
+STORE_KEEPERS = (
+    reporting_run.master_report,
+    reporting_run.report_from_mail,
+    reporting_run.full_reporting_run,
+    export_store.export_store_refresh,
+)
