@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rollbook.functions.names import session_label
 from rollbook.functions.times import parse_submitted_at
 from rollbook.operators import LEARNER
+from rollbook.operators.columns import as_columns, table_names
 from rollbook.operators.courses import course_tabs
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.scaling.joins import splittable_join
@@ -81,5 +83,8 @@ def sessions_by_course(report: DataFrame) -> DataFrame:
 
 def pivot_presence(report: DataFrame, labels: list[str]) -> DataFrame:
     """Exchange ``sessions`` for a column per session. Unlike ``pivot``, this needs no shuffle."""
-    markers = [F.when(F.array_contains("sessions", label), PRESENT).alias(PRESENCE_PREFIX + label) for label in labels]
-    return report.select("*", *markers).drop("sessions")
+    if not labels:
+        return report.drop("sessions")
+    marks = F.transform(F.lit(labels), lambda label: F.when(F.array_contains("sessions", label), PRESENT))
+    types = dict.fromkeys(table_names(PRESENCE_PREFIX + label for label in labels), StringType())
+    return report.withColumn("sessions", marks).select("*", as_columns("sessions", types)).drop("sessions")

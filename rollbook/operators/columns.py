@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 CLASH_SUFFIX = "_y"
 
@@ -32,6 +34,16 @@ def table_names(headings: Iterable[str]) -> list[str]:
     return list(names.values())
 
 
+def as_columns(array: str, types: Mapping[str, DataType]) -> Column:
+    """An array's elements as columns with these names and types, of which there must be at least one.
+
+    One cast names and types them all, which is much quicker to plan than an expression for each.
+    """
+    elements = ", ".join(f"{array}[{position}]" for position in range(len(types)))
+    schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
+    return F.inline(F.array(F.expr(f"struct({elements})").cast(schema)))
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Repeated rows stay, and a column that a frame lacks is null."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)

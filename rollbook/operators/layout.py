@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from rollbook.functions.text import contains_any
 from rollbook.operators.attendance import PRESENCE_PREFIX, PRESENT
-from rollbook.operators.columns import free_name, table_names
+from rollbook.operators.columns import as_columns, free_name, table_names
 from rollbook.operators.surveys import with_combined_positions
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.tables import PROGRESS_HEADINGS
@@ -185,12 +185,7 @@ def fill_cells(rows: DataFrame, layouts: DataFrame, fields: dict[str, str]) -> D
 
 
 def widen(rows: DataFrame, headings: Sequence[str], *kept: str) -> DataFrame:
-    """Spread ``cells`` into a column per heading, after the ``kept`` columns.
-
-    One cast names and types all columns, which is much quicker to plan than an expression for each.
-    """
+    """Spread ``cells`` into a column per heading, after the ``kept`` columns."""
     names = table_names([*kept, *headings])[len(kept) :]
-    types = [_NUMERIC_TYPES.get(heading, StringType()) for heading in headings]
-    cells = ", ".join(f"cells[{position}]" for position in range(len(headings)))
-    record = F.expr(f"struct({cells})").cast(StructType(list(map(StructField, names, types))))
-    return rows.select(*kept, F.inline(F.array(record)))
+    types = {name: _NUMERIC_TYPES.get(heading, StringType()) for name, heading in zip(names, headings)}
+    return rows.select(*kept, as_columns("cells", types))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.attendance import attach_attendance, pivot_presence, sessions_by_course
-from rollbook.operators.columns import table_names
 from rollbook.plans.outputs import OutputDir, Outputs
 from rollbook.plans.records import Records, Source
 from rollbook.scaling.lookups import collect_bounded
@@ -31,7 +30,7 @@ def attendance_report(spark: SparkSession, source: Source, output_dir: OutputDir
 
     def publish(course: str, labels: list[str]) -> None:
         wide = pivot_presence(report.where(F.col("course") == course).drop("course"), labels)
-        overwrite_table(wide.toDF(*table_names(wide.columns)), course_folder(root, course))
+        overwrite_table(wide, course_folder(root, course))
 
     courses = collect_bounded(sessions_by_course(report), "courses")
     concurrently(spark, *(partial(publish, course, labels) for course, labels in courses))

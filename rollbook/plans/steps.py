@@ -14,7 +14,6 @@ from rollbook.functions.notices import extract_link, subject_course
 from rollbook.functions.text import title_case
 from rollbook.functions.times import parse_submitted_at
 from rollbook.operators import LEARNER, attendance, notices, progress, report, routing
-from rollbook.operators.columns import table_names
 from rollbook.plans.export_store import folder_rows
 from rollbook.plans.mail import mail_parts
 from rollbook.plans.records import Records, Source
@@ -64,8 +63,7 @@ def presence_matrix(spark: SparkSession, source: Source) -> DataFrame:
     log = Records.open(spark, source).attendance_log
     labels = collect_bounded(log.where("email <> ''").select("session_label").distinct(), "session labels")
     attendees = attendance.count_sessions(log).select(*LEARNER, "sessions")
-    wide = attendance.pivot_presence(attendees, sorted(row.session_label for row in labels))
-    return wide.toDF(*table_names(wide.columns))
+    return attendance.pivot_presence(attendees, sorted(row.session_label for row in labels))
 
 
 def combined_modules(spark: SparkSession, source: Source) -> DataFrame:
