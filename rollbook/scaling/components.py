@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.scaling.joins import splittable_join
-from rollbook.storage import materialize
+from rollbook.storage import materialize, temporary_copy
 
 EDGES_IN_MEMORY = 500_000
 
@@ -27,18 +29,25 @@ EDGES_IN_MEMORY = 500_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the vertices of the string pairs ``(source, target)``: one row per ``(vertex, component)``.
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+    """Label the vertices of the pairs ``(source, target)``: one row per ``(vertex, component)``.
 
-    Two vertices have the same label exactly if a chain of edges joins them.
+    Two vertices have the same label exactly if a chain of edges joins them. Vertices may be texts, bytes or
+    numbers, but not null. No task holds much more than ``edges_in_memory`` edges at a time, and the pass that
+    is left with no more than that is the last.
     """
+    spark = edges.sparkSession
     merges = []
-    edges = materialize(edges.select("source", "target"))
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_vertices(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+    with ExitStack() as copies:
+        edges = copies.enter_context(temporary_copy(spark, edges.select("source", "target")))
+        while edges.count() > edges_in_memory:
+            roots = _local_roots(edges, len(merges), edges_in_memory)
+            merges.append(materialize(roots.groupBy("vertex").agg(F.min_by("root", "priority").alias("component"))))
+            with copies.pop_all():
+                edges = copies.enter_context(temporary_copy(spark, _contract(edges, merges[-1])))
+        roots = _local_roots(edges.coalesce(1), len(merges), edges_in_memory)
+        labels = materialize(roots.selectExpr("vertex", "root AS component"))
 
-    labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.toDF("component", "final")
         resolved = splittable_join(earlier, later, ["component"], "left")
@@ -46,13 +55,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_vertices(edges: DataFrame, seed: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
+    vertex_type = edges.schema["source"].dataType.simpleString()
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in ("source", "target")]
-    return (
-        edges.select("source", "target", *priorities)
-        .mapInArrow(_find_local_roots, "vertex string, root string, priority bigint")
-        .groupBy("vertex")
-        .agg(F.min_by("root", "priority").alias("component"))
+    return edges.select("source", "target", *priorities).mapInArrow(
+        partial(_find_local_roots, edges_in_memory=edges_in_memory),
+        f"vertex {vertex_type}, root {vertex_type}, priority bigint",
     )
 
 
@@ -62,12 +70,12 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS source", "greatest(a, b) AS target").distinct()
 
 
-def _find_local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_local_roots(batches: Iterable[pa.RecordBatch], edges_in_memory: int) -> Iterator[pa.RecordBatch]:
     held, held_edges = [], 0
     for batch in batches:
         held.append(batch)
         held_edges += batch.num_rows
-        if held_edges >= EDGES_IN_MEMORY:
+        if held_edges >= edges_in_memory:
             yield _roots(pa.concat_batches(held))
             held, held_edges = [], 0
     if held_edges:

@@ -40,12 +40,12 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str, splits_per_core: int = 2) -> DataFrame:
     """Give every core an even share of a small scan with costly rows. Large scans are not shuffled.
 
     Spark cuts a small input into about one split per core at most, and often only one of them holds much.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= 2 * cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= splits_per_core * cores:
         return scan
     return scan.repartition(cores, key)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rollbook.errors import TooLargeError
 
@@ -23,10 +23,30 @@ def lookup(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     a dozen values to meet them. Within the bounds the frame is therefore computed once and broadcast.
     Beyond them it is returned as it is, and joins with it are ordinary shuffle joins.
     """
-    rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows or rows.nbytes > MAX_LOOKUP_BYTES:
+    if not is_small(frame, max_rows):
         return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    return F.broadcast(frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema))
+
+
+def is_small(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, max_bytes: int = MAX_LOOKUP_BYTES) -> bool:
+    """Whether a frame is within both bounds. The executors measure it, and no row is fetched."""
+    sizes = frame.select(_bytes_of(F.struct("*"), frame.schema).alias("size")).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count("*"), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in a row: a word, and what the word points to."""
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content.cast("bigint"), lambda size, x: size + _bytes_of(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = F.octet_length(value.cast("string"))
+    return F.coalesce(content, F.lit(0)).cast("bigint") + 8
 
 
 def heavy_keys(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:

@@ -56,7 +56,8 @@ def test_the_previous_row_is_found_across_slices(spark, uneven_rows, max_window_
     assert_same_rows(found.selectExpr("key", "number", "text", "previous.text AS before"), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("edges_in_memory", [20, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, edges_in_memory):
     generator = random.Random(2)
     edges = [(f"chain {n}", f"chain {n + 1}") for n in range(1_000)]
     edges += [("hub", f"spoke {n}") for n in range(500)] + [("alone", "alone"), ("", "é")] * 2
@@ -68,7 +69,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         joined.update(dict.fromkeys(union, union))
 
     found = defaultdict(list)
-    for vertex, component in rows_of(connected_components(local_frame(spark, edges, "source string, target string"))):
+    frame = local_frame(spark, edges, "source string, target string")
+    for vertex, component in rows_of(connected_components(frame, edges_in_memory)):
         found[component].append(vertex)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(map(frozenset, joined.values()))))
 
