@@ -1,4 +1,4 @@
-"""A page as a tree of block elements whose leaves are runs of text, built from the standard parser's events."""
+"""A page as a tree of block elements whose leaves are runs of text."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from rollbook.llm.markup import DATA, START, attributes, events
 
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -46,15 +47,19 @@ class Node:
 def parse_page(html: str) -> tuple[list[Node], str]:
     """The nodes in page order, of which the first is the root, and the page's title. Any markup is accepted."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    for kind, value, unread in events(html):
+        if kind == DATA:
+            builder.add_text(value)
+        elif kind == START:
+            builder.start_tag(value, unread)
+        else:
+            builder.end_tag(value)
     builder.end_run()
     return builder.nodes, " ".join("".join(builder.title).split())
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes, self.title = [Node(-1, "body")], []
         # Each open element: its tag, the node that takes its text, and whether that text is shown.
         self.open: list[tuple[str, int, bool]] = [("", 0, True)]
@@ -62,18 +67,18 @@ class _TreeBuilder(HTMLParser):
         self.run: list[str] = []
         self.run_chars = self.linked_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, unread: str) -> None:
         if tag in _BLOCKS:
             self.end_run()
             self._end(("p",), ("button", "noscript", "object", "template"))
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
-        given = {name: value or "" for name, value in attrs}
+        given = attributes(unread)
         _, node, shown = self.open[-1]
         shown &= not (tag in _UNSHOWN or "hidden" in given or _HIDING_STYLE.search(given.get("style", "")))
         if tag in _BLOCKS and shown:
@@ -83,7 +88,7 @@ class _TreeBuilder(HTMLParser):
         self.depths[tag].append(len(self.open))
         self.open.append((tag, node, shown))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_run()
         # A misnested inline element doesn't end the blocks inside it, but a link or a hidden element does.
@@ -92,7 +97,7 @@ class _TreeBuilder(HTMLParser):
             if tag in _BLOCKS or tag == "a" or not shown or node == self.open[-1][1]:
                 self._end((tag,), ())
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         tag, _, shown = self.open[-1]
         if shown:
             self.run.append(data)

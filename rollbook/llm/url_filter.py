@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 import string
 from contextlib import suppress
-from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import map_texts, readable
 from rollbook.llm.columns import join_stored, text_or_empty
+from rollbook.llm.markup import START, attributes, events
 from rollbook.scaling.components import connected_components
 from rollbook.storage import materialize
 
@@ -26,7 +26,7 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that say how a reader came to a page, not which page it is.
 _TRACKING_PARAMETER = r"^(utm_[a-z]+|fbclid|gclid|ref)="
-_REFRESH_TARGET = re.compile(r"""[;,]\s*+(?:url\s*+=\s*+)?["']?([^"']+)""", re.IGNORECASE)
+_REFRESH_TARGET = re.compile(r"""\A[^;,]*+[;,]\s*+(?:url\s*+=\s*+)?["']?([^"']+)""", re.IGNORECASE)
 
 
 def host_of(url: Column | str) -> Column:
@@ -114,28 +114,19 @@ def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-class _AliasParser(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self.base = ""
-        self.references: dict[str, None] = {}
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        given = {name: (value or "").strip() for name, value in reversed(attrs)}
-        if tag == "base":
-            self.base = self.base or given.get("href", "")
-        elif tag == "link" and "canonical" in given.get("rel", "").lower().split() and given.get("href"):
-            self.references[given["href"]] = None
-        elif tag == "meta" and given.get("http-equiv", "").lower() == "refresh":
-            if target := _REFRESH_TARGET.search(given.get("content", "")):
-                self.references[target[1].strip()] = None
-
-
 def _targets(html: str, url: str) -> list[str]:
-    parser = _AliasParser()
-    parser.feed(html)
-    targets = []
-    for reference in parser.references:
+    base, references, targets = "", {}, []
+    for kind, tag, unread in events(html):
+        if kind != START or tag not in ("base", "link", "meta"):
+            continue
+        given = attributes(unread)
+        if tag == "base":
+            base = base or given.get("href", "")
+        elif "canonical" in given.get("rel", "").lower().split() and given.get("href"):
+            references[given["href"]] = None
+        elif given.get("http-equiv", "").lower() == "refresh":
+            references |= dict.fromkeys(_REFRESH_TARGET.findall(given.get("content", "")))
+    for reference in references:
         with suppress(ValueError):
-            targets.append(urljoin(urljoin(url, parser.base), reference))
+            targets.append(urljoin(urljoin(url, base.strip()), reference.strip()))
     return targets
