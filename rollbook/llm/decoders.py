@@ -13,7 +13,6 @@ import lzma
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
 
 import zstandard
 
@@ -39,6 +38,12 @@ _COMPRESSED = re.compile(
     r"(?P<deflate>\x1f\x8b\x08|x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\(\xb5/\xfd)"
 )
 _MAX_WINDOW_BYTES = 2**27
+_DECOMPRESSORS = {
+    "deflate": lambda: zlib.decompressobj(zlib.MAX_WBITS | 32),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=_MAX_WINDOW_BYTES),
+    "zstd": lambda: zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES).decompressobj(),
+}
 _STEP_BYTES = 64
 
 
@@ -120,21 +125,19 @@ def _from_base64(run: str) -> str:
     return base64.urlsafe_b64decode(whole + "=" * (-len(whole) % 4)).decode("latin-1")
 
 
-def _decompress(kind: str, text: str, start: int, room: int) -> tuple[bytes, int]:
-    """The content and end of a stream. It is fed in small steps, so that a bomb is stopped just past ``room``."""
-    decompressor = {
-        "deflate": lambda: zlib.decompressobj(zlib.MAX_WBITS | 32),
-        "bzip2": bz2.BZ2Decompressor,
-        "xz": lambda: lzma.LZMADecompressor(memlimit=_MAX_WINDOW_BYTES),
-        "zstd": lambda: zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES).decompressobj(),
-    }[kind]()
-    content = bytearray()
-    with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        for place in range(start, len(text), _STEP_BYTES):
-            step = text[place : place + _STEP_BYTES].encode("latin-1", "replace")
-            content += decompressor.decompress(step)
-            if decompressor.eof:
-                return bytes(content[: room + 1]), place + len(step) - len(decompressor.unused_data)
-            if len(content) > room:
-                break
+def _decompress(kind: str, text: str, start: int, room: int, damaged_at: int | None = None) -> tuple[bytes, int]:
+    """The content and end of a stream. It is fed in small steps, so that a bomb is stopped just past ``room``.
+
+    A step that fails gives nothing, so a damaged stream is read again, taking that step byte by byte.
+    """
+    decompressor, content, place = _DECOMPRESSORS[kind](), bytearray(), start
+    while place < len(text) and len(content) <= room:
+        step = text[place : place + (_STEP_BYTES if damaged_at is None or place < damaged_at else 1)]
+        try:
+            content += decompressor.decompress(step.encode("latin-1", "replace"))
+        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+            return _decompress(kind, text, start, room, place) if damaged_at is None else (bytes(content), place + 1)
+        place += len(step)
+        if decompressor.eof:
+            return bytes(content[: room + 1]), place - len(decompressor.unused_data)
     return bytes(content[: room + 1]), len(text)
