@@ -13,6 +13,10 @@ class MissingInputError(RollbookError):
     """A folder holds none of the files that an import looks for."""
 
 
+class MalformedInputError(RollbookError):
+    """A sheet that the job cannot do without is not readable."""
+
+
 class UnknownSettingError(RollbookError):
     """A rule or an option of a job was given that doesn't exist."""
 

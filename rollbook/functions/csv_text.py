@@ -8,7 +8,10 @@ take linear time and constant stack.
 
 from __future__ import annotations
 
+import csv
+import io
 import secrets
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:"[^"]*+")++'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
-_CELL_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?+,'
+_CELL_PARTS = r'\G(?:"((?:[^"]++|"")*+)")?+([^,]*+),'
 
 # Stands between cells while their quotes are doubled. Like a MIME boundary it is random, so no cell holds it.
 _BOUNDARY = f"<{secrets.token_urlsafe(12)}>"
@@ -33,9 +36,9 @@ def first_record(text: Column | str) -> Column:
 
 
 def split_cells(record: Column | str) -> Column:
-    """A record's cells, unquoted and untrimmed."""
-    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_CONTENT), 1)
-    unquoted = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    """A record's cells, unquoted and untrimmed. A quote that doesn't start its cell is an ordinary character."""
+    quoted, bare = (F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_PARTS), part) for part in (1, 2))
+    unquoted = F.zip_with(quoted, bare, lambda head, tail: F.concat(F.replace(head, F.lit('""'), F.lit('"')), tail))
     return F.when(F.contains(record, F.lit('"')), unquoted).otherwise(F.split(record, ","))
 
 
@@ -55,3 +58,10 @@ def join_cells(cells: Column | str) -> Column:
     inner = F.replace(F.replace(marked, F.lit('"'), F.lit('""')), F.lit(_BOUNDARY), F.lit('","'))
     needs_quotes = marked.rlike(r'[",\r\n]|\A\z')
     return F.when(needs_quotes, F.concat(F.lit('"'), inner, F.lit('"'))).otherwise(F.array_join(cells, ",", ""))
+
+
+def header_line(headings: Iterable[str]) -> str:
+    """The record that holds these headings, without a line end."""
+    line = io.StringIO()
+    csv.writer(line).writerow(headings)
+    return line.getvalue().removesuffix("\r\n")

@@ -25,6 +25,12 @@ def is_roster_file(file_name: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return file_name.startswith(rules.roster_file_prefix)
 
 
+def export_kind(file_name: Column, course: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """``progress`` or ``roster``, as a file's name says; null for any other file."""
+    is_progress = is_progress_file(file_name, course, rules)
+    return F.when(is_progress, "progress").when(is_roster_file(file_name, rules), "roster")
+
+
 def is_finished(file_name: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether the browser has finished downloading a file."""
     return ~file_name.endswith(rules.unfinished_suffix)

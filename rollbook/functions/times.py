@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ def format_submitted_at(time: Column | str) -> Column:
     return F.regexp_replace(iso_text, r"\A(\d+)-0?(\d+)-0?(\d+) 0?(\d+)", "$2/$3/$1 $4")
 
 
-def as_utc_instant(time: str) -> Column:
-    """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_micros(F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND"))
+def local_time(time: datetime) -> Column:
+    """A time without a zone as a literal, which the session's zone doesn't move."""
+    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -10,8 +10,9 @@ from rollbook.plans.records import Records, Source
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.scaling.joins import spread
 from rollbook.sinks.snapshots import write_run_log
-from rollbook.sources.csv_files import parse_csv_texts, scan_csv_folder
+from rollbook.sources.csv_files import parse_csv_texts, scan_csv_files
 from rollbook.sources.files import list_files
+from rollbook.storage import materialize
 
 
 def new_downloads(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,9 +36,8 @@ def download_folder_records(
     spark: SparkSession, folder: str, output_dir: OutputDir = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Like ``downloaded_records``, but straight from a folder of files, which ``path`` tells apart."""
-    parsed = downloads.finished_downloads(scan_csv_folder(spark, folder), rules)
-    headings = parsed.where("record_no = 0").select("path", "headings")
-    files = downloads.finished_downloads(list_files(spark, folder), rules).join(headings, "path", "left")
+    parsed = materialize(scan_csv_files(downloads.finished_downloads(list_files(spark, folder), rules), folder))
+    files = parsed.where("record_no = 0").select("path", "file_name", "headings", "fault")
     write_run_log(downloads.unreadable_files(files), Outputs.under(spark, output_dir).rejected_downloads, None)
     return downloads.export_records(parsed.select("path", "file_name", "record_no", "headings", "cells"))
 

@@ -12,16 +12,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.errors import MalformedInputError
 from rollbook.functions.csv_text import cell_under, first_record, split_cells, split_records
-from rollbook.scaling.joins import spread
-from rollbook.scaling.lookups import collect_bounded, lookup
-from rollbook.scaling.ordering import SLICE, running_total
-from rollbook.sources.files import scan_files, with_names
+from rollbook.scaling.lookups import collect_bounded
+from rollbook.sources.csv_pieces import cut_into_pieces
+from rollbook.sources.files import list_files, read_ranges
 from rollbook.storage import materialize
 
-WHOLE_FILE_BYTES = 16 * 2**20
-
-_FILE = ["path", "parent_name", "folder_name", "file_name", "saved_at"]
+SPLIT_BYTES = 16 * 2**20
 
 
 def parse_csv_texts(files: DataFrame) -> DataFrame:
@@ -34,21 +32,32 @@ def parse_csv_texts(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv_folder(
-    spark: SparkSession, folder: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of all files under a folder, with ``path``, the names in it, and ``saved_at``.
+def scan_csv_folder(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The records of all files under a folder, with the columns of ``list_files``.
 
-    Files up to ``whole_file_bytes`` are parsed in one piece. Larger ones are divided between tasks, although
-    their cells may hold line breaks. ``saved_at`` is in UTC.
+    Every file is cut between records into pieces of about ``split_bytes``, which changes no result. A file
+    without records gives one row of nulls. So does one that ends inside a quoted cell, and its ``fault`` says so.
     """
-    is_large = F.col("file_size") > whole_file_bytes
-    files = scan_files(spark, folder)
-    texts = with_names(files.where(~is_large)).selectExpr(*_FILE, "string(content) AS csv_text")
-    records = parse_csv_texts(spread(texts, "path"))
-    if files.where(is_large).isEmpty():
-        return records
-    return records.unionByName(_parse_lines(scan_files(spark, folder, "text").where(is_large)))
+    return scan_csv_files(list_files(spark, folder), folder, split_bytes)
+
+
+def scan_csv_files(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like ``scan_csv_folder``, for some rows of a folder's listing."""
+    pieces = read_ranges(cut_into_pieces(files, folder, split_bytes), folder)
+    return (
+        parse_csv_texts(pieces.selectExpr("* EXCEPT (content)", "string(content) AS csv_text"))
+        .where("record_no > 0 OR skipped = 0")
+        .withColumn("record_no", F.col("record_no") + F.col("skipped"))
+        .drop("skipped")
+    )
+
+
+def scan_sound_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``scan_csv_folder``, for sheets of which none may be left out: a file with a fault is an error."""
+    records = materialize(scan_csv_folder(spark, folder))
+    for (path,) in records.where("fault IS NOT NULL").select("path").take(1):
+        raise MalformedInputError(f"{path} ends inside a quoted cell.")
+    return records
 
 
 def distinct_headings(records: DataFrame) -> list[str]:
@@ -66,37 +75,3 @@ def distinct_headings(records: DataFrame) -> list[str]:
 def cell_columns(headings: Mapping[str, str]) -> list[Column]:
     """For each column name, the cell under its heading."""
     return [cell_under(heading).alias(name) for name, heading in headings.items()]
-
-
-def _parse_lines(scan: DataFrame) -> DataFrame:
-    """Put records together from the lines of a scan that splits files anywhere.
-
-    A line break lies inside a cell exactly if an odd number of quotes precede it in the file, so a running
-    count of quotes finds the records. This needs well-formed quoting.
-    """
-    lines = scan.selectExpr(
-        "path",
-        "saved_at",
-        f"block_start AS {SLICE}",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    )
-    lines = running_total(lines, ["path"], ["line_no"], F.col("quotes"), "quotes_so_far").selectExpr(
-        "*", "((quotes_so_far - quotes) & 1) = 0 AS starts", "(quotes_so_far & 1) = 0 AS ends"
-    )
-    lines = lines.where(~(F.col("starts") & F.col("line").isin("", "\r")))
-    lines = running_total(lines, ["path"], ["line_no"], F.expr("int(starts)"), "records_so_far")
-    lines = materialize(lines.selectExpr("*", "records_so_far - 1 AS record_no"))
-
-    record = ["path", "saved_at", "record_no"]
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line_no", "line")))["line"]
-    joined = lines.where("NOT (starts AND ends)").groupBy(record).agg(F.array_join(in_order, "\n").alias("line"))
-    records = (
-        lines.where("starts AND ends")
-        .select(*record, "line")
-        .union(joined)
-        .select(*record, split_cells(F.regexp_replace("line", r"\r\z", "")).alias("cells"))
-    )
-    headers = lookup(with_names(records.where("record_no = 0").selectExpr("path", "cells AS headings")))
-    return records.join(headers, "path")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import MissingColumnError
 from rollbook.functions.text import percent_decoded
 from rollbook.operators.columns import table_names
-from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_csv_folder
+from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_sound_csv
 from rollbook.sources.tables import require_columns
 
 # The headings of the course config and of a credential sheet, and the columns that they become.
@@ -29,7 +29,7 @@ def scan_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     """Read a ``.csv`` sheet, with ``row_no`` for its order, or a Parquet table, and check its columns."""
     if not path.endswith(".csv"):
         return require_columns(spark.read.parquet(path), required, path)
-    records = scan_csv_folder(spark, path)
+    records = scan_sound_csv(spark, path)
     headings = distinct_headings(records)
     cells = cell_columns(dict(zip(table_names(["row_no", *headings])[1:], headings)))
     sheet = records.where("record_no > 0").select(F.col("record_no").alias("row_no"), *cells)
@@ -45,7 +45,7 @@ def read_course_config(spark: SparkSession, path: str) -> DataFrame:
 
 def read_routing_matrix(spark: SparkSession, path: str) -> DataFrame:
     """The table ``group_routing``, from a CSV sheet with the column ``Group`` and a column per course."""
-    records = scan_csv_folder(spark, path)
+    records = scan_sound_csv(spark, path)
     if "Group" not in distinct_headings(records):
         raise MissingColumnError(f"{path} lacks the column 'Group'.")
     cells = "filter(zip_with(headings, cells, (course, cell) -> struct(course, cell)), pair -> pair.course <> 'Group')"
@@ -65,7 +65,7 @@ def read_credential_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
     Each sheet is read by its own header. One with rows must have all three headings.
     """
-    records = scan_csv_folder(spark, folder).where("record_no > 0")
+    records = scan_sound_csv(spark, folder).where("record_no > 0")
     lacking = F.explode(F.array_except(F.lit(list(CREDENTIAL_HEADINGS)), "headings"))
     for file_name, heading in records.where("record_no = 1").select("file_name", lacking).take(1):
         raise MissingColumnError(f"{folder}/{file_name} lacks the column {heading!r}.")

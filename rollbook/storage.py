@@ -49,10 +49,17 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def temporary_copy(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is read in the given session and removed at the end of the block."""
-    folder = new_folder(spark, "stage")
-    frame.write.parquet(folder)
-    try:
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        frame.write.parquet(folder)
         yield spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A path under ``parent`` that nothing has used before, and that is removed at the end of the block."""
+    folder = f"{parent}/stage-{uuid.uuid4().hex}"
+    try:
+        yield folder
     finally:
         file_system, path = _locate(spark, folder)
         file_system.delete(path, True)
@@ -70,6 +77,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, path = _locate(spark, folder)

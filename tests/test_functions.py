@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -90,7 +90,7 @@ def test_times_survive_formatting_and_parsing(apply, values):
         (times.week_start, date(2023, 3, 6)),
         (lambda time: times.interval_start(time, 10), datetime(2023, 3, 12, 2, 30)),
         (lambda time: times.seconds_between(time, F.expr("TIMESTAMP_NTZ '2023-03-12 03:39:59'")), 3_600),
-        (lambda _: times.as_utc_instant("value"), datetime(2023, 3, 12, 2, 39, 59, tzinfo=UTC)),
+        (lambda time: time == times.local_time(datetime(2023, 3, 12, 2, 39, 59)), True),
     ],
 )
 def test_a_time_in_the_daylight_saving_gap_is_not_moved(apply, function, expected):
