@@ -11,10 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rollbook.errors import TooLargeError
+from rollbook.operators.columns import quoted
 
 MAX_LOOKUP_ROWS = 100_000
 MAX_LOOKUP_BYTES = 32 * 2**20
 
+_FIRST_TRY_ROWS = 2_000
+
 
 def lookup(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """Prepare a frame that is usually small, such as one row per course or tab, for joins.
@@ -22,31 +25,42 @@ def lookup(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     Spark overestimates the size of aggregates and joins, and would shuffle a fact table by a key with
     a dozen values to meet them. Within the bounds the frame is therefore computed once and broadcast.
     Beyond them it is returned as it is, and joins with it are ordinary shuffle joins.
+
+    No more than ``MAX_LOOKUP_BYTES`` are ever fetched. A first try takes few rows, and of those only the ones
+    within their share of the bytes. If that isn't the whole frame, it is measured before it is fetched.
     """
-    if not is_small(frame, max_rows):
+    row = F.struct("*").cast(frame.schema.toNullable())
+    light = F.when(_row_bytes(frame) <= MAX_LOOKUP_BYTES // _FIRST_TRY_ROWS, row)
+    tried = frame.select(light).limit(min(max_rows, _FIRST_TRY_ROWS) + 1).toArrow().column(0)
+    if len(tried) <= min(max_rows, _FIRST_TRY_ROWS) and not tried.null_count:
+        rows = pa.table(tried.flatten(), frame.columns)
+    elif is_small(frame, max_rows, MAX_LOOKUP_BYTES):
+        rows = frame.toArrow()
+    else:
         return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema))
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
 def is_small(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, max_bytes: int = MAX_LOOKUP_BYTES) -> bool:
     """Whether a frame is within both bounds. The executors measure it, and no row is fetched."""
-    sizes = frame.select(_bytes_of(F.struct("*"), frame.schema).alias("size")).limit(max_rows + 1)
+    sizes = frame.select(_row_bytes(frame).alias("size")).limit(max_rows + 1)
     rows, size = sizes.agg(F.count("*"), F.sum("size")).first()
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    """About the bytes that a value takes in a row: a word, and what the word points to."""
-    content = F.lit(0)
-    if isinstance(kind, StringType | BinaryType):
-        content = F.octet_length(value)
-    elif isinstance(kind, StructType):
-        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), content)
-    elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, content.cast("bigint"), lambda size, x: size + _bytes_of(x, kind.elementType))
-    elif isinstance(kind, MapType):
-        content = F.octet_length(value.cast("string"))
-    return F.coalesce(content, F.lit(0)).cast("bigint") + 8
+def _row_bytes(frame: DataFrame) -> Column:
+    return F.expr(" + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema))
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in a row: a word, and what the word points to."""
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 8L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 8)"
+    if isinstance(kind, StringType | BinaryType | MapType):
+        return f"8L + nvl(octet_length(string({value})), 0)"
+    return "8L"
 
 
 def heavy_keys(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:

@@ -106,3 +106,12 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark):
 def test_collecting_beyond_the_bound_fails_instead_of_cutting_off(spark):
     with pytest.raises(TooLargeError, match="more than 3 courses"):
         collect_bounded(spark.range(4), "courses", max_rows=3)
+
+
+def test_a_lookup_of_few_but_wide_rows_is_measured_and_not_fetched(spark, monkeypatch):
+    fetched, to_arrow = [], type(spark.range(1)).toArrow
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+    wide = spark.range(40).selectExpr("id", "array(named_struct('text', repeat(string(id % 10), 1000000))) AS texts")
+    assert lookup(wide) is wide
+    assert sum(table.nbytes for table in fetched) < 10_000
+    assert lookup(wide.where("id < 3")).selectExpr("sum(length(texts[0].text))").first()[0] == 3_000_000
