@@ -31,6 +31,10 @@ class Outputs:
     rejected_tabs: str
     rejected_notices: str
     rejected_downloads: str
+    rejected_files: str
+    unreadable_mail: str
+    handled_mail: str
+    imported: str
     progress_snapshots: str
     progress_tables: str
     attendance_tables: str
@@ -40,7 +44,13 @@ class Outputs:
     partner_reports: str
     partner_folders: str
     undeliverable_reports: str
+    renamed_reports: str
+    renamed_deliveries: str
+    published: str
+    unpublished_reports: str
+    exports_used: str
     outcomes: str
+    run_log: str
 
     @classmethod
     def under(cls, spark: SparkSession, output_dir: OutputDir) -> Outputs:

@@ -5,9 +5,8 @@ Partners expect ``North Campus Progress Report.csv`` in a folder that also holds
 another on a single machine. Here each task streams its files to a staging folder and moves them into
 place, so a reader never sees half a file and a retried task simply writes the same bytes again.
 
-A file of more than ``volume_rows`` records continues in ``name.volume-2.csv`` and so on, each volume with
-the header. That keeps a very large group out of a single task. When a file shrinks, its surplus volumes
-are left empty, so their names must be unlike the ``name (2).csv`` of a copy that somebody has saved.
+A file with more records than one task should sort is first written in range slices by many tasks. Its own
+task then only joins their bytes.
 """
 
 from __future__ import annotations
@@ -19,37 +18,36 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import batched, chain, count, groupby
+from itertools import batched, groupby
 from operator import itemgetter
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.scaling.joins import shuffle_tasks
 from rollbook.scaling.lookups import lookup
-from rollbook.scaling.ordering import number_rows
-from rollbook.storage import materialize, qualified
+from rollbook.storage import materialize, qualified, temporary_folder
+from rollbook.task_files import STAGING_FOLDER, open_store
 
-VOLUME_ROWS = 100_000
-STAGING_FOLDER = "_staging"
+MAX_TASK_ROWS = 100_000
+MAX_NAME_BYTES = 255
 
 _RECEIPTS_PER_BATCH = 1_000
-_MAX_NAME_BYTES = 240
-_UNSAFE_CHARACTER = r"[\x00-\x1f/\\:]|%(?=\p{XDigit}{2})|\A[._]"
+_COPY_BYTES = 2**23
+# What would leave a folder or cannot be stored, and the percent signs that would look like its encoded form.
+_UNSAFE_CHARACTER = rf"[\x00/\\]|\A(?=(?:\.\.?|{STAGING_FOLDER})\z).|%(?=00|2F|5C|2E|5F|25)"
 
 # The task code below travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def safe_name(name: Column | str) -> Column:
-    """A file or folder name from hand-typed text, which cannot leave its folder or hide in it.
+    """A file or folder name from hand-typed text: the text itself, unless no folder could hold it.
 
-    Ordinary names stay as they are. Separators, control characters and a leading dot or underscore are
-    percent-encoded. A name that is too long keeps both ends and a digest, so different names stay different.
+    Separators are percent-encoded, as is the first character of ``.`` and ``..``. A name of over
+    ``MAX_NAME_BYTES`` keeps both ends and a digest. Different names stay different.
     """
     marked = F.regexp_replace(name, _UNSAFE_CHARACTER, "/")
     codes = F.transform(
@@ -58,125 +56,126 @@ def safe_name(name: Column | str) -> Column:
     )
     encoded = F.array_join(F.zip_with(F.split(marked, "/"), codes, lambda text, code: F.concat_ws("", text, code)), "")
     shortened = F.concat_ws("~", F.left(encoded, F.lit(25)), F.md5(name), F.right(encoded, F.lit(25)))
-    return F.when(F.octet_length(encoded) <= _MAX_NAME_BYTES, encoded).otherwise(shortened)
+    return F.when(F.octet_length(encoded) <= MAX_NAME_BYTES, encoded).otherwise(shortened)
 
 
 def write_named_files(
-    files: DataFrame, lines: DataFrame, root: str, order: Sequence[str] = (), volume_rows: int = VOLUME_ROWS
+    files: DataFrame, lines: DataFrame, root: str, order: Sequence[str] = (), max_task_rows: int = MAX_TASK_ROWS
 ) -> DataFrame:
-    """Write or replace files under ``root``, and return a receipt per volume.
+    """Write or replace one file per path under ``root``, and return a receipt for each.
 
     ``files`` has a row per file: its relative ``path``, its ``header`` and its number of ``records``.
-    ``lines`` has a row per record: ``path``, ``line`` and the ``order`` columns. A receipt holds ``path``,
-    ``volume``, ``volumes`` and the ``records`` that were written.
+    ``lines`` has a row per record: ``path``, ``line`` and the ``order`` columns. A receipt holds ``path``, the
+    ``records`` that were written, and the number of ``slices`` that they were sorted in beforehand.
     """
     spark = files.sparkSession
-    order = [*order, "line"]
-    files = files.withColumn("volumes", F.greatest(F.ceil(F.col("records") / volume_rows), F.lit(1)))
-    headers = files.selectExpr("path", "volumes", "explode(sequence(1, volumes)) AS volume", "header AS line")
-    stacked = headers.unionByName(_with_volumes(lines, files, order, volume_rows), allowMissingColumns=True)
-    receipts = (
-        stacked.repartition(shuffle_tasks(stacked), "path", "volume")
-        .sortWithinPartitions("path", "volume", F.asc_nulls_last("volumes"), *order)
-        .selectExpr("path", "volume", "volumes", "binary(line || '\\n') AS line")
-        .mapInArrow(
-            partial(_write_volumes, qualified(spark, root)),
-            "path string, volume bigint, volumes bigint, records bigint",
+    root, order = qualified(spark, root), [*order, "line"]
+    as_bytes = "binary(line || '\\n') AS line"
+    large = lookup(files.where(F.col("records") > max_task_rows).select("path"))
+    rows = files.selectExpr("path", "header AS line", "-1 AS slice", "string(NULL) AS part", "0L AS records")
+
+    with temporary_folder(spark, f"{root}/{STAGING_FOLDER}") as parts_folder:
+        if not large.isEmpty():
+            parts = materialize(
+                lines.join(large, "path")
+                .repartitionByRange(shuffle_tasks(lines), "path", *order, F.rand(0))
+                .sortWithinPartitions("path", *order)
+                .selectExpr("path", as_bytes)
+                .mapInArrow(partial(_write_parts, parts_folder), "path string, part string, records bigint")
+                .withColumn("slice", F.spark_partition_id())
+            )
+            lines = lines.join(large, "path", "left_anti").unionByName(parts, allowMissingColumns=True)
+        return materialize(
+            rows.unionByName(lines, allowMissingColumns=True)
+            .repartition(shuffle_tasks(lines), "path")
+            .sortWithinPartitions("path", F.asc_nulls_last("slice"), *order)
+            .selectExpr("path", as_bytes, "part", "coalesce(records, 1) AS records")
+            .mapInArrow(partial(_write_files, root), "path string, records bigint, slices bigint")
         )
-    )
-    return materialize(receipts)
 
 
 def copy_named_files(copies: DataFrame, source_root: str, target_root: str) -> DataFrame:
-    """Copy the volume of each receipt to its ``target_path``, and return the rows once all are copied."""
+    """Copy the file of each receipt to its ``target_path``, and return the rows once all are copied."""
     spark = copies.sparkSession
-    copy = partial(_copy_volumes, qualified(spark, source_root), qualified(spark, target_root))
-    by_file = copies.repartition(shuffle_tasks(copies), "target_path", "volume")
-    return materialize(by_file.mapInArrow(copy, copies.schema))
+    copy = partial(_copy_files, qualified(spark, source_root), qualified(spark, target_root))
+    return materialize(copies.repartition(shuffle_tasks(copies), "target_path").mapInArrow(copy, copies.schema))
+
+
+def runs_by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """Each value of a key by which a task's rows are sorted, with the slices of the batches that have it."""
 
+    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            start = 0
+            for value, rows in groupby(batch[key].to_pylist()):
+                length = len(list(rows))
+                yield value, batch.slice(start, length)
+                start += length
 
-def _with_volumes(lines: DataFrame, files: DataFrame, order: list[str], volume_rows: int) -> DataFrame:
-    first_volume = F.lit(1).cast("bigint")
-    large = lookup(files.where("volumes > 1").select("path"))
-    if large.isEmpty():
-        return lines.withColumn("volume", first_volume)
-    numbered = number_rows(lines.join(large, "path"), ["path"], order, "line_no")
-    in_volumes = numbered.selectExpr("* EXCEPT (line_no)", f"(line_no - 1) div {volume_rows:d} + 1 AS volume")
-    return lines.join(large, "path", "left_anti").withColumn("volume", first_volume).unionByName(in_volumes)
+    return ((value, map(itemgetter(1), own)) for value, own in groupby(runs(), itemgetter(0)))
 
 
 class _Folder:
     """A task's access to the files under one root."""
 
     def __init__(self, root: str):
-        scheme, host = urlsplit(root)[:2]
-        path = root.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
-        self.file_system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-        self.root = base.rstrip("/") + path
+        self.file_system, self.root = open_store(root)
 
-    def locate(self, path: str, volume: int) -> str:
-        stem, extension = posixpath.splitext(path)
-        return f"{self.root}/{path}" if volume == 1 else f"{self.root}/{stem}.volume-{volume}{extension}"
+    def create(self, location: str) -> pa.NativeFile:
+        self.file_system.create_dir(posixpath.dirname(location))
+        return self.file_system.open_output_stream(location, compression=None, buffer_size=2**16)
+
+    def copy_into(self, location: str, stream: pa.NativeFile) -> None:
+        with self.file_system.open_input_file(location) as original:
+            shutil.copyfileobj(original, stream, _COPY_BYTES)
 
     @contextmanager
-    def replacing(self, path: str, volume: int, volumes: int) -> Iterator[pa.NativeFile]:
-        target = self.locate(path, volume)
+    def replacing(self, path: str) -> Iterator[pa.NativeFile]:
+        target = f"{self.root}/{path}"
         # HDFS refuses to move a file onto another, so there the target is written directly.
         in_place = self.file_system.type_name == "hdfs"
         draft = target if in_place else f"{self.root}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
-        for location in (draft, target):
-            self.file_system.create_dir(posixpath.dirname(location))
-        with self.file_system.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+        with self.create(draft) as stream:
             yield stream
         if not in_place:
+            self.file_system.create_dir(posixpath.dirname(target))
             self.file_system.move(draft, target)
-        if volume == volumes:
-            self._empty_volumes_after(path, volume)
 
-    def _empty_volumes_after(self, path: str, last_volume: int) -> None:
-        for volume in count(last_volume + 1):
-            surplus = self.file_system.get_file_info(self.locate(path, volume))
-            if not surplus.is_file:
-                return
-            if surplus.size:
-                self.file_system.open_output_stream(surplus.path, compression=None).close()
 
+def _write_parts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = _Folder(root)
+    for path, runs in runs_by_key(batches, "path"):
+        receipt = {"path": path, "part": f"{folder.root}/{uuid.uuid4().hex}", "records": 0}
+        with folder.create(receipt["part"]) as stream:
+            for run in runs:
+                stream.write(b"".join(run["line"].to_pylist()))
+                receipt["records"] += run.num_rows
+        yield pa.RecordBatch.from_pylist([receipt])
 
-def _write_volumes(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = _Folder(root)
-    volumes = groupby(_runs_of_one_volume(batches), key=itemgetter(0))
-    receipts = (_write_volume(folder, *volume, map(itemgetter(1), runs)) for volume, runs in volumes)
+    receipts = (_write_file(folder, path, runs) for path, runs in runs_by_key(batches, "path"))
     for some in batched(receipts, _RECEIPTS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _runs_of_one_volume(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
-    for batch in batches:
-        start = 0
-        for volume, rows in groupby(zip(batch["path"].to_pylist(), batch["volume"].to_pylist())):
-            length = len(list(rows))
-            yield volume, batch.slice(start, length)
-            start += length
-
-
-def _write_volume(folder: _Folder, path: str, volume: int, runs: Iterator[pa.RecordBatch]) -> dict:
-    first = next(runs)
-    volumes = first["volumes"][0].as_py()
-    lines = 0
-    with folder.replacing(path, volume, volumes) as stream:
-        for run in chain([first], runs):
-            stream.write(b"".join(run["line"].to_pylist()))
-            lines += run.num_rows
-    return {"path": path, "volume": volume, "volumes": volumes, "records": lines - 1}
+def _write_file(folder: _Folder, path: str, runs: Iterator[pa.RecordBatch]) -> dict:
+    receipt = {"path": path, "records": 0, "slices": 0}
+    with folder.replacing(path) as stream:
+        for run in runs:
+            stream.write(b"".join(run["line"].drop_null().to_pylist()))
+            for part in run["part"].drop_null().to_pylist():
+                folder.copy_into(part, stream)
+                receipt["slices"] += 1
+            receipt["records"] += run["records"].sum().as_py()
+    return receipt
 
 
-def _copy_volumes(source_root: str, target_root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copy_files(source_root: str, target_root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     source, target = _Folder(source_root), _Folder(target_root)
     for batch in batches:
         for row in batch.to_pylist():
-            with (
-                source.file_system.open_input_file(source.locate(row["path"], row["volume"])) as original,
-                target.replacing(row["target_path"], row["volume"], row["volumes"]) as copy,
-            ):
-                shutil.copyfileobj(original, copy)
+            with target.replacing(row["target_path"]) as copy:
+                source.copy_into(f"{source.root}/{row['path']}", copy)
         yield batch

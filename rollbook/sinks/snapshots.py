@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rollbook.scaling.lookups import local_frame
+from rollbook.sinks.named_files import runs_by_key
+from rollbook.storage import list_names, materialize, qualified
+from rollbook.task_files import open_store
+
 # Plain CSV as spreadsheets read it. Spark's defaults escape quotes with a backslash and trim cells.
 CSV_DIALECT = {
     "header": "true",
@@ -22,6 +32,9 @@ CSV_DIALECT = {
 # The characters that Spark encodes in the name of a partition folder.
 _ENCODED_IN_PARTITIONS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+# The task code below travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def course_folder(root: str, course: str) -> str:
     """The folder of one course under a root, named as ``partitionBy('course')`` names it."""
@@ -29,9 +42,42 @@ def course_folder(root: str, course: str) -> str:
     return f"{root}/course={encoded or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def write_csv_snapshot(frame: DataFrame, folder: str) -> None:
-    """Replace a CSV snapshot. Every part file has the header, and their names follow the frame's order."""
-    _writer(frame, "csv").save(folder)
+def write_csv_snapshots(lines: DataFrame, headers: Mapping[str, str], root: str) -> None:
+    """Replace the snapshots of courses with different columns in one job, from ordered ``(course, line)`` rows.
+
+    Every part file has its course's header, and their names follow the order. A null line adds no record, and
+    so gives a course without any a snapshot too.
+    """
+    (
+        lines.select("course", "line")
+        .mapInArrow(partial(_with_headers, headers), "course string, line string")
+        # The writer sorts by course unless it knows the rows to be sorted, and that sort need not keep their order.
+        .withColumn("place", F.monotonically_increasing_id())
+        .sortWithinPartitions("course", "place")
+        .drop("place")
+        .write.mode("overwrite")
+        .options(partitionOverwriteMode="dynamic", lineSep="\n")
+        .partitionBy("course")
+        .text(root)
+    )
+    spark = lines.sparkSession
+    folders = local_frame(spark, [(course_folder(qualified(spark, root), name),) for name in headers], "folder string")
+    folders.foreach(lambda row: _name_as_csv(row.folder))
+
+
+def _with_headers(headers: Mapping[str, str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for course, runs in runs_by_key(batches, "course"):
+        header = pa.record_batch({"course": [course], "line": [headers[course]]})
+        yield header
+        yield from (run.drop_null().cast(header.schema) for run in runs)
+
+
+def _name_as_csv(folder: str) -> None:
+    """The text writer has no option for the ending of its files."""
+    file_system, path = open_store(folder)
+    for part in file_system.get_file_info(fs.FileSelector(path)):
+        if ".txt" in part.base_name:
+            file_system.move(part.path, f"{path}/{part.base_name.replace('.txt', '.csv')}")
 
 
 def read_csv_snapshot(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
@@ -45,6 +91,14 @@ def overwrite_table(frame: DataFrame, folder: str) -> None:
     _writer(frame, "parquet").save(folder)
 
 
+def replace_table_keeping(frame: DataFrame, folder: str, kept: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table by a frame and by what ``kept`` makes of the table's earlier rows, if it has any."""
+    spark = frame.sparkSession
+    if any(not name.startswith(("_", ".")) for name in list_names(spark, folder)):
+        frame = frame.unionByName(materialize(kept(spark.read.parquet(folder))), allowMissingColumns=True)
+    overwrite_table(frame, folder)
+
+
 def write_run_log(frame: DataFrame, root: str, course: str | None) -> DataFrame:
     """Replace a table that describes the last run, such as what it skipped, and return the written rows.
 

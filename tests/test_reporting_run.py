@@ -96,12 +96,14 @@ def test_reports_reach_their_folders_and_the_later_course_wins_a_shared_one(spar
     folders = Path(run.outputs.partner_folders)
     assert {str(file.relative_to(folders)).removesuffix(" Progress Report.csv") for file in folders.glob("*/*")} == {
         *("sales01/NORTH CAMPUS", "lab02/o'neil-lab", "lab03/o'neil-lab", "lab04/o'neil-lab"),
-        *("e03/Empty Org", "e04/Empty Org", "%2E./%2E.%2Fécole 2nd%3A a+b"),
+        *("e03/Empty Org", "e04/Empty Org", "%2E./..%2Fécole 2nd: a+b"),
     }
     name = "NORTH CAMPUS Progress Report.csv"
     assert (folders / "sales01" / name).read_bytes() == Path(run.outputs.partner_reports, DEMO, name).read_bytes()
     undelivered = spark.read.parquet(f"{run.outputs.undeliverable_reports}/all").select("course", "group_name")
     assert_same_rows(undelivered, [(MESSY, "centre for ethics")])
+    renamed = spark.read.parquet(f"{run.outputs.renamed_deliveries}/all")
+    assert_same_rows(renamed, [("..", "../école 2nd: a+b Progress Report.csv", "%2E./..%2Fécole 2nd: a+b Progress Report.csv")])
 
 
 def test_skipped_inputs_are_reported_and_failed_courses_publish_nothing(spark, run):
@@ -239,6 +241,9 @@ class TestRunsFromMail:
         assert_same_rows(result.master, stated(after, "master_report"))
         assert_same_rows(result.partner_reports, stated(after, "partner_reports"))
         assert_same_rows(result.deliveries, stated(after, "partner_folder_delivery"))
+        folders = Path(result.outputs.partner_folders)
+        delivered = [(folder, name) for folder, name, *_ in rows_of(result.deliveries) if "/" not in name]
+        assert all((folders / folder / name).is_file() for folder, name in delivered)
 
         def tally(folder: Path, job: str, measure: str = "count(*)") -> Counter:
             return Counter(

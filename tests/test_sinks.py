@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.errors import SharedFolderError
+from rollbook.functions.csv_text import header_line, join_cells
 from rollbook.scaling.lookups import local_frame
 from rollbook.sinks import keyed_table
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.named_files import copy_named_files, safe_name, write_named_files
-from rollbook.sinks.snapshots import course_folder, replace_courses, write_csv_snapshot
+from rollbook.sinks.snapshots import course_folder, replace_courses, write_csv_snapshots
 from rollbook.storage import shared_folder
 from tests.programme import AWKWARD_TEXT, LONG_TEXT, MESSY
 from tests.support import assert_same_rows, fail, read_csv, rows_of
@@ -22,9 +23,13 @@ from tests.support import assert_same_rows, fail, read_csv, rows_of
 
 def test_a_snapshot_keeps_text_and_order_across_part_files(spark, tmp_path, many_tasks):
     rows = [(f"{n:03d}", text) for n, text in enumerate([AWKWARD_TEXT, LONG_TEXT, "#", "\\", "a\rb", "", None] * 10)]
-    write_csv_snapshot(local_frame(spark, rows[::-1], "n string, ` a.b, c` string").orderBy("n"), str(tmp_path))
-    assert len(list(tmp_path.glob("*.csv"))) > 1
-    assert read_csv(tmp_path) == [["n", " a.b, c"], *([n, text or ""] for n, text in rows)]
+    lines = local_frame(spark, rows[::-1], "n string, text string").select(F.lit("A"), "n", join_cells(F.array("n", "text")))
+    lines = local_frame(spark, [("B", None, None)], "course string, n string, line string").union(lines)
+    headers = {"A": header_line(["n", " a.b, c"]), "B": header_line(["x", "X"])}
+    write_csv_snapshots(lines.orderBy("course", "n"), headers, str(tmp_path))
+    assert len(list(tmp_path.glob("course=A/part-*"))) > 1
+    assert read_csv(tmp_path / "course=A") == [["n", " a.b, c"], *([n, text or ""] for n, text in rows)]
+    assert read_csv(tmp_path / "course=B") == [["x", "X"]]
 
 
 def test_replacing_courses_empties_those_without_rows_and_spares_the_others(spark, tmp_path):
@@ -40,14 +45,15 @@ def test_replacing_courses_empties_those_without_rows_and_spares_the_others(spar
 
 
 def test_names_from_hand_typed_text_are_safe_and_stay_distinct(spark):
-    plain = ["O'Neil 100% R&D + Co, École.csv"]
-    risky = ["..", "../x", "a/b", "a%2Fb", "a:b", "_hidden", "a\\b\n", "🙂" * 300, "🙂" * 301]
+    plain = ["O'Neil 100% R&D + Co, École.csv", "A: B 5%ab.csv", "_lab.csv", ".net group.csv"]
+    risky = ["..", "../x", "a/b", "a%2Fb", ".", "_staging", "a\\b\x00", "🙂" * 300, "🙂" * 301]
     names = [
         name for (name,) in rows_of(local_frame(spark, zip(plain + risky), "name string").select(safe_name("name")))
     ]
-    assert names[:5] == [*plain, "%2E.", "%2E.%2Fx", "a%2Fb", "a%252Fb"]
+    assert names[:8] == [*plain, "%2E.", "..%2Fx", "a%2Fb", "a%252Fb"]
     assert len(set(names)) == len(names)
-    assert all(len(name.encode()) <= 240 and name[0] not in "._" and not set(name) & set("/\\:\n") for name in names)
+    assert all(len(name.encode()) <= 255 and not set(name) & set("/\\\x00") for name in names)
+    assert not {".", "..", "_staging"} & set(names)
 
 
 def write_numbers(spark, root: Path, counts: dict[str, int]):
@@ -55,35 +61,25 @@ def write_numbers(spark, root: Path, counts: dict[str, int]):
         spark, [(path, "n", n) for path, n in counts.items()], "path string, header string, records int"
     )
     lines = [(path, n, str(n)) for path, count in counts.items() for n in reversed(range(count))]
-    return write_named_files(files, local_frame(spark, lines, "path string, n int, line string"), str(root), ["n"], 10)
+    return write_named_files(files, local_frame(spark, lines, "path string, n int, line string"), str(root), ["n"])
 
 
-def test_a_large_file_continues_in_volumes_and_leaves_no_stale_rows_when_it_shrinks(spark, tmp_path, many_tasks):
+def test_a_large_file_is_sorted_by_several_tasks_into_one_and_leaves_nothing_when_it_shrinks(spark, tmp_path):
     written, copied = tmp_path / "written 100%", tmp_path / "copied"
 
     def write_and_copy(counts):
         receipts = write_numbers(spark, written, counts)
         copy_named_files(receipts.withColumn("target_path", F.col("path")), str(written), str(copied))
-        contents = [{file.name: file.read_text().split() for file in root.glob("*/*")} for root in (written, copied)]
+        files = [[file for file in root.rglob("*") if file.is_file()] for root in (written, copied)]
+        contents = [{file.name: file.read_text().split() for file in own} for own in files]
         assert contents[0] == contents[1]
         return receipts, contents[0]
 
-    receipts, files = write_and_copy({"f/big.csv": 25, "f/none.csv": 0})
-    assert_same_rows(
-        receipts, [("f/big.csv", 1, 3, 10), ("f/big.csv", 2, 3, 10), ("f/big.csv", 3, 3, 5), ("f/none.csv", 1, 1, 0)]
-    )
-    assert files["big.volume-2.csv"] == ["n", *map(str, range(10, 20))]
-    _, files = write_and_copy({"f/big.csv": 2})
-    assert files == {"big.csv": ["n", "0", "1"], "big.volume-2.csv": [], "big.volume-3.csv": [], "none.csv": ["n"]}
-
-
-def test_a_saved_copy_is_spared_and_a_half_finished_shrinking_is_completed(spark, tmp_path):
-    before = {"big (2).csv": "a partner's copy", "big.volume-2.csv": "", "big.volume-3.csv": "stale"}
-    for name, text in before.items():
-        (tmp_path / name).write_text(text)
-    write_numbers(spark, tmp_path, {"big.csv": 1})
-    after = {file.name: file.read_text() for file in tmp_path.glob("*.csv")}
-    assert after == {**before, "big.csv": "n\n0\n", "big.volume-3.csv": ""}
+    counts = {"f/A: big.csv": 150_000, "f/small.csv": 3, "f/none.csv": 0}
+    receipts, files = write_and_copy(counts)
+    assert_same_rows(receipts, [("f/A: big.csv", 150_000, 8), ("f/small.csv", 3, 0), ("f/none.csv", 0, 0)])
+    assert files == {path[2:]: ["n", *map(str, range(count))] for path, count in counts.items()}
+    assert write_and_copy({"f/A: big.csv": 2})[1] == {**files, "A: big.csv": ["n", "0", "1"]}
 
 
 class TestKeyedTable:
