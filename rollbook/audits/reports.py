@@ -28,7 +28,7 @@ def report_row_inflation(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("progress_variants"))
     )
     answer_variants = (
-        reported_submissions(records.submissions, records.grouped_learners, records.rules)
+        reported_submissions(records.submissions.withColumn("answers", F.xxhash64("answers")), records.rules)
         .groupBy(LEARNER_MODULE)
         .count()
         .where("count > 1")

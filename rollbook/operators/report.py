@@ -7,6 +7,8 @@ these into an array of cells, which only the writers spread into columns.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +20,13 @@ from rollbook.operators.credentials import attach_credentials
 from rollbook.operators.progress import further_columns
 from rollbook.operators.surveys import LEARNER_MODULE, latest_submission, recency, with_eligibility, with_rating
 from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.scaling.joins import splittable_join
-from rollbook.scaling.lookups import heavy_keys, lookup
-from rollbook.scaling.ordering import MAX_WINDOW_ROWS
+from rollbook.scaling.joins import shuffle_tasks, splittable_join
+from rollbook.scaling.lookups import lookup
+from rollbook.scaling.ordering import number_rows
 from rollbook.sources.tables import PROGRESS_HEADINGS
+from rollbook.storage import materialize
+
+MAX_TASK_ROWS = 20_000
 
 # The columns that every course's report has, and that jobs return.
 SUMMARY_COLUMNS = [
@@ -43,6 +48,7 @@ SUMMARY_COLUMNS = [
 
 # Sorting by a hash first brings a learner's rows together without comparing long, similar texts.
 _HASHED_LEARNER = ["learner_hash", *LEARNER]
+_FORM_CELLS = ["token", "first_name", "last_name", "submitted_at"]
 
 
 def report_rows(
@@ -55,13 +61,8 @@ def report_rows(
 ) -> DataFrame:
     """The nested report: a row per distinct progress row, group, combination of answers and credential."""
     learners = grouped_progress.select(LEARNER).distinct()
-    answers = join_modules(reported_submissions(submissions, learners, rules), modules, rules)
-    return (
-        distinct_rows(grouped_progress)
-        .transform(attach_credentials, credentials)
-        .transform(attach_attendance, attendees)
-        .transform(attach_answers, answers, rules)
-    )
+    report = attach_attendance(attach_credentials(distinct_rows(grouped_progress), credentials), attendees)
+    return attach_answers(report, join_modules(submissions, learners, modules, rules), rules)
 
 
 def distinct_rows(grouped_progress: DataFrame) -> DataFrame:
@@ -70,61 +71,126 @@ def distinct_rows(grouped_progress: DataFrame) -> DataFrame:
     return grouped_progress.select("course", "group_name", *PROGRESS_HEADINGS, further.alias("further")).distinct()
 
 
-def reported_submissions(
-    submissions: DataFrame, learners: DataFrame, rules: Rules = DEFAULT_RULES, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
-    """The latest submissions of these distinct learners. Copies that are alike in every cell count once.
+def reported_submissions(submissions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The latest submissions, of which copies that are alike in every cell count once. No address gathers in a task."""
+    return (
+        latest_submission(submissions, rules)
+        .groupBy(*LEARNER_MODULE, *_FORM_CELLS, "answers")
+        .agg(F.min("tab_id").alias("tab_id"), F.min("row_id").alias("row_id"))
+    )
+
+
+class Combinations(NamedTuple):
+    """The combinations of ``light`` learners, each built in one task, and of any ``heavy`` ones, built in many."""
+
+    light: DataFrame
+    heavy: DataFrame | None = None
+    heavy_learners: DataFrame | None = None
+
+    def rows(self) -> DataFrame:
+        """All combinations."""
+        return self.light if self.heavy is None else self.light.unionByName(self.heavy)
+
+
+def join_modules(
+    submissions: DataFrame,
+    learners: DataFrame,
+    modules: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> Combinations:
+    """Put these distinct learners' latest submissions side by side, in one row per choice of one from each module.
+
+    Copies that are alike in every cell count once. The column ``submissions`` maps a tab to its cells, which are
+    a blank, the time and the answers. One aggregation replaces a join per module.
 
-    Answers are most of a report's bytes. They are shuffled once, by learner, and ``join_modules`` goes on
-    from there without another shuffle. An address with more than ``max_window_rows`` submissions first loses
-    its older rows and its copies in steps that spread over all tasks.
+    Answers are most of a report's bytes, and are shuffled once, by learner. A learner is heavy if their submissions,
+    or the entries that their ties multiply into, exceed ``max_task_rows``. Every step for them spreads over all tasks.
     """
 
-    def as_entries(rows: DataFrame) -> DataFrame:
-        cells = F.expr("struct(token, first_name, last_name, submitted_at, answers) AS cells")
-        return rows.select(*LEARNER_MODULE, recency(rules).alias("recency"), cells, "tab_id")
+    def of_light(rows: DataFrame) -> DataFrame:
+        return _side_by_side(_into_combinations(_described(_latest_by_learner(rows, learners, rules), modules, rules)))
 
-    heavy = heavy_keys(submissions, LEARNER, max_window_rows)
-    entries = as_entries(submissions)
-    if not heavy.isEmpty():
-        latest = latest_submission(submissions.join(lookup(learners.join(heavy, LEARNER)), LEARNER), rules)
-        thinned = as_entries(latest).groupBy(*LEARNER_MODULE, "recency", "cells").agg(F.min("tab_id").alias("tab_id"))
-        entries = entries.join(heavy, LEARNER, "left_anti").unionByName(thinned)
+    heavy = _heavy_learners(submissions, rules, max_task_rows)
+    if heavy.isEmpty():
+        return Combinations(of_light(submissions))
+    light = of_light(submissions.join(heavy, LEARNER, "left_anti"))
+    if (heavy := lookup(learners.join(heavy, LEARNER))).isEmpty():
+        return Combinations(light)
 
+    latest = reported_submissions(submissions.join(heavy, LEARNER), rules)
+    latest = latest.withColumn("learner_hash", F.xxhash64(*LEARNER))
+    spread = _into_spread_combinations(_described(latest, modules, rules, "row_id"), max_task_rows)
+    return Combinations(light, _side_by_side(spread), heavy)
+
+
+def attach_answers(report: DataFrame, answers: Combinations, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Repeat each row for every combination of its learner's answers, and flag who is eligible."""
+    if answers.heavy is None:
+        joined = splittable_join(report, answers.light, LEARNER, "left")
+    else:
+        # A heavy learner always has answers, and only an inner join can leave them spread over the tasks.
+        light_rows, heavy_rows = (report.join(answers.heavy_learners, LEARNER, how) for how in ("anti", "semi"))
+        joined = splittable_join(light_rows, answers.light, LEARNER, "left").unionByName(
+            splittable_join(answers.heavy, lookup(heavy_rows), LEARNER)
+        )
+    eligibility = eligibility_flag(F.col("course"), F.col("eligible"), rules)
+    return joined.withColumn("eligibility", eligibility).drop("eligible")
+
+
+def sort_report(lines: DataFrame) -> DataFrame:
+    """Order each course's CSV lines by email. The hash of the ``line`` only makes a rerun give the same order."""
+    return lines.orderBy("course", "email", "group_name", F.xxhash64("line"))
+
+
+def _heavy_learners(submissions: DataFrame, rules: Rules, max_task_rows: int) -> DataFrame:
+    """Found without reading any answers, so copies count as ties here."""
+    return lookup(
+        submissions.groupBy(*LEARNER_MODULE, recency(rules).alias("recency"))
+        .count()
+        .groupBy(LEARNER_MODULE)
+        .agg(F.sum("count").alias("rows"), F.max_by("count", "recency").alias("ties"))
+        .groupBy(LEARNER)
+        .agg(F.greatest(F.sum("rows"), F.product("ties") * F.count("*")).alias("load"))
+        .where(F.col("load") > max_task_rows)
+        .drop("load")
+    )
+
+
+def _latest_by_learner(submissions: DataFrame, learners: DataFrame, rules: Rules) -> DataFrame:
+    """Other addresses leave by a hash join, before anything is sorted, and answers are compared by their hash."""
     learner_hash = F.xxhash64(*LEARNER)
-    newest_first = Window.partitionBy(*_HASHED_LEARNER, "module_name").orderBy(F.desc("recency"), "cells", "tab_id")
+    content = F.struct(F.xxhash64("answers"), *_FORM_CELLS)
+    newest_first = Window.partitionBy(*_HASHED_LEARNER, "module_name").orderBy(F.desc("recency"), "content", "tab_id")
     return (
-        entries.withColumn("learner_hash", learner_hash)
-        .repartition(*_HASHED_LEARNER)
-        .withColumns({"newest": F.first("recency").over(newest_first), "before": F.lag("cells").over(newest_first)})
-        .where("recency = newest AND NOT cells <=> before")
-        .select(*_HASHED_LEARNER, "module_name", "tab_id", "cells.submitted_at", "cells.answers")
-        .join(learners.withColumn("learner_hash", learner_hash), _HASHED_LEARNER)
+        submissions.withColumns({"learner_hash": learner_hash, "recency": recency(rules), "content": content})
+        .join(learners.withColumn("learner_hash", learner_hash).hint("shuffle_hash"), _HASHED_LEARNER, "left_semi")
+        .withColumns({"newest": F.first("recency").over(newest_first), "before": F.lag("content").over(newest_first)})
+        .where("recency = newest AND NOT content <=> before")
     )
 
 
-def join_modules(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Put each learner's ``reported_submissions`` side by side, in one row per choice of one from each module.
-
-    The column ``submissions`` maps a tab to its cells, which are a blank, the time and the answers. One
-    aggregation replaces a join per module, and no row holds more than one submission per module.
-    """
+def _described(submissions: DataFrame, modules: DataFrame, rules: Rules, *kept: str) -> DataFrame:
     module = F.col("module_name")
-    described = (
-        submissions.transform(with_rating, modules, rules)
+    return (
+        submissions.select(*_HASHED_LEARNER, "module_name", "tab_id", "submitted_at", "answers", *kept)
+        .transform(with_rating, modules, rules)
         .transform(with_eligibility, modules, rules)
         .select(
             *_HASHED_LEARNER,
             "module_name",
+            *kept,
             F.expr("struct(tab_id, concat(array('', submitted_at), answers)) AS entry"),
             F.when(module == rules.request_module, F.col("submitted_at")).alias("requested_at"),
             F.when(module == rules.feedback_module, F.col("rating")).alias("rating"),
             ((module == rules.welcome_module) & F.col("eligible")).alias("eligible"),
         )
     )
+
+
+def _side_by_side(entries: DataFrame) -> DataFrame:
     return (
-        _into_combinations(described)
-        .groupBy(*_HASHED_LEARNER, "combination")
+        entries.groupBy(*_HASHED_LEARNER, "combination")
         .agg(
             F.expr("map_from_entries(collect_list(entry)) AS submissions"),
             F.expr("max(requested_at) AS requested_at"),
@@ -135,18 +201,23 @@ def join_modules(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFA
     )
 
 
-def attach_answers(report: DataFrame, answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Repeat each row for every combination of its learner's answers, and flag who is eligible."""
-    return (
-        splittable_join(report, answers, LEARNER, "left")
-        .withColumn("eligibility", eligibility_flag(F.col("course"), F.col("eligible"), rules))
-        .drop("eligible")
+def _into_spread_combinations(submissions: DataFrame, block_size: int) -> DataFrame:
+    """Like ``_into_combinations``, but the numbers are dealt out in blocks, and then fetch their submissions."""
+    numbered = materialize(number_rows(submissions, LEARNER_MODULE, ["row_id"], "digit"))
+    of_learner = Window.partitionBy(LEARNER)
+    tasks = shuffle_tasks(numbered)
+    wanted = (
+        numbered.groupBy(LEARNER_MODULE)
+        .agg(F.count("*").alias("base"))
+        .withColumn("place", (F.product("base").over(of_learner.orderBy("module_name")) / F.col("base")).cast("bigint"))
+        .withColumn("last", F.product("base").over(of_learner).cast("bigint") - 1)
+        .selectExpr("*", f"explode(sequence(0, last, {block_size:d})) AS block")
+        .repartition(tasks, *LEARNER_MODULE, "block")
+        .selectExpr("*", f"explode(sequence(block, least(block + {block_size - 1:d}, last))) AS combination")
+        .selectExpr(*LEARNER_MODULE, "combination", "combination div place % base + 1 AS digit")
     )
-
-
-def sort_report(report: DataFrame) -> DataFrame:
-    """Order one course's rows by email. The hash of the ``cells`` only makes a rerun give the same order."""
-    return report.orderBy("email", "group_name", F.xxhash64("cells"))
+    entries = splittable_join(wanted, lookup(numbered), [*LEARNER_MODULE, "digit"])
+    return entries.repartition(tasks, *_HASHED_LEARNER, "combination")
 
 
 def _into_combinations(submissions: DataFrame) -> DataFrame:

@@ -69,10 +69,8 @@ def presence_matrix(spark: SparkSession, source: Source) -> DataFrame:
 def combined_modules(spark: SparkSession, source: Source) -> DataFrame:
     """Each combination of latest submissions that a grouped learner's report rows will show."""
     records = Records.open(spark, source).prepared("current_exports", "modules")
-    submissions = report.reported_submissions(records.submissions, records.grouped_learners, records.rules)
-    return report.join_modules(submissions, records.modules, records.rules).selectExpr(
-        *LEARNER, "size(submissions) AS modules", "requested_at", "rating", "eligible"
-    )
+    combined = report.join_modules(records.submissions, records.grouped_learners, records.modules, records.rules)
+    return combined.rows().selectExpr(*LEARNER, "size(submissions) AS modules", "requested_at", "rating", "eligible")
 
 
 def platform_messages(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,12 +9,11 @@ import pytest
 from rollbook import Records, Rules, Tables
 from rollbook.jobs import JOBS
 from rollbook.operators import LEARNER
-from rollbook.operators.report import SUMMARY_COLUMNS, join_modules, report_rows, reported_submissions
-from rollbook.operators.surveys import LEARNER_MODULE
+from rollbook.operators.report import SUMMARY_COLUMNS, join_modules, report_rows
 from rollbook.session import session_settings
 from rollbook.storage import materialize
-from tests.programme import DEMO
-from tests.support import assert_same_rows, final_plan, rows_of, stated
+from tests.programme import ADA, DEMO, submission
+from tests.support import assert_same_rows, final_plan, rows_of, stated, tables_with
 
 
 @pytest.fixture(autouse=True)
@@ -33,22 +32,37 @@ def test_the_report_needs_no_python_no_cross_join_and_no_single_partition(spark,
 
 def test_answers_are_shuffled_once_on_their_way_into_one_row_per_learner(spark, handmade):
     records = Records.open(spark, handmade)
-    reported = reported_submissions(records.submissions, materialize(records.grouped_learners))
-    plan = final_plan(join_modules(reported, records.modules))
+    plan = final_plan(join_modules(records.submissions, materialize(records.grouped_learners), records.modules).rows())
+    assert plan.rindex("Sort [") < plan.index("LeftSemi")
     # The other shuffle is that of the learners.
     assert plan.count("Exchange hashpartitioning") == 2
 
 
 @pytest.mark.parametrize("keep_ties", [True, False])
-@pytest.mark.parametrize(("tables", "max_window_rows"), [("handmade", 2), ("sample", 10), ("handmade", 1_000)])
-def test_heavy_and_light_addresses_report_their_distinct_latest_submissions(
-    spark, request, tables, max_window_rows, keep_ties
-):
+@pytest.mark.parametrize(("tables", "max_task_rows"), [("handmade", 2), ("sample", 10)])
+def test_heavy_and_light_learners_get_the_same_combinations(spark, request, tables, max_task_rows, keep_ties):
     records = Records(Tables(spark, str(request.getfixturevalue(tables))), Rules(keep_ties=keep_ties))
-    reported = reported_submissions(records.submissions, records.grouped_learners, records.rules, max_window_rows)
-    shown = [*LEARNER_MODULE, "submitted_at", "to_json(answers)"]
-    expected = records.latest_submissions.join(records.grouped_learners, LEARNER).drop("row_id", "tab_id", "loaded_at")
-    assert_same_rows(reported.selectExpr(shown), rows_of(expected.distinct().selectExpr(shown)))
+    inputs = records.submissions, materialize(records.grouped_learners), records.modules, records.rules
+    spread, plain = join_modules(*inputs, max_task_rows), join_modules(*inputs)
+    assert spread.heavy is not None and plain.heavy is None
+    shown = ["* EXCEPT (submissions)", "to_json(array_sort(map_entries(submissions)))"]
+    assert_same_rows(spread.rows().selectExpr(shown), rows_of(plain.rows().selectExpr(shown)))
+
+    entries = plain.rows().selectExpr(*LEARNER, "explode(map_values(submissions)) AS cells")
+    latest = records.latest_submissions.join(inputs[1], LEARNER)
+    expected = latest.selectExpr(*LEARNER, "to_json(array('', submitted_at) || answers)").distinct()
+    assert_same_rows(entries.selectExpr(*LEARNER, "to_json(cells)").distinct(), rows_of(expected))
+
+
+def test_the_product_of_one_learners_ties_is_built_by_all_tasks(spark, handmade):
+    ties = [submission(100 * tab + n, tab, ADA, "9/1/2023 9:00:00", [str(n)]) for tab in (11, 12, 13) for n in range(50)]
+    records = Records(tables_with(spark, handmade, survey_rows=ties), course=DEMO)
+    grouped = materialize(records.grouped_progress)
+    rows = report_rows(grouped, records.attendees, records.submissions, records.modules, records.credentials)
+    choice = "concat_ws('/', submissions[11][2], submissions[12][2], submissions[13][2]) AS choice"
+    built = rows.selectExpr("email", choice, "spark_partition_id() AS task").toPandas()
+    assert len(built) == 125_003 and built.choice[built.email == ADA].nunique() == 125_000
+    assert built.task.value_counts().max() < 20_000
 
 
 @pytest.mark.parametrize(
