@@ -17,67 +17,102 @@ _SCHEMA = (
     "course string, email string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "pct_completed double, company string"
 )
+_APPLIED_SCHEMA = "course string, saved_at timestamp_ntz, file_name string, digest decimal(38)"
+_MOMENT = ["course", "saved_at"]
+_PERIOD = [*LEARNER, "valid_from"]
+_STATE = ["pct_completed", "company"]
 
 
 def progress_history(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
-    """Merge the exports that are newer than the stored history into it, and return the whole history.
+    """Merge the exports that the stored history lacks into it, and return the whole history.
 
-    The history outlives the exports, which later ones overwrite. However many exports are waiting, they
-    are applied oldest first in a single pass and a single commit.
+    The history outlives the exports, which later ones overwrite. However many exports are waiting, they are
+    applied oldest first in a single pass and a single commit. One that turns up late, or whose rows have changed,
+    takes its place among the applied ones, so the result doesn't depend on the order of arrival.
     """
-    records = Records.open(spark, source)
-    folder = f"{output_root(spark, output_dir)}/progress_history"
-    table = KeyedTable(spark, folder, StructType.fromDDL(_SCHEMA), [*LEARNER, "valid_from"])
-    history = table.read()
-    waiting = lookup(_waiting_exports(records.exports, history))
+    records, root = Records.open(spark, source), output_root(spark, output_dir)
+    table = KeyedTable(spark, f"{root}/progress_history", StructType.fromDDL(_SCHEMA), _PERIOD)
+    applied = KeyedTable(spark, f"{root}/applied_exports", StructType.fromDDL(_APPLIED_SCHEMA), _MOMENT)
+
+    def history() -> DataFrame:
+        # A period that has been withdrawn is stored with no length.
+        return table.read().where("NOT valid_to <=> valid_from")
+
+    waiting = lookup(materialize(_waiting_exports(records, applied.read())))
     if not waiting.isEmpty():
-        table.replace(_changed_periods(history, scan_progress(records.table("progress_rows"), waiting), waiting))
-    return table.read()
+        progress = scan_progress(records.table("progress_rows"), waiting)
+        table.replace(_changed_periods(history(), progress, lookup(_timeline(waiting, applied.read()))))
+        # After a stop between these two commits the exports are applied again, which changes nothing.
+        applied.replace(waiting)
+    return history()
+
+
+def _waiting_exports(records: Records, applied: DataFrame) -> DataFrame:
+    """The last export of each moment, unless it has been applied as it is now, or a later file of that moment has."""
+    last = records.exports.groupBy(_MOMENT).agg(F.max("file_name").alias("file_name"))
+    return (
+        records.table("progress_rows")
+        .groupBy(EXPORT)
+        .agg(F.expr("sum(CAST(xxhash64(to_json(struct(email, pct_completed, company))) AS decimal(38))) AS digest"))
+        .join(last, EXPORT)
+        .join(applied.toDF(*_MOMENT, "old_name", "old_digest"), _MOMENT, "left")
+        .where("old_name IS NULL OR file_name > old_name OR file_name = old_name AND digest <> old_digest")
+        .select(*EXPORT, "digest")
+    )
 
 
-def _waiting_exports(exports: DataFrame, history: DataFrame) -> DataFrame:
-    """The exports after the last one that left a trace in the history, each with the time of the next."""
-    applied = history.groupBy("course").agg(F.expr("max(greatest(valid_from, valid_to)) AS applied_until"))
+def _timeline(waiting: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each course's exports ``since`` its first waiting one, each with the time of the next."""
+    of_course = Window.partitionBy("course")
     return (
-        exports.groupBy("course", "saved_at")
-        .agg(F.max("file_name").alias("file_name"))
-        .join(applied, "course", "left")
-        .where("applied_until IS NULL OR saved_at > applied_until")
-        .select(*EXPORT, F.lead("saved_at").over(Window.partitionBy("course").orderBy("saved_at")).alias("next_at"))
+        waiting.selectExpr(*_MOMENT, "true AS waits")
+        .join(applied.select(_MOMENT), _MOMENT, "full")
+        .withColumn("next_at", F.lead("saved_at").over(of_course.orderBy("saved_at")))
+        .withColumn("since", F.min(F.when(F.col("waits"), F.col("saved_at"))).over(of_course))
+        .where("saved_at >= since")
     )
 
 
-def _changed_periods(history: DataFrame, progress: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The periods that the waiting exports open, and the stored ones that they close.
+def _changed_periods(history: DataFrame, progress: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The periods that the waiting exports open, close, move or withdraw.
 
-    A state holds from its export to the next one, and an open stored period until the first waiting
-    export. Periods that touch and have the same state are then joined up.
+    A state holds from its export to the next one. For the exports that were applied earlier, the stored periods
+    say what they showed. Periods that touch and have the same state are then joined up.
     """
+    at_export = [*LEARNER, "saved_at AS valid_from", "next_at AS valid_to", *_STATE]
     observed = (
         progress.where("email <> ''")
-        .groupBy(*EXPORT, "email")
-        .agg(F.max("pct_completed").alias("pct_completed"), F.max("company").alias("company"))
-        .join(waiting, EXPORT)
-        .selectExpr(
-            *LEARNER, "saved_at AS valid_from", "next_at AS valid_to", "pct_completed", "company", "false AS stored"
-        )
+        .groupBy(*_MOMENT, "email")
+        .agg(*(F.max(name).alias(name) for name in _STATE))
+        .join(timeline, _MOMENT)
+        .selectExpr(at_export)
     )
-    first_waiting = waiting.groupBy("course").agg(F.min("saved_at").alias("valid_to"))
-    still_open = history.where("valid_to IS NULL").drop("valid_to")
-    carried = still_open.join(first_waiting, "course").selectExpr("*", "true AS stored")
+    touched = history.join(timeline.where("saved_at = since").select("course", "since"), "course").where(
+        "valid_to IS NULL OR valid_to >= since"
+    )
+    before = touched.where("valid_from < since").selectExpr(*_PERIOD, "since AS valid_to", *_STATE)
+    remembered = (
+        touched.join(timeline.where("waits IS NULL").drop("since"), "course")
+        .where("saved_at >= valid_from AND (valid_to IS NULL OR saved_at < valid_to)")
+        .selectExpr(at_export)
+    )
+    periods = _joined_up(observed.union(before).union(remembered))
+    stored = touched.select(*_PERIOD, F.struct("valid_to", *_STATE).alias("old"))
+    return (
+        periods.select(*_PERIOD, F.struct("valid_to", *_STATE).alias("new"))
+        .join(stored, _PERIOD, "full")
+        .where("NOT new <=> old")
+        .selectExpr(*_PERIOD, "nvl2(new, new.valid_to, valid_from) AS valid_to", "new.pct_completed", "new.company")
+    )
+
 
+def _joined_up(periods: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(LEARNER).orderBy("valid_from")
     ends_in = F.expr("struct(valid_to AS time, pct_completed, company)")
     starts_in = F.expr("struct(valid_from AS time, pct_completed, company)")
     return (
-        observed.unionByName(carried)
-        .withColumn("continues", F.lag(ends_in).over(in_order).eqNullSafe(starts_in))
+        periods.withColumn("continues", F.lag(ends_in).over(in_order).eqNullSafe(starts_in))
         .withColumn("period", F.count_if(~F.col("continues")).over(in_order))
-        .groupBy(*LEARNER, "period", "pct_completed", "company")
-        .agg(
-            F.expr("min(valid_from) AS valid_from"),
-            F.expr("max_by(valid_to, valid_from) AS valid_to"),
-            F.expr("bool_or(stored) AS stored"),
-        )
-        .where("NOT stored OR valid_to IS NOT NULL")
+        .groupBy(*LEARNER, "period", *_STATE)
+        .agg(F.expr("min(valid_from) AS valid_from"), F.expr("max_by(valid_to, valid_from) AS valid_to"))
     )

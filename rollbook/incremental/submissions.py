@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,36 +11,32 @@ from pyspark.sql.types import StructType
 from rollbook.operators.surveys import LEARNER_MODULE
 from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.plans.records import Records, Source
-from rollbook.scaling.joins import splittable_join
 from rollbook.scaling.lookups import collect_bounded, lookup
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.storage import materialize
 
 _SCHEMA = (
     "course string, module_name string, email string, row_id bigint, token string, submitted_ts timestamp_ntz, "
-    "submissions bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz, "
-    "tab_id bigint, answers array<string>"
+    "submissions bigint, first_loaded_at timestamp_ntz, tab_id bigint, answers array<string>"
 )
+_ROW = ["course", "tab_id", "row_id"]
 
 
 def latest_submissions_upsert(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
-    """Upsert the submissions loaded since the last run, one batch per quarter, and return the table.
+    """Upsert the submissions that no run has applied yet, one batch per quarter of loading, and return the table.
 
-    The table itself says how far each course's modules have come, so a restart skips exactly the committed
-    batches. A later run picks up rows that were added to a quarter in the meantime, and all rows of a course
-    or module that earlier runs did not cover. Answers are read only from the oldest waiting row on.
+    Each batch first logs the ids of its rows, and the log counts once the batch is committed. So every row is
+    applied exactly once, whatever its times, however the rows are divided between runs, and wherever one stops.
     """
-    records = Records.open(spark, source)
-    table = submissions_table(spark, f"{output_root(spark, output_dir)}/current_submissions")
-    waiting = _waiting(records.submissions, table.read())
-    first_loads = waiting.groupBy("quarter").agg(F.min("loaded_at").cast("string"))
-    quarters = dict(collect_bounded(first_loads, "quarters"))
-    if quarters:
-        recent = waiting.where(F.col("loaded_at") >= F.lit(quarters[min(quarters)]).cast("timestamp_ntz"))
-        batches = materialize(_newest(_as_entries(recent), "quarter"), "quarter")
-        for quarter in sorted(quarters):
-            table.merge(batches.where(F.col("quarter") == quarter).drop("quarter"), _newest)
-    return table.read().drop("last_loaded_at", "tab_id", "answers")
+    records, root = Records.open(spark, source), output_root(spark, output_dir)
+    table, log = submissions_table(spark, f"{root}/current_submissions"), f"{root}/applied_submissions"
+    batch = F.concat_ws("-", F.trunc(F.to_date("loaded_at"), "quarter"), F.lit(uuid.uuid4().hex))
+    waiting = materialize(_unapplied(records.submissions, table, log).withColumn("batch", batch), "batch")
+    waiting.select(*_ROW, "batch").write.mode("append").partitionBy("batch").parquet(log)
+    entries = waiting.selectExpr("*", "1L AS submissions", "loaded_at AS first_loaded_at")
+    for (name,) in sorted(collect_bounded(waiting.select("batch").distinct(), "quarters")):
+        table.merge(entries.where(F.col("batch") == name).select(table.schema.names), _newest, name)
+    return table.read().drop("tab_id", "answers")
 
 
 def submissions_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -46,37 +44,23 @@ def submissions_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, StructType.fromDDL(_SCHEMA), LEARNER_MODULE)
 
 
-def upsert_submissions(table: KeyedTable, submissions: DataFrame, batch: str) -> None:
-    """Apply any batch of submissions, unless a batch of this name has been applied before."""
-    table.merge(_as_entries(submissions).select(table.schema.names), _newest, batch)
-
-
-def _waiting(submissions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The submissions that were loaded after the last stored one of their module, each with its ``quarter``."""
-    module = ["course", "module_name"]
-    applied = lookup(stored.groupBy(module).agg(F.max("last_loaded_at").alias("applied_until")))
-    return (
-        splittable_join(submissions, applied, module, "left")
-        .where("applied_until IS NULL OR loaded_at > applied_until")
-        .withColumn("quarter", F.trunc(F.to_date("loaded_at"), "quarter"))
-    )
-
-
-def _as_entries(submissions: DataFrame) -> DataFrame:
-    return submissions.selectExpr(
-        "*", "1L AS submissions", "loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at"
-    )
+def _unapplied(submissions: DataFrame, table: KeyedTable, log: str) -> DataFrame:
+    """Only ids are compared with the log, so the answers of a few new rows are picked out without a shuffle."""
+    if not (committed := table.batches()):
+        return submissions
+    logged = table.spark.read.schema("course string, tab_id bigint, row_id bigint, batch string").parquet(log)
+    new_rows = submissions.select(_ROW).join(logged.where(F.col("batch").isin(committed)), _ROW, "left_anti")
+    return submissions.join(lookup(materialize(new_rows)), _ROW, "left_semi")
 
 
-def _newest(entries: DataFrame, *also_by: str) -> DataFrame:
+def _newest(entries: DataFrame) -> DataFrame:
     """Reduce entries to one per key. Any grouping of the entries gives the same in the end."""
     return (
-        entries.groupBy(*LEARNER_MODULE, *also_by)
+        entries.groupBy(LEARNER_MODULE)
         .agg(
             F.expr("max(struct(submitted_ts, row_id, token, tab_id, answers)) AS newest"),
             F.expr("sum(submissions) AS submissions"),
             F.expr("min(first_loaded_at) AS first_loaded_at"),
-            F.expr("max(last_loaded_at) AS last_loaded_at"),
         )
         .select("*", "newest.*")
         .drop("newest")

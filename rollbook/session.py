@@ -22,7 +22,10 @@ _START_SETTINGS = {
 RECOMMENDED_SETTINGS = {
     # Split a heavy join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams that accept rows of any age keep state per learner, which must not live on the heap.
+}
+
+# Streams that accept rows of any age keep state per learner, which must not live on the heap.
+STATE_OFF_HEAP = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -65,11 +65,15 @@ class KeyedTable:
 
         A named batch that has been committed before is skipped.
         """
-        if batch and batch in {commit.batch for commit in self._commits()}:
+        if batch in self.batches():
             return
         live = self._live_revisions()
         self.replace(combine(rows.unionByName(self._stored_rows_of(rows, live)) if live else rows), batch)
 
+    def batches(self) -> set[str]:
+        """The names of the batches that have been committed."""
+        return {commit.batch for commit in self._commits()} - {""}
+
     def _commit(self, rows: DataFrame, extent: str, batch: str) -> None:
         # The random part hides whatever a stopped attempt at the same revision has left behind.
         commit = _Commit(f"{len(self._commits()):08d}-{uuid.uuid4().hex[:8]}", extent, batch)

@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.plans.records import Records, Source
-from rollbook.scaling.lookups import local_frame
+from rollbook.scaling.lookups import collect_bounded, local_frame
+from rollbook.session import STATE_OFF_HEAP, session_settings
 from rollbook.sinks.keyed_table import KeyedTable
-from rollbook.sinks.snapshots import course_folder, overwrite_table
-from rollbook.storage import temporary_copy
+from rollbook.sinks.snapshots import course_folder
+from rollbook.storage import list_names, materialize, temporary_copy
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -88,17 +89,31 @@ class StreamJob:
         ``dropDuplicates`` would hold every row ever seen in the state store, and send all copies of a row to
         one task. Here copies collapse before the shuffle, and the log is read only for the batch's dates.
         """
-        spark, log = self.records.spark, f"{self.folder}/seen"
-        new_rows = rows.distinct()
-        if batch_id > 0:
-            in_dates = F.col(date).between(*rows.agg(F.min(date), F.max(date)).first())
-            logged = spark.read.schema(rows.schema).parquet(log).where((F.col("batch") < batch_id) & in_dates)
-            new_rows = new_rows.subtract(logged.drop("batch"))
-        overwrite_table(new_rows, f"{log}/batch={batch_id}")
-        return spark.read.schema(rows.schema).parquet(f"{log}/batch={batch_id}")
+        earlier = self.logged("seen", rows.schema, date, rows.select(date), batch_id)
+        new_rows = materialize(rows.distinct().subtract(earlier))
+        self.log("seen", new_rows, date, batch_id)
+        return new_rows
+
+    def log(self, name: str, rows: DataFrame, date: str, batch_id: int) -> None:
+        """Keep a batch's rows for later batches, in a folder per month. A replayed batch replaces its own."""
+        dated = rows.withColumns({"month": F.trunc(date, "month"), "batch": F.lit(batch_id)})
+        writer = dated.hint("rebalance", "month").write.partitionBy("month", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/{name}")
+
+    def logged(self, name: str, schema: StructType, date: str, dates: DataFrame, batch_id: int) -> DataFrame:
+        """What the batches before this one logged for some dates. No other month's folder is even listed."""
+        spark, log = self.records.spark, f"{self.folder}/{name}"
+        stored = list_names(spark, log)
+        days = [day for (day,) in collect_bounded(dates.distinct(), "days in a batch")] if stored else []
+        if not (months := {f"month={day.replace(day=1)}" for day in days}.intersection(stored)):
+            return local_frame(spark, [], schema)
+        rows = spark.read.schema(schema).option("basePath", log).parquet(*(f"{log}/{month}" for month in months))
+        return rows.where((F.col("batch") < batch_id) & F.col(date).isin(days)).select(schema.names)
 
     def _run(self, writer: DataStreamWriter) -> None:
-        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start()
+        # A stream takes a copy of the settings when it starts.
+        with session_settings(self.records.spark, STATE_OFF_HEAP):
+            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

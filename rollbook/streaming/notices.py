@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollbook.functions.times import as_utc_instant, seconds_between
+from rollbook.functions.times import seconds_between
+from rollbook.operators.columns import union_by_name
 from rollbook.operators.downloads import finished_downloads
 from rollbook.operators.notices import latest_export, read_notices, stopped_courses
 from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.plans.records import Source
+from rollbook.scaling.joins import splittable_join
 from rollbook.scaling.lookups import lookup
 from rollbook.sinks.snapshots import write_run_log
 from rollbook.sources.tables import file_stream
+from rollbook.storage import materialize
 from rollbook.streaming.job import StreamJob
 
 FETCH_DEADLINE = "INTERVAL 24 HOURS"
 
+_NOTICE = ["message_id", "course", "received_at"]
+_MATCH_SCHEMA = "message_id bigint, course string, received_at timestamp_ntz, file_id bigint, wait_seconds bigint"
+
 
 def export_notice_stream(
     spark: SparkSession, source: Source, output_dir: OutputDir = None, files_per_batch: int | None = None
@@ -36,17 +43,13 @@ def export_notice_stream(
 
 
 def notice_download_stream(
-    spark: SparkSession,
-    source: Source,
-    output_dir: OutputDir = None,
-    files_per_batch: int | None = None,
-    tolerated_delay: str = "7 days",
+    spark: SparkSession, source: Source, output_dir: OutputDir = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Match linked notices with the downloads that fetched them within a day, and keep the misses too.
 
-    An outer join would report a miss only once later rows had moved the watermark. Instead each notice is
-    stored as a miss when it arrives, and its matches replace that row. Either stream may be out of order
-    by ``tolerated_delay``, which bounds the join's state.
+    Both streams are logged by date, and each batch meets the other side's log for its own dates. There is no
+    watermark, so rows may come in any order. A notice is stored as a miss when it arrives, and its matches
+    replace that row.
     """
     root = output_root(spark, output_dir)
     log_job = StreamJob.open(spark, source, root, "notice_log", files_per_batch)
@@ -55,9 +58,21 @@ def notice_download_stream(
 
     job = StreamJob.open(spark, source, root, "notice_downloads", files_per_batch)
     downloads = finished_downloads(job.arrivals("downloads"), job.records.rules)
-    matches = _timely_downloads(notices, downloads, tolerated_delay)
-    rows = matches.unionByName(notices.select("message_id", "course", "received_at"), allowMissingColumns=True)
-    return job.merge(rows, ["message_id"], combine=_without_refuted_misses)
+    events = union_by_name(
+        [notices.select(*_NOTICE, "link"), downloads.selectExpr("file_id", "saved_at", "source_url AS link")]
+    ).withColumn("day", F.expr("date(coalesce(received_at, saved_at))"))
+    table = job.table(StructType.fromDDL(_MATCH_SCHEMA), ["message_id"])
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        days = batch.selectExpr("explode(array(day - 1, day, day + 1))")
+        earlier = job.logged("events", events.schema, "day", days, batch_id)
+        matches = _timely_downloads(batch, batch.union(earlier)).union(_timely_downloads(earlier, batch))
+        arrivals = batch.where("message_id IS NOT NULL").select(_NOTICE)
+        table.merge(materialize(union_by_name([matches, arrivals])), _without_refuted_misses, f"batch-{batch_id}")
+        job.log("events", batch, "day", batch_id)
+
+    job.for_each_batch(events, match)
+    return table.read()
 
 
 def _classified(job: StreamJob) -> DataFrame:
@@ -66,22 +81,15 @@ def _classified(job: StreamJob) -> DataFrame:
     )
 
 
-def _timely_downloads(notices: DataFrame, downloads: DataFrame, tolerated_delay: str) -> DataFrame:
+def _timely_downloads(notice_events: DataFrame, download_events: DataFrame) -> DataFrame:
     # The day is part of the join key, so that a link which is used all the time spreads over many tasks.
-    offered = (
-        notices.select("message_id", "course", "received_at", "link", as_utc_instant("received_at").alias("offered"))
-        .selectExpr("*", "explode(array(date(received_at), date(received_at) + 1)) AS due_day")
-        .withWatermark("offered", tolerated_delay)
-    )
-    fetched = (
-        downloads.select("file_id", "source_url", "saved_at", as_utc_instant("saved_at").alias("fetched"))
-        .withColumn("day", F.to_date("saved_at"))
-        .withWatermark("fetched", tolerated_delay)
-    )
-    in_time = f"link = source_url AND due_day = day AND fetched >= offered AND fetched <= offered + {FETCH_DEADLINE}"
-    wait = seconds_between(F.col("received_at"), F.col("saved_at"))
-    return offered.join(fetched, F.expr(in_time)).select(
-        "message_id", "course", "received_at", "file_id", wait.alias("wait_seconds")
+    due_days = "explode(array(day, day + 1)) AS day"
+    offered = notice_events.where("message_id IS NOT NULL").selectExpr(*_NOTICE, "link", due_days)
+    fetched = download_events.where("file_id IS NOT NULL").select("file_id", "saved_at", "link", "day")
+    return (
+        splittable_join(offered, fetched, ["link", "day"])
+        .where(f"saved_at BETWEEN received_at AND received_at + {FETCH_DEADLINE}")
+        .select(*_NOTICE, "file_id", seconds_between(F.col("received_at"), F.col("saved_at")).alias("wait_seconds"))
     )
 
 
