@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from rollbook.scaling.joins import splittable_join, spread
 from rollbook.scaling.lookups import local_frame
 from rollbook.storage import materialize
 
-_STORY_VOCABULARY = 2**16
-_THEME_VOCABULARY = 10_000
+# Every word is hashed to one of this many features, so no word is left out however many there are.
+WORD_FEATURES = 2**18
+
 _THEME_SCHEMA = "course string, group_name string, theme_no int, theme_words string, reflections bigint, share double"
 
 
@@ -44,8 +45,9 @@ def story_kind_prediction(
     def fit() -> PipelineModel:
         stages = [
             StringIndexer(inputCol="kind", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_STORY_VOCABULARY),
-            NaiveBayes(),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
+            # Most features stand for no word, and a whole count for each would outweigh the stories.
+            NaiveBayes(smoothing=0.01),
         ]
         return Pipeline(stages=stages).fit(examples)
 
@@ -87,15 +89,16 @@ def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, word
     worded = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en_US").transform(
         spread(reflections, "row_id").withColumn("all_words", words_of("concat_answers", min_letters=3))
     )
-    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_THEME_VOCABULARY).fit(worded)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES)
+    counted = materialize(hashing.transform(worded).where("size(words) > 0").select(*LEARNER, "words", "counts"))
+    if counted.isEmpty():
         return local_frame(spark, [], _THEME_SCHEMA)
 
-    counted = materialize(vectorizer.transform(worded).select(*LEARNER, "counts"))
     corpus = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    model = LDA(k=themes, seed=SEED, learningOffset=1, optimizeDocConcentration=False).fit(corpus)
-    names = F.lit(_theme_names(model.topicsMatrix().toArray(), vocabulary, words_per_theme))
+    # Unlike the online optimizer, which draws samples, this one reads every text in every iteration.
+    lda = LDA(k=themes, seed=SEED, optimizer="em", docConcentration=[1.1], keepLastCheckpoint=False)
+    model = lda.fit(corpus).toLocal()
+    names = F.lit(_theme_names(model.topicsMatrix().toArray(), counted, hashing, words_per_theme))
     by_learner = (
         model.transform(corpus)
         .select(*LEARNER, vector_to_array("topicDistribution").alias("mix"))
@@ -120,11 +123,21 @@ def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, word
     )
 
 
-def _theme_names(word_weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
-    """Name each theme by the words that are both common in it and rarer in the others."""
-    shares = word_weights / word_weights.sum(axis=0)
+def _theme_names(weights: np.ndarray, texts: DataFrame, hashing: HashingTF, count: int) -> list[str]:
+    """Name each theme by the features that are common in it and rarer in the others, each by its commonest word."""
+    shares = (weights + 1e-12) / (weights + 1e-12).sum(axis=0)
     scores = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
-    return [" ".join(vocabulary[index] for index in np.argsort(-theme)[:count]) for theme in scores.T]
+    telling = np.argsort(-scores, axis=0)[:count].T
+    words = texts.selectExpr("explode(words) AS word").groupBy("word").count().withColumn("words", F.array("word"))
+    spelling = dict(
+        hashing.transform(words)
+        .withColumn("feature", F.unwrap_udt("counts")["indices"][0])
+        .where(F.col("feature").isin(telling.ravel().tolist()))
+        .groupBy("feature")
+        .agg(F.max_by("word", F.struct("count", "word")))
+        .collect()
+    )
+    return [" ".join(spelling[feature] for feature in theme if feature in spelling) for theme in telling.tolist()]
 
 
 def words_of(text: str, min_letters: int = 1) -> Column:

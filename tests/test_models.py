@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -131,3 +132,14 @@ def test_planted_themes_are_found_and_credited_to_their_groups(spark, handmade):
     strongest = themes[themes.share > 0.8].set_index("group_name")
     assert strongest.reflections.to_dict() == {"Gardeners": 150, "Sailors": 150}
     assert all(sorted(strongest.theme_words[group].split()) == sorted(words[group].split()) for group in words)
+
+
+def test_a_theme_of_rare_words_is_found_beside_many_commoner_words(spark, handmade):
+    # 12,000 made-up words occur six times each, and the sailors' words only five times.
+    common = ["".join(letters) for letters in product("bcdfghjklmn", repeat=4)][:12_000]
+    texts = [("Others", " ".join(common))] * 6 + [("Sailors", "anchor mast harbour tide")] * 5
+    rows = [submission(n, 12, f"{n}@example.org", "9/1/2023 9:00:00", [text]) for n, (_, text) in enumerate(texts)]
+    rosters = [row for n, (group, _) in enumerate(texts) for row in roster(DEMO, group, [f"{n}@example.org"])]
+    tables = tables_with(spark, handmade, survey_rows=rows, roster_rows=rosters)
+    themes = reflection_themes(spark, tables, themes=2, words_per_theme=4).where("group_name = 'Sailors' AND share > 0.8")
+    assert sorted(themes.first().theme_words.split()) == ["anchor", "harbour", "mast", "tide"]
