@@ -1,4 +1,4 @@
-"""Jobs that turn folders of sheets, exports, workbooks and mail into the input tables."""
+"""Jobs that turn folders of sheets, exports, mail and downloads into the input tables."""
 
 from __future__ import annotations
 
@@ -9,40 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import MissingInputError
-from rollbook.functions.names import is_progress_file, is_roster_file, name_from_file
-from rollbook.functions.text import percent_decoded
+from rollbook.functions.names import export_kind, name_from_file
 from rollbook.operators.columns import table_names, union_by_name
+from rollbook.operators.headings import with_verdicts
 from rollbook.operators.notices import read_notices
 from rollbook.operators.rejects import rejected_rosters
+from rollbook.plans.configuration import course_names
 from rollbook.plans.outputs import OutputDir, Outputs, output_root
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.scaling.joins import splittable_join
 from rollbook.session import concurrently
-from rollbook.sinks.snapshots import overwrite_table, write_run_log
+from rollbook.sinks.snapshots import overwrite_table, replace_table_keeping, write_run_log
 from rollbook.sources.catalogs import read_course_catalog, read_group_catalog
-from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_csv_folder
-from rollbook.sources.files import list_files, scan_files, with_names
+from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_csv_files
+from rollbook.sources.files import list_files, scan_files
 from rollbook.sources.sheets import read_course_config, read_credential_sheets, read_routing_matrix
 from rollbook.sources.tables import PROGRESS_HEADINGS, Tables
-from rollbook.storage import list_names, materialize
+from rollbook.storage import exists, list_names, materialize
 
-# The headings of a roster, an attendance tab and a survey tab, by the column that holds their cells.
+# The headings of a roster, by the column that holds their cells.
 ROSTER_HEADINGS = {"email": "Email", "first_name": "First Name", "last_name": "Last Name"}
-CHECKIN_HEADINGS = {
-    "first_name": "First name",
-    "last_name": "Last name",
-    "email": "Email",
-    "submitted_at": "Submitted At",
-}
-SURVEY_HEADINGS = {
-    "email": "email",
-    "first_name": "first_name",
-    "last_name": "last_name",
-    "submitted_at": "Submitted At",
-    "token": "Token",
-}
-
-_TAB_FILE_NAME = r"(?s)\A(?:(-?\d+)(?:\.(-?\d+))?_)?(.*?)(?:\.csv)?\z"
 
 # The names in a folder of sheets, each with the table that it becomes and its reader.
 _SHEETS = {
@@ -78,68 +64,52 @@ def import_course_folders(
     """Write ``progress_rows`` and ``roster_rows`` from the files ``{folder}/{course}/{file name}``.
 
     The files may also lie in the course's subfolder for exports, while its subfolder of reports is left out.
-    Every file is read by its own header, and all its columns are kept. Rosters without an ``Email`` heading
-    are skipped and reported. Returns one row per imported record, with its file's ``kind`` and subject.
+    Every file is read by its own header, and all its columns are kept. Files that lack a heading are quarantined:
+    a roster is skipped, while a progress export is refused, and its course keeps the rows that it had.
+    Returns one row per imported record, with its file's ``kind`` and subject.
     """
     root = output_root(spark, tables_dir)
-    file_name, folder_name = F.col("file_name"), F.col("folder_name")
+    outputs, folder_name = Outputs.under(spark, root), F.col("folder_name")
     course = F.when(folder_name == rules.exports_subfolder, F.col("parent_name")).otherwise(folder_name)
-    is_roster = is_roster_file(file_name, rules) & F.array_contains("headings", "Email")
-    is_progress = is_progress_file(file_name, F.col("course"), rules)
-    parsed = materialize(
-        scan_csv_folder(spark, folder)
+    files = (
+        list_files(spark, folder)
         .where(folder_name != rules.reports_subfolder)
-        .select(course.alias("course"), "file_name", "saved_at", "record_no", "headings", "cells")
-        .withColumn("kind", F.when(is_progress, "progress").when(is_roster, "roster"))
+        .select(course.alias("course"), "path", "file_name", "file_size", "saved_at")
+        .withColumn("input_kind", export_kind(F.col("file_name"), F.col("course"), rules))
     )
-    records = parsed.where("record_no > 0")
+    parsed = materialize(scan_csv_files(files.where("input_kind IS NOT NULL"), folder))
+    counts = parsed.groupBy("path").agg(F.max("record_no").alias("records"))
+    faulty = with_verdicts(parsed.where("record_no = 0")).where("verdict <> 'accepted'").join(counts, "path")
+    faulty = write_run_log(faulty.drop("headings", "record_no", "cells"), outputs.rejected_files, None)
+    is_stopped = F.col("course").isin(course_names(faulty.where("verdict = 'refused'").select("course").distinct()))
+    accepted = parsed.where(F.array_contains("headings", "Email") & ~is_stopped)
 
     def write(kind: str, kept: list[str], known: Mapping[str, str]) -> None:
-        of_kind = F.col("kind") == kind
-        further = [heading for heading in distinct_headings(parsed.where(of_kind)) if heading not in known.values()]
+        of_kind = accepted.where(F.col("input_kind") == kind)
+        further = [heading for heading in distinct_headings(of_kind) if heading not in known.values()]
         names = table_names([*kept, *known, *further])[len(kept) :]
         cells = cell_columns(dict(zip(names, [*known.values(), *further])))
-        overwrite_table(records.where(of_kind).select(*kept, *cells), f"{root}/{kind}_rows.parquet")
+        rows = of_kind.where("record_no > 0").select(*kept, *cells)
+        replace_table_keeping(rows, f"{root}/{kind}_rows.parquet", lambda earlier: earlier.where(is_stopped))
 
     concurrently(
         spark,
         lambda: write("progress", ["course", "file_name", "saved_at"], PROGRESS_HEADINGS),
         lambda: write("roster", ["course", "file_name", "saved_at", "headings"], ROSTER_HEADINGS),
-        lambda: write_run_log(rejected_rosters(records, rules), Outputs.under(spark, root).rejected_rosters, None),
+        lambda: write_run_log(rejected_rosters(parsed.where("record_no > 0"), rules), outputs.rejected_rosters, None),
     )
-    return records.where("kind IS NOT NULL").select(
-        "course", "file_name", "kind", name_from_file(file_name).alias("report_name"), *cell_columns(ROSTER_HEADINGS)
-    )
-
-
-def import_workbooks(spark: SparkSession, folder: str, tables_dir: OutputDir = None) -> DataFrame:
-    """Write ``workbook_tabs``, ``checkins`` and ``survey_rows`` from workbooks saved as folders of CSV files.
-
-    Tabs with the headings of an attendance form give check-ins, and all others give survey rows. Returns an
-    account of every tab's columns, by which to check that no cell was lost on the way.
-    """
-    root = output_root(spark, tables_dir)
-    parsed = materialize(scan_workbooks(spark, folder))
-    tabs = parsed.where("record_no = 0").select("tab_id", "workbook_url", "tab_no", "title", "headings").distinct()
-    records = parsed.where("record_no > 0")
-    is_attendance = F.size(F.array_except(F.lit(list(CHECKIN_HEADINGS.values())), "headings")) == 0
-    checkins = records.where(is_attendance).select("tab_id", *cell_columns(CHECKIN_HEADINGS), "loaded_at")
-    # A tab without an email heading keeps all its cells, since nothing says where its questions end.
-    answers = F.expr("slice(cells, 1, coalesce(nullif(array_position(headings, 'email'), 0) - 1, size(cells)))")
-    survey_rows = records.where(~is_attendance).select(
-        "row_id", "tab_id", *cell_columns(SURVEY_HEADINGS), answers.alias("answers"), "loaded_at"
-    )
-    _write_tables(spark, {"workbook_tabs": tabs, "checkins": checkins, "survey_rows": survey_rows}, root)
-    return account_for_cells(parsed)
+    kind, subject = F.col("input_kind").alias("kind"), name_from_file("file_name").alias("report_name")
+    return accepted.where("record_no > 0").select("course", "file_name", kind, subject, *cell_columns(ROSTER_HEADINGS))
 
 
 def import_mail(spark: SparkSession, folder: str, tables_dir: OutputDir = None) -> DataFrame:
     """Write ``mailbox`` from the MIME files ``{folder}/{course}/{any name}``, and return each course's count.
 
-    All messages count as unread, and as received when their file was saved.
+    A message counts as received when its file was saved, and its id follows from its names. None counts as read:
+    scheduled runs know from their own ledger which ids they have handled.
     """
     table = f"{output_root(spark, tables_dir)}/mailbox.parquet"
-    mailbox = with_names(scan_files(spark, folder)).selectExpr(
+    mailbox = scan_files(spark, folder).selectExpr(
         "xxhash64(folder_name, file_name) AS message_id",
         "folder_name AS course",
         "saved_at AS received_at",
@@ -154,55 +124,35 @@ def import_downloads(spark: SparkSession, folder: str, tables_dir: str, rules: R
     """Write ``downloads`` from the files ``{folder}/{message_id}/{any name}``, and return its row count.
 
     Whatever fetches the manifest's links saves each under its notice's id, as a link is too long for a name.
-    The links are looked up in the ``mailbox`` of ``tables_dir``. All files count as shown by listing 1.
+    The links are looked up in the ``mailbox`` of ``tables_dir``. Each import is the next listing. Files that have
+    left the folder stay in the table, but one that was fetched anew no longer stands for its link.
     """
-    notices = read_notices(Tables(spark, tables_dir)["mailbox"], rules)
-    links = notices.selectExpr("string(message_id) AS folder_name", "link AS source_url")
-    scanned = with_names(scan_files(spark, folder))
-    without_bytes = list_files(spark, folder).join(scanned.select("path"), "path", "left_anti")
-    downloads = splittable_join(union_by_name([scanned, without_bytes]), links, ["folder_name"], "left").selectExpr(
-        "xxhash64(path, saved_at) AS file_id",
+    tables, table = Tables(spark, tables_dir), f"{tables_dir}/downloads.parquet"
+    links = read_notices(tables["mailbox"], rules).selectExpr("string(message_id) AS folder_name", "link AS source_url")
+    present = splittable_join(scan_files(spark, folder), links, ["folder_name"], "left").selectExpr(
+        "xxhash64(folder_name, file_name, saved_at) AS file_id",
         "source_url",
         "file_name",
-        "coalesce(saved_at, convert_timezone('UTC', localtimestamp())) AS saved_at",
+        "saved_at",
         "array(1) AS listings",
         "string(content) AS csv_text",
     )
-    return _write_tables(spark, {"downloads": downloads}, tables_dir)
-
-
-def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed records of ``{folder}/{workbook_url}/{tab_no}.{tab_id}_{title}.csv``, with those four values.
-
-    The link and the title are percent-encoded. A file named ``{tab_no}_{title}.csv`` gets a ``tab_id`` from
-    its names. ``row_id`` is unique within one import.
-    """
-    number, given_id, title = (F.regexp_extract("file_name", _TAB_FILE_NAME, group) for group in (1, 2, 3))
-    return scan_csv_folder(spark, folder).select(
-        F.monotonically_increasing_id().alias("row_id"),
-        F.coalesce(given_id.try_cast("bigint"), F.xxhash64("folder_name", "file_name")).alias("tab_id"),
-        percent_decoded("folder_name").alias("workbook_url"),
-        F.coalesce(number.try_cast("int"), F.lit(0)).alias("tab_no"),
-        percent_decoded(title).alias("title"),
-        F.col("saved_at").alias("loaded_at"),
-        F.expr("coalesce(headings, array()) AS headings"),
-        "record_no",
-        "cells",
-    )
-
-
-def account_for_cells(parsed: DataFrame) -> DataFrame:
-    """Per tab and heading: the tab's records, the filled cells under the heading, and their total length."""
-    return (
-        parsed.selectExpr("tab_id", "record_no", "cells", "posexplode(headings) AS (position, heading)")
-        .selectExpr("*", "if(record_no > 0, coalesce(length(get(cells, position)), 0), 0) AS cell_length")
-        .groupBy("tab_id", F.expr("position + 1 AS heading_no"), "heading")
-        .agg(
-            F.expr("count_if(record_no > 0) AS records"),
-            F.expr("count_if(cell_length > 0) AS filled_cells"),
-            F.expr("sum(cell_length) AS characters"),
-        )
+    if exists(spark, table):
+        present = materialize(_as_next_listing(materialize(present), tables["downloads"]))
+    return _write_tables(spark, {"downloads": present}, tables_dir)
+
+
+def _as_next_listing(present: DataFrame, earlier: DataFrame) -> DataFrame:
+    listing = (earlier.agg(F.max(F.array_max("listings"))).first()[0] or 0) + 1
+    shown = present.drop("listings").join(earlier.select("file_id", "listings"), "file_id", "left")
+    renewed = present.selectExpr("source_url", "file_name", "true AS renewed").distinct()
+    gone = (
+        earlier.join(present.select("file_id"), "file_id", "left_anti")
+        .join(renewed, ["source_url", "file_name"], "left")
+        .withColumn("source_url", F.expr("if(renewed, NULL, source_url)"))
+        .drop("renewed")
     )
+    return shown.withColumn("listings", F.array_append(F.coalesce("listings", F.array()), listing)).unionByName(gone)
 
 
 def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:

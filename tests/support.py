@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.operators.headings import REQUIRED_HEADINGS
 from rollbook.scaling.lookups import local_frame
 from rollbook.sources.tables import SCHEMAS, Tables
 from rollbook.sql import statement
@@ -103,6 +104,11 @@ def save(path: Path, *records: list[str], encoding: str = "utf-8") -> str:
     return str(path)
 
 
+def save_progress(path: Path, headings: list[str], *records: list[str]) -> str:
+    """Write a progress export, with empty cells under the required headings that are not given."""
+    return save(path, list(dict.fromkeys([*headings, *REQUIRED_HEADINGS["progress"]])), *records)
+
+
 def read_csv(path: Path) -> list[list[str]]:
     """The header and the records of a CSV file, or of a folder of part files that each have the header."""
     records: list[list[str]] = []

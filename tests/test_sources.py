@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import random
+from datetime import datetime
 
 import pytest
 
 from rollbook import Tables
-from rollbook.errors import CourseRefusedError, MissingColumnError, MissingInputError
+from rollbook.errors import CourseRefusedError, MalformedInputError, MissingColumnError, MissingInputError
 from rollbook.operators.courses import configured_courses, lookup_config
 from rollbook.operators.routing import group_roles
-from rollbook.plans.downloads import download_folder_records
-from rollbook.plans.imports import import_course_folders, import_mail, import_sheets, import_workbooks
+from rollbook.plans.downloads import download_folder_records, new_downloads
+from rollbook.plans.imports import import_course_folders, import_downloads, import_mail, import_sheets
 from rollbook.plans.mail import export_notices
 from rollbook.plans.progress import grouped_progress
+from rollbook.plans.workbook_imports import import_history, import_workbooks
 from rollbook.sources.csv_files import scan_csv_folder
 from rollbook.sources.sheets import CONFIG_HEADINGS, read_course_config, read_credential_sheet, read_routing_matrix
 from tests.programme import ADA, AWKWARD_TEXT, BO, CHECKIN_HEADINGS, DRIVE, FORM_HEADINGS, LONG_TEXT, link, mime, offer
-from tests.support import assert_same_rows, rows_of, save
+from tests.support import assert_same_rows, rows_of, save, save_progress
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1_000, 10**6])
-def test_files_are_read_alike_in_one_piece_and_divided_between_tasks(spark, tmp_path, many_tasks, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", [1_000, 10**6])
+def test_files_are_read_alike_in_one_piece_and_divided_between_tasks(spark, tmp_path, many_tasks, split_bytes):
     generator = random.Random(3)
     texts = ["plain", "", AWKWARD_TEXT, '"', "\n\n", 'two\r\n"lines"', LONG_TEXT[:9_000]]
     files = {
@@ -33,7 +37,7 @@ def test_files_are_read_alike_in_one_piece_and_divided_between_tasks(spark, tmp_
     for name, records in files.items():
         save(tmp_path / "folder" / name, [], *records[:50], [], *records[50:], encoding="utf-8-sig")
 
-    found = scan_csv_folder(spark, str(tmp_path), whole_file_bytes)
+    found = scan_csv_folder(spark, str(tmp_path), split_bytes)
     assert sorted(rows_of(found.select("folder_name", "file_name", "record_no", "headings", "cells"))) == sorted(
         ("folder", name, number, records[0], record)
         for name, records in files.items()
@@ -41,9 +45,37 @@ def test_files_are_read_alike_in_one_piece_and_divided_between_tasks(spark, tmp_
     )
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 10**6])
+def test_any_text_gives_the_records_of_pythons_reader_at_any_split(spark, tmp_path, split_bytes):
+    generator, expected = random.Random(8), []
+    for number in range(300):
+        text = "".join(generator.choices(['"', '"', ",", "\n", "\r\n", "é", 'Acme 5" Disks'], k=number % 25))
+        (tmp_path / f"{number}.csv").write_bytes(text.encode("utf-8-sig" if number % 2 else "utf-8"))
+        *records, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+        fault = None if last == ["end"] else "unclosed_quote"
+        numbered = enumerate([None] if fault or not records else records)
+        expected += [(f"{number}.csv", place, cells, fault) for place, cells in numbered]
+    found = scan_csv_folder(spark, str(tmp_path), split_bytes).select("file_name", "record_no", "cells", "fault")
+    assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_a_stray_quote_costs_no_record_of_a_file_larger_than_a_split(spark, tmp_path):
+    lines = [f"learner{number}@example.org,{'Acme Inc. ' * 8}\n" for number in range(200_000)]
+    lines[10] = 'stray@example.org,Acme 5" Disks\n'
+    (tmp_path / "large.csv").write_text("".join(["Email,Company\n", *lines]))
+    found = scan_csv_folder(spark, str(tmp_path)).where("size(cells) = 2")
+    assert found.selectExpr("count(*)", "count(DISTINCT record_no)", "max(record_no)").first() == (200_001, 200_001, 200_000)
+
+
+def test_a_sheet_that_ends_inside_a_cell_is_an_error(spark, tmp_path):
+    (tmp_path / "routing.csv").write_text('Group,Art\n"Lab,x\nClub,x\n')
+    with pytest.raises(MalformedInputError, match="routing.csv"):
+        read_routing_matrix(spark, f"{tmp_path}/routing.csv")
+
+
 def test_course_folders_become_tables_that_jobs_can_run_on(spark, tmp_path):
     course, tables = tmp_path / "in" / "Art 2023", tmp_path / "tables"
-    save(
+    save_progress(
         course / "Progress Report_ART 2023.csv", ["Seat No.", "Email", "% Completed"], ["7", ADA, "40"], ["8", "", "1"]
     )
     save(course / "Copy of Progress Report_Art 2023.csv", ["Email"], [BO])
@@ -66,6 +98,59 @@ def test_course_folders_become_tables_that_jobs_can_run_on(spark, tmp_path):
     assert_same_rows(grouped, [("École: 1+1 100%", 40, "7")])
 
 
+def test_a_progress_export_with_a_wrong_heading_is_named_and_its_course_keeps_its_rows(spark, tmp_path):
+    for course in ("Art", "Law"):
+        save_progress(tmp_path / f"in/{course}/Progress Report_{course}.csv", ["Email"], [ADA])
+    import_course_folders(spark, f"{tmp_path}/in", tmp_path)
+    art = tmp_path / "in/Art/Progress Report_Art.csv"
+    art.write_text(art.read_text().replace("Email", "E-mail"))
+    save_progress(tmp_path / "in/Law/Progress Report_Law.csv", ["Email"], [BO])
+
+    import_course_folders(spark, f"{tmp_path}/in", tmp_path)
+    assert_same_rows(Tables(spark, str(tmp_path))["progress_rows"].select("course", "email"), [("Art", ADA), ("Law", BO)])
+    rejects = spark.read.parquet(f"{tmp_path}/rejected_files/all").select("file_name", "missing", "verdict", "records")
+    assert_same_rows(rejects, [(art.name, "Email", "refused", 1)])
+
+
+def test_a_tab_with_a_wrong_heading_is_named_and_holds_back_its_course_alone(spark, tmp_path):
+    save(tmp_path / "sheets/config.csv", list(CONFIG_HEADINGS), ["Art", "art answers", "art"], ["Law", "", "law"])
+    import_sheets(spark, f"{tmp_path}/sheets", tmp_path)
+    save(tmp_path / "in/art/1_Jan 10.csv", ["First Name", *CHECKIN_HEADINGS[1:]], ["Bo", "Xu", BO, ""])
+    save(tmp_path / "in/art answers/1_W1 - A.csv", FORM_HEADINGS, [BO])
+    save(tmp_path / "in/law/1_Jan 11.csv", CHECKIN_HEADINGS, ["Ada", "", ADA, ""])
+
+    import_workbooks(spark, f"{tmp_path}/in", tmp_path)
+    tables = Tables(spark, str(tmp_path))
+    assert_same_rows(tables["checkins"].select("email"), [(ADA,)])
+    assert tables["survey_rows"].isEmpty()
+    rejects = spark.read.parquet(f"{tmp_path}/rejected_tabs/all").select("course", "title", "missing", "verdict")
+    assert_same_rows(rejects, [("Art", "Jan 10", "First name", "refused")])
+
+
+def test_a_grown_workbook_adds_only_its_new_records_and_stored_ones_stay_as_they_are(spark, tmp_path):
+    first, second = datetime(2023, 1, 1), datetime(2023, 2, 1)
+    save(tmp_path / "old/book/1_W1 - A.csv", ["Why?", *FORM_HEADINGS], ["a", ADA], ["a", ADA], ["b", BO])
+    grown = [["b", "", BO], ["c", "new", BO], *[["a", "", ADA, ""]] * 3]
+    save(tmp_path / "new/book/2_W1 - A.csv", ["Why?", "Added?", *FORM_HEADINGS], *grown)
+
+    import_workbooks(spark, f"{tmp_path}/old", tmp_path, first)
+    before = sorted(rows_of(Tables(spark, str(tmp_path))["survey_rows"]))
+    for _ in range(2):
+        import_workbooks(spark, f"{tmp_path}/new", tmp_path, second)
+    after = sorted(rows_of(Tables(spark, str(tmp_path))["survey_rows"]))
+    assert [row for row in after if row[-1] == first] == before and len({row[0] for row in after}) == 5
+    assert_same_rows(import_history(spark, str(tmp_path)).drop("tab_id"), [(first, 3, 47, 3), (second, 2, 34, 5)])
+
+
+def test_each_import_of_downloads_is_the_next_listing(spark, tmp_path):
+    (tmp_path / "mail").mkdir()
+    import_mail(spark, f"{tmp_path}/mail", tmp_path)
+    for name in ("first.csv", "second.csv"):
+        save(tmp_path / "downloads/7" / name, ["Email"])
+        import_downloads(spark, f"{tmp_path}/downloads", str(tmp_path))
+    assert_same_rows(new_downloads(spark, tmp_path), [(1, "first.csv"), (2, "second.csv")])
+
+
 def test_workbooks_become_tables_and_every_cell_is_accounted_for(spark, tmp_path):
     question = "A `quick fix`.  Why?"
     save(tmp_path / "in/book%2F1/2.70_W1 - A%2FB.csv", [question, *FORM_HEADINGS], [LONG_TEXT, ADA], ["007", "", "🙂"])
@@ -92,11 +177,14 @@ def test_a_download_folder_is_read_and_its_bad_files_are_quarantined(spark, tmp_
     save(folder / "partial.csv.crdownload", ["Email"], [BO])
     save(folder / "error.csv", ["<html>Expired</html>"])
     save(folder / "nothing.csv")
+    save(folder / "_export.csv", ["Email"], [BO])
+    (folder / ".cut.csv").write_text(f'Email\n"{BO}')
 
     records = download_folder_records(spark, str(folder), tmp_path)
-    assert_same_rows(records.select("file_name", "record_no", "email", "company"), [("good.csv", 1, ADA, "Acme")])
+    expected = [("good.csv", 1, ADA, "Acme"), ("_export.csv", 1, BO, None)]
+    assert_same_rows(records.select("file_name", "record_no", "email", "company"), expected)
     rejects = spark.read.parquet(f"{tmp_path}/rejected_downloads/all").select("file_name", "reason")
-    assert_same_rows(rejects, [("error.csv", "no_email"), ("nothing.csv", "empty")])
+    assert_same_rows(rejects, [("error.csv", "no_email"), ("nothing.csv", "empty"), (".cut.csv", "unclosed_quote")])
 
 
 def test_a_folder_of_messages_becomes_the_mailbox(spark, tmp_path):
