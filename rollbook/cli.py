@@ -7,18 +7,22 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from rollbook.errors import RollbookError, UnknownSettingError
+from rollbook.incremental.download_stays import sync_folder
+from rollbook.incremental.scheduled_runs import run_at
 from rollbook.jobs import JOBS, JOBS_BY_TOPIC, STORE_KEEPERS
 from rollbook.operators.courses import lookup_config
 from rollbook.plans.export_store import with_collected_exports
-from rollbook.plans.imports import import_course_folders, import_downloads, import_mail, import_sheets, import_workbooks
+from rollbook.plans.imports import import_course_folders, import_downloads, import_mail, import_sheets
 from rollbook.plans.outputs import Outputs
 from rollbook.plans.records import Records
 from rollbook.plans.reporting_run import Mode, run_reporting
+from rollbook.plans.workbook_imports import import_workbooks
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.session import build_session
 from rollbook.sinks.snapshots import overwrite_table
@@ -31,7 +35,10 @@ _IMPORTS = {
     "workbooks": import_workbooks,
     "mail": import_mail,
     "downloads": import_downloads,
+    "listing": sync_folder,
 }
+# Where the imports that check headings list what they left out.
+_QUARANTINES = {"courses": "rejected_files", "workbooks": "rejected_tabs"}
 _PREVIEW_ROWS = 50
 
 
@@ -61,7 +68,14 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[inputs], help="build, publish and deliver all reports")
     run.add_argument("--output", required=True, help="the folder for everything that is published")
-    run.add_argument(
+    start = run.add_mutually_exclusive_group()
+    start.add_argument(
+        "--at",
+        type=datetime.fromisoformat,
+        metavar="TIME",
+        help="a scheduled run as of this time, which reads only the mail that no earlier one has handled",
+    )
+    start.add_argument(
         "--mode",
         choices=[mode.value for mode in Mode],
         default=Mode.MAIL.value,
@@ -89,7 +103,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(arguments: argparse.Namespace) -> None:
     records = _records(arguments)
-    _preview(run_reporting(records.spark, records, arguments.output, Mode(arguments.mode)).outcomes)
+    if arguments.at:
+        _preview(run_at(records.spark, records, arguments.output, arguments.at))
+    else:
+        _preview(run_reporting(records.spark, records, arguments.output, Mode(arguments.mode)).outcomes)
 
 
 def _job(arguments: argparse.Namespace) -> None:
@@ -106,8 +123,13 @@ def _job(arguments: argparse.Namespace) -> None:
 
 
 def _import(arguments: argparse.Namespace) -> None:
-    job = _IMPORTS[arguments.kind]
-    _preview(job(build_session(), arguments.folder, arguments.tables, **_accepted_by(job, rules=_rules(arguments))))
+    spark, job = build_session(), _IMPORTS[arguments.kind]
+    _preview(job(spark, arguments.folder, arguments.tables, **_accepted_by(job, rules=_rules(arguments))))
+    if arguments.kind in _QUARANTINES:
+        left_out = spark.read.parquet(f"{arguments.tables}/{_QUARANTINES[arguments.kind]}/all")
+        if not left_out.isEmpty():
+            print("These inputs were not imported:")
+            left_out.show(_PREVIEW_ROWS, truncate=False)
 
 
 def _course(arguments: argparse.Namespace) -> None:

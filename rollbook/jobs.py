@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from rollbook.analytics import activity, answers, engagement, feedback, links, modules, sessions, trends
 from rollbook.audits import emails, reports, sheets
-from rollbook.incremental import history
+from rollbook.incremental import download_stays, history, mail_ledger, scheduled_runs
 from rollbook.incremental.submissions import latest_submissions_upsert
 from rollbook.models import outcomes, segments, texts
 from rollbook.plans import (
     attendance,
+    checked_import,
     configuration,
     downloads,
     export_store,
     mail,
     partners,
     progress,
+    publication,
     quarantine,
     reporting_run,
     steps,
@@ -28,6 +30,8 @@ JOBS_BY_TOPIC = {
         reporting_run.master_report,
         reporting_run.report_from_mail,
         reporting_run.full_reporting_run,
+        scheduled_runs.scheduled_reporting_runs,
+        publication.configured_publication,
         progress.grouped_progress,
         attendance.attendance_report,
         wide_reports.credential_report,
@@ -50,6 +54,7 @@ JOBS_BY_TOPIC = {
         surveys.combined_answers,
         surveys.survey_eligibility,
         quarantine.rejected_inputs,
+        checked_import.checked_import,
     ),
     "Mail and downloads": (
         configuration.export_requests,
@@ -62,6 +67,8 @@ JOBS_BY_TOPIC = {
         downloads.downloaded_records,
         downloads.download_layouts,
         export_store.export_store_refresh,
+        mail_ledger.handled_mail_ledger,
+        download_stays.download_folder_sync,
     ),
     "Stored tables and streams": (
         history.progress_history,
@@ -147,5 +154,6 @@ STORE_KEEPERS = (
     reporting_run.master_report,
     reporting_run.report_from_mail,
     reporting_run.full_reporting_run,
+    scheduled_runs.scheduled_reporting_runs,
     export_store.export_store_refresh,
 )

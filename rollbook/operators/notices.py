@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.notices import extract_link, subject_course
@@ -16,21 +16,41 @@ def read_notices(mailbox: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     No step looks at more than one message, so this works on a table or a stream.
     """
-    messages = scan_messages(mailbox.where("seen IS NULL OR NOT seen"))
-    return check_export_course(classify_exports(with_links(filter_export_messages(messages, rules)), rules))
+    return _read(filter_export_messages(_unread(mailbox), rules), rules)
+
+
+def read_messages(mailbox: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like ``read_notices``, but for every unread message, with the flags ``is_notice`` and ``unreadable``.
+
+    A message is unreadable if the parser fails on it, or finds neither a sender nor a subject.
+    """
+    flags = {"is_notice": _is_notice(rules).eqNullSafe(True), "unreadable": F.isnull(F.coalesce("sender", "subject"))}
+    return _read(_unread(mailbox).withColumns(flags), rules)
 
 
 def filter_export_messages(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep the unread messages that come from the platform and speak of an export."""
+    return messages.where(_is_notice(rules))
+
+
+def _is_notice(rules: Rules) -> Column:
     from_platform = F.lower("sender").contains(rules.notice_sender)
-    return messages.where(~F.col("seen") & from_platform & F.lower("subject").contains(rules.notice_subject_word))
+    return ~F.col("seen") & from_platform & F.lower("subject").contains(rules.notice_subject_word)
+
+
+def _unread(mailbox: DataFrame) -> DataFrame:
+    return scan_messages(mailbox.where("seen IS NULL OR NOT seen"))
+
+
+def _read(messages: DataFrame, rules: Rules) -> DataFrame:
+    return check_export_course(classify_exports(with_links(messages), rules))
 
 
 def with_links(messages: DataFrame) -> DataFrame:
     """Exchange the bodies for the first ``link`` that they offer and the number of ``linked_parts``."""
     links = F.array_compact(F.transform("bodies", extract_link))
     return messages.withColumn("links", links).selectExpr(
-        "message_id", "course", "received_at", "subject", "get(links, 0) AS link", "size(links) AS linked_parts"
+        "* EXCEPT (seen, sender, bodies, links)", "get(links, 0) AS link", "size(links) AS linked_parts"
     )
 
 

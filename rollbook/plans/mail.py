@@ -39,7 +39,7 @@ def wrong_course_notices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def export_manifest(spark: SparkSession, source: Source, output_dir: OutputDir = None) -> DataFrame:
-    """Write the current list of exports to fetch, and report unusable notices and stopped courses."""
+    """Write the current list of exports to fetch, and report unusable mail and stopped courses."""
     records = Records.open(spark, source)
     outputs = Outputs.under(spark, output_dir)
     if records.course is not None and not records.stopped_courses.isEmpty():
@@ -49,6 +49,7 @@ def export_manifest(spark: SparkSession, source: Source, output_dir: OutputDir =
         spark,
         lambda: write_run_log(records.manifest, outputs.export_manifest, records.course),
         lambda: write_run_log(rejected_notices(records.notices), outputs.rejected_notices, records.course),
+        lambda: write_run_log(records.unreadable_mail, outputs.unreadable_mail, records.course),
         lambda: write_run_log(stops, outputs.stopped_courses, records.course),
     )
     return manifest

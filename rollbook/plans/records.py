@@ -205,10 +205,20 @@ class Records:
         """The rows of each course's credential sheet."""
         return credentials.course_credentials(self.table("credential_rows"), lookup(self.courses))
 
+    @cached_property
+    def messages(self) -> DataFrame:
+        """The unread messages, without their bodies. They are written down, so that mail is parsed only once."""
+        return materialize(notices.read_messages(self.table("mailbox"), self.rules))
+
     @cached_property
     def notices(self) -> DataFrame:
-        """The unread export notices. They are written down, so that mail is parsed only once."""
-        return materialize(notices.read_notices(self.table("mailbox"), self.rules))
+        """The unread export notices."""
+        return self.messages.where("is_notice").drop("is_notice", "unreadable")
+
+    @cached_property
+    def unreadable_mail(self) -> DataFrame:
+        """The unread messages that cannot be parsed."""
+        return self.messages.where("unreadable").select("course", "message_id")
 
     @cached_property
     def stopped_courses(self) -> DataFrame:

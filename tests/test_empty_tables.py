@@ -10,6 +10,11 @@ from tests.support import rows_of, write_tables
 # The jobs that branch on, collect or write something while they are being built.
 EAGER_JOBS = [
     "full_reporting_run",
+    "scheduled_reporting_runs",
+    "configured_publication",
+    "checked_import",
+    "handled_mail_ledger",
+    "download_folder_sync",
     "grouped_progress",
     "attendance_report",
     "master_report_cells",
