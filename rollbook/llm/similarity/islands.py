@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import values_of
+from rollbook.llm.batches import map_groups, values_of
 from rollbook.llm.similarity.shingles import digest_of, run_starts, shingle_set
 from rollbook.scaling.components import connected_components
 from rollbook.scaling.joins import splittable_join
@@ -41,7 +41,12 @@ def sets_that_may_link(texts: DataFrame, sets: DataFrame, width: int, similarity
     parcels = texts.select("text").mapInArrow(
         partial(_deal_shingles, width, buckets), "bucket bigint, owners binary, lengths binary, shingles binary"
     )
-    private = parcels.groupBy("bucket").applyInArrow(_count_private_shingles, "owner bigint, private bigint")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _tallies(*_count_private_shingles(batches), buckets)
+
+    tallies = parcels.groupBy("bucket").applyInArrow(tally, "shard bigint, owners array<bigint>, counts array<int>")
+    private = map_groups(tallies, "shard", _add_up, "owner bigint, private bigint")
     hopeless = (
         private.unionByName(sets.select("owner", "n_shingles"), allowMissingColumns=True)
         .groupBy("owner")
@@ -117,7 +122,7 @@ def _parcels(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows)
 
 
-def _count_private_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_private_shingles(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Per set, the shingles of a bucket that it alone holds. Repeats are folded as they arrive, in any order."""
     shingles, owners, unfolded = [], [], 0
     for batch in batches:
@@ -128,7 +133,23 @@ def _count_private_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 shingles, owners = ([folded] for folded in _sole_owners(shingles, owners))
                 unfolded = 0
     sole = _sole_owners(shingles, owners)[1]
-    yield pa.record_batch(list(np.unique(sole[sole != _SEVERAL_OWNERS], return_counts=True)), ["owner", "private"])
+    return np.unique(sole[sole != _SEVERAL_OWNERS], return_counts=True)
+
+
+def _tallies(owners: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A bucket's counts in one row per shard of the sets. A shard gets no more counts than its sets have shingles."""
+    shard = (owners >> 32) % shards
+    order = np.argsort(shard)
+    starts = run_starts(shard[order])
+    offsets = np.append(starts, len(order))
+    lists = (pa.ListArray.from_arrays(offsets, values[order]) for values in (owners, counts.astype(np.int32)))
+    return pa.record_batch([shard[order][starts], *lists], ["shard", "owners", "counts"])
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    counts = pa.table({name: tallies[name].combine_chunks().flatten() for name in ("owners", "counts")})
+    totals = counts.group_by("owners", use_threads=False).aggregate([("counts", "sum")])
+    return pa.table({"owner": totals["owners"], "private": totals["counts_sum"]})
 
 
 def _sole_owners(shingle_parts: list[np.ndarray], owner_parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
