@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, StopWordsRemover, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.answers import concat_answers
-from rollbook.models import NEWEST_TERM, SEED
+from rollbook.models import NEWEST_TERM
 from rollbook.models.saved import trained_or_saved
+from rollbook.models.topics import fit_topics
 from rollbook.operators import LEARNER, surveys
 from rollbook.plans.outputs import OutputDir
 from rollbook.plans.records import Records, Source
@@ -79,7 +77,7 @@ def shared_stories(records: Records) -> DataFrame:
 
 
 def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, words_per_theme: int = 6) -> DataFrame:
-    """Each group's mix of the themes that a topic model (LDA) finds in all learners' reflections.
+    """Each group's mix of the themes that a topic model finds in all learners' reflections.
 
     A group has a row per theme. ``theme_words`` names the theme, ``reflections`` counts the group's texts
     in which it is the strongest, and ``share`` is its mean weight in them; a group's shares add up to 1.
@@ -89,22 +87,15 @@ def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, word
     worded = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en_US").transform(
         spread(reflections, "row_id").withColumn("all_words", words_of("concat_answers", min_letters=3))
     )
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES)
-    counted = materialize(hashing.transform(worded).where("size(words) > 0").select(*LEARNER, "words", "counts"))
-    if counted.isEmpty():
+    texts = materialize(worded.select(*LEARNER, "words", F.transform("words", _feature_of).alias("features")))
+    if (texts := texts.where("size(words) > 0")).isEmpty():
         return local_frame(spark, [], _THEME_SCHEMA)
 
-    corpus = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    # Unlike the online optimizer, which draws samples, this one reads every text in every iteration.
-    lda = LDA(k=themes, seed=SEED, optimizer="em", docConcentration=[1.1], keepLastCheckpoint=False)
-    model = lda.fit(corpus).toLocal()
-    names = F.lit(_theme_names(model.topicsMatrix().toArray(), counted, hashing, words_per_theme))
+    topics = fit_topics(texts, themes, WORD_FEATURES)
+    names = F.lit(_theme_names(topics.telling_features(words_per_theme), texts))
     by_learner = (
-        model.transform(corpus)
-        .select(*LEARNER, vector_to_array("topicDistribution").alias("mix"))
+        texts.select(*LEARNER, topics.mix_of("features").alias("mix"))
         .selectExpr("*", "array_position(mix, array_max(mix)) - 1 AS strongest", "posexplode(mix) AS (theme, weight)")
-        # A text without any telling word has no weights at all.
-        .where("weight > 0")
         .groupBy(*LEARNER, "theme")
         .agg(F.expr("count(*) AS texts"), F.expr("count_if(theme = strongest) AS led"), F.expr("sum(weight) AS weight"))
     )
@@ -123,21 +114,21 @@ def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, word
     )
 
 
-def _theme_names(weights: np.ndarray, texts: DataFrame, hashing: HashingTF, count: int) -> list[str]:
-    """Name each theme by the features that are common in it and rarer in the others, each by its commonest word."""
-    shares = (weights + 1e-12) / (weights + 1e-12).sum(axis=0)
-    scores = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
-    telling = np.argsort(-scores, axis=0)[:count].T
-    words = texts.selectExpr("explode(words) AS word").groupBy("word").count().withColumn("words", F.array("word"))
+def _theme_names(telling: list[list[int]], texts: DataFrame) -> list[str]:
+    """Spell each theme's telling features by the commonest word of each."""
     spelling = dict(
-        hashing.transform(words)
-        .withColumn("feature", F.unwrap_udt("counts")["indices"][0])
-        .where(F.col("feature").isin(telling.ravel().tolist()))
+        texts.selectExpr("explode(words) AS word")
+        .withColumn("feature", _feature_of(F.col("word")))
+        .where(F.col("feature").isin([feature for theme in telling for feature in theme]))
         .groupBy("feature")
-        .agg(F.max_by("word", F.struct("count", "word")))
+        .agg(F.mode("word", deterministic=True))
         .collect()
     )
-    return [" ".join(spelling[feature] for feature in theme if feature in spelling) for theme in telling.tolist()]
+    return [" ".join(spelling[feature] for feature in theme if feature in spelling) for theme in telling]
+
+
+def _feature_of(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_FEATURES))
 
 
 def words_of(text: str, min_letters: int = 1) -> Column:

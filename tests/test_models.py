@@ -141,5 +141,6 @@ def test_a_theme_of_rare_words_is_found_beside_many_commoner_words(spark, handma
     rows = [submission(n, 12, f"{n}@example.org", "9/1/2023 9:00:00", [text]) for n, (_, text) in enumerate(texts)]
     rosters = [row for n, (group, _) in enumerate(texts) for row in roster(DEMO, group, [f"{n}@example.org"])]
     tables = tables_with(spark, handmade, survey_rows=rows, roster_rows=rosters)
-    themes = reflection_themes(spark, tables, themes=2, words_per_theme=4).where("group_name = 'Sailors' AND share > 0.8")
-    assert sorted(themes.first().theme_words.split()) == ["anchor", "harbour", "mast", "tide"]
+    themes = reflection_themes(spark, tables, themes=2, words_per_theme=4)
+    strongest = themes.where("group_name = 'Sailors' AND share > 0.8").first()
+    assert sorted(strongest.theme_words.split()) == ["anchor", "harbour", "mast", "tide"]

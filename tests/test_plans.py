@@ -55,7 +55,7 @@ def test_heavy_and_light_learners_get_the_same_combinations(spark, request, tabl
 
 
 def test_the_product_of_one_learners_ties_is_built_by_all_tasks(spark, handmade):
-    ties = [submission(100 * tab + n, tab, ADA, "9/1/2023 9:00:00", [str(n)]) for tab in (11, 12, 13) for n in range(50)]
+    ties = [submission(n, 11 + n % 3, ADA, "9/1/2023 9:00:00", [str(n)]) for n in range(150)]
     records = Records(tables_with(spark, handmade, survey_rows=ties), course=DEMO)
     grouped = materialize(records.grouped_progress)
     rows = report_rows(grouped, records.attendees, records.submissions, records.modules, records.credentials)

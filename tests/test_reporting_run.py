@@ -103,7 +103,8 @@ def test_reports_reach_their_folders_and_the_later_course_wins_a_shared_one(spar
     undelivered = spark.read.parquet(f"{run.outputs.undeliverable_reports}/all").select("course", "group_name")
     assert_same_rows(undelivered, [(MESSY, "centre for ethics")])
     renamed = spark.read.parquet(f"{run.outputs.renamed_deliveries}/all")
-    assert_same_rows(renamed, [("..", "../école 2nd: a+b Progress Report.csv", "%2E./..%2Fécole 2nd: a+b Progress Report.csv")])
+    plain_part = "école 2nd: a+b Progress Report.csv"
+    assert_same_rows(renamed, [("..", f"../{plain_part}", f"%2E./..%2F{plain_part}")])
 
 
 def test_skipped_inputs_are_reported_and_failed_courses_publish_nothing(spark, run):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, fail, read_csv, rows_of, save, state
 JANUARY, APRIL = date(2024, 1, 1), date(2024, 4, 1)
 
 
-def test_each_notice_is_handled_once_and_a_wrong_one_delays_its_course_by_one_run(spark, handmade, tmp_path, monkeypatch):
+def test_each_notice_is_handled_once_and_a_wrong_one_delays_its_course(spark, handmade, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(keyed_table, "create_marker", fail)
         handled_mail_ledger(spark, handmade, tmp_path)
@@ -96,7 +96,7 @@ def test_a_refused_input_leaves_its_courses_imported_rows_as_they_were(spark, ha
     assert (checkins[DEMO], checkins[MESSY]) == (7, 1)
 
 
-def test_stays_are_the_same_however_listings_are_divided_and_wherever_a_run_stops(spark, handmade, tmp_path, monkeypatch):
+def test_stays_are_the_same_however_listings_are_divided_or_a_run_stops(spark, handmade, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(keyed_table, "create_marker", fail)
         download_folder_sync(spark, handmade, tmp_path)

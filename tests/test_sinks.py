@@ -23,7 +23,8 @@ from tests.support import assert_same_rows, fail, read_csv, rows_of
 
 def test_a_snapshot_keeps_text_and_order_across_part_files(spark, tmp_path, many_tasks):
     rows = [(f"{n:03d}", text) for n, text in enumerate([AWKWARD_TEXT, LONG_TEXT, "#", "\\", "a\rb", "", None] * 10)]
-    lines = local_frame(spark, rows[::-1], "n string, text string").select(F.lit("A"), "n", join_cells(F.array("n", "text")))
+    cells = local_frame(spark, rows[::-1], "n string, text string")
+    lines = cells.select(F.lit("A"), "n", join_cells(F.array("n", "text")))
     lines = local_frame(spark, [("B", None, None)], "course string, n string, line string").union(lines)
     headers = {"A": header_line(["n", " a.b, c"]), "B": header_line(["x", "X"])}
     write_csv_snapshots(lines.orderBy("course", "n"), headers, str(tmp_path))

@@ -64,7 +64,8 @@ def test_a_stray_quote_costs_no_record_of_a_file_larger_than_a_split(spark, tmp_
     lines[10] = 'stray@example.org,Acme 5" Disks\n'
     (tmp_path / "large.csv").write_text("".join(["Email,Company\n", *lines]))
     found = scan_csv_folder(spark, str(tmp_path)).where("size(cells) = 2")
-    assert found.selectExpr("count(*)", "count(DISTINCT record_no)", "max(record_no)").first() == (200_001, 200_001, 200_000)
+    figures = found.selectExpr("count(*)", "count(DISTINCT record_no)", "max(record_no)").first()
+    assert figures == (200_001, 200_001, 200_000)
 
 
 def test_a_sheet_that_ends_inside_a_cell_is_an_error(spark, tmp_path):
@@ -107,7 +108,8 @@ def test_a_progress_export_with_a_wrong_heading_is_named_and_its_course_keeps_it
     save_progress(tmp_path / "in/Law/Progress Report_Law.csv", ["Email"], [BO])
 
     import_course_folders(spark, f"{tmp_path}/in", tmp_path)
-    assert_same_rows(Tables(spark, str(tmp_path))["progress_rows"].select("course", "email"), [("Art", ADA), ("Law", BO)])
+    progress = Tables(spark, str(tmp_path))["progress_rows"]
+    assert_same_rows(progress.select("course", "email"), [("Art", ADA), ("Law", BO)])
     rejects = spark.read.parquet(f"{tmp_path}/rejected_files/all").select("file_name", "missing", "verdict", "records")
     assert_same_rows(rejects, [(art.name, "Email", "refused", 1)])
 
