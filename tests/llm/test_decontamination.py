@@ -66,7 +66,8 @@ def test_only_about_a_fifth_of_the_grams_are_looked_up(spark):
 
 def test_a_twentieth_of_the_words_contaminates_and_other_rows_keep_their_columns(spark):
     item = prose("item", 13)
-    rows = [(1, " ".join(item + prose(1, 247)), "a"), (1, " ".join(item + prose(1, 248)), "b"), *[(None, None, "c")] * 2]
+    rows = [(1, " ".join(item + prose(1, 247)), "a"), (1, " ".join(item + prose(1, 248)), "b")]
+    rows += [(None, None, "c")] * 2
     corpus = local_frame(spark, rows, "doc_id bigint, text string, key string")
     benchmark = local_frame(spark, [(1, " ".join(item))], ITEMS)
     kept = drop_contaminated(corpus, benchmark)

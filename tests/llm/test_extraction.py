@@ -81,7 +81,8 @@ def test_a_model_that_starts_from_nothing_learns_from_labelled_pages(spark):
     pages = [page(seed) for seed in range(150)]
     listed = values(documents(spark, [source for source, _ in pages]), text_blocks("text"))
     rows = [(source, [block in wanted for block in blocks]) for (source, wanted), blocks in zip(pages, listed)]
-    labelled = local_frame(spark, [*rows, (None, [True]), ("<p>a", None), ("<p>b", [None, True])], "html string, y array<boolean>")
+    rows += [(None, [True]), ("<p>a", None), ("<p>b", [None, True])]
+    labelled = local_frame(spark, rows, "html string, y array<boolean>")
     blank = PRIOR_MODEL.with_parameters(0 * PRIOR_MODEL.parameters)
     assert share_extracted_exactly(spark, fit_content_model(labelled, "y", 200, blank)) >= 0.95
 

@@ -52,7 +52,8 @@ def test_only_sets_near_a_boundary_are_copied():
 
 
 @pytest.mark.parametrize(
-    ("width", "least", "limits"), [(3, Fraction(9, 10), RegionLimits(4_000, 24, 4, 4)), (5, Fraction(4, 5), RegionLimits())]
+    ("width", "least", "limits"),
+    [(3, Fraction(9, 10), RegionLimits(4_000, 24, 4, 4)), (5, Fraction(4, 5), RegionLimits())],
 )
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width, least, limits):
     monkeypatch.setattr(islands, "SHINGLES_IN_MEMORY", 300)
@@ -78,7 +79,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
     )
     firsts = [sets.index(own) if own else place for place, own in enumerate(sets)]
     assert_same_rows(join.membership(), enumerate(firsts))
-    assert_same_rows(join.pairs(), [(a, b, round(links[a, b], 8)) for a, b in links if (firsts[a], firsts[b]) == (a, b)])
+    between_sets = [(a, b, round(links[a, b], 8)) for a, b in links if (firsts[a], firsts[b]) == (a, b)]
+    assert_same_rows(join.pairs(), between_sets)
     if limits.task_sets < 100:
         names = [name for (name,) in rows_of(join.regions.select("region").distinct())]
         assert any(name.count("/") > 1 for name in names) and any("#" in name for name in names)

@@ -24,6 +24,7 @@ def is_card(text: str) -> bool:
     return 16 <= len(own) <= 19 and (sum(own[::2]) + sum(2 * n - 9 * (n > 4) for n in own[1::2])) % 10 == 0
 
 
+FRAGMENTS = [*"@.+- (a1٣", "a@b.c", "1.2.", "0255", "256", "4242", "4242 4242", " one "]
 PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
@@ -33,7 +34,7 @@ PLAIN_PATTERNS = {
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(st.sampled_from([*"@.+- (a1٣", "a@b.c", "1.2.", "0255", "256", "4242", "4242 4242", " one "]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_plain_findings_are_the_leftmost_matches_that_pass_their_checks(parts):
     text = "".join(parts)
     expected = [
@@ -54,7 +55,7 @@ def test_plain_findings_are_the_leftmost_matches_that_pass_their_checks(parts):
         ("email", "ANN_AT_EXAMPLE_DOT_ORG"),
         ("email", "ann @ example.org"),
         ("email", "jоhn@example.org"),
-        ("email", "a​nn＠ｅxample．org"),
+        ("email", "a\u200bnn＠ｅxample．org"),
         ("ip", "192 dot 0 dot 2 dot one"),
         ("ip", "192[.]0[.]2[.]𝟕"),
         ("card", " ".join(["four two"] * 8)),

@@ -33,7 +33,7 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path
     texts |= {**junk, 200: None, 201: "", 202: "too short", 300: texts[1], 301: f"{texts[2]} and more"}
     # The password is made up.
     texts[4] += " password=hunter22"
-    rows = [(doc_id, text, "a" if doc_id % 2 else None, text and len(text) or 0, "r", "k") for doc_id, text in texts.items()]
+    rows = [(doc_id, text, "a" if doc_id % 2 else None, len(text or ""), "r", "k") for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id not in junk), 0) for doc_id in [*range(30), *range(100, 116)]]
     item = " ".join(prose(3, 100)[20:40])
     folder = write_corpus(spark, tmp_path, documents=[*rows, rows[0]], labels=labels, benchmark=[(1, item)])

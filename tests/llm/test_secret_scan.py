@@ -26,6 +26,7 @@ from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_same_rows
 
 ACCESS_KEY = "AKIA" + "MADEUP23" * 2
+FRAGMENTS = ["ToKeN", "api_key", "ſecret", " ", "=", ":", '"', "AKIA", "abc123", "B" * 8, "🙂", "\n"]
 PLAIN_PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -50,7 +51,7 @@ ENCODINGS = [
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(["ToKeN", "api_key", "ſecret", " ", "=", ":", '"', "AKIA", "abc123", "B" * 8, "🙂", "\n"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_plain_findings_are_the_leftmost_matches_that_are_long_enough(parts):
     text = "".join(parts) * 2
     expected = [
@@ -80,7 +81,7 @@ def test_spans_are_the_characters_that_encode_the_secret():
 
     assert found(f"é ?q={quote(quote('x password=hunter22 y'))}") == [("password%253Dhunter22", ("url", "url"))]
     assert found(quote_plus("token = hunter22;")) == [("token+%3D+hunter22", ("url",))]
-    assert found("ｐass​word=hunter22") == [("ｐass​word=hunter22", ("unicode",))]
+    assert found("ｐass\u200bword=hunter22") == [("ｐass\u200bword=hunter22", ("unicode",))]
     encoded = packed_by(bytes)
     assert found("see/" + encoded(" " * 30 + "token=abcdef" + " " * 30)) == [(encoded("token=abcdef"), ("base64",))]
     assert found(deep := "secret%" + "25" * 200 + "3Dhunter22")[0] == (deep, ("url",) * 201)
@@ -106,7 +107,7 @@ def test_damaged_encodings_are_read_as_far_as_they_go():
     stream = gzip.compress(f"{ACCESS_KEY} {'filler ' * 20}".encode(), mtime=0)
     for damaged in (stream[:-9], stream[:-8] + b"\xff" * 8):
         assert [each.kind for each in secrets_in(base64.b64encode(damaged).decode())] == ["access"]
-    assert secrets_in("​\n100% %zz \\ud800 \\u12 &#99999999; &#1; eJwAAAAAAAAAAAAAAAAA") == []
+    assert secrets_in("\u200b\n100% %zz \\ud800 \\u12 &#99999999; &#1; eJwAAAAAAAAAAAAAAAAA") == []
 
 
 def test_the_report_and_the_masks(spark, tmp_path):

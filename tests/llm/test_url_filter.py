@@ -28,7 +28,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "example.com/de/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    rules = [*URL_RULES * 2, ("TIE.test", None, "block"), ("tie.test", "", "allow"), (None, "/", "block"), ("a", "", None)]
+    rules = [*URL_RULES * 2, ("TIE.test", None, "block"), ("tie.test", "", "allow")]
+    rules += [(None, "/", "block"), ("a", "", None)]
     pages = local_frame(spark, [(None, url, None, "mine") for url in expected] * 2, PAGES)
     found = judge_urls(pages, local_frame(spark, rules, RULES))
     assert_same_rows(found.select("host", "path", "rule", "verdict"), [*expected.values()] * 2)
@@ -43,7 +44,7 @@ def test_blocks_spread_along_redirects_and_canonical_links_unless_an_alias_is_al
         ("http://two.test/", f"<base href='http://one.test/deep/'>{canonical('b')}", blocked),
         ("http://one.test/a?page=2", "", free),
         ("http://hop.test/0", None, blocked),
-        ("http://three.test/", f"<!-- {canonical('http://x.net/')} --><script>{canonical('http://x.net/')}</script>", free),
+        ("http://three.test/", "<!-- {0} --><script>{0}</script>".format(canonical("http://x.net/")), free),
         ("http://four.test/", canonical("http://[broken") + canonical("http://four.test/"), free),
         ("http://five.test/", canonical("http://example.com/de/5"), ("allow", "org/fr/")),
         ("http://example.com/de/5", canonical("http://good.org/fr/5"), ("block", None)),
