@@ -76,8 +76,9 @@ def write_named_files(
 
     with temporary_folder(spark, f"{root}/{STAGING_FOLDER}") as parts_folder:
         if not large.isEmpty():
+            # Chance spreads equal lines too. They are stored first, so that a retried task draws the same numbers.
             parts = materialize(
-                lines.join(large, "path")
+                materialize(lines.join(large, "path"))
                 .repartitionByRange(shuffle_tasks(lines), "path", *order, F.rand(0))
                 .sortWithinPartitions("path", *order)
                 .selectExpr("path", as_bytes)
