@@ -71,8 +71,8 @@ def test_a_disguised_identifier_is_found_at_its_own_characters(kind, written):
 
 
 def test_ordinary_prose_and_long_runs_hold_nothing():
-    harmless = ["Look at example.org at one, on the dot. Order 2025550142 has two parts.", "1" * 300_000, "a." * 200_000]
-    assert [identifiers_in(text) for text in [*harmless, "9" * 5_000 + ".1.1.1"]] == [[]] * 4
+    sentence = "Look at example.org at one, on the dot. Order 2025550142 has two parts."
+    assert not any(map(identifiers_in, [sentence, "1" * 300_000, "a." * 200_000, "9" * 5_000 + ".1.1.1"]))
 
 
 def test_the_report_and_the_masks(spark, tmp_path):
