@@ -17,7 +17,7 @@ from rollbook.sources.tables import Tables
 from rollbook.storage import materialize
 
 # The views that run a job when they are built, and that don't depend on the course folders.
-WORKBOOK_VIEWS = frozenset({"sessions", "modules", "credentials"})
+_CONFIG_VIEWS = frozenset({"listing", "sessions", "modules", "credentials"})
 
 _COURSE_COLUMNS = {
     "course_config": "course_name",
@@ -60,10 +60,20 @@ class Records:
         concurrently(self.spark, *(partial(getattr, self, view) for view in views))
         return self
 
+    def prepared_for_reports(self, *views: str) -> Records:
+        """Like ``prepared``, with all views of the config. They start from the courses, which are computed once."""
+        if not _CONFIG_VIEWS.issubset(vars(self)):
+            self.courses = lookup(self.courses)
+        return self.prepared(*views, *_CONFIG_VIEWS)
+
     def with_exports(self, progress_rows: DataFrame, roster_rows: DataFrame) -> Records:
-        """The same records with other course folders. What is known about the workbooks is kept."""
-        other = replace(self, tables=self.tables.using(progress_rows=progress_rows, roster_rows=roster_rows))
-        for view in vars(self).keys() & WORKBOOK_VIEWS:
+        """The same records with other course folders."""
+        return self.with_rows(progress_rows=progress_rows, roster_rows=roster_rows)
+
+    def with_rows(self, **rows: DataFrame) -> Records:
+        """The same records with other exports, check-ins or submissions. What is known about the tabs is kept."""
+        other = replace(self, tables=self.tables.using(**rows))
+        for view in vars(self).keys() & {"courses", *_CONFIG_VIEWS}:
             setattr(other, view, getattr(self, view))
         return other
 
