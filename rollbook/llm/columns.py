@@ -13,6 +13,9 @@ from rollbook.scaling.lookups import is_small
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_ROWS = 500_000
 
+_POSITION_BITS = 30
+_POSITION_MASK = 2**_POSITION_BITS - 1
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """A text, with null read as empty."""
@@ -37,6 +40,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def placed_hashes(words: Column, width: int) -> Column:
+    """For the run of ``width`` words at each position, one number that holds its hash above that position.
+
+    They sort by hash, and equal hashes from left to right. The last runs are cut short by the end of the text.
+    """
+
+    def placed(word: Column, position: Column) -> Column:
+        hashed = F.xxhash64(word, *(F.get(words, position + step) for step in range(1, width)))
+        return hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(position)
+
+    return F.transform(words, placed)
+
+
+def hash_of(placed: Column | str) -> Column:
+    """The hash in one of the ``placed_hashes``."""
+    return F.shiftright(placed, _POSITION_BITS)
+
+
+def position_of(placed: Column | str) -> Column:
+    """The position in one of the ``placed_hashes``."""
+    return F.pmod(placed, F.lit(2**_POSITION_BITS)).cast("int")
+
+
 def row_key() -> Column:
     """A short key that tells a document from every other, even where ids are null or repeated."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

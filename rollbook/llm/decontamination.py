@@ -14,16 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.columns import join_stored, let, packed, row_key, words_of
+from rollbook.llm.columns import hash_of, join_stored, let, packed, placed_hashes, position_of, row_key, words_of
 from rollbook.storage import materialize
 
 # Digits, ASCII letters and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# A k-gram is one number: its hash above its position, so that the least of equal hashes is the leftmost.
-_POSITION_BITS = 30
-_POSITION_MASK = 2**_POSITION_BITS - 1
-
 
 @dataclass(frozen=True)
 class Overlap:
@@ -64,16 +60,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 
 
 def winnow(words: Column, k: int, w: int) -> Column:
-    """For each position, the least of the ``w`` k-grams that start there or later."""
-
-    def gram(word: Column, position: Column) -> Column:
-        hashed = F.xxhash64(word, *(F.get(words, position + step) for step in range(1, k)))
-        return hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(position)
+    """For each position, the least of the ``w`` k-grams that start there or later; of equal ones the leftmost."""
 
     def minima(grams: Column) -> Column:
         return F.transform(grams, lambda own, start: F.least(own, *(F.get(grams, start + i) for i in range(1, w))))
 
-    return let(F.transform(words, gram), minima) if w > 1 else F.transform(words, gram)
+    return let(placed_hashes(words, k), minima) if w > 1 else placed_hashes(words, k)
 
 
 def _folded_words() -> Column:
@@ -122,8 +114,8 @@ def _benchmark_passages(benchmark: DataFrame, overlap: Overlap) -> tuple[DataFra
         "item",
         "length",
         _joined("words", F.col("start"), F.col("length")).alias("passage"),
-        _hash_of("gram").alias("fingerprint"),
-        (_position_of("gram") - F.col("start")).alias("offset"),
+        hash_of("gram").alias("fingerprint"),
+        (position_of("gram") - F.col("start")).alias("offset"),
     )
     return materialize(passages.distinct()), schemes
 
@@ -138,7 +130,7 @@ def _document_fingerprints(documents: DataFrame, schemes: list[tuple[int, int]],
         grams = F.concat(_no_grams(), *(let(winnow(words, k, w), changes) for k, w in schemes))
         return F.struct(words.alias("words"), grams.alias("grams"))
 
-    context_start = F.greatest(_position_of("gram") - reach, F.lit(0))
+    context_start = F.greatest(position_of("gram") - reach, F.lit(0))
     return (
         documents.select(row_key().alias("key"), let(_folded_words(), winnowed).alias("text"))
         .select("key", "text.*")
@@ -147,8 +139,8 @@ def _document_fingerprints(documents: DataFrame, schemes: list[tuple[int, int]],
         .select(
             "key",
             F.size("words").alias("n_words"),
-            _hash_of("gram").alias("fingerprint"),
-            _position_of("gram").alias("position"),
+            hash_of("gram").alias("fingerprint"),
+            position_of("gram").alias("position"),
             context_start.alias("context_start"),
             F.slice("words", context_start + 1, 2 * reach).alias("context"),
         )
@@ -159,14 +151,6 @@ def _no_grams() -> Column:
     return F.array().cast("array<bigint>")
 
 
-def _hash_of(gram: str) -> Column:
-    return F.shiftright(gram, _POSITION_BITS)
-
-
-def _position_of(gram: str) -> Column:
-    return F.col(gram).bitwiseAND(_POSITION_MASK).cast("int")
-
-
 def _joined(words: str, start: Column, length: Column) -> Column:
     return F.concat_ws(" ", F.slice(words, start + 1, length))
 

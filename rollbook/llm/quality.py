@@ -5,12 +5,12 @@ Statistics and rules are Spark expressions, so judging a corpus is one scan with
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.columns import WORD, let, text_or_empty, words_of
+from rollbook.llm.columns import WORD, hash_of, let, placed_hashes, position_of, text_or_empty, words_of
 from rollbook.llm.corpus import labelled_sample
 from rollbook.llm.decision_list import Condition, Rule, first_match, learn_rules
 from rollbook.scaling.joins import shuffle_tasks
@@ -35,14 +35,14 @@ def text_counts(text: Column | str = "text") -> Column:
     """
     text = text_or_empty(text)
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, marks: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
-            "n_stops": F.regexp_count(text, F.lit("[.!?]")),
+            "n_symbols": F.regexp_count(marks, F.lit(SYMBOLS)),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+            "n_digits": F.regexp_count(marks, F.lit("[0-9]")),
+            "n_stops": F.regexp_count(marks, F.lit("[.!?]")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeats(words),
@@ -50,27 +50,33 @@ def text_counts(text: Column | str = "text") -> Column:
         return F.struct(*(value.cast("bigint").alias(name) for name, value in named.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words_of(text), lambda words: let(worded_lines, lambda lines: counts(words, lines)))
+    # Few characters are left without the small letters and spaces, and counting in those is quick.
+    parts = F.struct(words_of(text), worded_lines, F.regexp_replace(text, "[a-z ]+", ""))
+    return let(parts, lambda bound: counts(bound["col1"], bound["col2"], bound["col3"]))
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Sorting puts equal runs side by side. The runs cut short by the end of the text equal no other."""
+    """Sorting puts equal runs side by side. Hashes are sorted first, and then the few runs whose hash recurs."""
 
-    def run_at(word: Column, start: Column) -> Column:
-        run = F.concat_ws(" ", word, *(F.get(words, start + step) for step in range(1, REPEAT_WINDOW)))
-        return F.struct(run.alias("run"), start.alias("start"))
+    def recurring(values: Column, key: Callable[[Column], Column]) -> Column:
+        def with_twins(ordered: Column) -> Column:
+            def has_twin(own: Column, place: Column) -> Column:
+                return (key(own) == key(F.get(ordered, place - 1))) | (key(own) == key(F.get(ordered, place + 1)))
 
-    def repeated(runs: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return (own["run"] == F.get(runs, place - 1)["run"]) | (own["run"] == F.get(runs, place + 1)["run"])
+            return F.filter(ordered, has_twin)
 
-        return F.sort_array(F.filter(runs, has_twin)["start"])
+        return let(F.sort_array(values), with_twins)
+
+    def spelled_out(placed: Column) -> Column:
+        start = position_of(placed)
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("run"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         news = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
-    return let(let(F.sort_array(F.transform(words, run_at)), repeated), covered)
+    suspects = F.transform(recurring(placed_hashes(words, REPEAT_WINDOW), hash_of), spelled_out)
+    return let(F.sort_array(recurring(suspects, lambda each: each["run"])["start"]), covered)
 
 
 def statistics_of(counts: Column) -> Column:
