@@ -40,7 +40,7 @@ def routed_learners(spark: SparkSession, source: Source) -> DataFrame:
 
 def stored_records(spark: SparkSession, source: Source) -> DataFrame:
     """The records of all files in the course folders, stacked by column name."""
-    return folder_rows(Records.open(spark, source)).drop("headings", "delivery", "is_record")
+    return folder_rows(Records.open(spark, source)).drop("headings", "delivery", "is_record", "further_cells")
 
 
 def distinct_progress(spark: SparkSession, source: Source) -> DataFrame:
