@@ -32,6 +32,8 @@ from rollbook.storage import materialize
 CELL_RADIUS = 0.6
 # A split must leave at most this share of a region's comparisons.
 MAX_WORK_LEFT = 0.8
+# A split between tasks may send each set to at most this many cells on average.
+MAX_COPIES = 2.5
 
 _ROUNDING = 1e-9
 
@@ -80,8 +82,9 @@ def task_regions(members: DataFrame, similarity: Fraction, limits: RegionLimits)
 
         placed = materialize(_place(members, large, similarity, limits))
         cells = _sizes(placed, "region", "cell").where("homes > 0 AND sets > 1")
-        work_left = cells.groupBy("region").agg(F.sum(_work()).alias("work_left"))
-        stuck = materialize(large.join(work_left, "region").where(F.col("work_left") > MAX_WORK_LEFT * _work()))
+        outcomes = cells.groupBy("region").agg(F.sum(_work()).alias("work_left"), F.sum("sets").alias("copies"))
+        no_gain = (F.col("work_left") > MAX_WORK_LEFT * _work()) | (F.col("copies") > MAX_COPIES * F.col("sets"))
+        stuck = materialize(large.join(outcomes, "region").where(no_gain))
         finished.append(_tiles(members, stuck, limits))
 
         if (new_regions := materialize(cells.join(stuck, "region", "left_anti"))).isEmpty():
@@ -97,14 +100,14 @@ def links_in(
     """The links that a region answers for: a row, the rows of its partners, and their similarities to it."""
     sets = sets_in(region["shingles"])
     ids, sides, home = (region[name].to_numpy() for name in ("set_id", "side", "home"))
-    random = np.random.default_rng(0)
+    random, reach = np.random.default_rng(0), float(1 - similarity)
     pending = [(np.arange(len(sets)), home)]
     while pending:
         rows, home = pending.pop()
         index = SetIndex([sets[row] for row in rows])
         if len(rows) > limits.leaf_sets and home.any():
             pivots = random.permutation(np.flatnonzero(home))[: limits.pivots]
-            own, entered = cells_of(_pivot_distances(index, pivots), home, float(1 - similarity))
+            own, entered = cells_of(_pivot_distances(index, pivots, reach), home, reach)
             cells = [(rows[entered[:, cell]], own[entered[:, cell]] == cell) for cell in np.unique(own[home])]
             if sum(len(cell) * at_home.sum() for cell, at_home in cells) <= MAX_WORK_LEFT * len(rows) * home.sum():
                 pending += cells
@@ -117,8 +120,13 @@ def links_in(
                 yield row, rows[linked], common[linked] / union[linked]
 
 
-def _pivot_distances(index: SetIndex, pivots: Sequence[int]) -> np.ndarray:
-    return np.column_stack([index.distances(pivot) for pivot in pivots])
+def _pivot_distances(index: SetIndex, drawn: Sequence[int], reach: float) -> np.ndarray:
+    """A column per pivot. One within the window of an earlier pivot is passed over, as they would share all sets."""
+    columns: list[np.ndarray] = []
+    for pivot in drawn:
+        if all(column[pivot] > 2 * reach for column in columns):
+            columns.append(index.distances(pivot))
+    return np.column_stack(columns)
 
 
 def _sizes(members: DataFrame, *keys: str) -> DataFrame:
@@ -158,7 +166,7 @@ def _place(members: DataFrame, large: DataFrame, similarity: Fraction, limits: R
 
 def _place_slice(reach: float, members: pa.Table, pivots: pa.Table) -> pa.Table:
     index = SetIndex(sets_in(pivots.sort_by("pivot")["shingles"]) + sets_in(members["shingles"]))
-    distances = _pivot_distances(index, range(len(pivots)))[len(pivots) :]
+    distances = _pivot_distances(index, range(len(pivots)), reach)[len(pivots) :]
     own, entered = cells_of(distances, members["home"].to_numpy(), reach)
     rows, cells = np.nonzero(entered)
     return pa.table(
