@@ -14,6 +14,7 @@ from rollbook.llm.batches import map_batches, map_groups, map_texts, readable, v
 from rollbook.llm.extraction.dom import Node, parse_page
 from rollbook.llm.extraction.features import EDGE_KINDS, PRIOR_LOG_ODDS, Page
 from rollbook.llm.extraction.tree_model import UNLABELLED, Forest, TreeModel
+from rollbook.scaling.joins import shuffle_tasks
 
 MAX_LABELLED_PAGES = 1_200
 PAGES_PER_SHARD = 200
@@ -54,7 +55,7 @@ def fit_content_model(
     model learns to find the content of pages that have none. Tasks fit shards of the sample, and their parameters
     are averaged (Mann and others, 2009). Without a labelled page the result is the prior.
     """
-    digest = F.xxhash64("html").alias("digest")
+    digest, n_shards = F.xxhash64("html").alias("digest"), -(-max_pages // PAGES_PER_SHARD)
     given = F.col(labels) if labels else F.array().cast("array<boolean>")
     candidates = pages.select(digest, "html", given.alias("labels")).dropna()
     chosen = candidates.select("digest").distinct().orderBy("digest").limit(max_pages)
@@ -63,10 +64,11 @@ def fit_content_model(
         .groupBy("digest")
         .agg(F.min(F.struct("html", "labels")).alias("page"))
         .select(
-            F.pmod("digest", F.lit(-(-max_pages // PAGES_PER_SHARD))).alias("shard"),
+            F.pmod("digest", F.lit(n_shards)).alias("shard"),
             readable("page.html").alias("html"),
             (F.col("page.labels") if labels else landmark_labels("page.html")).alias("labels"),
         )
+        .repartition(shuffle_tasks(pages), "shard")
     )
     fits = map_groups(sample, "shard", partial(_fit_shard, prior), "pages bigint, parameters array<double>")
     if not (shards := sorted(shard for shard in fits.collect() if shard.pages)):
