@@ -19,6 +19,7 @@ from rollbook.llm.batches import map_texts, readable
 from rollbook.llm.columns import join_stored, text_or_empty
 from rollbook.llm.markup import START, attributes, events
 from rollbook.scaling.components import connected_components
+from rollbook.scaling.joins import splittable_join
 from rollbook.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -76,12 +77,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     groups = connected_components(edges.where("source <> target").distinct()).toDF("address", "group")
 
     def with_group(rows: DataFrame) -> DataFrame:
-        return join_stored(rows, groups, ["address"], "left").withColumn("group", F.coalesce("group", "address"))
+        return splittable_join(rows, groups, ["address"], "left").withColumn("group", F.coalesce("group", "address"))
 
     strongest = F.max(F.struct("own.allows", "own.rule")).alias("inherited")
     decided = materialize(with_group(ruled).groupBy("group").agg(strongest))
-    judged = join_stored(with_group(pages), ruled, ["host", "path", "address"], "left")
-    return join_stored(judged, decided, ["group"], "left").select(
+    judged = splittable_join(with_group(pages), ruled, ["host", "path", "address"], "left")
+    return splittable_join(judged, decided, ["group"], "left").select(
         "page_id",
         "host",
         "path",
