@@ -186,7 +186,7 @@ def _tiles(members: DataFrame, regions: DataFrame, limits: RegionLimits) -> Data
     Small blocks cost copies, so they are no smaller than memory demands or than gives every task a few tiles.
     """
     enough_tiles = F.lit(math.ceil(math.sqrt(4 * shuffle_tasks(members))))
-    for_speed = F.least(2 * F.col("sets") / limits.task_sets, enough_tiles)
+    for_speed = F.least(4 * F.col("sets") / limits.task_sets, enough_tiles)
     blocks = F.ceil(F.greatest(2 * F.col("total") / limits.task_shingles, for_speed))
     own, other = _one_of(F.col("blocks"), "block"), F.col("other")
     return (
