@@ -62,3 +62,15 @@ class _WithCode:
 def values_of(column: pa.Array) -> Iterator[Any]:
     """A column's values, turned into Python objects one at a time."""
     return (value.as_py() for value in column)
+
+
+def in_groups[T](items: Iterable[T], size_of: Callable[[T], int], least_size: int) -> Iterator[list[T]]:
+    """Consecutive items, just enough at a time to reach a total size at which array operations pay off."""
+    held, size = [], 0
+    for item in items:
+        held.append(item)
+        if (size := size + size_of(item)) >= least_size:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import map_batches, map_groups, map_texts, readable, values_of
+from rollbook.llm.batches import in_groups, map_batches, map_groups, map_texts, readable, values_of
 from rollbook.llm.extraction.dom import Node, parse_page
 from rollbook.llm.extraction.features import EDGE_KINDS, PRIOR_LOG_ODDS, Page
 from rollbook.llm.extraction.tree_model import UNLABELLED, Forest, TreeModel
@@ -106,19 +106,9 @@ def _fit_shard(prior: TreeModel, shard: pa.Table) -> pa.Table:
 
 
 def _extract(model: TreeModel, sources: Iterable[str]) -> Iterator[tuple[str, list[float]]]:
-    for pages in _in_passes(Page(*parse_page(source)) for source in sources):
+    parsed = (Page(*parse_page(source)) for source in sources)
+    for pages in in_groups(parsed, lambda page: len(page.nodes), _NODES_PER_PASS):
         marginals, _ = model.marginals(Forest.of([page.tree() for page in pages]))
         for page, own in zip(pages, np.split(marginals, np.cumsum([len(page.nodes) for page in pages]))):
             leaves = _leaves(page.nodes)
             yield " ".join(page.nodes[place].text for place in leaves if own[place] > 0.5), own[leaves].tolist()
-
-
-def _in_passes(pages: Iterable[Page]) -> Iterator[list[Page]]:
-    held, nodes = [], 0
-    for page in pages:
-        held.append(page)
-        if (nodes := nodes + len(page.nodes)) >= _NODES_PER_PASS:
-            yield held
-            held, nodes = [], 0
-    if held:
-        yield held

@@ -14,9 +14,10 @@ an n-gram follows, which copies of a text do not raise.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import map_texts
+from rollbook.llm.batches import in_groups, map_texts
 from rollbook.scaling.joins import shuffle_tasks
 from rollbook.storage import materialize
 
@@ -33,6 +34,7 @@ POSSIBLE_PIECES = 2**24
 
 _WORD = re.compile(r"\w+")
 _PIECE = re.compile(r" ?[^ ]{1,4}")
+_PIECES_PER_STEP = 50_000
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 
 
@@ -89,18 +91,23 @@ class ClassModels:
 
     levels: Sequence[tuple[int, _Weights, _Weights]]
 
-    def log_likelihoods(self, text: str) -> tuple[int, float, float]:
-        """A text's number of pieces and its mean log-likelihood per piece in class 0 and class 1; zeros if empty."""
+    def log_likelihoods(self, texts: Iterable[str]) -> Iterator[tuple[int, float, float]]:
+        """Each text's number of pieces and its mean log-likelihood per piece in class 0 and 1; zeros if empty."""
         padding = self.levels[-1][0] - 1
-        ids = _piece_ids(text, padding)
+        for some in in_groups((_piece_ids(text, padding) for text in texts), len, _PIECES_PER_STEP):
+            logs = self._log_probabilities(np.concatenate(some), padding)
+            for ids, end in zip(some, accumulate(map(len, some))):
+                own = logs[end - len(ids) : end - padding]
+                yield len(own), *(float(own[:, label].sum()) / max(len(own), 1) for label in CLASSES)
+
+    def _log_probabilities(self, ids: np.ndarray, padding: int) -> np.ndarray:
+        """A row for each piece after the first ``padding`` ones."""
         rows = len(ids) - padding
-        if not rows:
-            return 0, 0.0, 0.0
         columns = [ids[shift : shift + rows] for shift in range(padding + 1)]
         probability = 1 / POSSIBLE_PIECES
         for order, own, spare in self.levels:
             probability = own.of(columns[-order:], rows) + spare.of(columns[-order:-1], rows) * probability
-        return rows, *np.log(probability).mean(axis=0).tolist()
+        return np.log(probability)
 
 
 def fit_class_models(sample: DataFrame, smoothing: Smoothing, max_ngrams: int) -> ClassModels | None:
