@@ -58,11 +58,12 @@ def report_rows(
     modules: DataFrame,
     credentials: DataFrame,
     rules: Rules = DEFAULT_RULES,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """The nested report: a row per distinct progress row, group, combination of answers and credential."""
     learners = grouped_progress.select(LEARNER).distinct()
     report = attach_attendance(attach_credentials(distinct_rows(grouped_progress), credentials), attendees)
-    return attach_answers(report, join_modules(submissions, learners, modules, rules), rules)
+    return attach_answers(report, join_modules(submissions, learners, modules, rules, heavy), rules)
 
 
 def distinct_rows(grouped_progress: DataFrame) -> DataFrame:
@@ -97,21 +98,21 @@ def join_modules(
     learners: DataFrame,
     modules: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    max_task_rows: int = MAX_TASK_ROWS,
+    heavy: DataFrame | None = None,
 ) -> Combinations:
     """Put these distinct learners' latest submissions side by side, in one row per choice of one from each module.
 
     Copies that are alike in every cell count once. The column ``submissions`` maps a tab to its cells, which are
     a blank, the time and the answers. One aggregation replaces a join per module.
 
-    Answers are most of a report's bytes, and are shuffled once, by learner. A learner is heavy if their submissions,
-    or the entries that their ties multiply into, exceed ``max_task_rows``. Every step for them spreads over all tasks.
+    Answers are most of a report's bytes, and are shuffled once, by learner. Every step for the
+    ``heavy_learners``, who may have been found beforehand, spreads over all tasks instead.
     """
 
     def of_light(rows: DataFrame) -> DataFrame:
         return _side_by_side(_into_combinations(_described(_latest_by_learner(rows, learners, rules), modules, rules)))
 
-    heavy = _heavy_learners(submissions, rules, max_task_rows)
+    heavy = heavy_learners(submissions, rules) if heavy is None else heavy
     if heavy.isEmpty():
         return Combinations(of_light(submissions))
     light = of_light(submissions.join(heavy, LEARNER, "left_anti"))
@@ -120,7 +121,7 @@ def join_modules(
 
     latest = reported_submissions(submissions.join(heavy, LEARNER), rules)
     latest = latest.withColumn("learner_hash", F.xxhash64(*LEARNER))
-    spread = _into_spread_combinations(_described(latest, modules, rules, "row_id"), max_task_rows)
+    spread = _into_spread_combinations(_described(latest, modules, rules, "row_id"), MAX_TASK_ROWS)
     return Combinations(light, _side_by_side(spread), heavy)
 
 
@@ -138,13 +139,16 @@ def attach_answers(report: DataFrame, answers: Combinations, rules: Rules = DEFA
     return joined.withColumn("eligibility", eligibility).drop("eligible")
 
 
-def sort_report(lines: DataFrame) -> DataFrame:
-    """Order each course's CSV lines by email. The hash of the ``line`` only makes a rerun give the same order."""
-    return lines.orderBy("course", "email", "group_name", F.xxhash64("line"))
+def sort_report(report: DataFrame) -> DataFrame:
+    """Order each course's rows by email. The hash of the ``cells`` only makes a rerun give the same order."""
+    return report.orderBy("course", "email", "group_name", F.xxhash64("cells"))
 
 
-def _heavy_learners(submissions: DataFrame, rules: Rules, max_task_rows: int) -> DataFrame:
-    """Found without reading any answers, so copies count as ties here."""
+def heavy_learners(submissions: DataFrame, rules: Rules, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+    """The learners whose submissions, or the entries that their ties multiply into, exceed ``max_task_rows``.
+
+    No answers are read, so copies count as ties here.
+    """
     return lookup(
         submissions.groupBy(*LEARNER_MODULE, recency(rules).alias("recency"))
         .count()

@@ -62,7 +62,7 @@ def write_csv_snapshots(lines: DataFrame, headers: Mapping[str, str], root: str)
     )
     spark = lines.sparkSession
     folders = local_frame(spark, [(course_folder(qualified(spark, root), name),) for name in headers], "folder string")
-    folders.foreach(lambda row: _name_as_csv(row.folder))
+    folders.mapInArrow(_name_as_csv, folders.schema).write.save(format="noop", mode="append")
 
 
 def _with_headers(headers: Mapping[str, str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,12 +72,14 @@ def _with_headers(headers: Mapping[str, str], batches: Iterable[pa.RecordBatch])
         yield from (run.drop_null().cast(header.schema) for run in runs)
 
 
-def _name_as_csv(folder: str) -> None:
+def _name_as_csv(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text writer has no option for the ending of its files."""
-    file_system, path = open_store(folder)
-    for part in file_system.get_file_info(fs.FileSelector(path)):
-        if ".txt" in part.base_name:
-            file_system.move(part.path, f"{path}/{part.base_name.replace('.txt', '.csv')}")
+    for batch in batches:
+        for file_system, path in map(open_store, batch["folder"].to_pylist()):
+            for part in file_system.get_file_info(fs.FileSelector(path)):
+                if ".txt" in part.base_name:
+                    file_system.move(part.path, f"{path}/{part.base_name.replace('.txt', '.csv')}")
+        yield batch
 
 
 def read_csv_snapshot(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:

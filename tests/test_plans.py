@@ -9,7 +9,7 @@ import pytest
 from rollbook import Records, Rules, Tables
 from rollbook.jobs import JOBS
 from rollbook.operators import LEARNER
-from rollbook.operators.report import SUMMARY_COLUMNS, join_modules, report_rows
+from rollbook.operators.report import SUMMARY_COLUMNS, heavy_learners, join_modules, report_rows
 from rollbook.session import session_settings
 from rollbook.storage import materialize
 from tests.programme import ADA, DEMO, submission
@@ -43,7 +43,8 @@ def test_answers_are_shuffled_once_on_their_way_into_one_row_per_learner(spark,
 def test_heavy_and_light_learners_get_the_same_combinations(spark, request, tables, max_task_rows, keep_ties):
     records = Records(Tables(spark, str(request.getfixturevalue(tables))), Rules(keep_ties=keep_ties))
     inputs = records.submissions, materialize(records.grouped_learners), records.modules, records.rules
-    spread, plain = join_modules(*inputs, max_task_rows), join_modules(*inputs)
+    heavy = heavy_learners(records.submissions, records.rules, max_task_rows)
+    spread, plain = join_modules(*inputs, heavy), join_modules(*inputs)
     assert spread.heavy is not None and plain.heavy is None
     shown = ["* EXCEPT (submissions)", "to_json(array_sort(map_entries(submissions)))"]
     assert_same_rows(spread.rows().selectExpr(shown), rows_of(plain.rows().selectExpr(shown)))
