@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,19 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     return read_partitioned(spark, folder, frame.schema, partition_by)
 
 
+def stored_once(spark: SparkSession, parent: str, build: Callable[[], DataFrame]) -> str:
+    """The folder of a lasting Parquet table under ``parent``. It is built only if no earlier run has finished it.
+
+    Each attempt writes to a folder of its own and then commits it with a marker, so nothing is ever overwritten.
+    """
+    if finished := list_names(spark, f"{parent}/_commits"):
+        return f"{parent}/{finished[0]}"
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    build().write.parquet(f"{parent}/{attempt}")
+    create_marker(spark, f"{parent}/_commits/{attempt}")
+    return f"{parent}/{attempt}"
+
+
 @contextmanager
 def temporary_copy(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is read in the given session and removed at the end of the block."""
