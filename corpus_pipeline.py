@@ -6,6 +6,10 @@ and the benchmark lie. Further columns pass through, and no documents in give no
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from rollbook.llm.quality import fit_quality_rules, keep_good_documents
 from rollbook.llm.reports import standard_mix
 from rollbook.llm.secret_scan import MASK, mask_secrets
 from rollbook.llm.similarity.jaccard_join import jaccard_join
-from rollbook.storage import materialize
+from rollbook.session import build_session
+from rollbook.storage import materialize, stored_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for place, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if place else docs, sf_dir)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Like ``run``, but keep every stage's rows under ``output_dir``, and return the folder of each.
+
+    A run that was stopped goes on after its last finished stage. Another corpus therefore needs another folder.
+    """
+    docs, folders = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folders[name] = stored_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--corpus", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages; finished ones are not run again")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    for name, folder in run_into(spark, arguments.corpus, arguments.output).items():
+        print(f"{name:28}{spark.read.parquet(folder).count():>15,}  {folder}")
+
+
+if __name__ == "__main__":
+    main()
