@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from rollbook import storage
 from rollbook.llm import reports
 from rollbook.scaling.lookups import local_frame
 from rollbook.storage import materialize
 from tests.llm.support import prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, fail, rows_of
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, source string, n_chars bigint, row string, key string",
@@ -52,6 +53,24 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path
     assert [sum(row[2] == source for row in mixed) for source in ("a", None)] == [38, 21]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    texts = [" ".join(prose(doc_id % 5, 100)) for doc_id in range(8)]
+    rows = [(doc_id, text, "a", len(text), "r", "k") for doc_id, text in enumerate(texts)]
+    corpus, output = write_corpus(spark, tmp_path, documents=rows), str(tmp_path / "stages")
+    expected, commit = rows_of(corpus_pipeline.run(spark, corpus)), storage.create_marker
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(storage, "create_marker", lambda _, at: fail() if "/secret_scan/" in at else commit(spark, at))
+        corpus_pipeline.run_into(spark, corpus, output)
+
+    finished = [(name, fail) for name, _ in corpus_pipeline.STAGES[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + corpus_pipeline.STAGES[3:])
+    folders = corpus_pipeline.run_into(spark, corpus, output)
+    assert {row[0] for row in expected} == set(range(5))
+    assert_same_rows(spark.read.parquet(folders["source_mix"]), expected)
+    assert corpus_pipeline.run_into(spark, corpus, output) == folders
+
+
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory) -> str:
     return write_corpus(spark, tmp_path_factory.mktemp("empty"))
