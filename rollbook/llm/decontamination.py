@@ -14,7 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.columns import hash_of, join_stored, let, packed, placed_hashes, position_of, row_key, words_of
+from rollbook.llm.columns import (
+    hash_of,
+    join_few,
+    join_stored,
+    let,
+    packed,
+    placed_hashes,
+    position_of,
+    row_key,
+    words_of,
+)
 from rollbook.storage import materialize
 
 # Digits, ASCII letters and all characters beyond ASCII.
@@ -55,7 +65,9 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that ``benchmark_overlap`` does not call contaminated."""
-    contaminated = _hit_documents(documents, benchmark, overlap).where("contaminated").select("key")
+    # Under one id, a passage that many items share, such as their instructions, meets each occurrence only once.
+    unnamed = benchmark.select(F.lit("").alias("item_id"), "text")
+    contaminated = _hit_documents(documents, unnamed, overlap).where("contaminated").select("key")
     return join_stored(packed(documents, key=row_key()), contaminated, ["key"], "left_anti").select("row.*")
 
 
@@ -78,7 +90,7 @@ def _hit_documents(documents: DataFrame, benchmark: DataFrame, overlap: Overlap)
     anchors = materialize(passages.select("fingerprint", "offset", "length").distinct())
     start = F.col("position") - F.col("offset")
     extended = (
-        join_stored(_document_fingerprints(documents, schemes, overlap.passage_words), anchors, ["fingerprint"])
+        join_few(_document_fingerprints(documents, schemes, overlap.passage_words), anchors, ["fingerprint"])
         .where(start >= 0)
         .select(
             "key",
@@ -88,7 +100,7 @@ def _hit_documents(documents: DataFrame, benchmark: DataFrame, overlap: Overlap)
         )
     )
     return materialize(
-        join_stored(extended, passages.select("passage", "item"), ["passage"])
+        join_few(extended, passages.select("passage", "item"), ["passage"])
         .groupBy("key", "n_words")
         .agg(F.sort_array(F.collect_set("range")).alias("passages"), F.sort_array(F.collect_set("item")).alias("items"))
         .withColumn("n_hit", _words_in(F.col("passages")))

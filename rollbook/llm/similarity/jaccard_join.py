@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import map_groups, map_texts, readable
-from rollbook.llm.columns import join_stored, packed, row_key
+from rollbook.llm.columns import join_few, join_stored, packed, row_key
 from rollbook.llm.similarity.islands import islands_of, owner_key, sets_that_may_link
 from rollbook.llm.similarity.shingles import digest_of, shingle_set
 from rollbook.llm.similarity.voronoi import RegionLimits, links_in, task_regions
@@ -76,7 +76,7 @@ class JaccardJoin:
         kept = join_stored(rows, fates.select("key"), ["key"], "left_anti")
         if not (repeated := fates.where("stays").select("key")).isEmpty():
             least_row = F.min_by("row", F.to_json("row")).alias("row")
-            kept = kept.unionByName(join_stored(rows, repeated, ["key"]).groupBy("key").agg(least_row))
+            kept = kept.unionByName(join_few(rows, repeated, ["key"]).groupBy("key").agg(least_row))
         return kept.select("row.*")
 
     def _per_region(self, report: Callable, schema: str) -> DataFrame:
@@ -129,7 +129,7 @@ def jaccard_join(
     )
 
     hopeful = sets_that_may_link(texts, sets, shingle_words, similarity)
-    chosen = join_stored(texts, materialize(hopeful.select("first.key", "set_id", "copies", "n_shingles")), ["key"])
+    chosen = join_few(texts, materialize(hopeful.select("first.key", "set_id", "copies", "n_shingles")), ["key"])
     shingles = map_texts(lambda text: shingle_set(text, shingle_words), "array<bigint>", "text")
     points = materialize(chosen.dropDuplicates(["set_id"]).withColumn("shingles", shingles).drop("key", "text"))
 

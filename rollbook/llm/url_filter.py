@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import map_texts, readable
-from rollbook.llm.columns import join_stored, text_or_empty
+from rollbook.llm.columns import join_few, text_or_empty
 from rollbook.llm.markup import START, attributes, events
 from rollbook.scaling.components import connected_components
 from rollbook.scaling.joins import splittable_join
@@ -108,7 +108,7 @@ def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -1 - more) for more in range(most_labels))))
     rule = F.concat("domain", "rule_path")
     return (
-        join_stored(urls.withColumn("domain", F.explode(endings)), rules, ["domain"])
+        join_few(urls.withColumn("domain", F.explode(endings)), rules, ["domain"])
         .where(F.col("path").startswith(F.col("rule_path")))
         .groupBy("host", "path", "address")
         .agg(F.max(F.struct(F.length(rule).alias("length"), "allows", rule.alias("rule"))).alias("own"))

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rollbook.llm import columns
 from rollbook.llm.reports import near_copy_components
 from rollbook.llm.similarity import islands
 from rollbook.llm.similarity.jaccard_join import jaccard_join
@@ -86,7 +87,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
         assert any(name.count("/") > 1 for name in names) and any("#" in name for name in names)
 
 
-def test_one_row_of_each_group_stays_whatever_its_id(spark):
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(columns, "MAX_BROADCAST_ROWS", broadcast_rows)
     first, second, third = (" ".join(prose(seed, 100)) for seed in range(3))
     kept = [(1, first, "a"), (1, second, "b"), (None, third, "c"), *[(7, None, "d")] * 2, (8, "", "e")]
     dropped = [(1, first, "a"), (1, first, "z"), (None, first, "f"), (5, f"{second} more", "g"), (None, third, "c")]

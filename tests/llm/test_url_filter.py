@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from rollbook.llm import columns
 from rollbook.llm.reports import URL_RULES
 from rollbook.llm.url_filter import judge_urls
 from rollbook.scaling.lookups import local_frame
@@ -15,7 +18,9 @@ def canonical(target: str) -> str:
     return f"<head><LINK href='{target}' rel='Canonical'></head>"
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_the_longest_fitting_rule_decides(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(columns, "MAX_BROADCAST_ROWS", broadcast_rows)
     expected = {
         "https://A.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/1": ("example.net", "/EN/1", "net/", "block"),
