@@ -27,8 +27,10 @@ from rollbook.llm.columns import (
 )
 from rollbook.storage import materialize
 
-# Digits, ASCII letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are digits, ASCII letters and all characters beyond ASCII. Java looks up listed characters in one table,
+# but tests several ranges through a chain of calls, which is many times slower on an executor with many cores.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)

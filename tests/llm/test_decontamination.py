@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import columns
+from rollbook.llm import columns, decontamination
 from rollbook.llm.decontamination import Overlap, benchmark_overlap, drop_contaminated, winnow
 from rollbook.llm.reports import benchmark_contamination
 from rollbook.scaling.lookups import local_frame
@@ -59,6 +59,12 @@ def test_every_occurrence_is_found_and_no_other(spark, many_tasks, monkeypatch,
     )
 
 
+def test_words_end_at_the_ascii_characters_that_are_neither_letters_nor_digits(spark):
+    text = "x".join(map(chr, [*range(0x300), 0x2028, 0x1F642]))
+    found = values(documents(spark, [text]), columns.words_of("text", decontamination.WORD))
+    assert found == [re.findall("[0-9A-Za-z\x80-\U0010ffff]+", text)]
+
+
 def test_only_about_a_fifth_of_the_grams_are_looked_up(spark):
     minima = columns.let(columns.words_of("text"), lambda words: winnow(words, 5, 9))
     assert 900 < len(set(values(documents(spark, [" ".join(prose(1, 5_000))]), minima)[0])) < 1_100
