@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,31 +108,38 @@ def _parcels(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     owners = np.repeat(np.fromiter(sets, np.int64), [len(each) for each in sets.values()])[order]
     shingles, bucket = shingles.astype(np.uint32)[order], bucket[order]
-    starts = run_starts(bucket)
-    rows = []
-    for start, end in zip(starts, [*starts[1:], len(bucket)]):
-        runs = run_starts(owners[start:end])
-        rows.append(
-            {
-                "bucket": int(bucket[start]),
-                "owners": owners[start + runs].tobytes(),
-                "lengths": np.diff(runs, append=end - start).astype(np.uint32).tobytes(),
-                "shingles": shingles[start:end].tobytes(),
-            }
-        )
-    return pa.RecordBatch.from_pylist(rows)
+    starts, runs = run_starts(bucket), run_starts(bucket, owners)
+    first_runs = np.searchsorted(runs, starts)
+    return pa.record_batch(
+        {
+            "bucket": bucket[starts].astype(np.int64),
+            "owners": _cut_into_bytes(owners[runs], first_runs),
+            "lengths": _cut_into_bytes(np.diff(runs, append=len(owners)).astype(np.uint32), first_runs),
+            "shingles": _cut_into_bytes(shingles, starts),
+        }
+    )
+
+
+def _cut_into_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A large corpus has more buckets than a task has shingles, so no parcel may become a Python object."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _joined_bytes(parts: pa.Array, dtype: type) -> np.ndarray:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), pa.scalar(b"", parts.type))
+    return np.frombuffer(joined[0].as_buffer(), dtype)
 
 
 def _count_private_shingles(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Per set, the shingles of a bucket that it alone holds. Repeats are folded as they arrive, in any order."""
     shingles, owners, unfolded = [], [], 0
     for batch in batches:
-        for parcel in batch.to_pylist():
-            shingles.append(np.frombuffer(parcel["shingles"], np.uint32))
-            owners.append(np.frombuffer(parcel["owners"], np.int64).repeat(np.frombuffer(parcel["lengths"], np.uint32)))
-            if (unfolded := unfolded + len(shingles[-1])) > 1.5 * SHINGLES_IN_MEMORY:
-                shingles, owners = ([folded] for folded in _sole_owners(shingles, owners))
-                unfolded = 0
+        shingles.append(_joined_bytes(batch["shingles"], np.uint32))
+        owners.append(_joined_bytes(batch["owners"], np.int64).repeat(_joined_bytes(batch["lengths"], np.uint32)))
+        if (unfolded := unfolded + len(shingles[-1])) > 1.5 * SHINGLES_IN_MEMORY:
+            shingles, owners = ([folded] for folded in _sole_owners(shingles, owners))
+            unfolded = 0
     sole = _sole_owners(shingles, owners)[1]
     return np.unique(sole[sole != _SEVERAL_OWNERS], return_counts=True)
 

@@ -27,10 +27,12 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return shingles[run_starts(shingles)]
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """The positions at which a sorted array takes a new value."""
+def run_starts(ordered: np.ndarray, *beside: np.ndarray) -> np.ndarray:
+    """The positions at which a sorted array, or one beside it, takes a new value."""
     new = np.ones(len(ordered), bool)
     new[1:] = ordered[1:] != ordered[:-1]
+    for values in beside:
+        new[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(new)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -45,6 +46,18 @@ def test_the_recursion_finds_each_link_exactly_once(spans, least):
     assert sorted((row, other) for row, others, _ in found for other in others) == sorted(all_links(sets, least))
 
 
+@pytest.mark.parametrize("buckets", [1, 7, 300, 8_000_000])
+def test_private_shingles_are_counted_alike_in_any_number_of_buckets(buckets):
+    generator = np.random.default_rng(5)
+    pool = generator.integers(-(2**63), 2**63, 400)
+    sets = {owner: np.unique(generator.choice(pool, owner)) for owner in range(1, 40, 2)}
+    parcels, found = islands._parcels(sets, buckets), Counter()
+    for place in range(len(parcels)):
+        found.update(dict(zip(*islands._count_private_shingles([parcels.slice(place, 1)] * 2))))
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    assert found == Counter(owner for owner, own in sets.items() for shingle in own if holders[shingle] == 1)
+
+
 def test_only_sets_near_a_boundary_are_copied():
     distances = np.array([[0.1, 0.9], [0.3, 0.45], [0.55, 1.0], [1.0, 1.0]])
     own, entered = cells_of(distances, np.array([True, True, False, True]), reach=0.1)
