@@ -128,6 +128,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), rules)
 
 
+REPORTS = (
+    toxicity_scores,
+    quality_verdicts,
+    main_texts,
+    secret_findings,
+    source_mix,
+    masked_token_counts,
+    benchmark_contamination,
+    near_copy_components,
+    personal_data_findings,
+    url_verdicts,
+)
+
+
 def _findings_report(found: DataFrame, plain: Column, *kinds: str) -> DataFrame:
     return found.withColumn("plain", plain).select(
         "doc_id",

@@ -8,7 +8,8 @@ import pytest
 
 import corpus_pipeline
 from rollbook import storage
-from rollbook.llm import reports
+from rollbook.llm import __main__ as command_line
+from rollbook.llm.reports import REPORTS
 from rollbook.scaling.lookups import local_frame
 from rollbook.storage import materialize
 from tests.llm.support import prose
@@ -71,26 +72,19 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
     assert corpus_pipeline.run_into(spark, corpus, output) == folders
 
 
+def test_the_command_line_saves_a_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    # The password is made up.
+    corpus = write_corpus(spark, tmp_path, documents=[(1, "password=hunter22", "a", 17, "r", "k")])
+    command_line.main(["secret_findings", "--corpus", corpus, "--output", f"{tmp_path}/found"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/found").select("doc_id", "spans")) == [(1, "assign:0:17")]
+
+
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory) -> str:
     return write_corpus(spark, tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        reports.toxicity_scores,
-        reports.quality_verdicts,
-        reports.main_texts,
-        reports.secret_findings,
-        reports.source_mix,
-        reports.masked_token_counts,
-        reports.benchmark_contamination,
-        reports.near_copy_components,
-        reports.personal_data_findings,
-        reports.url_verdicts,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("job", [*REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty, job):
     assert rows_of(job(spark, empty)) == []
