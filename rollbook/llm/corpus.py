@@ -13,6 +13,7 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
     "labels": ("doc_id",),
     "benchmark": ("item_id", "text"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table in a corpus folder, as a report with one row per document or page."""
+"""Each operator applied to a whole table in a corpus folder, as a report."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import personal_data
+from rollbook.llm.conversations.repair import repair_conversations
 from rollbook.llm.corpus import read_table
 from rollbook.llm.decontamination import benchmark_overlap
 from rollbook.llm.extraction.main_text import extract_main_text, fit_content_model
+from rollbook.llm.filter_audit import audit_filters, document_traits
 from rollbook.llm.mixing import Mix, cycled_weights, mix_sources
 from rollbook.llm.quality import fit_quality_rules, judge_quality
 from rollbook.llm.secret_scan import find_secrets
 from rollbook.llm.similarity.jaccard_join import jaccard_join
 from rollbook.llm.spans import count_of, listed
+from rollbook.llm.suffixes.repeats import find_repeats
 from rollbook.llm.token_counts import apply_edits, load_tokenizer, token_count, with_token_trees
 from rollbook.llm.toxicity import fit_toxicity_model
 from rollbook.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -128,6 +131,27 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), rules)
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, per source, what each of the five standard filters removes in every order of them."""
+    return audit_filters(document_traits(read_table(spark, folder, "documents")), read_table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure what every document loses if passages of 50 bytes that an earlier one holds are removed."""
+    return find_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the turns of all conversations after their cheapest repair."""
+    return repair_conversations(read_table(spark, folder, "conversations")).turns()
+
+
 REPORTS = (
     toxicity_scores,
     quality_verdicts,
@@ -139,6 +163,9 @@ REPORTS = (
     near_copy_components,
     personal_data_findings,
     url_verdicts,
+    filter_interactions,
+    repeated_passages,
+    repaired_conversations,
 )
 
 

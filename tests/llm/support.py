@@ -46,6 +46,6 @@ def values(frame: DataFrame, column) -> list:
 def stated(folder: Path, name: str) -> pa.Table:
     """What a SQL statement gives for the corpus in a folder."""
     connection = duckdb.connect()
-    for table in ("documents", "benchmark"):
+    for table in ("documents", "benchmark", "labels"):
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return connection.sql(statement(name)).to_arrow_table()
