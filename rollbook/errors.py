@@ -31,3 +31,7 @@ class SharedFolderError(RollbookError):
 
 class TooLargeError(RollbookError):
     """A list that shapes a plan, such as the columns of a report, is beyond its bound."""
+
+
+class ConcurrentImportError(RollbookError):
+    """Two imports changed the same part of a table at the same time. The later one has changed nothing."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -110,6 +111,72 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def create_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a small file that appears with all its text or not at all; false if there is one already."""
+    file_system, path = _locate(spark, location)
+    draft = _hadoop(spark).Path(path.getParent(), f".{uuid.uuid4().hex}")
+    try:
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        _rename(spark, file_system, draft, path, "NONE")
+        return True
+    except Py4JJavaError:
+        if file_system.exists(path):
+            return False
+        raise
+    finally:
+        file_system.delete(draft, False)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def stored_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns in the footer of a Parquet table's first file, read without a job; none without such a file."""
+    file_system, path = _locate(spark, table)
+    files = file_system.listFiles(path, False) if file_system.exists(path) else None
+    while files is not None and files.hasNext():
+        if not (status := files.next()).getPath().getName().startswith(("_", ".")):
+            parquet = spark._jvm.org.apache.parquet.hadoop
+            file = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                return [column.getName() for column in reader.getFileMetaData().getSchema().getFields()]
+    return []
+
+
+def can_concat(spark: SparkSession, location: str) -> bool:
+    """Whether the store joins files itself, as HDFS does by moving their blocks."""
+    file_system, path = _locate(spark, location)
+    return file_system.hasPathCapability(path, _hadoop(spark).CommonPathCapabilities.FS_CONCAT)
+
+
+def concat_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Let a store that ``can_concat`` join some files of one folder, and put the result in the target's place."""
+    file_system, path = _locate(spark, target)
+    sources = spark.sparkContext._gateway.new_array(_hadoop(spark).Path, len(parts))
+    for place, part in enumerate(parts):
+        sources[place] = _hadoop(spark).Path(part)
+    draft = sources[0].suffix(".joined")
+    file_system.create(draft, False).close()
+    file_system.concat(draft, sources)
+    file_system.mkdirs(path.getParent())
+    _rename(spark, file_system, draft, path, "OVERWRITE")
+
+
+def _rename(spark: SparkSession, file_system, source, target, option: str) -> None:
+    options = spark.sparkContext._gateway.new_array(_hadoop(spark).Options.Rename, 1)
+    options[0] = _hadoop(spark).Options.Rename.valueOf(option)
+    _hadoop(spark).FileUtil.rename(file_system, source, target, options)
+
+
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs
+
+
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _hadoop(spark).Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
