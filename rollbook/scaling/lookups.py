@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rollbook.errors import TooLargeError
-from rollbook.operators.columns import quoted
+from rollbook.operators.columns import quoted, union_by_name
 
 MAX_LOOKUP_ROWS = 100_000
 MAX_LOOKUP_BYTES = 32 * 2**20
@@ -29,16 +31,47 @@ def lookup(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     No more than ``MAX_LOOKUP_BYTES`` are ever fetched. A first try takes few rows, and of those only the ones
     within their share of the bytes. If that isn't the whole frame, it is measured before it is fetched.
     """
-    row = F.struct("*").cast(frame.schema.toNullable())
-    light = F.when(_row_bytes(frame) <= MAX_LOOKUP_BYTES // _FIRST_TRY_ROWS, row)
-    tried = frame.select(light).limit(min(max_rows, _FIRST_TRY_ROWS) + 1).toArrow().column(0)
-    if len(tried) <= min(max_rows, _FIRST_TRY_ROWS) and not tried.null_count:
-        rows = pa.table(tried.flatten(), frame.columns)
-    elif is_small(frame, max_rows, MAX_LOOKUP_BYTES):
-        rows = frame.toArrow()
-    else:
+    (rows,) = fetch_small([frame], min(max_rows, _FIRST_TRY_ROWS))
+    return _as_lookup(frame, rows, max_rows)
+
+
+def lookups(*frames: DataFrame) -> list[DataFrame]:
+    """The ``lookup`` of each frame, with one first try for all of them."""
+    return [_as_lookup(frame, rows, MAX_LOOKUP_ROWS) for frame, rows in zip(frames, fetch_small(frames))]
+
+
+def fetch_small(frames: Sequence[DataFrame], rows_each: int = _FIRST_TRY_ROWS) -> list[pa.Table | None]:
+    """The rows of several frames from one action; none for a frame that did not arrive whole.
+
+    At most ``rows_each`` rows per frame arrive in all, each within a first try's share of the bytes.
+    """
+
+    def tagged(place: int, frame: DataFrame) -> DataFrame:
+        row = F.struct("*").cast(frame.schema.toNullable())
+        light = F.when(_row_bytes(frame) <= MAX_LOOKUP_BYTES // _FIRST_TRY_ROWS, row)
+        return frame.select(F.lit(place).alias("frame"), light.alias(f"row_{place}"))
+
+    bound = rows_each * len(frames)
+    tried = union_by_name(starmap(tagged, enumerate(frames))).limit(bound + 1).toArrow()
+    rows = (tried[f"row_{at}"].filter(pc.equal(tried["frame"], at)).combine_chunks() for at in range(len(frames)))
+    return [
+        pa.table(own.flatten(), frame.columns) if len(tried) <= bound and not own.null_count else None
+        for frame, own in zip(frames, rows)
+    ]
+
+
+def in_one_task(*frames: DataFrame) -> list[DataFrame]:
+    """Frames that, where they prove small, are joined and grouped with each other without any shuffle or broadcast."""
+    return [
+        frame if rows is None else frame.sparkSession.createDataFrame(rows, frame.schema).coalesce(1).hint("merge")
+        for frame, rows in zip(frames, fetch_small(frames))
+    ]
+
+
+def _as_lookup(frame: DataFrame, rows: pa.Table | None, max_rows: int) -> DataFrame:
+    if rows is None and not is_small(frame, max_rows, MAX_LOOKUP_BYTES):
         return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    return F.broadcast(frame.sparkSession.createDataFrame(frame.toArrow() if rows is None else rows, frame.schema))
 
 
 def is_small(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, max_bytes: int = MAX_LOOKUP_BYTES) -> bool:
