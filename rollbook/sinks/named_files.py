@@ -5,18 +5,15 @@ Partners expect ``North Campus Progress Report.csv`` in a folder that also holds
 another on a single machine. Here each task streams its files to a staging folder and moves them into
 place, so a reader never sees half a file and a retried task simply writes the same bytes again.
 
-A file with more records than one task should sort is first written in range slices by many tasks. Its own
-task then only joins their bytes.
+A file with more records than one task should sort is first written in range slices by many tasks. A store that can
+join files, as HDFS can, then does so without moving a byte. On any other, one task per file joins their bytes.
 """
 
 from __future__ import annotations
 
-import posixpath
-import shutil
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -26,16 +23,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.columns import union_by_name
 from rollbook.scaling.joins import shuffle_tasks
 from rollbook.scaling.lookups import lookup
-from rollbook.storage import materialize, qualified, temporary_folder
-from rollbook.task_files import STAGING_FOLDER, open_store
+from rollbook.storage import can_concat, concat_files, materialize, qualified, temporary_folder
+from rollbook.task_files import STAGING_FOLDER, Folder
 
 MAX_TASK_ROWS = 100_000
 MAX_NAME_BYTES = 255
 
 _RECEIPTS_PER_BATCH = 1_000
-_COPY_BYTES = 2**23
+_AS_BYTES = "binary(line || '\\n') AS line"
 # What would leave a folder or cannot be stored, and the percent signs that would look like its encoded form.
 _UNSAFE_CHARACTER = rf"[\x00/\\]|\A(?=(?:\.\.?|{STAGING_FOLDER})\z).|%(?=00|2F|5C|2E|5F|25)"
 
@@ -68,40 +66,58 @@ def write_named_files(
     ``lines`` has a row per record: ``path``, ``line`` and the ``order`` columns. A receipt holds ``path``, the
     ``records`` that were written, and the number of ``slices`` that they were sorted in beforehand.
     """
-    spark = files.sparkSession
-    root, order = qualified(spark, root), [*order, "line"]
-    as_bytes = "binary(line || '\\n') AS line"
+    spark, tasks = files.sparkSession, shuffle_tasks(lines)
+    root, order = qualified(spark, root), ["path", "records", *order, "line"]
     large = lookup(files.where(F.col("records") > max_task_rows).select("path"))
-    rows = files.selectExpr("path", "header AS line", "-1 AS slice", "string(NULL) AS part", "0L AS records")
+    # The header counts as no record, and so comes first.
+    headers = files.selectExpr("path", "header AS line", "0L AS records")
+    rows = headers.unionByName(lines.withColumn("records", F.lit(1)), allowMissingColumns=True)
+    whole, joined = rows.selectExpr("*", "int(NULL) AS slice", "string(NULL) AS part"), []
 
     with temporary_folder(spark, f"{root}/{STAGING_FOLDER}") as parts_folder:
         if not large.isEmpty():
             # Chance spreads equal lines too. They are stored first, so that a retried task draws the same numbers.
             parts = materialize(
-                materialize(lines.join(large, "path"))
-                .repartitionByRange(shuffle_tasks(lines), "path", *order, F.rand(0))
-                .sortWithinPartitions("path", *order)
-                .selectExpr("path", as_bytes)
+                materialize(rows.join(large, "path"))
+                .repartitionByRange(tasks, *order, F.rand(0))
+                .sortWithinPartitions(order)
+                .selectExpr("path", _AS_BYTES, "records")
                 .mapInArrow(partial(_write_parts, parts_folder), "path string, part string, records bigint")
                 .withColumn("slice", F.spark_partition_id())
             )
-            lines = lines.join(large, "path", "left_anti").unionByName(parts, allowMissingColumns=True)
-        return materialize(
-            rows.unionByName(lines, allowMissingColumns=True)
-            .repartition(shuffle_tasks(lines), "path")
-            .sortWithinPartitions("path", F.asc_nulls_last("slice"), *order)
-            .selectExpr("path", as_bytes, "part", "coalesce(records, 1) AS records")
-            .mapInArrow(partial(_write_files, root), "path string, records bigint, slices bigint")
+            whole = whole.join(large, "path", "left_anti")
+            if can_concat(spark, root):
+                joined.append(_join_in_store(parts, parts_folder, root))
+            else:
+                whole = whole.unionByName(parts, allowMissingColumns=True)
+        written = materialize(
+            whole.repartition(tasks, "path")
+            .sortWithinPartitions("path", "slice", *order)
+            .selectExpr("path", _AS_BYTES, "part", "records")
+            .mapInArrow(partial(_write_files, root, parts_folder), "path string, records bigint, slices bigint")
         )
+    return union_by_name([written, *joined])
 
 
 def copy_named_files(copies: DataFrame, source_root: str, target_root: str) -> DataFrame:
-    """Copy the file of each receipt to its ``target_path``, and return the rows once all are copied."""
+    """Copy the file of each receipt to its ``target_path``, and return the rows once all are copied.
+
+    Within one store, the tasks only ask it for the copies. Between two, they stream the bytes.
+    """
     spark = copies.sparkSession
-    copy = partial(_copy_files, qualified(spark, source_root), qualified(spark, target_root))
+    copy = partial(copy_files, qualified(spark, source_root), qualified(spark, target_root))
     return materialize(copies.repartition(shuffle_tasks(copies), "target_path").mapInArrow(copy, copies.schema))
 
 
+def copy_files(source_root: str, target_root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What one task of ``copy_named_files`` does."""
+    source, target = Folder(source_root), Folder(target_root)
+    for batch in batches:
+        for path, target_path in zip(batch["path"].to_pylist(), batch["target_path"].to_pylist()):
+            target.copy_from(source, path, target_path)
+        yield batch
+
+
 def runs_by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
     """Each value of a key by which a task's rows are sorted, with the slices of the batches that have it."""
 
@@ -116,67 +132,41 @@ def runs_by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[s
     return ((value, map(itemgetter(1), own)) for value, own in groupby(runs(), itemgetter(0)))
 
 
-class _Folder:
-    """A task's access to the files under one root."""
-
-    def __init__(self, root: str):
-        self.file_system, self.root = open_store(root)
-
-    def create(self, location: str) -> pa.NativeFile:
-        self.file_system.create_dir(posixpath.dirname(location))
-        return self.file_system.open_output_stream(location, compression=None, buffer_size=2**16)
-
-    def copy_into(self, location: str, stream: pa.NativeFile) -> None:
-        with self.file_system.open_input_file(location) as original:
-            shutil.copyfileobj(original, stream, _COPY_BYTES)
-
-    @contextmanager
-    def replacing(self, path: str) -> Iterator[pa.NativeFile]:
-        target = f"{self.root}/{path}"
-        # HDFS refuses to move a file onto another, so there the target is written directly.
-        in_place = self.file_system.type_name == "hdfs"
-        draft = target if in_place else f"{self.root}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
-        with self.create(draft) as stream:
-            yield stream
-        if not in_place:
-            self.file_system.create_dir(posixpath.dirname(target))
-            self.file_system.move(draft, target)
+def _join_in_store(parts: DataFrame, parts_folder: str, root: str) -> DataFrame:
+    """Only the names of a file's parts reach the driver, at most one per task, and one file after another."""
+    files = parts.groupBy("path").agg(
+        F.sum("records").alias("records"), F.sort_array(F.collect_list(F.struct("slice", "part"))).alias("parts")
+    )
+    for path, names in files.select("path", "parts.part").toLocalIterator():
+        concat_files(parts.sparkSession, [f"{parts_folder}/{name}" for name in names], f"{root}/{path}")
+    return files.selectExpr("path", "records", "bigint(size(parts)) AS slices")
 
 
 def _write_parts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _Folder(root)
+    folder = Folder(root)
     for path, runs in runs_by_key(batches, "path"):
-        receipt = {"path": path, "part": f"{folder.root}/{uuid.uuid4().hex}", "records": 0}
-        with folder.create(receipt["part"]) as stream:
+        receipt = {"path": path, "part": uuid.uuid4().hex, "records": 0}
+        with folder.create(f"{folder.root}/{receipt['part']}") as stream:
             for run in runs:
                 stream.write(b"".join(run["line"].to_pylist()))
-                receipt["records"] += run.num_rows
+                receipt["records"] += run["records"].sum().as_py()
         yield pa.RecordBatch.from_pylist([receipt])
 
 
-def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _Folder(root)
-    receipts = (_write_file(folder, path, runs) for path, runs in runs_by_key(batches, "path"))
+def _write_files(root: str, parts_root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder, parts = Folder(root), Folder(parts_root)
+    receipts = (_write_file(folder, parts, path, runs) for path, runs in runs_by_key(batches, "path"))
     for some in batched(receipts, _RECEIPTS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _write_file(folder: _Folder, path: str, runs: Iterator[pa.RecordBatch]) -> dict:
+def _write_file(folder: Folder, parts: Folder, path: str, runs: Iterator[pa.RecordBatch]) -> dict:
     receipt = {"path": path, "records": 0, "slices": 0}
     with folder.replacing(path) as stream:
         for run in runs:
             stream.write(b"".join(run["line"].drop_null().to_pylist()))
             for part in run["part"].drop_null().to_pylist():
-                folder.copy_into(part, stream)
+                parts.stream_into(f"{parts.root}/{part}", stream)
                 receipt["slices"] += 1
             receipt["records"] += run["records"].sum().as_py()
     return receipt
-
-
-def _copy_files(source_root: str, target_root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    source, target = _Folder(source_root), _Folder(target_root)
-    for batch in batches:
-        for row in batch.to_pylist():
-            with target.replacing(row["target_path"]) as copy:
-                source.copy_into(f"{source.root}/{row['path']}", copy)
-        yield batch
