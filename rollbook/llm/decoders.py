@@ -1,7 +1,7 @@
 """Decoders that each take one layer of encoding off the parts of a text that have it.
 
 Decoded bytes are held as Latin-1 text, one character per byte, which keeps offsets exact and ASCII as it is.
-A decoder returns at most about ``room`` characters per layer.
+Layers are made one at a time, and hold only the words around their escapes, or one chunk of a compressed stream.
 """
 
 from __future__ import annotations
@@ -13,19 +13,26 @@ import lzma
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import zstandard
 
 from rollbook.llm.disguises import homoglyphs
 from rollbook.llm.offsets import Rewrite, View
 
-_PERCENT_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
+# A compressed stream is scanned in chunks, each of which repeats the end of the one before.
+CHUNK_BYTES = 2**22
+OVERLAP_BYTES = 2**20
+
+_PERCENT_ESCAPE = re.compile(r"%((?:25)*[0-9A-Fa-f]{2})")
 _FORM_SPACES = re.compile(r"(?<=%3[ADad])\++|(?<!\+)\++(?=%3[ADad])")
 _BACKSLASH_ESCAPE = re.compile(
     r"""\\(?:(x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\})|(["'/\\]))"""
 )
-_CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|lowbar|quot);")
+_CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp(?:;amp)*|apos|colon|equals|lowbar|quot);")
 _WIDE_TEXT = re.compile(r"(?:[ -~]\x00){8,}+")
+# The rest of a word and two more on its line. No secret has more than a name, a sign and a value.
+_NEIGHBOURS = re.compile(r"[^ \n]*+(?: ++[^ \n]*+){0,2}+")
 
 # The shortest secret has 12 bytes, which make 16 characters of base64 or 24 of hex.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}+)={0,2}")
@@ -39,36 +46,60 @@ _COMPRESSED = re.compile(
 )
 _MAX_WINDOW_BYTES = 2**27
 _DECOMPRESSORS = {
-    "deflate": lambda: zlib.decompressobj(zlib.MAX_WBITS | 32),
-    "bzip2": bz2.BZ2Decompressor,
-    "xz": lambda: lzma.LZMADecompressor(memlimit=_MAX_WINDOW_BYTES),
-    "zstd": lambda: zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES).decompressobj(),
+    "deflate": lambda _: zlib.decompressobj(zlib.MAX_WBITS | 32),
+    "bzip2": lambda _: bz2.BZ2Decompressor(),
+    "xz": lambda window: lzma.LZMADecompressor(memlimit=window),
+    "zstd": lambda window: zstandard.ZstdDecompressor(max_window_size=window).decompressobj(),
 }
+_LARGEST_WINDOW_BYTES = 2**31
 _STEP_BYTES = 64
 
 
-def percent_escapes(view: View, room: int) -> Iterator[View]:
-    """``%3D``, and the ``+`` that stands for a space beside such a sign."""
-    rewrites = [Rewrite(*match.span(), chr(int(match[1], 16))) for match in _PERCENT_ESCAPE.finditer(view.text)]
-    if rewrites:
-        rewrites += [Rewrite(*match.span(), " ") for match in _FORM_SPACES.finditer(view.text)]
-    return _rewritten_lines(view, sorted(rewrites))
+class Layer(NamedTuple):
+    """What a decoder has unwrapped, and how many ``times`` over.
+
+    One that is ``cut`` goes on in another layer. One that is ``unread`` stands for a stream that could not be read to
+    its end, and one that is ``unfinished`` for a long stream whose end lies beyond that of the text around it.
+    """
+
+    view: View
+    times: int = 1
+    cut: bool = False
+    unread: bool = False
+    unfinished: bool = False
+
+
+def percent_escapes(view: View) -> Iterator[Layer]:
+    """``%3D``, and the ``+`` that stands for a space beside such a sign.
+
+    ``%25253D`` is the same sign three times over. As many layers as all escapes of a window have come off at once.
+    """
+    escapes = (Rewrite(*match.span(), match[1]) for match in _PERCENT_ESCAPE.finditer(view.text))
+    for start, end, own in _windows(view.text, escapes):
+        digits = min(len(escape.text) for escape in own)
+        rewrites = [Rewrite(at, at + 1 + digits, chr(int(code[digits - 2 : digits], 16))) for at, _, code, _ in own]
+        rewrites += [Rewrite(*match.span(), " ") for match in _FORM_SPACES.finditer(view.text, start, end)]
+        yield Layer(_rewritten_window(view, start, end, sorted(rewrites)), digits // 2)
 
 
-def unicode_escapes(view: View, room: int) -> Iterator[View]:
+def unicode_escapes(view: View) -> Iterator[Layer]:
     """Backslash escapes, character references, lookalike and invisible characters, and UTF-16."""
     text = view.text
     escapes = (
         Rewrite(*match.span(), match[2] or chr(int(match[1][1:].strip("{}"), 16)))
         for match in _BACKSLASH_ESCAPE.finditer(text)
     )
-    references = (Rewrite(*match.span(), html.unescape(match[0])) for match in _CHARACTER_REFERENCE.finditer(text))
-    yield from _rewritten_lines(view, sorted([*escapes, *references, *homoglyphs(text)]))
-    if "\x00" in text:
-        yield from (view.excerpt(Rewrite(*match.span(), match[0][::2], (1, 2))) for match in _WIDE_TEXT.finditer(text))
+    references = (
+        Rewrite(*match.span(), "&" if match[0].startswith("&amp;") else html.unescape(match[0]))
+        for match in _CHARACTER_REFERENCE.finditer(text)
+    )
+    for window in _windows(text, sorted([*escapes, *references, *homoglyphs(text)])):
+        yield Layer(_rewritten_window(view, *window))
+    for match in _WIDE_TEXT.finditer(text) if "\x00" in text else ():
+        yield Layer(view.excerpt(Rewrite(*match.span(), match[0][::2], (1, 2))))
 
 
-def base64_and_hex(view: View, room: int) -> Iterator[View]:
+def base64_and_hex(view: View) -> Iterator[Layer]:
     """Runs of either base64 alphabet, wrapped or not, and of hex digits, if they hold text or a compressed stream.
 
     A run may begin with other letters, such as those of a path, so each alignment is tried.
@@ -85,21 +116,29 @@ def base64_and_hex(view: View, room: int) -> Iterator[View]:
             decoded.append(Rewrite(*digits.span(), content, (1, 2)))
         for each in decoded:
             if _LEGIBLE.search(each.text) or _COMPRESSED.search(each.text):
-                yield view.excerpt(each)
+                yield Layer(view.excerpt(each))
 
 
-def compressed_streams(view: View, room: int) -> Iterator[View]:
+def compressed_streams(view: View) -> Iterator[Layer]:
     """Each compressed stream, as far as it is sound. All that it holds maps back to the whole stream."""
     done = 0
     for match in () if view.parent is None else _COMPRESSED.finditer(view.text):
-        if match.start() >= done:
-            content, end = _decompress(match.lastgroup, view.text, match.start(), room)
-            if content:
-                done = end
-                yield view.excerpt(Rewrite(match.start(), end, content.decode("latin-1")))
+        if match.start() >= done and (stream := _Stream(match.lastgroup, view.text, match.start())).measure():
+            done, held = stream.end, bytearray()
+
+            def layer(content: bytes, **state: bool) -> Layer:
+                return Layer(view.excerpt(Rewrite(stream.start, done, content.decode("latin-1"))), **state)
 
+            for output in stream.outputs():
+                held += output
+                while len(held) > CHUNK_BYTES:
+                    yield layer(held[:CHUNK_BYTES], cut=True)
+                    del held[: CHUNK_BYTES - OVERLAP_BYTES]
+            is_long = 8 * (stream.end - stream.start) > OVERLAP_BYTES
+            yield layer(held or b" ", unread=stream.lacks_memory, unfinished=is_long and stream.ran_out)
 
-DECODERS: dict[str, Callable[[View, int], Iterator[View]]] = {
+
+DECODERS: dict[str, Callable[[View], Iterator[Layer]]] = {
     "url": percent_escapes,
     "unicode": unicode_escapes,
     "base64": base64_and_hex,
@@ -107,17 +146,28 @@ DECODERS: dict[str, Callable[[View, int], Iterator[View]]] = {
 }
 
 
-def _rewritten_lines(view: View, rewrites: Iterable[Rewrite]) -> Iterator[View]:
-    """Each line that has rewrites, as a layer of its own. No secret spans lines, so the others need no new scan."""
-    by_line: dict[tuple[int, int], list[Rewrite]] = {}
-    start = end = 0
+def _windows(text: str, rewrites: Iterable[Rewrite]) -> Iterator[tuple[int, int, list[Rewrite]]]:
+    """The ranges in which some rewrites could reveal a secret, each with its own. The rest needs no new scan."""
+    start = end = word_end = 0
+    own: list[Rewrite] = []
     for rewrite in rewrites:
         if rewrite.start >= end:
-            start = view.text.rfind("\n", 0, rewrite.start) + 1
-            end = view.text.find("\n", rewrite.start) + 1 or len(view.text)
-        by_line.setdefault((start, end), []).append(Rewrite(rewrite.start - start, rewrite.end - start, rewrite.text))
-    for (start, end), own in by_line.items():
-        yield view.excerpt(Rewrite(start, end, view.text[start:end], (1, 1))).rewritten(own)
+            first = rewrite.start - _NEIGHBOURS.match(text[end : rewrite.start][::-1]).end()
+            if first > end and own:
+                yield start, end, own
+            if first > end or not own:
+                start, own = first, []
+        if rewrite.end > word_end:
+            end = _NEIGHBOURS.match(text, rewrite.end).end()
+            word_end = text.find(" ", rewrite.end, end) % (end + 1)
+        own.append(rewrite)
+    if own:
+        yield start, end, own
+
+
+def _rewritten_window(view: View, start: int, end: int, rewrites: Iterable[Rewrite]) -> View:
+    window = view.excerpt(Rewrite(start, end, view.text[start:end], (1, 1)))
+    return window.rewritten(Rewrite(each.start - start, each.end - start, each.text) for each in rewrites)
 
 
 def _from_base64(run: str) -> str:
@@ -125,19 +175,55 @@ def _from_base64(run: str) -> str:
     return base64.urlsafe_b64decode(whole + "=" * (-len(whole) % 4)).decode("latin-1")
 
 
-def _decompress(kind: str, text: str, start: int, room: int, damaged_at: int | None = None) -> tuple[bytes, int]:
-    """The content and end of a stream. It is fed in small steps, so that a bomb is stopped just past ``room``.
-
-    A step that fails gives nothing, so a damaged stream is read again, taking that step byte by byte.
-    """
-    decompressor, content, place = _DECOMPRESSORS[kind](), bytearray(), start
-    while place < len(text) and len(content) <= room:
-        step = text[place : place + (_STEP_BYTES if damaged_at is None or place < damaged_at else 1)]
-        try:
-            content += decompressor.decompress(step.encode("latin-1", "replace"))
-        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-            return _decompress(kind, text, start, room, place) if damaged_at is None else (bytes(content), place + 1)
-        place += len(step)
-        if decompressor.eof:
-            return bytes(content[: room + 1]), place - len(decompressor.unused_data)
-    return bytes(content[: room + 1]), len(text)
+class _Stream:
+    """A compressed stream in a text. It is fed in small steps, so that no step unfolds into much."""
+
+    def __init__(self, kind: str, text: str, start: int):
+        self._kind, self._text, self._window, self._damaged_at = kind, text, _MAX_WINDOW_BYTES, len(text)
+        self.start = self.end = start
+        self.lacks_memory = self.ran_out = False
+
+    def measure(self) -> bool:
+        """Find the stream's ``end`` and how to read it, and say whether there is anything to scan or to report.
+
+        A step that fails gives nothing, so a damaged stream is read again, from that step on byte by byte. One that
+        declares too large a window is read again with it, as a window takes memory only as far as it is filled.
+        """
+        while True:
+            settings = self._window, self._damaged_at
+            size = sum(map(len, self.outputs()))
+            self._window = _LARGEST_WINDOW_BYTES if self.lacks_memory else self._window
+            if settings == (self._window, self._damaged_at):
+                return size > 0 or self.lacks_memory
+
+    def outputs(self) -> Iterator[bytes]:
+        decompressor, size = _DECOMPRESSORS[self._kind](self._window), 0
+        self.end, self.lacks_memory, self.ran_out = self.start, False, False
+        while self.end < len(self._text):
+            step = self._text[self.end : self.end + (_STEP_BYTES if self.end < self._damaged_at else 1)]
+            self.end += len(step)
+            try:
+                for output in _unfolded(decompressor, step.encode("latin-1", "replace")):
+                    size += len(output)
+                    yield output
+            except (zlib.error, OSError, MemoryError, lzma.LZMAError, zstandard.ZstdError) as error:
+                self.lacks_memory = "memory" in repr(error).lower()
+                if not self.lacks_memory:
+                    self._damaged_at = min(self._damaged_at, self.end - len(step))
+                    return
+            if self.lacks_memory or min(size, self._window) > _MAX_WINDOW_BYTES:
+                self.end, self.lacks_memory = len(self._text), True
+                return
+            if decompressor.eof:
+                self.end -= len(decompressor.unused_data)
+                return
+        self.ran_out = True
+
+
+def _unfolded(decompressor, step: bytes) -> Iterator[bytes]:
+    if not hasattr(decompressor, "needs_input"):
+        yield decompressor.decompress(step)
+        return
+    yield decompressor.decompress(step, OVERLAP_BYTES)
+    while not (decompressor.needs_input or decompressor.eof):
+        yield decompressor.decompress(b"", OVERLAP_BYTES)

@@ -2,13 +2,12 @@
 
 A worklist starts with the text. Each layer on it is scanned and handed to every decoder, and what these unwrap
 joins the list, until nothing new appears. Layers keep their offsets, so findings are reported at the characters
-of the document that encode them.
+of the document that encode them. The list is worked from its end, so it holds one layer per level of nesting.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,13 +17,11 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import map_texts
 from rollbook.llm.columns import packed
-from rollbook.llm.decoders import DECODERS
+from rollbook.llm.decoders import DECODERS, Layer
 from rollbook.llm.offsets import View
 from rollbook.llm.spans import masks
 
 MASK = "[SECRET]"
-MAX_DECODED_CHARS = 2**24
-MAX_DECODED_PER_CHAR = 16
 
 # The pattern of each kind, with the secret itself in its group, and the least length of that.
 _DETECTORS = {
@@ -49,16 +46,17 @@ class Secret(NamedTuple):
 def find_secrets(text: Column | str = "text") -> Column:
     """An array of ``Secret`` structs, ordered by start and then by kind as in ``KINDS``; empty for null.
 
-    Findings of one kind in one layer never overlap. Depth is not limited, but memory is: what would unfold a text
-    beyond ``MAX_DECODED_CHARS`` plus ``MAX_DECODED_PER_CHAR`` times its length, as a compression bomb does, is
-    reported whole with the kind ``unscanned``, so that it is masked and not trusted.
+    Plain findings of one kind never overlap, and an encoded one is left out if another of its kind covers it. Neither
+    depth nor length is limited, so the time follows the unpacked size. Only a compressed stream that cannot be read
+    in bounded memory gets the kind ``unscanned``, so that it is masked and not trusted: one that fills a window of
+    over 128 MiB, or a long one that straddles two chunks of another.
     """
     fields = "kind string, start bigint, end bigint, value_start bigint, layers array<string>"
     return map_texts(secrets_in, f"array<struct<{fields}>>", text)
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
-    """Replace the value of every finding by ``MASK``. Other texts, null too, stay as they are."""
+    """Replace the value of every finding by ``MASK``. Other texts, null too, and all other columns stay as they are."""
     masked = packed(documents, masked=map_texts(_masked_or_none, "string", "text"))
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
     return masked.select(row.alias("row")).select("row.*")
@@ -67,35 +65,48 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
 def secrets_in(text: str) -> list[Secret]:
     """What ``find_secrets`` gives for one text."""
     found: dict[tuple[int, int, int], Secret] = {}
-    for view, layers, complete in _layers(text):
-        for kind, start, end, value_start in _detect(view.text) if complete else [(UNSCANNED, 0, len(view.text), 0)]:
+    for view, layers, unread in _layers(text):
+        for kind, start, end, value_start in [*_detect(view.text), *[(UNSCANNED, 0, len(view.text), 0)] * unread]:
             secret = Secret(kind, *view.source_span(start, end), view.source_span(value_start, end)[0], layers)
-            found.setdefault((secret.start, KINDS.index(kind), secret.end), secret)
-    return [found[key] for key in sorted(found)]
+            key = secret.start, KINDS.index(kind), -secret.end
+            found[key] = min(found.get(key, secret), secret, key=lambda each: len(each.layers))
+
+    kept, farthest = [], {}
+    for secret in map(found.get, sorted(found)):
+        cover = farthest.get(secret.kind)
+        if cover is None or secret.end > cover.end:
+            farthest[secret.kind] = secret
+        elif secret.layers and secret.value_start >= cover.value_start:
+            continue
+        kept.append(secret)
+    return sorted(kept, key=lambda each: (each.start, KINDS.index(each.kind), each.end))
 
 
 def _layers(text: str) -> Iterator[tuple[View, tuple[str, ...], bool]]:
-    """Every layer, shallow ones first, and whether there was room for all of it.
+    """Every layer, with the encodings over it, and whether it stands for more than could be read.
 
     The same content from the same characters is visited once. That ends cycles, such as an archive that holds
-    itself, and merges the orders in which independent encodings can be taken off.
+    itself, merges the orders in which independent encodings can be taken off, and skips a bomb's equal chunks.
     """
-    room = MAX_DECODED_CHARS + MAX_DECODED_PER_CHAR * len(text)
-    worklist, seen = deque([(View(text), ())]), set()
-    while worklist:
-        view, layers = worklist.popleft()
-        yield view, layers, True
+
+    def unwrapped(outer: Layer, names: tuple[str, ...]) -> Iterator[tuple[Layer, tuple[str, ...]]]:
         for name, decoder in DECODERS.items():
-            for inner in decoder(view, room):
-                digest = xxhash.xxh3_128_digest(inner.text.encode("utf-8", "surrogatepass"))
-                if (identity := (digest, inner.source_span(0, len(inner.text)))) in seen:
-                    continue
-                seen.add(identity)
-                if len(inner.text) > room:
-                    yield inner, (*layers, name), False
-                else:
-                    room -= len(inner.text)
-                    worklist.append((inner, (*layers, name)))
+            for inner in decoder(outer.view):
+                unread = inner.unread or inner.unfinished and outer.cut
+                yield inner._replace(cut=inner.cut or outer.cut, unread=unread), names + (name,) * inner.times
+
+    yield (whole := View(text)), (), False
+    worklist, seen = [unwrapped(Layer(whole), ())], set()
+    while worklist:
+        layer, names = next(worklist[-1], (None, ()))
+        if layer is None:
+            worklist.pop()
+            continue
+        digest = xxhash.xxh3_128_digest(layer.view.text.encode("utf-8", "surrogatepass"))
+        if (identity := (digest, layer.view.source_span(0, len(layer.view.text)), layer.unread)) not in seen:
+            seen.add(identity)
+            yield layer.view, names, layer.unread
+            worklist.append(unwrapped(layer, names))
 
 
 def _detect(text: str) -> Iterator[tuple[str, int, int, int]]:

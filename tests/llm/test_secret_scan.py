@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import lzma
 import re
+import tracemalloc
 import zlib
 from functools import reduce
 from urllib.parse import quote, quote_plus
@@ -18,11 +19,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import decoders, secret_scan
-from rollbook.llm.offsets import Rewrite
+from rollbook.llm.offsets import Rewrite, View
 from rollbook.llm.reports import secret_findings
-from rollbook.llm.secret_scan import mask_secrets, secrets_in
+from rollbook.llm.secret_scan import KINDS, mask_secrets, secrets_in
 from rollbook.scaling.lookups import local_frame
-from tests.llm.support import ODD_TEXTS, documents
+from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 
 ACCESS_KEY = "AKIA" + "MADEUP23" * 2
@@ -88,18 +89,74 @@ def test_spans_are_the_characters_that_encode_the_secret():
 
 
 def test_a_layer_that_decodes_to_an_earlier_one_ends_the_search(monkeypatch):
-    def reverse(view, room):
-        yield view.excerpt(Rewrite(0, len(view.text), view.text[::-1]))
+    def reverse(view):
+        yield decoders.Layer(view.excerpt(Rewrite(0, len(view.text), view.text[::-1])))
 
     monkeypatch.setitem(decoders.DECODERS, "reversed", reverse)
     assert [each.layers for each in secrets_in(ACCESS_KEY[::-1])] == [("reversed",)]
 
 
 @pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, lzma.compress, zstandard.compress])
-def test_a_compression_bomb_is_reported_and_not_unfolded(monkeypatch, compress):
-    monkeypatch.setattr(secret_scan, "MAX_DECODED_CHARS", 10_000)
-    bomb = packed_by(compress)(" " * 3_000_000)
-    assert [each[:3] for each in secrets_in(bomb)] == [("unscanned", 0, len(bomb))]
+def test_a_secret_behind_much_filler_or_between_two_chunks_is_found_in_bounded_memory(compress):
+    filler = " " * (decoders.CHUNK_BYTES - 9)
+    bomb = packed_by(compress)(f"{filler}token=hunter22{filler * 15}{ACCESS_KEY}")
+    tracemalloc.start()
+    found = [each for each in secrets_in(f"Before {bomb} after") if each.kind != "hex"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [each[:3] for each in found] == [(kind, 7, 7 + len(bomb)) for kind in ("assign", "access")]
+    assert peak < 8 * decoders.CHUNK_BYTES
+
+
+def with_window(kind: str, content: bytes) -> str:
+    if kind == "xz":
+        return base64.b64encode(lzma.compress(content, preset=6)).decode()
+    parameters = zstandard.ZstdCompressionParameters(window_log=23)
+    stream = zstandard.ZstdCompressor(compression_params=parameters).compressobj()
+    return base64.b64encode(stream.compress(content) + stream.flush()).decode()
+
+
+@pytest.mark.parametrize("kind", ["xz", "zstd"])
+def test_a_stream_with_too_large_a_window_is_scanned_until_it_fills_it_and_then_reported(monkeypatch, kind):
+    monkeypatch.setattr(decoders, "_MAX_WINDOW_BYTES", 2**20)
+    assert [each.kind for each in secrets_in(with_window(kind, ACCESS_KEY.encode()))] == ["access"]
+    filled = with_window(kind, ACCESS_KEY.encode() + b" " * 2**22)
+    assert [each[:3] for each in secrets_in(f"a {filled} b")] == [(own, 2, 2 + len(filled)) for own in KINDS[1::2]]
+
+
+def test_a_long_stream_that_straddles_two_chunks_of_another_is_reported(monkeypatch):
+    monkeypatch.setattr(decoders, "CHUNK_BYTES", 4_000)
+    monkeypatch.setattr(decoders, "OVERLAP_BYTES", 1_000)
+    for filler, kinds in [("", ["access"]), (" ".join(prose(1, 3_000)), ["unscanned"])]:
+        nested = gzip.compress(b" " * 3_980 + gzip.compress(f"{filler} {ACCESS_KEY}".encode(), mtime=0), mtime=0)
+        assert [each.kind for each in secrets_in(base64.b64encode(nested).decode())] == kinds
+
+
+@pytest.mark.parametrize(
+    "sign",
+    [f"%{'25' * 200}3D", f"%{'25' * 4_000}3D", f"&{'amp;' * 4_000}#61;", f"%{'26#37;' * 100}3D"],
+    ids=["200 url", "4,000 url", "4,000 references", "200 in turn"],
+)
+def test_a_deep_secret_in_a_long_line_is_found_at_its_own_span_and_the_prose_survives(sign):
+    words = " ".join(prose(2, 90_000))
+    text = f"{words} secret{sign}hunter22 {words}"
+    found = secrets_in(text)
+    assert [each[:3] for each in found if each.layers] == [("assign", len(words) + 1, len(text) - len(words) - 1)]
+    masked = secret_scan._masked_or_none(text)
+    assert masked.startswith(f"{words} secret") and masked.endswith(f"[SECRET] {words}")
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["token", "%74oken", "=", "%3A", "%253A", " ", "  ", "%20", "x", "hunter22", "\n"])))
+def test_windows_reveal_what_decoding_the_whole_text_does(parts):
+    text, ends = "".join(parts) * 2, set()
+    view = View(text)
+    for _ in range(3):
+        matches = re.finditer(PLAIN_PATTERNS["assign"][0], view.text)
+        ends |= {view.source_span(*match.span())[1] for match in matches if len(match[2]) >= 6}
+        escapes = re.finditer("%(..)", view.text)
+        view = view.rewritten(Rewrite(*match.span(), chr(int(match[1], 16))) for match in escapes)
+    assert all(any(each.start < end <= each.end for each in secrets_in(text)) for end in ends)
 
 
 def test_damaged_encodings_are_read_as_far_as_they_go():
