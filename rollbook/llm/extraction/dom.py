@@ -35,13 +35,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass
 class Node:
-    """An element with the words of its class, id and role, or a run of text with how much of it is linked."""
+    """An element with the words of its class, id and role, or a run of text with how much of it is linked.
+
+    An ``anchor`` is an element that has an id but no class.
+    """
 
     parent: int
     tag: str
     names: frozenset[str] = frozenset()
     text: str = ""
     linked_share: float = 0.0
+    anchor: bool = False
 
 
 def parse_page(html: str) -> tuple[list[Node], str]:
@@ -83,7 +87,8 @@ class _TreeBuilder:
         shown &= not (tag in _UNSHOWN or "hidden" in given or _HIDING_STYLE.search(given.get("style", "")))
         if tag in _BLOCKS and shown:
             words = _NAME_WORD.findall(" ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")))
-            self.nodes.append(Node(node, tag, frozenset(map(str.lower, words))))
+            is_anchor = "id" in given and "class" not in given
+            self.nodes.append(Node(node, tag, frozenset(map(str.lower, words)), anchor=is_anchor))
             node = len(self.nodes) - 1
         self.depths[tag].append(len(self.open))
         self.open.append((tag, node, shown))

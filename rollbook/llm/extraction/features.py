@@ -1,10 +1,15 @@
-"""What the content model sees of a node: the landmarks around it, where the page's prose is, and its own text."""
+"""What the content model sees of a node: the landmarks and names around it, the page's prose, and its own text.
+
+No name decides anything. The same word marks furniture, describes a wrapper (``has-comments``) or is the anchor of a
+section (``related-work``), so these places are different features, and every word has a weight of its own.
+"""
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -16,7 +21,11 @@ PRIOR_LOG_ODDS = {
     "any_node": -1.5,
     "in_declared_article": 3.5,
     "beside_declared_article": -3.0,
-    "in_furniture": -12.0,
+    "in_furniture_tag": -10.0,
+    "in_box_named_furniture": -8.0,
+    "in_section_named_furniture": -2.0,
+    "in_topic_named_furniture": 0.0,
+    "in_wrapper_named_furniture": 0.0,
     "in_densest_element": 3.5,
     "in_element_named_content": 0.5,
     "linked_share": -4.0,
@@ -31,13 +40,13 @@ EDGE_KINDS = 3
 
 # Tags, and words in class names, ids and roles, by which pages mark what surrounds an article, or the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright dialog footer gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo recommended related search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+FURNITURE_NAMES = frozenset(
+    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr login masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
+    "respond responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
-_COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond responses".split())
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
@@ -45,35 +54,46 @@ _FLOWING = _PARAGRAPHS | frozenset("blockquote dd dl dt figcaption figure li ol
 _NOTICE = re.compile(r"©|\b(?:rights reserved|advertisement|cookies|copyright|newsletter|privacy policy|subscribe)\b")
 _MAX_NOTICE_CHARS = 300
 _HEADLINE_BONUS = 4
+_PLACES = ("box", "section", "topic", "wrapper")
 
 
 class Page:
     """The measures of a page's nodes. Without ``landmarks``, it is read as if no tag or name told their purpose."""
 
     def __init__(self, nodes: Sequence[Node], title: str, landmarks: bool = True) -> None:
-        self.nodes = nodes
+        self.nodes, self.landmarks = nodes, landmarks
         self.chars = self._summed(len(node.text) for node in nodes)
         self.prose = self._summed(len(node.text) * (1 - node.linked_share) for node in nodes)
-        self.furniture = self._inherited(self._furniture() if landmarks else [False] * len(nodes))
+        self.tagged = self._inherited(self._furniture_tags() if landmarks else [False] * len(nodes))
+        self.headline = self._headline(title)
+        self.wraps = self._wrappers()
+        places = [self._place_of_name(place) for place in range(len(nodes))]
+        self.inside = list(zip(*(self._inherited(own == each for own in places) for each in _PLACES)))
+        self.furniture = [tagged or boxed for tagged, (boxed, *_) in zip(self.tagged, self.inside)]
         self.named = self._inherited(landmarks and not node.names.isdisjoint(_CONTENT_NAMES) for node in nodes)
         self.declared = self._inherited(self._declared_articles() if landmarks else [False] * len(nodes))
-        self.headline = self._headline(title)
         densest = self._densest_element()
         self.dense = self._inherited(place == densest for place in range(len(nodes)))
 
-    def tree(self) -> Forest:
-        """The page as the input of the model."""
-        declares = any(self.declared)
-        features = [self._features(place, node, declares) for place, node in enumerate(self.nodes)]
+    def tree(self, vocabulary: Mapping[str, int]) -> Forest:
+        """The page as the input of a model with these numbered words. A node has those of the elements around it."""
+        declares, fixed = any(self.declared), len(PRIOR_LOG_ODDS)
+        features = np.zeros((len(self.nodes), fixed + len(vocabulary)), np.float32)
+        features[:, :fixed] = [self._features(place, node, declares) for place, node in enumerate(self.nodes)]
+        for place, size in enumerate(self._summed(1 for _ in self.nodes) if self.landmarks else ()):
+            if self.nodes[place].names and not self.wraps[place]:
+                for word in vocabulary.keys() & self.nodes[place].names:
+                    features[place : place + size, fixed + vocabulary[word]] = 1
         kinds = [2 if node.tag == TEXT else int(node.tag in _FLOWING) for node in self.nodes]
-        return Forest(np.array([node.parent for node in self.nodes]), np.array(kinds), np.array(features, np.float32))
+        return Forest(np.array([node.parent for node in self.nodes]), np.array(kinds), features)
 
     def _features(self, place: int, node: Node, declares: bool) -> tuple[float, ...]:
         return (
             1,
             self.declared[place],
             declares and not self.declared[place],
-            self.furniture[place],
+            self.tagged[place],
+            *self.inside[place],
             self.dense[place],
             self.named[place],
             1 - self.prose[place] / self.chars[place] if self.chars[place] else 0,
@@ -96,8 +116,8 @@ class Page:
             flags[place] = flags[place] or flags[self.nodes[place].parent]
         return flags
 
-    def _furniture(self) -> Iterable[bool]:
-        """Marked elements, except wrappers of the page's substance, such as a form or ``class="with-sidebar"``."""
+    def _furniture_tags(self) -> Iterable[bool]:
+        """The page's header and the elements with such a tag, except one around all, as a form may be."""
         mains = self._summed(node.tag == "main" for node in self.nodes)
         titles = self._summed(node.tag in ("h1", "article") for node in self.nodes)
         in_article = self._inherited(node.tag in ("article", "main") for node in self.nodes)
@@ -105,9 +125,51 @@ class Page:
             page_header = (node.tag == "header" or "header" in node.names) and not (
                 in_article[place] or node.names & _CONTENT_NAMES - {"main"}
             )
-            marked = page_header or node.tag in _FURNITURE_TAGS or not node.names.isdisjoint(_FURNITURE_NAMES)
             wraps_page = mains[place] or titles[place] and self.prose[place] > self.prose[0] / 2
-            yield marked and not wraps_page or not (mains[place] or node.names.isdisjoint(_COMMENT_NAMES))
+            yield (page_header or node.tag in _FURNITURE_TAGS) and not wraps_page
+
+    def _wrappers(self) -> list[bool]:
+        """The elements around ``main``, around the article that opens the page, or around its opening and much prose.
+
+        The opening is the headline and the first paragraph after it. Reader comments, however long, come later.
+        """
+        later = range(self.headline or 0, len(self.nodes))
+        paragraphs = (place for place in later if self.nodes[place].tag == "p" and not self.tagged[place])
+        opening = {self.headline, next((place for place in paragraphs if self.prose[place]), None)}
+        opens = self._summed(place in opening for place in range(len(self.nodes)))
+        articles = [place for place, node in enumerate(self.nodes) if node.tag == "article" and not self.tagged[place]]
+        leading = {place for place in articles if opens[place]} or articles[: self.headline is None]
+        declares = self._summed(node.tag == "main" or place in leading for place, node in enumerate(self.nodes))
+        much = self.prose[0] / 4
+        return [bool(own or first and prose > much) for own, first, prose in zip(declares, opens, self.prose)]
+
+    def _place_of_name(self, place: int) -> str | None:
+        """What an element with a name of furniture is. A section is marked as one, and its own paragraphs fill it.
+
+        A topic is a section whose id spells out its heading of several words.
+        """
+        node = self.nodes[place]
+        if not self.landmarks or node.names.isdisjoint(FURNITURE_NAMES):
+            return None
+        if self.wraps[place]:
+            return "wrapper"
+        headed = any(first.tag in HEADINGS for first in self.nodes[place : place + 2])
+        flows = self._flowing_prose[place] > self.chars[place] / 2
+        heading = next((first.text.lower() for first in self.nodes[place + 1 : place + 3] if first.text), "")
+        if flows and headed and node.anchor and len(node.names) > 1 and all(word in heading for word in node.names):
+            return "topic"
+        return "section" if flows and (headed or node.anchor or node.tag == "section") else "box"
+
+    @cached_property
+    def _flowing_prose(self) -> list[float]:
+        """The prose in each element's own paragraphs, lists, tables and subsections."""
+        held = [0.0] * len(self.nodes)
+        for place, node in reversed(list(enumerate(self.nodes))):
+            if node.tag in _FLOWING or node.tag == "table":
+                held[place] = self.prose[place]
+            if place and (node.tag in _FLOWING or node.tag in ("section", "table") or node.anchor):
+                held[node.parent] += held[place]
+        return held
 
     def _declared_articles(self) -> list[bool]:
         """The ``article`` elements that are no mere teasers beside a longer one, or else the ``main`` element."""
@@ -124,7 +186,7 @@ class Page:
         """The heading that repeats most of the page's title, or else the first ``h1``."""
         ranked = [
             (len(node.text) * (node.text in title), self.nodes[node.parent].tag == "h1", -node.parent)
-            for node, out in zip(self.nodes, self.furniture)
+            for node, out in zip(self.nodes, self.tagged)
             if node.text and not out and self.nodes[node.parent].tag in HEADINGS
         ]
         repeated, top_level, place = max(ranked, default=(0, False, 0))

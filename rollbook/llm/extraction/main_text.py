@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,16 +12,23 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import in_groups, map_batches, map_groups, map_texts, readable, values_of
 from rollbook.llm.extraction.dom import Node, parse_page
-from rollbook.llm.extraction.features import EDGE_KINDS, PRIOR_LOG_ODDS, Page
+from rollbook.llm.extraction.features import EDGE_KINDS, FURNITURE_NAMES, PRIOR_LOG_ODDS, Page
+from rollbook.llm.extraction.layouts import compose_page
 from rollbook.llm.extraction.tree_model import UNLABELLED, Forest, TreeModel
 from rollbook.scaling.joins import shuffle_tasks
+from rollbook.storage import materialize
 
 MAX_LABELLED_PAGES = 1_200
 PAGES_PER_SHARD = 200
-PRIOR_PRECISION = 4.0
+COMPOSED_PER_SHARD = 300
+MAX_LEARNED_WORDS = 200
+PRIOR_PRECISION = 0.5
 
-# Before any page has been seen, a child is e times as likely to share its parent's label as not to.
-PRIOR_MODEL = TreeModel(np.array(list(PRIOR_LOG_ODDS.values())), np.tile(np.eye(2), (EDGE_KINDS, 1, 1)))
+# Before any page has been seen, a child is e times as likely to share its parent's label as not to, and no word of
+# a name counts for more than another.
+PRIOR_MODEL = TreeModel(np.array(list(PRIOR_LOG_ODDS.values())), np.tile(np.eye(2), (EDGE_KINDS, 1, 1))).with_words(
+    sorted(FURNITURE_NAMES)
+)
 
 _NODES_PER_PASS = 20_000
 
@@ -31,29 +38,16 @@ def text_blocks(html: Column | str = "html") -> Column:
     return map_texts(lambda page: [node.text for node in parse_page(page)[0] if node.text], "array<string>", html)
 
 
-def landmark_labels(html: Column | str = "html") -> Column:
-    """Labels that a page gives itself: whether each block is in its ``article`` or ``main`` and in no furniture.
-
-    A page that declares no such element gets null.
-    """
-
-    def labels(source: str) -> list[bool] | None:
-        page = Page(*parse_page(source))
-        own = [page.declared[place] and not page.furniture[place] for place in _leaves(page.nodes)]
-        return own if any(own) else None
-
-    return map_texts(labels, "array<boolean>", html)
-
-
 def fit_content_model(
     pages: DataFrame, labels: str | None = None, max_pages: int = MAX_LABELLED_PAGES, prior: TreeModel = PRIOR_MODEL
 ) -> TreeModel:
     """Train on a hash sample of at most ``max_pages`` distinct whole pages.
 
-    ``labels`` names an array with a boolean, or null, per text block; without it, ``landmark_labels`` are used.
-    Elements have no labels and are summed out. Each page is also shown with its landmarks ignored, so that the
+    ``labels`` names an array with a boolean, or null, per text block, and the model then also learns the commonest
+    words in the names of these pages' elements. Without it, labelled pages are composed from the sample's paragraphs.
+    Elements have no labels and are summed out. Each labelled page is also shown with its landmarks ignored, so that the
     model learns to find the content of pages that have none. Tasks fit shards of the sample, and their parameters
-    are averaged (Mann and others, 2009). Without a labelled page the result is the prior.
+    are averaged (Mann and others, 2009). Without anything to learn from, the result is the prior.
     """
     digest, n_shards = F.xxhash64("html").alias("digest"), -(-max_pages // PAGES_PER_SHARD)
     given = F.col(labels) if labels else F.array().cast("array<boolean>")
@@ -66,11 +60,15 @@ def fit_content_model(
         .select(
             F.pmod("digest", F.lit(n_shards)).alias("shard"),
             readable("page.html").alias("html"),
-            (F.col("page.labels") if labels else landmark_labels("page.html")).alias("labels"),
+            "page.labels",
         )
-        .repartition(shuffle_tasks(pages), "shard")
     )
-    fits = map_groups(sample, "shard", partial(_fit_shard, prior), "pages bigint, parameters array<double>")
+    if labels:
+        sample = materialize(sample)
+        prior = prior.with_words(_commonest_words(sample))
+    fit = partial(_fit_shard, prior, _given_pages if labels else _composed_pages)
+    sharded = sample.repartition(shuffle_tasks(pages), "shard")
+    fits = map_groups(sharded, "shard", fit, "pages bigint, parameters array<double>")
     if not (shards := sorted(shard for shard in fits.collect() if shard.pages)):
         return prior
     counts, parameters = zip(*shards)
@@ -91,24 +89,48 @@ def _leaves(nodes: Sequence[Node]) -> list[int]:
     return [place for place, node in enumerate(nodes) if node.text]
 
 
-def _fit_shard(prior: TreeModel, shard: pa.Table) -> pa.Table:
-    trees, labels = [], []
-    shard = shard.drop_null().sort_by("html")
-    for source, given in zip(values_of(shard["html"]), values_of(shard["labels"])):
+def _commonest_words(sample: DataFrame) -> list[str]:
+    def words(source: str) -> list[str]:
+        return sorted({word for node in parse_page(source)[0] for word in node.names})
+
+    counts = sample.select(F.explode(map_texts(words, "array<string>", "html")).alias("word")).groupBy("word").count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(MAX_LEARNED_WORDS)]
+
+
+def _given_pages(shard: pa.Table) -> Iterator[tuple[Page, Sequence[bool | None]]]:
+    for source, labels in zip(values_of(shard["html"]), values_of(shard["labels"])):
         nodes, title = parse_page(source)
-        own = np.full(len(nodes), UNLABELLED)
-        for place, label in zip(_leaves(nodes), given):
-            own[place] = UNLABELLED if label is None else label
-        trees += [Page(nodes, title, landmarks).tree() for landmarks in (True, False)]
-        labels += [own, own]
+        yield from ((Page(nodes, title, landmarks), labels) for landmarks in (True, False))
+
+
+def _composed_pages(shard: pa.Table) -> Iterator[tuple[Page, Sequence[bool]]]:
+    """Some of these layouts have no landmarks, so each is shown once."""
+    parsed = (parse_page(source)[0] for source in values_of(shard["html"]))
+    paragraphs = [node.text for nodes in parsed for node in nodes if node.text and not node.linked_share]
+    for number in range(COMPOSED_PER_SHARD if paragraphs else 0):
+        nodes, title, labels = compose_page(paragraphs, shard["shard"][0].as_py() * COMPOSED_PER_SHARD + number)
+        yield Page(nodes, title), labels
+
+
+def _fit_shard(prior: TreeModel, labelled_pages: Callable[[pa.Table], Iterable[tuple]], shard: pa.Table) -> pa.Table:
+    trees, labels, vocabulary = [], [], _numbered(prior)
+    for page, given in labelled_pages(shard.sort_by("html")):
+        trees.append(page.tree(vocabulary))
+        labels.append(np.full(len(page.nodes), UNLABELLED))
+        for place, label in zip(_leaves(page.nodes), given):
+            labels[-1][place] = UNLABELLED if label is None else label
     model = prior.fitted(Forest.of(trees), np.concatenate(labels), PRIOR_PRECISION) if trees else prior
-    return pa.table({"pages": [shard.num_rows], "parameters": [model.parameters]})
+    return pa.table({"pages": [len(trees)], "parameters": [model.parameters]})
+
+
+def _numbered(model: TreeModel) -> dict[str, int]:
+    return {word: number for number, word in enumerate(model.vocabulary)}
 
 
 def _extract(model: TreeModel, sources: Iterable[str]) -> Iterator[tuple[str, list[float]]]:
-    parsed = (Page(*parse_page(source)) for source in sources)
+    parsed, vocabulary = (Page(*parse_page(source)) for source in sources), _numbered(model)
     for pages in in_groups(parsed, lambda page: len(page.nodes), _NODES_PER_PASS):
-        marginals, _ = model.marginals(Forest.of([page.tree() for page in pages]))
+        marginals, _ = model.marginals(Forest.of([page.tree(vocabulary) for page in pages]))
         for page, own in zip(pages, np.split(marginals, np.cumsum([len(page.nodes) for page in pages]))):
             leaves = _leaves(page.nodes)
             yield " ".join(page.nodes[place].text for place in leaves if own[place] > 0.5), own[leaves].tolist()

@@ -48,14 +48,19 @@ class Forest:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A weight per feature, and log potentials by kind of edge, label of the parent and label of the child."""
+    """A weight per feature, and log potentials by kind of edge, label of the parent and label of the child.
+
+    The last features are those of the words in the ``vocabulary``.
+    """
 
     weights: np.ndarray
     potentials: np.ndarray
+    vocabulary: tuple[str, ...] = ()
 
     def marginals(self, forest: Forest, labels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each node's probability of being content, and its 2 by 2 joint with its parent, given any known labels."""
-        beliefs = np.column_stack([np.zeros(len(forest.parents)), forest.features @ self.weights])
+        log_odds = forest.features @ self.weights.astype(forest.features.dtype)
+        beliefs = np.column_stack([np.zeros(len(forest.parents)), log_odds])
         if labels is not None:
             known = np.flatnonzero(labels != UNLABELLED)
             beliefs[known, 1 - labels[known]] = _IMPOSSIBLE
@@ -78,7 +83,7 @@ class TreeModel:
         """The gradient of the known labels' log-likelihood by ``parameters``. The other labels are summed out."""
         (told, told_joints), (free, free_joints) = self.marginals(forest, labels), self.marginals(forest)
         by_edge = np.eye(len(self.potentials))[forest.edge_kinds].T @ (told_joints - free_joints).reshape(-1, 4)
-        return np.concatenate([forest.features.T @ (told - free), by_edge.ravel()])
+        return np.concatenate([(told - free).astype(forest.features.dtype) @ forest.features, by_edge.ravel()])
 
     @property
     def parameters(self) -> np.ndarray:
@@ -88,7 +93,12 @@ class TreeModel:
     def with_parameters(self, parameters: np.ndarray) -> TreeModel:
         """A model of the same shape."""
         weights, potentials = np.split(parameters, [len(self.weights)])
-        return TreeModel(weights, potentials.reshape(self.potentials.shape))
+        return TreeModel(weights, potentials.reshape(self.potentials.shape), self.vocabulary)
+
+    def with_words(self, words: Sequence[str]) -> TreeModel:
+        """The same model with a larger vocabulary, whose new words have no weight yet."""
+        new = tuple(word for word in words if word not in self.vocabulary)
+        return TreeModel(np.append(self.weights, np.zeros(len(new))), self.potentials, self.vocabulary + new)
 
     def fitted(self, forest: Forest, labels: np.ndarray, prior_precision: float, steps: int = 50) -> TreeModel:
         """The most probable model under a Gaussian prior around this one, found by resilient gradient ascent."""

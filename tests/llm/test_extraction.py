@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from rollbook.llm.extraction.main_text import PRIOR_MODEL, extract_main_text, fit_content_model, text_blocks
 from rollbook.llm.extraction.tree_model import UNLABELLED, Forest, TreeModel
@@ -27,9 +28,18 @@ LAYOUTS = [
     "<table><tr><td>{menu}<td>{title}{body}<td>{other}<tr><td colspan=3>{short}</table>",
     "<div>{menu}</div><div>{title}{body}<div>{menu}</div></div><div><article>{short}</article></div>",
 ]
+# Names that suggest furniture where the article is, and an article's structure where reader comments are.
+MISLEADING = [
+    "<nav>{menu}</nav><article class='post comments-open'>{title}{body}</article><div class=comments>{other}</div>",
+    "<div class=has-comments><article>{title}{body}</article><ol class=comment-list><li>{other}<li>{other}</ol></div>",
+    "<article>{title}{first}<section id=discussion>{section}</section><section id=comments>{other}</section></article>",
+    "<main>{title}{first}<div id=related-work>{section}</div><div id=ad><p>{short}</div></main><footer>{short}",
+    "<article>{title}{first}<section id=binary-search>{section}</section><div class=comments><h3>{short}</h3>{other}",
+    "<div class='entry no-ads share-enabled'>{title}{body}<div class=related>{menu}</div></div><div id=side>{other}",
+]
 
 
-def page(seed: int) -> tuple[str, list[str]]:
+def page(seed: int, layouts: list[str] = LAYOUTS) -> tuple[str, list[str]]:
     """A page, and the blocks of its article."""
     generator = random.Random(seed)
 
@@ -37,9 +47,11 @@ def page(seed: int) -> tuple[str, list[str]]:
         return " ".join(prose(generator.random(), generator.randint(least, most))) + "."
 
     title, *paragraphs = blocks = [sentence(3, 8), *(sentence(1, 60) for _ in range(generator.randint(3, 9)))]
-    body = LAYOUTS[seed % len(LAYOUTS)].format(
+    body = layouts[seed % len(layouts)].format(
         title=f"<h1>{title}</h1>",
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        first=f"<p>{paragraphs[0]}</p>",
+        section=f"<h2>{paragraphs[1]}</h2>" + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[2:]),
         menu="<ul>" + "".join(f"<li><a href=/>{word}</a>" for word in prose(seed, 6)) + "</ul>",
         other=f"<p>{sentence(10, 40)}</p>",
         short=sentence(2, 8),
@@ -71,29 +83,57 @@ def test_marginals_and_gradient_equal_those_of_enumerating_all_labellings():
     assert model.gradient(forest, labels) == pytest.approx(slopes, abs=1e-6)
 
 
-def share_extracted_exactly(spark, model: TreeModel) -> float:
-    held_out = [page(seed) for seed in range(1_000, 1_200)]
+def share_extracted_exactly(spark, model: TreeModel, layouts: list[str] = LAYOUTS) -> float:
+    held_out = [page(seed, layouts) for seed in range(1_000, 1_200)]
     found = values(documents(spark, [source for source, _ in held_out]), extract_main_text(model, "text")["text"])
     return np.mean([text == " ".join(blocks) for text, (_, blocks) in zip(found, held_out)])
 
 
-def test_a_model_that_starts_from_nothing_learns_from_labelled_pages(spark):
-    pages = [page(seed) for seed in range(150)]
+def labelled_pages(spark, layouts: list[str]) -> DataFrame:
+    pages = [page(seed, layouts) for seed in range(150)]
     listed = values(documents(spark, [source for source, _ in pages]), text_blocks("text"))
     rows = [(source, [block in wanted for block in blocks]) for (source, wanted), blocks in zip(pages, listed)]
     rows += [(None, [True]), ("<p>a", None), ("<p>b", [None, True])]
-    labelled = local_frame(spark, rows, "html string, y array<boolean>")
+    return local_frame(spark, rows, "html string, y array<boolean>")
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sample) -> TreeModel:
+    return fit_content_model(spark.read.parquet(f"{sample}/pages.parquet"))
+
+
+def test_a_model_that_starts_from_nothing_learns_from_labelled_pages(spark):
     blank = PRIOR_MODEL.with_parameters(0 * PRIOR_MODEL.parameters)
-    assert share_extracted_exactly(spark, fit_content_model(labelled, "y", 200, blank)) >= 0.95
+    assert share_extracted_exactly(spark, fit_content_model(labelled_pages(spark, LAYOUTS), "y", 200, blank)) >= 0.95
 
 
-def test_landmarks_alone_teach_enough_for_pages_without_any(spark, sample):
+def test_labels_teach_the_names_of_a_site_even_against_their_usual_meaning(spark):
+    layouts = ["<article>{title}{first}<div class=werbung>{other}</div><div class=widget>{section}</div></article>"]
+    assert share_extracted_exactly(spark, PRIOR_MODEL, layouts) == 0
+    assert share_extracted_exactly(spark, fit_content_model(labelled_pages(spark, layouts), "y", 200), layouts) == 1
+
+
+def test_composed_pages_teach_enough_for_other_layouts(spark, trained):
     own_layouts = documents(spark, [page(seed)[0] for seed in range(300)]).selectExpr("text AS html")
-    for pages in (own_layouts, spark.read.parquet(f"{sample}/pages.parquet")):
-        assert share_extracted_exactly(spark, fit_content_model(pages)) >= 0.95
+    for model in (fit_content_model(own_layouts), trained):
+        assert share_extracted_exactly(spark, model) >= 0.95
+
+
+def test_training_beats_the_prior_on_layouts_with_misleading_names(spark, trained):
+    assert share_extracted_exactly(spark, PRIOR_MODEL, MISLEADING) < 0.7
+    assert share_extracted_exactly(spark, trained, MISLEADING) >= 0.95
+
+
+def test_repeated_pages_and_columns_with_clashing_names(spark, tmp_path):
+    source, blocks = page(0)
+    rows = [(1, "a", source, "mine", 0, None)] * 2 + [(None, None, None, None, 1, 2)]
+    schema = "page_id bigint, url string, html string, text string, digest int, labels int"
+    local_frame(spark, rows, schema).write.parquet(f"{tmp_path}/pages.parquet")
+    text = " ".join(blocks)
+    assert_same_rows(main_texts(spark, str(tmp_path)), [(1, "a", text, len(text))] * 2 + [(None, None, "", 0)])
 
 
-def test_odd_markup_worked_out_by_hand(spark):
+def test_odd_markup_worked_out_by_hand(spark, trained):
     expected = {
         None: "",
         "": "",
@@ -108,7 +148,8 @@ def test_odd_markup_worked_out_by_hand(spark):
         "<main>" + "<div>" * 5_000 + "Deep.": "Deep.",
         "<article>" + "<p>Again." * 20_000: " ".join(["Again."] * 20_000),
     }
-    assert values(documents(spark, expected), extract_main_text(PRIOR_MODEL, "text")["text"]) == list(expected.values())
+    for model in (PRIOR_MODEL, trained):
+        assert values(documents(spark, expected), extract_main_text(model, "text")["text"]) == list(expected.values())
 
 
 def test_the_report_gives_the_article_of_every_sample_page(spark, sample):
