@@ -4,12 +4,16 @@ A text's fingerprints are the least k-gram hash of each run of w k-grams. With k
 passages looked for, a passage has the same fingerprint at the same offset wherever it occurs, so none is missed,
 although only about 2 / (w + 1) of a document's k-grams are looked up. Each fingerprint that a benchmark item
 shares is then extended to the words around it, which are compared exactly. Everything here runs in the JVM.
+
+Items that are shorter than a passage get a smaller k and w of their own, by classes of length. The denser fingerprints
+that documents need for them are sieved where they arise, so that only those of some item become rows.
 """
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from rollbook.llm.columns import (
     row_key,
     words_of,
 )
+from rollbook.scaling.joins import splittable_join
 from rollbook.storage import materialize
 
 # Words are digits, ASCII letters and all characters beyond ASCII. Java looks up listed characters in one table,
@@ -32,6 +37,9 @@ from rollbook.storage import materialize
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 
+_SIEVE_SLOTS_PER_KEY = 256
+_MAX_SIEVE_SLOTS = 2**20
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -47,6 +55,25 @@ class Overlap:
     gram_words: int = 5
 
 
+class _Scheme(NamedTuple):
+    """The winnowing for passages of ``k + w - 1`` words or more. A ``sieve`` has a 1 at each of their hashes."""
+
+    k: int
+    w: int
+    sieve: bytes | None = None
+
+    def fingerprints(self, words: Column) -> Column:
+        def is_wanted(own: Column) -> Column:
+            slot = F.pmod(hash_of(own), F.lit(len(self.sieve)))
+            return F.substring(F.lit(self.sieve), slot + 1, 1) == F.lit(b"\x01")
+
+        def changes(minima: Column) -> Column:
+            return F.filter(minima, lambda own, place: ~own.eqNullSafe(F.get(minima, place - 1)))
+
+        found = let(winnow(words, self.k, self.w), changes)
+        return found if self.sieve is None else F.filter(found, is_wanted)
+
+
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``passages``, ``items`` and ``contaminated``.
 
@@ -55,7 +82,12 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, overlap: Overl
     either side. Items with one id are one item, and a null id reads as ``''``.
     """
     counted = documents.select(row_key().alias("key"), F.size(words_of("text", WORD)).cast("bigint").alias("n_words"))
-    return join_stored(counted, _hit_documents(documents, benchmark, overlap), ["key"], "left").select(
+    passages, schemes = _benchmark_passages(benchmark, overlap)
+    named, holders = _by_holders(passages)
+    hits = _hit_documents(documents, named, schemes, overlap)
+    links = join_stored(hits.select("key", F.explode("holders").alias("holders")), holders, ["holders"])
+    items = links.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return join_stored(counted, materialize(hits.drop("holders").join(items, "key")), ["key"], "left").select(
         "key.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -67,9 +99,9 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that ``benchmark_overlap`` does not call contaminated."""
-    # Under one id, a passage that many items share, such as their instructions, meets each occurrence only once.
-    unnamed = benchmark.select(F.lit("").alias("item_id"), "text")
-    contaminated = _hit_documents(documents, unnamed, overlap).where("contaminated").select("key")
+    passages, schemes = _benchmark_passages(benchmark.select(F.lit("").alias("item_id"), "text"), overlap)
+    hits = _hit_documents(documents, passages.withColumnRenamed("item", "holders"), schemes, overlap)
+    contaminated = hits.where("contaminated").select("key")
     return join_stored(packed(documents, key=row_key()), contaminated, ["key"], "left_anti").select("row.*")
 
 
@@ -86,9 +118,19 @@ def _folded_words() -> Column:
     return words_of(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), WORD)
 
 
-def _hit_documents(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row per distinct document that holds a passage."""
-    passages, schemes = _benchmark_passages(benchmark, overlap)
+def _by_holders(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each passage once, with a 128-bit name for the set of items that are its ``holders``, and the items of each set.
+
+    All passages of an instruction that many items share so lead to those items once per document, and not once each.
+    """
+    name = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("low", "high")))
+    named = materialize(passages.groupBy(passages.drop("item").columns).agg(name.alias("holders")))
+    examples = named.groupBy("holders").agg(F.min("passage").alias("passage"))
+    return named, materialize(splittable_join(passages, examples, ["passage"]).select("holders", "item"))
+
+
+def _hit_documents(documents: DataFrame, passages: DataFrame, schemes: list[_Scheme], overlap: Overlap) -> DataFrame:
+    """One row per distinct document that holds any of these distinct passages."""
     anchors = materialize(passages.select("fingerprint", "offset", "length").distinct())
     start = F.col("position") - F.col("offset")
     extended = (
@@ -102,26 +144,30 @@ def _hit_documents(documents: DataFrame, benchmark: DataFrame, overlap: Overlap)
         )
     )
     return materialize(
-        join_few(extended, passages.select("passage", "item"), ["passage"])
+        join_few(extended, passages.select("passage", "holders"), ["passage"])
         .groupBy("key", "n_words")
-        .agg(F.sort_array(F.collect_set("range")).alias("passages"), F.sort_array(F.collect_set("item")).alias("items"))
+        .agg(F.sort_array(F.collect_set("range")).alias("passages"), F.collect_set("holders").alias("holders"))
         .withColumn("n_hit", _words_in(F.col("passages")))
         .withColumn("contaminated", overlap.one_word_in * F.col("n_hit") >= F.col("n_words"))
         .drop("n_words")
     )
 
 
-def _benchmark_passages(benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, list[tuple[int, int]]]:
-    """Every passage with its fingerprint, and the pairs ``(k, w)`` in use: short items need smaller ones."""
+def _benchmark_passages(benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, list[_Scheme]]:
+    """Every item's passages with their fingerprints, and the schemes in use, of which each serves half the length."""
+    classes, least = {}, overlap.passage_words
+    while least not in classes:
+        k = min(overlap.gram_words, least // 2 + 1)
+        classes[least], least = _Scheme(k, least - k + 1), (least + 1) // 2
     items = materialize(
         benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), _folded_words())
         .toDF("item", "words")
         .withColumn("length", F.least(F.size("words"), F.lit(overlap.passage_words)))
-        .withColumn("k", F.least("length", F.lit(overlap.gram_words)))
     ).where("length > 0")
-    schemes = sorted((k, shortest - k + 1) for k, shortest in items.groupBy("k").agg(F.min("length")).collect())
+    own_class = F.coalesce(*(F.when(F.col("length") >= least, least) for least in classes))
+    counts = dict(sorted(items.groupBy(own_class).count().collect()))
 
-    by_scheme = [F.when(F.col("k") == k, winnow(F.col("words"), k, w)) for k, w in schemes]
+    by_scheme = [F.when(own_class == least, winnow(F.col("words"), *classes[least][:2])) for least in counts]
     minima = F.slice(F.coalesce(*by_scheme, _no_grams()), 1, F.size("words") - F.col("length") + 1)
     starts = items.withColumn("minima", minima).select("*", F.posexplode_outer("minima").alias("start", "gram"))
     passages = starts.select(
@@ -131,17 +177,23 @@ def _benchmark_passages(benchmark: DataFrame, overlap: Overlap) -> tuple[DataFra
         hash_of("gram").alias("fingerprint"),
         (position_of("gram") - F.col("start")).alias("offset"),
     )
-    return materialize(passages.distinct()), schemes
+    passages = materialize(passages.distinct())
 
+    def sieved(least: int) -> _Scheme:
+        sieve = bytearray(min(_SIEVE_SLOTS_PER_KEY * counts[least], _MAX_SIEVE_SLOTS))
+        slots = passages.where(own_class == least).select(F.pmod("fingerprint", F.lit(len(sieve)))).distinct()
+        for (slot,) in slots.collect():
+            sieve[slot] = 1
+        return classes[least]._replace(sieve=bytes(sieve))
 
-def _document_fingerprints(documents: DataFrame, schemes: list[tuple[int, int]], reach: int) -> DataFrame:
-    """One row per fingerprint, with the words that a passage around it could span."""
+    return passages, [classes[least] if least == overlap.passage_words else sieved(least) for least in counts]
 
-    def changes(minima: Column) -> Column:
-        return F.filter(minima, lambda own, place: ~own.eqNullSafe(F.get(minima, place - 1)))
+
+def _document_fingerprints(documents: DataFrame, schemes: list[_Scheme], reach: int) -> DataFrame:
+    """One row per fingerprint, with the words that a passage around it could span."""
 
     def winnowed(words: Column) -> Column:
-        grams = F.concat(_no_grams(), *(let(winnow(words, k, w), changes) for k, w in schemes))
+        grams = F.concat(_no_grams(), *(scheme.fingerprints(words) for scheme in schemes))
         return F.struct(words.alias("words"), grams.alias("grams"))
 
     context_start = F.greatest(position_of("gram") - reach, F.lit(0))

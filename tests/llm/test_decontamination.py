@@ -70,6 +70,23 @@ def test_only_about_a_fifth_of_the_grams_are_looked_up(spark):
     assert 900 < len(set(values(documents(spark, [" ".join(prose(1, 5_000))]), minima)[0])) < 1_100
 
 
+def test_short_items_add_few_fingerprints(spark):
+    corpus = documents(spark, [" ".join(prose(1, 5_000))])
+    items = [(length, " ".join(prose(f"item {length}", length))) for length in (1, 2, 3, 4, 5, 9, 40)]
+    _, schemes = decontamination._benchmark_passages(local_frame(spark, items, ITEMS), Overlap())
+    assert 900 < decontamination._document_fingerprints(corpus, schemes, 13).count() < 1_200
+
+
+def test_an_instruction_that_all_items_share_leads_to_them_once(spark):
+    instruction = " ".join(prose("instruction", 40))
+    benchmark = local_frame(spark, [(item, f"{instruction} question{item}") for item in range(200)], ITEMS)
+    named, holders = decontamination._by_holders(decontamination._benchmark_passages(benchmark, Overlap())[0])
+    # The 28 passages of the instruction have one set of 200 holders, and each item has a passage and a set of its own.
+    assert (named.count(), holders.count()) == (228, 400)
+    found = benchmark_overlap(documents(spark, [instruction, f"{instruction} question7", "other"]), benchmark)
+    assert values(found, F.size("items")) == [200, 200, 0]
+
+
 def test_a_twentieth_of_the_words_contaminates_and_other_rows_keep_their_columns(spark):
     item = prose("item", 13)
     rows = [(1, " ".join(item + prose(1, 247)), "a"), (1, " ".join(item + prose(1, 248)), "b")]
