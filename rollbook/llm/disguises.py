@@ -32,7 +32,12 @@ _BRACKETED = re.compile(r" {0,3}[\[({<] ?(at|dot|@|\.) ?[\])}>] {0,3}", re.IGNOR
 _SPELLED_DOT = re.compile(r"[ _-](?<=[a-z0-9].)dot[ _-](?=[a-z0-9])", re.IGNORECASE | re.ASCII)
 _SPELLED_AT = re.compile(r"[ _-](?<=[a-z0-9].)(at|@)[ _-]", re.IGNORECASE | re.ASCII)
 _DOMAIN = re.compile(r"(?:[a-z0-9-]{1,63}(?:\.|[ _-]dot[ _-])){1,8}[a-z]{2,24}\b(?![.-]?[\w@])", re.I | re.ASCII)
-_MAILBOX_END = re.compile(r"(?:[a-z0-9][._+][a-z0-9]+|[a-z][0-9]+[a-z]*)\Z", re.IGNORECASE | re.ASCII)
+# Two names, or an initial and a name, of which the second is no usual ending of a file or a site.
+_MAILBOX_END = re.compile(
+    r"[a-z](?:[._+]|[ _-]dot[ _-])(?!(?:com|css|csv|exe|html|json|net|org|pdf|php|txt|xml|zip)\Z)[a-z]{3,}[0-9]*\Z",
+    re.IGNORECASE | re.ASCII,
+)
+_MAIL_PROVIDER = re.compile(r"(?:gmail|gmx|hotmail|protonmail)\.", re.IGNORECASE | re.ASCII)
 _MAX_MAILBOX = 64
 
 
@@ -73,14 +78,17 @@ def bracketed_signs(text: str) -> Iterator[Rewrite]:
 
 
 def spelled_at(text: str) -> Iterator[Rewrite]:
-    """``at`` before a domain becomes ``@`` if the domain spells its dot too, or the word before is no plain word.
+    """``at`` before a domain becomes ``@`` if there is a second sign that an address is meant.
 
-    So ``ann at example dot org`` and ``ann.lee at example.org`` are addresses, but ``look at example.org`` is not.
+    Such signs are a spelled dot, a mail provider, a mailbox like ``ann.lee``, underscores, or ``AT`` amid small
+    letters. So ``ann at example dot org`` is an address, but ``Look At example.org`` and ``v2 at example.org`` are not.
     """
     for match in _SPELLED_AT.finditer(text):
         if domain := _DOMAIN.match(text, match.end()):
             before = text[max(0, match.start() - _MAX_MAILBOX) : match.start()]
-            if match[1] != "at" or _SPELLED_DOT.search(domain[0]) or _MAILBOX_END.search(before):
+            in_capitals = match[1] == "AT" and (before[-1] + domain[0]).islower()
+            of_mail = _SPELLED_DOT.search(domain[0]) or _MAIL_PROVIDER.match(domain[0]) or _MAILBOX_END.search(before)
+            if match[1] == "@" or match[0][0] == "_" or in_capitals or of_mail:
                 yield Rewrite(*match.span(), "@")
 
 

@@ -54,6 +54,8 @@ def test_plain_findings_are_the_leftmost_matches_that_pass_their_checks(parts):
         ("email", "ann.lee at example.org"),
         ("email", "ANN_AT_EXAMPLE_DOT_ORG"),
         ("email", "ann @ example.org"),
+        ("email", "ann AT example.org"),
+        ("email", "ann_at_example.org"),
         ("email", "jоhn@example.org"),
         ("email", "a\u200bnn＠ｅxample．org"),
         ("ip", "192 dot 0 dot 2 dot one"),
@@ -72,16 +74,18 @@ def test_a_disguised_identifier_is_found_at_its_own_characters(kind, written):
 
 def test_ordinary_prose_and_long_runs_hold_nothing():
     sentence = "Look at example.org at one, on the dot. Order 2025550142 has two parts."
+    sentence += " Look At example.org, LOOK AT example.org, get v2 at example.com or v2.1 or setup.exe at example.com."
     assert not any(map(identifiers_in, [sentence, "1" * 300_000, "a." * 200_000, "9" * 5_000 + ".1.1.1"]))
 
 
 def test_the_report_and_the_masks(spark, tmp_path):
     corpus = documents(spark, ["🙂 +1 202 555 0142, bo(at)example.org, al@example.org", *ODD_TEXTS])
-    corpus.selectExpr("*", "1 AS found").write.parquet(f"{tmp_path}/documents.parquet")
+    with_repeat = corpus.union(corpus.where("doc_id = 0"))
+    with_repeat.selectExpr("*", "1 AS found").write.parquet(f"{tmp_path}/documents.parquet")
     plain, digest = "email:38:52,phone:2:17", lambda spans: hashlib.sha256(spans.encode()).hexdigest()
     assert_same_rows(
         personal_data_findings(spark, str(tmp_path)),
-        [(0, 1, 0, 0, 1, digest(plain), f"email:19:36,{plain}")]
+        [(0, 1, 0, 0, 1, digest(plain), f"email:19:36,{plain}")] * 2
         + [(1 + place, 0, 0, 0, 0, digest(""), "") for place in range(len(ODD_TEXTS))],
     )
     assert values(corpus, mask_personal_data()) == ["🙂 [PHONE], [EMAIL], [EMAIL]", "", *ODD_TEXTS[1:]]
