@@ -1,6 +1,6 @@
 """Mixing sources to target weights, without sorting or moving any text.
 
-Every document draws a number from the hash of its id. A source is taken whole as often as it fits into its
+Every document draws a number from the hash of its id and text. A source is taken whole as often as it fits into its
 target, and the rest is filled with the documents whose draw is below a threshold. The threshold comes from a
 histogram of sizes by the draw's leading bits, of which only the bucket on the boundary is refined. A larger
 target thus takes all that a smaller one does, and reruns agree. Everything here runs in the JVM.
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.columns import join_stored, packed, word_count
+from rollbook.llm.columns import join_stored, packed, row_key, word_count
 from rollbook.scaling.ordering import number_rows
 from rollbook.storage import materialize
 
@@ -45,7 +45,7 @@ class Mix:
 
     def rows(self, into: str = "epoch") -> DataFrame:
         """The mixed corpus: each document as often as it is taken, with its copies numbered from 0."""
-        drawn = packed(self.documents, source_key=_source_key(), draw=_draw(self.seed))
+        drawn = packed(self.documents, source_key=_source_key(), draw=_draw(self.documents, self.seed))
         taken = join_stored(drawn, self.sources, ["source_key"]).where(_copies() > 0)
         copies = taken.select("row", F.explode(F.sequence(F.lit(0), _copies() - 1)).alias("epoch"))
         return copies.select(F.col("row").withField(f"`{into}`", F.col("epoch")).alias("row")).select("row.*")
@@ -65,13 +65,12 @@ def mix_sources(
     are taken whole, so a source misses its rounded target by at most half of the document on the boundary.
 
     ``size`` defaults to the number of words, and a null size is 0. Null is a source like any other. A source
-    without a positive weight gets nothing, and repeated weights add up. Rows with one id, null too, share a draw
-    and so are taken together.
+    without a positive weight gets nothing, and repeated weights add up. Only rows with the same id and the same
+    text, if there is such a column, share a draw and so are taken together. A text may have any length.
     """
     size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
-    sizes = materialize(
-        documents.select("doc_id", _source_key().alias("source_key"), size.alias("size"), _draw(seed).alias("draw"))
-    )
+    sizes = documents.select("doc_id", _source_key(), size, _draw(documents, seed))
+    sizes = materialize(sizes.toDF("doc_id", "source_key", "size", "draw"))
     weights = weights.groupBy(_source_key().alias("source_key")).agg(F.sum("weight").cast("double").alias("weight"))
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = materialize(
@@ -152,8 +151,9 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("-"))
 
 
-def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - DRAW_BITS)
+def _draw(documents: DataFrame, seed: int) -> Column:
+    identity = row_key() if "text" in documents.columns else F.col("doc_id")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 64 - DRAW_BITS)
 
 
 def _copies() -> Column:

@@ -64,3 +64,11 @@ def test_a_larger_mix_holds_a_smaller_one_however_the_rows_are_partitioned(spark
         return set(chosen.doc_id)
 
     assert taken(corpus, 0.1) < taken(corpus.repartition(5), 0.3) < set(range(0, 2_000, 2))
+
+
+def test_documents_without_ids_are_drawn_one_by_one_and_a_long_one_is_counted_whole(spark):
+    rows = [*((None, f"{place}{' word' * 9}", "a") for place in range(1_000)), (None, "word " * 400_000, "b")]
+    corpus = local_frame(spark, rows, "doc_id bigint, text string, source string")
+    weights = local_frame(spark, [("a", 1.0), ("b", 40.0)], "source string, weight double")
+    totals = mix_sources(corpus, weights, 1.25, 2).allocations().groupBy("source_size", "target").sum("taken")
+    assert_same_rows(totals, [(10_000, 12_500, 12_500), (400_000, 500_000, 400_000)])
