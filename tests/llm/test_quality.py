@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import decision_list
 from rollbook.llm.decision_list import first_match, learn_rules
 from rollbook.llm.quality import fit_quality_rules, judge_quality, keep_good_documents, text_counts
 from rollbook.llm.reports import quality_verdicts
@@ -50,6 +54,28 @@ def test_a_planted_list_is_recovered_from_noisy_labels(spark):
     assert len(rules) <= 4 and {condition.statistic for condition in rules[0].conditions[:2]} <= {"a", "b", "c"}
 
 
+def test_each_grown_condition_is_the_best_of_all_thresholds_and_a_tie_goes_to_the_earlier_statistic(spark):
+    generator = random.Random(9)
+    points = [dict(zip("abc", generator.choices(range(1, 13), k=3))) for _ in range(300)]
+    examples = [((own["a"] > 7 and own["b"] < 6) != (generator.random() < 0.04), own) for own in points]
+    rows = [(0, positive, (*own.values(), own["a"])) for positive, own in examples]
+    schema = "id bigint, positive boolean, statistics struct<a int, b int, c int, twin_of_a int>"
+    conditions = decision_list._grow(local_frame(spark, rows, schema)).conditions
+
+    def covered(name: str, above: bool, threshold: float) -> list[tuple]:
+        return [each for each in examples if (each[1][name] > threshold) == above]
+
+    def gain(chosen: list[tuple]) -> float:
+        hits, before = (sum(positive for positive, _ in rows) for rows in (chosen, examples))
+        return hits and hits * math.log(hits / len(chosen) * len(examples) / before)
+
+    assert {each.statistic for each in conditions[:2]} == {"a", "b"}
+    for each in conditions:
+        best = max(gain(covered(*split)) for split in product("abc", (False, True), range(13)))
+        assert gain(chosen := covered(each.statistic, each.above, each.threshold)) == pytest.approx(best)
+        examples = chosen
+
+
 def test_filtering_keeps_rows_and_columns_and_needs_neither_python_nor_a_shuffle(spark):
     texts = [" ".join(prose(seed, 60)) for seed in range(60)]
     texts = [text.upper() if seed % 3 == 0 else text for seed, text in enumerate(texts)]

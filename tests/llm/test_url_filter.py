@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from rollbook.llm import columns
-from rollbook.llm.reports import URL_RULES
+from rollbook.llm.reports import URL_RULES, url_verdicts
 from rollbook.llm.url_filter import judge_urls
 from rollbook.scaling.lookups import local_frame
 from tests.support import assert_same_rows
@@ -64,3 +66,37 @@ def test_blocks_spread_along_redirects_and_canonical_links_unless_an_alias_is_al
     )
     expected = [(place, *outcome) for place, (*_, outcome) in enumerate(pages)]
     assert_same_rows(found.select("page_id", "verdict", "alias_rule"), expected)
+
+
+def test_the_report_equals_a_plain_union_find_on_a_random_graph(spark, many_tasks, tmp_path):
+    generator = random.Random(2)
+    hosts = ["a.net", "example.net", "example.com", "b.org", *["c.test"] * 8]
+    parts = [(generator.choice(hosts), f"/{generator.choice(['en', 'de', 'fr'])}/{n}") for n in range(900)]
+    urls, parents = [f"http://{host}{path}" for host, path in parts], list(range(900))
+
+    def root(place: int) -> int:
+        return place if parents[place] == place else root(parents[place])
+
+    def rule_of(host: str, path: str) -> tuple:
+        fitting = [each for each in URL_RULES if f".{host}".endswith(f".{each[0]}") and path.startswith(each[1])]
+        named = [(domain + start, verdict) for domain, start, verdict in fitting]
+        return max(named, key=lambda each: len(each[0]), default=(None, None))
+
+    pages = []
+    for place in range(700):
+        source = "<p>long " * 100_000 * (place == 0)
+        for target in generator.sample(range(900), generator.choice([0, 0, 0, 1, 2]) if place else 1):
+            parents[root(place)] = root(target)
+            source += generator.choice([canonical(urls[target]), f"<meta http-equiv=refresh content=0;{urls[target]}>"])
+        pages.append((place, urls[place], source, None))
+    local_frame(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    rules = [rule_of(*own) for own in parts]
+    heard = {(root(place), verdict) for place, (_, verdict) in enumerate(rules)}
+    blocked = {group for group, verdict in heard if verdict == "block" and (group, "allow") not in heard}
+    expected = [
+        (place, *parts[place], rule, verdict or ("block" if root(place) in blocked else "allow"))
+        for place, (rule, verdict) in enumerate(rules[:700])
+    ]
+    assert sum(row[3:] == (None, "block") for row in expected) > 20
+    assert_same_rows(url_verdicts(spark, str(tmp_path)).drop("alias_rule"), expected)
