@@ -1,9 +1,10 @@
 """Reporting on online courses with Spark: progress, groups, attendance, survey answers and credentials."""
 
+from rollbook.incremental.scheduled_runs import run_on_new_mail
 from rollbook.plans.records import Records
 from rollbook.plans.reporting_run import Mode, run_reporting
 from rollbook.rules import Rules
 from rollbook.session import build_session
 from rollbook.sources.tables import Tables
 
-__all__ = ["Mode", "Records", "Rules", "Tables", "build_session", "run_reporting"]
+__all__ = ["Mode", "Records", "Rules", "Tables", "build_session", "run_on_new_mail", "run_reporting"]

@@ -10,9 +10,8 @@ from rollbook.operators.credentials import credential_states
 from rollbook.operators.report import distinct_rows, reported_submissions
 from rollbook.operators.rosters import count_groups
 from rollbook.operators.surveys import LEARNER_MODULE
-from rollbook.plans.export_store import announced_exports, folder_rows, reading_from, with_mailed_files
+from rollbook.plans.export_store import after_the_mail
 from rollbook.plans.records import Records, Source
-from rollbook.storage import materialize
 
 _GROUP = ["course", "group_name"]
 
@@ -58,8 +57,7 @@ def master_report_changes(spark: SparkSession, source: Source) -> DataFrame:
     progress rows alike before and after, so the reports differ exactly where the progress rows do.
     """
     before = Records.open(spark, source).prepared("current_exports", "listing", "stopped_courses")
-    fetched = materialize(announced_exports(before).where("delivery IS NOT NULL"))
-    after = reading_from(materialize(with_mailed_files(folder_rows(before), fetched, before)), before)
+    after = after_the_mail(before)
     signed = (
         distinct_rows(before.grouped_progress)
         .withColumn("sign", F.lit(-1))

@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 
 from rollbook.errors import RollbookError, UnknownSettingError
 from rollbook.incremental.download_stays import sync_folder
-from rollbook.incremental.scheduled_runs import run_at
+from rollbook.incremental.scheduled_runs import run_at, run_on_new_mail
 from rollbook.jobs import JOBS, JOBS_BY_TOPIC, STORE_KEEPERS
 from rollbook.operators.courses import lookup_config
+from rollbook.plans.course_imports import import_course_folders
 from rollbook.plans.export_store import with_collected_exports
-from rollbook.plans.imports import import_course_folders, import_downloads, import_mail, import_sheets
+from rollbook.plans.imports import import_downloads, import_mail, import_sheets
 from rollbook.plans.outputs import Outputs
 from rollbook.plans.records import Records
 from rollbook.plans.reporting_run import Mode, run_reporting
 from rollbook.plans.workbook_imports import import_workbooks
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.session import build_session
-from rollbook.sinks.snapshots import overwrite_table
+from rollbook.sinks.snapshots import log_folder, overwrite_table
 from rollbook.sources.sheets import read_course_config, read_routing_matrix
 from rollbook.sources.tables import Tables
 
@@ -60,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     inputs = argparse.ArgumentParser(add_help=False, parents=[tables])
     inputs.add_argument("--course", help="handle only this course")
+    inputs.add_argument("--version", type=int, help="read the imported tables as they were after this commit")
     inputs.add_argument("--config", help="a CSV sheet to use instead of the table course_config")
     inputs.add_argument("--routing", help="a CSV sheet to use instead of the table group_routing")
 
@@ -73,13 +75,13 @@ def _parser() -> argparse.ArgumentParser:
         "--at",
         type=datetime.fromisoformat,
         metavar="TIME",
-        help="a scheduled run as of this time, which reads only the mail that no earlier one has handled",
+        help="a scheduled run, which takes only the mail and the workbook rows that came before this time",
     )
     start.add_argument(
         "--mode",
         choices=[mode.value for mode in Mode],
         default=Mode.MAIL.value,
-        help="start from the stored exports, from the mail (the default), or by planning export requests",
+        help="start from the stored exports, from the unhandled mail (the default), or by planning export requests",
     )
     run.set_defaults(command=_run)
 
@@ -94,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = commands.add_parser("import", parents=[tables], help="turn a folder of files into input tables")
     folders.add_argument("kind", choices=_IMPORTS)
     folders.add_argument("folder")
+    folders.add_argument("--course", help="of the course folders, import only this one")
     folders.set_defaults(command=_import)
 
     commands.add_parser("course", parents=[inputs], help="show one course's settings").set_defaults(command=_course)
@@ -102,11 +105,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    records = _records(arguments)
+    records, mode = _records(arguments), Mode(arguments.mode)
+    inputs = records.spark, records, arguments.output
     if arguments.at:
-        _preview(run_at(records.spark, records, arguments.output, arguments.at))
+        _preview(run_at(*inputs, arguments.at))
+    elif mode is Mode.STORED:
+        _preview(run_reporting(*inputs, mode, all_columns=True).outcomes)
     else:
-        _preview(run_reporting(records.spark, records, arguments.output, Mode(arguments.mode)).outcomes)
+        _preview(run_on_new_mail(*inputs, plan_requests=mode is Mode.REQUESTS).outcomes)
 
 
 def _job(arguments: argparse.Namespace) -> None:
@@ -116,7 +122,7 @@ def _job(arguments: argparse.Namespace) -> None:
         raise UnknownSettingError(f"{arguments.name} has no option named {', '.join(map(repr, sorted(unknown)))}.")
     options = _accepted_by(job, output_dir=arguments.output) | arguments.options
     if job not in STORE_KEEPERS:
-        records = with_collected_exports(records, Outputs.under(records.spark, arguments.output))
+        records = with_collected_exports(records, Outputs.under(records.spark, arguments.output), all_columns=True)
     folder = f"{arguments.output}/results/{arguments.name}"
     overwrite_table(job(records.spark, records, **options), folder)
     _preview(records.spark.read.parquet(folder))
@@ -124,9 +130,13 @@ def _job(arguments: argparse.Namespace) -> None:
 
 def _import(arguments: argparse.Namespace) -> None:
     spark, job = build_session(), _IMPORTS[arguments.kind]
-    _preview(job(spark, arguments.folder, arguments.tables, **_accepted_by(job, rules=_rules(arguments))))
+    options = _accepted_by(job, rules=_rules(arguments), course=arguments.course)
+    if arguments.course and "course" not in options:
+        raise UnknownSettingError(f"The import of {arguments.kind} has no option named 'course'.")
+    _preview(job(spark, arguments.folder, arguments.tables, **options))
     if arguments.kind in _QUARANTINES:
-        left_out = spark.read.parquet(f"{arguments.tables}/{_QUARANTINES[arguments.kind]}/all")
+        quarantine = f"{arguments.tables}/{_QUARANTINES[arguments.kind]}"
+        left_out = spark.read.parquet(log_folder(quarantine, arguments.course))
         if not left_out.isEmpty():
             print("These inputs were not imported:")
             left_out.show(_PREVIEW_ROWS, truncate=False)
@@ -147,7 +157,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _records(arguments: argparse.Namespace) -> Records:
     spark = build_session()
-    tables = Tables(spark, arguments.tables)
+    tables = Tables(spark, arguments.tables, version=arguments.version)
     if arguments.config:
         tables = tables.using(course_config=read_course_config(spark, arguments.config))
     if arguments.routing:

@@ -42,7 +42,7 @@ def split_cells(record: Column | str) -> Column:
     return F.when(F.contains(record, F.lit('"')), unquoted).otherwise(F.split(record, ","))
 
 
-def cell_under(heading: str, headings: Column | str = "headings", cells: Column | str = "cells") -> Column:
+def cell_under(heading: Column | str, headings: Column | str = "headings", cells: Column | str = "cells") -> Column:
     """The cell under the first such heading; null if it is empty, or the heading or the cell is absent."""
     position = F.array_position(headings, heading).cast("int") - 1
     return F.nullif(F.get(cells, position), F.lit(""))

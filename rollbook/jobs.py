@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rollbook.analytics import activity, answers, engagement, feedback, links, modules, sessions, trends
-from rollbook.audits import emails, reports, sheets
+from rollbook.audits import emails, reports, rosters, sheets
 from rollbook.incremental import download_stays, history, mail_ledger, scheduled_runs
 from rollbook.incremental.submissions import latest_submissions_upsert
 from rollbook.models import outcomes, segments, texts
@@ -30,6 +30,7 @@ JOBS_BY_TOPIC = {
         reporting_run.master_report,
         reporting_run.report_from_mail,
         reporting_run.full_reporting_run,
+        scheduled_runs.catch_up_run,
         scheduled_runs.scheduled_reporting_runs,
         publication.configured_publication,
         progress.grouped_progress,
@@ -117,6 +118,7 @@ JOBS_BY_TOPIC = {
         sheets.question_drift,
         reports.report_row_inflation,
         reports.master_report_changes,
+        rosters.stale_rosters,
     ),
     "Models": (
         outcomes.credential_prediction,
@@ -154,6 +156,7 @@ STORE_KEEPERS = (
     reporting_run.master_report,
     reporting_run.report_from_mail,
     reporting_run.full_reporting_run,
+    scheduled_runs.catch_up_run,
     scheduled_runs.scheduled_reporting_runs,
     export_store.export_store_refresh,
 )

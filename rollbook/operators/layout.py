@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from rollbook.functions.text import contains_any
 from rollbook.operators.attendance import PRESENCE_PREFIX, PRESENT
 from rollbook.operators.columns import as_columns, free_name, table_names
+from rollbook.operators.further import further_cell
 from rollbook.operators.surveys import with_combined_positions
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.sources.tables import PROGRESS_HEADINGS
@@ -47,20 +48,23 @@ def leading_headings(rules: Rules = DEFAULT_RULES) -> list[str]:
     ]
 
 
-def report_fields(further_columns: Sequence[str] = ()) -> dict[str, str]:
-    """The fixed headings and those of an export's further columns, each with the field that fills it.
+def report_fields(further_headings: Sequence[str] = ()) -> list[str]:
+    """The report's headings for the ``FIXED_FIELDS``, and then for an export's further headings.
 
-    An export's own ``Notes`` keeps its heading, and the credential sheet's becomes ``Notes_y``.
+    An export's own ``Notes`` keeps its heading, and the credential sheet's becomes ``Notes_y``. In any other clash
+    the export's heading gets the suffix.
     """
-    fields = dict(FIXED_FIELDS)
-    for position, heading in enumerate(further_columns):
-        other_heading = free_name(heading, [*fields, *further_columns])
-        if heading in CREDENTIAL_FIELDS:
-            fields[other_heading] = fields[heading]
-        elif heading in fields:
-            heading = other_heading
-        fields[heading] = f"further[{position}]"
-    return fields
+    taken = [*FIXED_FIELDS, *further_headings]
+    yielding = CREDENTIAL_FIELDS.keys() & further_headings
+    return [
+        *(free_name(heading, taken) if heading in yielding else heading for heading in FIXED_FIELDS),
+        *(free_name(each, taken) if each in FIXED_FIELDS.keys() - yielding else each for each in further_headings),
+    ]
+
+
+def is_shown(further_heading: str, rules: Rules = DEFAULT_RULES) -> bool:
+    """Whether reports have a column for it. ``Group`` holds the roster's name, and some words are never shown."""
+    return further_heading != "Group" and not any(word in further_heading for word in rules.hidden_column_words)
 
 
 def prefix_columns(modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -92,10 +96,8 @@ def drop_columns_matching(names: Column, words: Sequence[str]) -> Column:
     return F.filter(names, lambda name: ~contains_any(name, words))
 
 
-def order_columns(
-    attended: DataFrame, modules: DataFrame, fields: Sequence[str] = (), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Add ``headings`` and ``module_columns`` to a frame with each course's attended ``sessions``.
+def order_columns(attended: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``headings`` and ``module_columns`` to a frame with each course's attended ``sessions`` and its ``fields``.
 
     The leading columns come first, then each combined text beside its writer's consent to be quoted,
     then the course rating, and then everything else. A name stands once, at its earliest place.
@@ -117,31 +119,33 @@ def order_columns(
         F.array_intersect(F.lit(leading_headings(rules)), F.concat(F.lit(list(FIXED_FIELDS)), columns["name"])),
         F.flatten(F.transform(F.expr("filter(module_columns, entry -> entry.heading_no = 0)"), beside_consent)),
         F.array(first_name_where(lambda column: column["name"].startswith(rating_prefix))),
-        F.lit(["Started At", *(heading for heading in fields if heading not in FIXED_FIELDS)]),
+        F.array_prepend(F.array_except("fields", F.lit(list(FIXED_FIELDS))), "Started At"),
         F.expr(f"transform(sessions, label -> '{PRESENCE_PREFIX}' || label)"),
         columns["name"],
         F.array(F.when(~F.col("course").contains(rules.exempt_term), ELIGIBILITY_HEADING)),
     )
     headings = F.array_distinct(drop_columns_matching(F.array_compact(names), rules.hidden_column_words))
+    # Both sides have just been grouped by course, so merging them takes no further step.
     return (
-        attended.join(prefix_columns(modules, rules), "course", "left")
+        attended.join(prefix_columns(modules, rules).hint("merge"), "course", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("sessions", "module_columns")})
         .withColumn("headings", headings)
     )
 
 
-def locate_cells(ordered: DataFrame, fields: Sequence[str]) -> DataFrame:
+def locate_cells(ordered: DataFrame) -> DataFrame:
     """Exchange ``module_columns`` for ``places``, which say for each heading where a row has its text.
 
     A row is seen as a list of parts: its fields, its marks for the course's ``sessions``, and its
     submission to each of the course's ``tabs``. A place is a part and a position in it.
     """
     return (
-        ordered.withColumns({"fields": F.lit(list(fields)), "tabs": F.array_distinct("module_columns.tab_id")})
+        ordered.withColumn("tabs", F.array_distinct("module_columns.tab_id"))
         .selectExpr("*", f"transform(sessions, label -> '{PRESENCE_PREFIX}' || label) AS session_headings")
         .selectExpr(
             "course",
             "headings",
+            "further_headings",
             "sessions",
             "tabs",
             """CAST(transform(headings, heading -> CASE
@@ -157,19 +161,20 @@ def locate_cells(ordered: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def fill_cells(rows: DataFrame, layouts: DataFrame, fields: dict[str, str]) -> DataFrame:
+def fill_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add ``cells``, a nested row's text under each of its course's headings.
 
     A cell with several places, which is a combined text or a column of several tabs, joins those that exist.
     """
-    field_texts = ", ".join(f"string({field})" for field in fields.values())
+    field_texts = ", ".join(f"string({field})" for field in FIXED_FIELDS.values())
     text = "parts[place.part][place.position]"
     return (
-        rows.join(layouts.selectExpr("course", "sessions AS labels", "tabs", "places"), "course")
+        rows.join(layouts.selectExpr("course", "further_headings", "sessions AS labels", "tabs", "places"), "course")
+        .withColumn("further", F.transform("further_headings", lambda heading: further_cell(heading)))
         .selectExpr(
-            "* EXCEPT (labels, tabs)",
+            "* EXCEPT (further_headings, further, labels, tabs)",
             f"""concat(
-                array(array({field_texts})),
+                array(array({field_texts}) || further),
                 array(transform(labels, label -> if(array_contains(sessions, label), '{PRESENT}', NULL))),
                 transform(tabs, tab -> submissions[tab])
             ) AS parts""",
@@ -184,8 +189,12 @@ def fill_cells(rows: DataFrame, layouts: DataFrame, fields: dict[str, str]) -> D
     )
 
 
+def column_types(headings: Sequence[str], *taken: str) -> dict[str, DataType]:
+    """The name and the type that each heading has in a table, beside the ``taken`` names."""
+    names = table_names([*taken, *headings])[len(taken) :]
+    return {name: _NUMERIC_TYPES.get(heading, StringType()) for name, heading in zip(names, headings)}
+
+
 def widen(rows: DataFrame, headings: Sequence[str], *kept: str) -> DataFrame:
     """Spread ``cells`` into a column per heading, after the ``kept`` columns."""
-    names = table_names([*kept, *headings])[len(kept) :]
-    types = {name: _NUMERIC_TYPES.get(heading, StringType()) for name, heading in zip(names, headings)}
-    return rows.select(*kept, as_columns("cells", types))
+    return rows.select(*kept, as_columns("cells", column_types(headings, *kept)))

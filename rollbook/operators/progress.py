@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import is_progress_file
 from rollbook.functions.text import parse_percentage
 from rollbook.operators import LEARNER
-from rollbook.operators.columns import quoted
+from rollbook.operators.columns import CLASH_SUFFIX, quoted
+from rollbook.operators.further import FURTHER, FURTHER_TYPE, pair
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.scaling.joins import splittable_join
 from rollbook.sources.tables import PROGRESS_HEADINGS
@@ -31,18 +32,35 @@ def newest_exports(exports: DataFrame, count: int = 1) -> DataFrame:
 
 
 def scan_progress(progress_rows: DataFrame, exports: DataFrame) -> DataFrame:
-    """The rows of the chosen exports, with a numeric ``pct_completed``. Further columns pass as text."""
-    further = [F.col(quoted(name)).cast("string") for name in further_columns(progress_rows)]
+    """The rows of the chosen exports, with a numeric ``pct_completed``, and with further cells if there can be any."""
+    rows = pack_further(progress_rows) if _plain_further(progress_rows) else progress_rows
     return (
-        progress_rows.join(exports, EXPORT, "left_semi")
-        .select(*EXPORT, *PROGRESS_HEADINGS, *further)
+        rows.join(exports, EXPORT, "left_semi")
+        .select(*EXPORT, *PROGRESS_HEADINGS, *{FURTHER}.intersection(rows.columns))
         .withColumn("pct_completed", parse_percentage("pct_completed"))
     )
 
 
-def further_columns(progress: DataFrame) -> list[str]:
-    """The columns that an export has beyond the usual seven."""
-    return [name for name in progress.columns if name not in {*EXPORT, *PROGRESS_HEADINGS, "group_name"}]
+def pack_further(progress: DataFrame) -> DataFrame:
+    """Give every row its further cells. A table's own columns beyond the usual ones move there, as text.
+
+    Rows that have such cells already came from a file, and have no part in those columns.
+    """
+    names = _plain_further(progress)
+    pairs = F.array(*(pair(F.lit(name), F.col(quoted(name)).cast("string")) for name in names)).cast(FURTHER_TYPE)
+    packed = F.coalesce(*{FURTHER}.intersection(progress.columns), keeping_own_group(pairs) if names else pairs)
+    return progress.withColumn(FURTHER, packed).drop(*names)
+
+
+def keeping_own_group(further: Column) -> Column:
+    """Further cells in which the heading ``Group``, which the roster's name will take, has the suffix ``_y``."""
+    return F.transform(
+        further, lambda each: pair(F.regexp_replace(each["headings"], r"\AGroup\z", f"$0{CLASH_SUFFIX}"), each["cells"])
+    )
+
+
+def _plain_further(progress: DataFrame) -> list[str]:
+    return [name for name in progress.columns if name not in {*EXPORT, *PROGRESS_HEADINGS, "group_name", FURTHER}]
 
 
 def enrolled_learners(progress: DataFrame) -> DataFrame:
@@ -57,10 +75,11 @@ def enrolled_members(rosters: DataFrame, enrolled: DataFrame) -> DataFrame:
 
 def progress_by_group(progress: DataFrame, rosters: DataFrame) -> DataFrame:
     """Repeat each progress row for every group of its learner. Learners in no group drop out."""
-    further = map(quoted, further_columns(progress))
+    further = {FURTHER}.intersection(progress.columns)
     return splittable_join(progress, rosters, LEARNER).select("course", "group_name", *PROGRESS_HEADINGS, *further)
 
 
 def sort_within_groups(grouped_progress: DataFrame) -> DataFrame:
     """Keep each group's rows together, in order of last name."""
-    return grouped_progress.orderBy("course", "group_name", F.asc_nulls_last("last_name"), *PROGRESS_HEADINGS)
+    others = [*PROGRESS_HEADINGS, *{FURTHER}.intersection(grouped_progress.columns)]
+    return grouped_progress.orderBy("course", "group_name", F.asc_nulls_last("last_name"), *others)

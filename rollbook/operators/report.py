@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.answers import eligibility_flag
 from rollbook.operators import LEARNER
 from rollbook.operators.attendance import attach_attendance
-from rollbook.operators.columns import quoted
 from rollbook.operators.credentials import attach_credentials
-from rollbook.operators.progress import further_columns
-from rollbook.operators.surveys import LEARNER_MODULE, latest_submission, recency, with_eligibility, with_rating
+from rollbook.operators.further import filled_cells
+from rollbook.operators.progress import pack_further
+from rollbook.operators.surveys import LEARNER_MODULE, latest_submission, rating_test, recency, with_eligibility
 from rollbook.rules import DEFAULT_RULES, Rules
 from rollbook.scaling.joins import shuffle_tasks, splittable_join
 from rollbook.scaling.lookups import lookup
@@ -67,9 +67,8 @@ def report_rows(
 
 
 def distinct_rows(grouped_progress: DataFrame) -> DataFrame:
-    """Drop repeated progress rows. An export's further columns move into the array ``further``."""
-    further = F.array(*map(quoted, further_columns(grouped_progress))).cast("array<string>")
-    return grouped_progress.select("course", "group_name", *PROGRESS_HEADINGS, further.alias("further")).distinct()
+    """Drop repeated progress rows. Those that differ in a further cell stay, but an empty one equals an absent one."""
+    return pack_further(grouped_progress).select("course", "group_name", *PROGRESS_HEADINGS, filled_cells()).distinct()
 
 
 def reported_submissions(submissions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -139,9 +138,9 @@ def attach_answers(report: DataFrame, answers: Combinations, rules: Rules = DEFA
     return joined.withColumn("eligibility", eligibility).drop("eligible")
 
 
-def sort_report(report: DataFrame) -> DataFrame:
-    """Order each course's rows by email. The hash of the ``cells`` only makes a rerun give the same order."""
-    return report.orderBy("course", "email", "group_name", F.xxhash64("cells"))
+def report_order() -> list[Column]:
+    """The order of a course's rows, which is by email. The hash of the ``cells`` only makes a rerun give the same."""
+    return [F.col("email"), F.col("group_name"), F.xxhash64("cells")]
 
 
 def heavy_learners(submissions: DataFrame, rules: Rules, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
@@ -178,8 +177,7 @@ def _described(submissions: DataFrame, modules: DataFrame, rules: Rules, *kept:
     module = F.col("module_name")
     return (
         submissions.select(*_HASHED_LEARNER, "module_name", "tab_id", "submitted_at", "answers", *kept)
-        .transform(with_rating, modules, rules)
-        .transform(with_eligibility, modules, rules)
+        .transform(with_eligibility, modules, rules, rating=rating_test(rules))
         .select(
             *_HASHED_LEARNER,
             "module_name",

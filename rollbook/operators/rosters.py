@@ -9,16 +9,20 @@ from rollbook.functions.names import is_roster_file, name_from_file
 from rollbook.rules import DEFAULT_RULES, Rules
 
 
-def scan_rosters(roster_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The distinct ``(course, group_name, email)`` of all rosters. A group is named by its file."""
+def roster_entries(roster_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every record that lists a member, as ``(course, group_name, email, saved_at)``. A group is named by its file."""
     return (
         roster_rows.where(is_roster_file(F.col("file_name"), rules))
         .where("array_contains(headings, 'Email') AND email <> ''")
-        .select("course", name_from_file("file_name").alias("group_name"), "email")
-        .distinct()
+        .select("course", name_from_file("file_name").alias("group_name"), "email", "saved_at")
     )
 
 
+def scan_rosters(roster_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The distinct ``(course, group_name, email)`` of all rosters."""
+    return roster_entries(roster_rows, rules).drop("saved_at").distinct()
+
+
 def count_groups(rosters: DataFrame) -> DataFrame:
     """Each rostered learner's number of groups."""
     return rosters.groupBy("course", "email").agg(F.count("*").alias("group_count"))

@@ -47,6 +47,11 @@ def survey_tabs(courses: DataFrame, workbook_tabs: DataFrame) -> DataFrame:
     )
 
 
+def modules_among(tabs: DataFrame) -> DataFrame:
+    """Those of the ``survey_tabs`` that serve as modules."""
+    return tabs.where("rejection IS NULL").drop("rejection")
+
+
 def label_submissions(survey_rows: DataFrame, modules: DataFrame) -> DataFrame:
     """Give each submission that has an email its course, module, time and one answer per question.
 
@@ -137,7 +142,12 @@ def with_combined_answers(submissions: DataFrame, modules: DataFrame, rules: Rul
 
 def with_rating(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``rating``, the answer to the question that rates the whole course."""
-    return pick_answers(submissions, modules, rating=lambda text: text.startswith(rules.rating_heading_prefix))
+    return pick_answers(submissions, modules, rating=rating_test(rules))
+
+
+def rating_test(rules: Rules = DEFAULT_RULES) -> HeadingTest:
+    """The test for the question that rates the whole course."""
+    return lambda text: text.startswith(rules.rating_heading_prefix)
 
 
 def with_consent(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -146,8 +156,13 @@ def with_consent(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFA
     return asked.withColumn("consent", folded("consent") == "yes")
 
 
-def with_eligibility(submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``study_level``, ``residency``, ``placement`` and ``eligible``, true if all three qualify."""
+def with_eligibility(
+    submissions: DataFrame, modules: DataFrame, rules: Rules = DEFAULT_RULES, **more: HeadingTest
+) -> DataFrame:
+    """Add ``study_level``, ``residency``, ``placement`` and ``eligible``, true if all three qualify.
+
+    The same join picks any ``more`` answers.
+    """
     tests = {"study_level": rules.study_level, "residency": rules.residency, "placement": rules.placement}
 
     def ends_with(suffix: str) -> HeadingTest:
@@ -155,7 +170,7 @@ def with_eligibility(submissions: DataFrame, modules: DataFrame, rules: Rules =
 
     headings = {name: ends_with(test.heading_suffix) for name, test in tests.items()}
     qualifies = reduce(and_, (F.col(name).isin(*test.allowed_answers) for name, test in tests.items()))
-    return pick_answers(submissions, modules, **headings).withColumn("eligible", qualifies.eqNullSafe(True))
+    return pick_answers(submissions, modules, **headings, **more).withColumn("eligible", qualifies.eqNullSafe(True))
 
 
 def tab_questions(modules: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.names import export_kind
 from rollbook.operators.columns import union_by_name
 from rollbook.operators.downloads import finished_downloads
+from rollbook.operators.further import cells_beyond
 from rollbook.operators.headings import with_verdicts, workbook_kinds
 from rollbook.plans.configuration import course_names
 from rollbook.plans.outputs import OutputDir, Outputs
@@ -43,7 +44,7 @@ def checked_import(spark: SparkSession, source: Source, output_dir: OutputDir =
     courses = set(course_names(verdicts.select("course").distinct()))
     courses -= set(course_names(verdicts.where("verdict = 'refused'").select("course").distinct()))
     accepted = lookup(verdicts.where((F.col("verdict") == "accepted") & F.col("course").isin(courses)).select(_INPUT))
-    cells = cell_columns(PROGRESS_HEADINGS)
+    cells = [*cell_columns(PROGRESS_HEADINGS), cells_beyond(PROGRESS_HEADINGS.values())]
     rows = exports.where("record_no > 0").select(*_INPUT, "file_name", "saved_at", "headings", *cells)
     tables = {
         "progress_rows": rows.where("input_kind = 'progress'").join(accepted, _INPUT).drop("headings"),

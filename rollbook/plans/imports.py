@@ -1,35 +1,28 @@
-"""Jobs that turn folders of sheets, exports, mail and downloads into the input tables."""
+"""Jobs that turn folders of sheets, mail and downloads into the input tables. None of them overwrites anything."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.commits import Import, Version
 from rollbook.errors import MissingInputError
-from rollbook.functions.names import export_kind, name_from_file
-from rollbook.operators.columns import table_names, union_by_name
-from rollbook.operators.headings import with_verdicts
+from rollbook.operators.columns import union_by_name
 from rollbook.operators.notices import read_notices
-from rollbook.operators.rejects import rejected_rosters
-from rollbook.plans.configuration import course_names
-from rollbook.plans.outputs import OutputDir, Outputs, output_root
+from rollbook.plans.outputs import OutputDir, output_root
 from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.scaling.joins import splittable_join
+from rollbook.scaling.joins import shuffle_tasks, splittable_join
+from rollbook.scaling.lookups import lookup
 from rollbook.session import concurrently
-from rollbook.sinks.snapshots import overwrite_table, replace_table_keeping, write_run_log
+from rollbook.sinks.snapshots import append_rows
 from rollbook.sources.catalogs import read_course_catalog, read_group_catalog
-from rollbook.sources.csv_files import cell_columns, distinct_headings, scan_csv_files
-from rollbook.sources.files import list_files, scan_files
+from rollbook.sources.files import list_files, read_contents
 from rollbook.sources.sheets import read_course_config, read_credential_sheets, read_routing_matrix
-from rollbook.sources.tables import PROGRESS_HEADINGS, Tables
+from rollbook.sources.tables import DOWNLOAD_TEXTS, SIGHTINGS, Tables
 from rollbook.storage import exists, list_names, materialize
 
-# The headings of a roster, by the column that holds their cells.
-ROSTER_HEADINGS = {"email": "Email", "first_name": "First Name", "last_name": "Last Name"}
-
 # The names in a folder of sheets, each with the table that it becomes and its reader.
 _SHEETS = {
     "config.csv": ("course_config", read_course_config),
@@ -41,10 +34,10 @@ _SHEETS = {
 
 
 def import_sheets(spark: SparkSession, folder: str, tables_dir: OutputDir = None) -> DataFrame:
-    """Write a table for each hand-kept sheet and platform list in a folder, and return the tables' row counts.
+    """Replace the table of each hand-kept sheet and platform list in a folder, and return the tables' row counts.
 
     The folder may hold any of ``config.csv``, ``routing.csv``, ``groups.csv``, ``courses`` and ``credentials``.
-    All of them are read before any table is replaced.
+    All of them are read first, and all their tables change in one commit.
     """
     present = sorted(_SHEETS.keys() & list_names(spark, folder))
     if not present:
@@ -54,108 +47,78 @@ def import_sheets(spark: SparkSession, folder: str, tables_dir: OutputDir = None
         table, reader = _SHEETS[name]
         return table, materialize(reader(spark, f"{folder}/{name}"))
 
-    tables = dict(concurrently(spark, *(partial(read, name) for name in present)))
-    return _write_tables(spark, tables, output_root(spark, tables_dir))
-
-
-def import_course_folders(
-    spark: SparkSession, folder: str, tables_dir: OutputDir = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Write ``progress_rows`` and ``roster_rows`` from the files ``{folder}/{course}/{file name}``.
-
-    The files may also lie in the course's subfolder for exports, while its subfolder of reports is left out.
-    Every file is read by its own header, and all its columns are kept. Files that lack a heading are quarantined:
-    a roster is skipped, while a progress export is refused, and its course keeps the rows that it had.
-    Returns one row per imported record, with its file's ``kind`` and subject.
-    """
-    root = output_root(spark, tables_dir)
-    outputs, folder_name = Outputs.under(spark, root), F.col("folder_name")
-    course = F.when(folder_name == rules.exports_subfolder, F.col("parent_name")).otherwise(folder_name)
-    files = (
-        list_files(spark, folder)
-        .where(folder_name != rules.reports_subfolder)
-        .select(course.alias("course"), "path", "file_name", "file_size", "saved_at")
-        .withColumn("input_kind", export_kind(F.col("file_name"), F.col("course"), rules))
-    )
-    parsed = materialize(scan_csv_files(files.where("input_kind IS NOT NULL"), folder))
-    counts = parsed.groupBy("path").agg(F.max("record_no").alias("records"))
-    faulty = with_verdicts(parsed.where("record_no = 0")).where("verdict <> 'accepted'").join(counts, "path")
-    faulty = write_run_log(faulty.drop("headings", "record_no", "cells"), outputs.rejected_files, None)
-    is_stopped = F.col("course").isin(course_names(faulty.where("verdict = 'refused'").select("course").distinct()))
-    accepted = parsed.where(F.array_contains("headings", "Email") & ~is_stopped)
-
-    def write(kind: str, kept: list[str], known: Mapping[str, str]) -> None:
-        of_kind = accepted.where(F.col("input_kind") == kind)
-        further = [heading for heading in distinct_headings(of_kind) if heading not in known.values()]
-        names = table_names([*kept, *known, *further])[len(kept) :]
-        cells = cell_columns(dict(zip(names, [*known.values(), *further])))
-        rows = of_kind.where("record_no > 0").select(*kept, *cells)
-        replace_table_keeping(rows, f"{root}/{kind}_rows.parquet", lambda earlier: earlier.where(is_stopped))
-
-    concurrently(
-        spark,
-        lambda: write("progress", ["course", "file_name", "saved_at"], PROGRESS_HEADINGS),
-        lambda: write("roster", ["course", "file_name", "saved_at", "headings"], ROSTER_HEADINGS),
-        lambda: write_run_log(rejected_rosters(parsed.where("record_no > 0"), rules), outputs.rejected_rosters, None),
-    )
-    kind, subject = F.col("input_kind").alias("kind"), name_from_file("file_name").alias("report_name")
-    return accepted.where("record_no > 0").select("course", "file_name", kind, subject, *cell_columns(ROSTER_HEADINGS))
+    tables = concurrently(spark, *(partial(read, name) for name in present))
+    update = Import(Version.of(spark, output_root(spark, tables_dir)))
+    concurrently(spark, *(partial(update.write, name, rows) for name, rows in tables))
+    update.commit()
+    return union_by_name(rows.agg(F.lit(name).alias("table"), F.count("*").alias("rows")) for name, rows in tables)
 
 
 def import_mail(spark: SparkSession, folder: str, tables_dir: OutputDir = None) -> DataFrame:
-    """Write ``mailbox`` from the MIME files ``{folder}/{course}/{any name}``, and return each course's count.
+    """Append the new ones of the MIME files ``{folder}/{course}/{any name}`` to ``mailbox``; count all by course.
 
-    A message counts as received when its file was saved, and its id follows from its names. None counts as read:
-    scheduled runs know from their own ledger which ids they have handled.
+    A message counts as received when its file was saved, and its id follows from its names. One that is stored is not
+    read again, and stays if its file goes. None counts as read: runs know from their ledger what they have handled.
     """
-    table = f"{output_root(spark, tables_dir)}/mailbox.parquet"
-    mailbox = scan_files(spark, folder).selectExpr(
-        "xxhash64(folder_name, file_name) AS message_id",
+    root = output_root(spark, tables_dir)
+    files = list_files(spark, folder).withColumn("message_id", F.xxhash64("folder_name", "file_name"))
+    messages = _read_new(files, folder, f"{root}/mailbox.parquet", "message_id").selectExpr(
+        "message_id",
         "folder_name AS course",
         "saved_at AS received_at",
         "false AS seen",
         "string(content) AS raw_message",
     )
-    overwrite_table(mailbox, table)
-    return spark.read.schema(mailbox.schema).parquet(table).groupBy("course").agg(F.count("*").alias("messages"))
+    append_rows(messages, f"{root}/mailbox.parquet")
+    return Tables(spark, root)["mailbox"].groupBy("course").agg(F.count("*").alias("messages"))
 
 
 def import_downloads(spark: SparkSession, folder: str, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Write ``downloads`` from the files ``{folder}/{message_id}/{any name}``, and return its row count.
+    """Take the files ``{folder}/{message_id}/{any name}`` in as the next listing of ``downloads``, and count them.
 
     Whatever fetches the manifest's links saves each under its notice's id, as a link is too long for a name.
-    The links are looked up in the ``mailbox`` of ``tables_dir``. Each import is the next listing. Files that have
-    left the folder stay in the table, but one that was fetched anew no longer stands for its link.
+    The links are looked up in the ``mailbox`` of ``tables_dir``. Files that have left the folder stay in the table,
+    but one that was fetched anew no longer stands for its link.
+
+    Only new files are read, and their texts are appended. The listing itself is a part of its own in a narrow log of
+    sightings, and its commit makes those texts count.
     """
-    tables, table = Tables(spark, tables_dir), f"{tables_dir}/downloads.parquet"
-    links = read_notices(tables["mailbox"], rules).selectExpr("string(message_id) AS folder_name", "link AS source_url")
-    present = splittable_join(scan_files(spark, folder), links, ["folder_name"], "left").selectExpr(
-        "xxhash64(folder_name, file_name, saved_at) AS file_id",
-        "source_url",
-        "file_name",
-        "saved_at",
-        "array(1) AS listings",
-        "string(content) AS csv_text",
-    )
-    if exists(spark, table):
-        present = materialize(_as_next_listing(materialize(present), tables["downloads"]))
-    return _write_tables(spark, {"downloads": present}, tables_dir)
-
-
-def _as_next_listing(present: DataFrame, earlier: DataFrame) -> DataFrame:
-    listing = (earlier.agg(F.max(F.array_max("listings"))).first()[0] or 0) + 1
-    shown = present.drop("listings").join(earlier.select("file_id", "listings"), "file_id", "left")
-    renewed = present.selectExpr("source_url", "file_name", "true AS renewed").distinct()
-    gone = (
-        earlier.join(present.select("file_id"), "file_id", "left_anti")
-        .join(renewed, ["source_url", "file_name"], "left")
-        .withColumn("source_url", F.expr("if(renewed, NULL, source_url)"))
-        .drop("renewed")
+    version = Version.of(spark, tables_dir)
+    tables, texts = Tables(spark, tables_dir, version=version.number), f"{tables_dir}/{DOWNLOAD_TEXTS}.parquet"
+    earlier = materialize(tables.or_empty("downloads").drop("csv_text"))
+    last = max(map(int, version.parts(SIGHTINGS)), default=None)
+    listing = (last or earlier.agg(F.max(F.array_max("listings"))).first()[0] or 0) + 1
+
+    files = list_files(spark, folder).withColumn("file_id", F.xxhash64("folder_name", "file_name", "saved_at"))
+    files = materialize(files.join(earlier.selectExpr("file_id", "source_url", "true AS known"), "file_id", "left"))
+    shown = materialize(_with_links(files, tables["mailbox"], rules))
+    new = _read_new(shown.where("known IS NULL"), folder, texts, "file_id")
+    columns = ["file_id", "source_url", "file_name", "saved_at", f"array({listing:d}) AS listings"]
+    append_rows(new.selectExpr(*columns, "string(content) AS csv_text"), texts)
+
+    gone = earlier.join(shown.select("file_id"), "file_id", "left_anti")
+    renewed = gone.join(shown.select("source_url", "file_name").distinct(), ["source_url", "file_name"], "left_semi")
+    sightings = union_by_name(
+        [shown.selectExpr("file_id", "source_url", "true AS shown"), renewed.selectExpr("file_id", "false AS shown")]
     )
-    return shown.withColumn("listings", F.array_append(F.coalesce("listings", F.array()), listing)).unionByName(gone)
+    update = Import(version)
+    update.write(SIGHTINGS, sightings.withColumn("listing", F.lit(listing)), str(listing))
+    update.commit()
+    return shown.agg(F.lit(listing), F.count("*"), F.count_if(F.isnull("known"))).toDF("listing", "files", "new_files")
 
 
-def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
-    concurrently(spark, *(partial(overwrite_table, rows, f"{root}/{name}.parquet") for name, rows in tables.items()))
-    written = Tables(spark, root)
-    return union_by_name(written[name].agg(F.lit(name).alias("table"), F.count("*").alias("rows")) for name in tables)
+def _with_links(files: DataFrame, mailbox: DataFrame, rules: Rules) -> DataFrame:
+    """Fill in the ``source_url`` that files lack. Only their own notices are parsed."""
+    wanted = files.where("source_url IS NULL").selectExpr("try_cast(folder_name AS bigint) AS message_id").distinct()
+    notices = read_notices(mailbox.join(lookup(wanted), "message_id", "left_semi"), rules)
+    links = notices.selectExpr("string(message_id) AS folder_name", "link")
+    linked = splittable_join(files, links, ["folder_name"], "left")
+    return linked.withColumn("source_url", F.coalesce("source_url", "link")).drop("link")
+
+
+def _read_new(files: DataFrame, folder: str, table: str, key: str) -> DataFrame:
+    """The files whose key an append-only table lacks, with their ``content``. So a rerun adds nothing twice."""
+    spark = files.sparkSession
+    if exists(spark, table):
+        files = files.join(spark.read.schema(f"{key} bigint").parquet(table), key, "left_anti")
+    return read_contents(files.repartition(shuffle_tasks(files), "path"), folder)

@@ -32,6 +32,7 @@ class Outputs:
     rejected_notices: str
     rejected_downloads: str
     rejected_files: str
+    dropped_headings: str
     unreadable_mail: str
     handled_mail: str
     imported: str

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import LEARNER, attendance, courses, credentials, notices, progress, rosters, routing, surveys
+from rollbook.operators.further import FURTHER, further_headings
+from rollbook.operators.layout import is_shown
 from rollbook.rules import DEFAULT_RULES, Rules
-from rollbook.scaling.lookups import lookup
+from rollbook.scaling.lookups import collect_bounded, in_one_task, local_frame, lookup, lookups
 from rollbook.session import concurrently
 from rollbook.sources.tables import Tables
 from rollbook.storage import materialize
 
 # The views that run a job when they are built, and that don't depend on the course folders.
-_CONFIG_VIEWS = frozenset({"listing", "sessions", "modules", "credentials"})
+_CONFIG_VIEWS = frozenset({"courses", "listing", "session_tabs", "sessions", "survey_tabs", "modules", "credentials"})
+_CONFIG_TABLES = ("course_config", "course_catalog", "workbook_tabs")
 
 _COURSE_COLUMNS = {
     "course_config": "course_name",
@@ -33,11 +36,13 @@ class Records:
 
     Each view is built when it is first used, so a job reads only the tables it needs. Views with a row
     per course, tab or export are computed at once and broadcast if they are small; the others stay lazy.
+    ``cut_exports`` are the records of any exports whose further cells the table of progress rows goes without.
     """
 
     tables: Tables
     rules: Rules = DEFAULT_RULES
     course: str | None = None
+    cut_exports: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Records:
@@ -61,10 +66,20 @@ class Records:
         return self
 
     def prepared_for_reports(self, *views: str) -> Records:
-        """Like ``prepared``, with all views of the config. They start from the courses, which are computed once."""
-        if not _CONFIG_VIEWS.issubset(vars(self)):
-            self.courses = lookup(self.courses)
-        return self.prepared(*views, *_CONFIG_VIEWS)
+        """Like ``prepared``, and beside these views all those of the config, the catalog and the tabs."""
+        concurrently(self.spark, self._fetch_config_views, lambda: self.prepared(*views))
+        return self
+
+    def _fetch_config_views(self) -> None:
+        """One job fetches the three small tables, and one more all that is derived from them."""
+        if _CONFIG_VIEWS.issubset(vars(self)):
+            return
+        fetched = in_one_task(*map(self.table, _CONFIG_TABLES))
+        small = replace(self, tables=self.tables.using(**dict(zip(_CONFIG_TABLES, fetched))))
+        self.settings, self.sessions, self.survey_tabs = lookups(small.settings, small.session_tabs, small.survey_tabs)
+        self.courses, self.listing = self.settings.drop("listed"), self.settings.select("course", "listed")
+        self.session_tabs, self.modules = self.sessions, surveys.modules_among(self.survey_tabs)
+        self.credentials = credentials.course_credentials(self.table("credential_rows"), self.courses)
 
     def with_exports(self, progress_rows: DataFrame, roster_rows: DataFrame) -> Records:
         """The same records with other course folders."""
@@ -73,7 +88,7 @@ class Records:
     def with_rows(self, **rows: DataFrame) -> Records:
         """The same records with other exports, check-ins or submissions. What is known about the tabs is kept."""
         other = replace(self, tables=self.tables.using(**rows))
-        for view in vars(self).keys() & {"courses", *_CONFIG_VIEWS}:
+        for view in vars(self).keys() & _CONFIG_VIEWS:
             setattr(other, view, getattr(self, view))
         return other
 
@@ -141,6 +156,32 @@ class Records:
         """The rows of each course's newest progress export."""
         return progress.scan_progress(self.table("progress_rows"), self.current_exports)
 
+    @cached_property
+    def further_headings(self) -> dict[str, list[str]]:
+        """For each course whose newest export has any, the further headings that its reports show, in their order."""
+        shown: dict[str, list[str]] = {}
+        for course, heading in self._export_headings:
+            if is_shown(heading, self.rules):
+                shown.setdefault(course, []).append(heading)
+        return shown
+
+    @cached_property
+    def dropped_headings(self) -> DataFrame:
+        """The newest exports' headings that no report shows, with the ``reason`` ``hidden`` or ``not_asked_for``."""
+        hidden = [(*each, "hidden") for each in self._export_headings if not is_shown(each[1], self.rules)]
+        dropped = local_frame(self.spark, hidden, "course string, heading string, reason string")
+        if self.cut_exports is None:
+            return dropped
+        cut = further_headings(self.cut_exports.join(self.current_exports, progress.EXPORT, "left_semi"))
+        return dropped.union(cut.select("course", "heading", F.lit("not_asked_for")))
+
+    @cached_property
+    def _export_headings(self) -> list[tuple[str, str]]:
+        if FURTHER not in self.progress.columns:
+            return []
+        found = collect_bounded(further_headings(self.progress), "further headings")
+        return [(course, heading) for course, _, heading in sorted(found)]
+
     @cached_property
     def enrolled(self) -> DataFrame:
         """One row per enrolled learner, with their ``pct_completed``."""
@@ -194,7 +235,7 @@ class Records:
     @cached_property
     def modules(self) -> DataFrame:
         """The answer tabs that serve as modules, ready to be joined to submissions."""
-        return lookup(self.survey_tabs.where("rejection IS NULL").drop("rejection"))
+        return lookup(surveys.modules_among(self.survey_tabs))
 
     @cached_property
     def submissions(self) -> DataFrame:

@@ -45,7 +45,7 @@ def stored_records(spark: SparkSession, source: Source) -> DataFrame:
 
 def distinct_progress(spark: SparkSession, source: Source) -> DataFrame:
     """The grouped progress rows from which a report starts, once repeats are gone."""
-    return report.distinct_rows(Records.open(spark, source).grouped_progress).drop("further")
+    return report.distinct_rows(Records.open(spark, source).grouped_progress).drop("further_cells")
 
 
 def sorted_progress(spark: SparkSession, source: Source) -> DataFrame:

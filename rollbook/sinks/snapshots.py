@@ -3,22 +3,13 @@
 from __future__ import annotations
 
 import re
-import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
+import secrets
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollbook.scaling.lookups import local_frame
-from rollbook.sinks.named_files import runs_by_key
-from rollbook.storage import list_names, materialize, qualified
-from rollbook.task_files import open_store
-
 # Plain CSV as spreadsheets read it. Spark's defaults escape quotes with a backslash and trim cells.
 CSV_DIALECT = {
     "header": "true",
@@ -32,9 +23,6 @@ CSV_DIALECT = {
 # The characters that Spark encodes in the name of a partition folder.
 _ENCODED_IN_PARTITIONS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
-# The task code below travels with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def course_folder(root: str, course: str) -> str:
     """The folder of one course under a root, named as ``partitionBy('course')`` names it."""
@@ -42,46 +30,6 @@ def course_folder(root: str, course: str) -> str:
     return f"{root}/course={encoded or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def write_csv_snapshots(lines: DataFrame, headers: Mapping[str, str], root: str) -> None:
-    """Replace the snapshots of courses with different columns in one job, from ordered ``(course, line)`` rows.
-
-    Every part file has its course's header, and their names follow the order. A null line adds no record, and
-    so gives a course without any a snapshot too.
-    """
-    (
-        lines.select("course", "line")
-        .mapInArrow(partial(_with_headers, headers), "course string, line string")
-        # The writer sorts by course unless it knows the rows to be sorted, and that sort need not keep their order.
-        .withColumn("place", F.monotonically_increasing_id())
-        .sortWithinPartitions("course", "place")
-        .drop("place")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", lineSep="\n")
-        .partitionBy("course")
-        .text(root)
-    )
-    spark = lines.sparkSession
-    folders = local_frame(spark, [(course_folder(qualified(spark, root), name),) for name in headers], "folder string")
-    folders.mapInArrow(_name_as_csv, folders.schema).write.save(format="noop", mode="append")
-
-
-def _with_headers(headers: Mapping[str, str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for course, runs in runs_by_key(batches, "course"):
-        header = pa.record_batch({"course": [course], "line": [headers[course]]})
-        yield header
-        yield from (run.drop_null().cast(header.schema) for run in runs)
-
-
-def _name_as_csv(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text writer has no option for the ending of its files."""
-    for batch in batches:
-        for file_system, path in map(open_store, batch["folder"].to_pylist()):
-            for part in file_system.get_file_info(fs.FileSelector(path)):
-                if ".txt" in part.base_name:
-                    file_system.move(part.path, f"{path}/{part.base_name.replace('.txt', '.csv')}")
-        yield batch
-
-
 def read_csv_snapshot(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
     """Read a snapshot with these columns back as text, one part file per task. Empty cells are null."""
     schema = StructType([StructField(name, StringType()) for name in columns])
@@ -93,21 +41,24 @@ def overwrite_table(frame: DataFrame, folder: str) -> None:
     _writer(frame, "parquet").save(folder)
 
 
-def replace_table_keeping(frame: DataFrame, folder: str, kept: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace a table by a frame and by what ``kept`` makes of the table's earlier rows, if it has any."""
-    spark = frame.sparkSession
-    if any(not name.startswith(("_", ".")) for name in list_names(spark, folder)):
-        frame = frame.unionByName(materialize(kept(spark.read.parquet(folder))), allowMissingColumns=True)
-    overwrite_table(frame, folder)
+def append_rows(frame: DataFrame, folder: str) -> None:
+    """Add rows to a Parquet table.
 
+    A job that is killed leaves the files of its finished tasks behind, and the next job's commit would take them in
+    beside its own. Under an attempt number of its own, it doesn't see them.
+    """
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    frame.write.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(folder)
 
-def write_run_log(frame: DataFrame, root: str, course: str | None) -> DataFrame:
-    """Replace a table that describes the last run, such as what it skipped, and return the written rows.
 
-    Runs for all courses share the folder ``all``. A run for one course has a folder of its own, so that
-    it doesn't erase what is known about the others.
-    """
-    folder = f"{root}/all" if course is None else course_folder(root, course)
+def log_folder(root: str, course: str | None) -> str:
+    """Runs for all courses share the folder ``all``. One for a course has its own, so as not to erase the others'."""
+    return f"{root}/all" if course is None else course_folder(root, course)
+
+
+def write_run_log(frame: DataFrame, root: str, course: str | None) -> DataFrame:
+    """Replace a table that describes the last run, such as what it skipped, and return the written rows."""
+    folder = log_folder(root, course)
     overwrite_table(frame, folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -124,5 +75,17 @@ def replace_courses(frame: DataFrame, root: str, courses: Iterable[str], file_fo
         _writer(frame.drop("course").limit(0), file_format).save(course_folder(root, course))
 
 
+def replace_course(frame: DataFrame, root: str, course: str, file_format: str, is_empty: bool) -> None:
+    """Replace one course's folder by rows with any columns.
+
+    As a partition it is replaced only once all tasks have succeeded. That takes rows, and the name ``course``.
+    """
+    if is_empty or "course" in map(str.lower, frame.columns):
+        _writer(frame, file_format).save(course_folder(root, course))
+    else:
+        writer = _writer(frame.select("*", F.lit(course).alias("course")), file_format)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("course").save(root)
+
+
 def _writer(frame: DataFrame, file_format: str) -> DataFrameWriter:
     return frame.write.format(file_format).mode("overwrite").options(**(CSV_DIALECT if file_format == "csv" else {}))

@@ -7,10 +7,16 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.commits import Version
 from rollbook.errors import MissingColumnError
+from rollbook.operators.columns import union_by_name
+from rollbook.operators.further import FURTHER, FURTHER_TYPE
+from rollbook.scaling.lookups import local_frame
 from rollbook.session import concurrently
+from rollbook.storage import exists, stored_columns
 
 SCHEMAS = {
     "course_config": (
@@ -56,6 +62,13 @@ PROGRESS_HEADINGS = {
     "started_at": "Started At",
 }
 
+# Imported downloads are kept in two tables: each file's text once, and a row for each listing that says anything of it.
+DOWNLOAD_TEXTS = "download_texts"
+SIGHTINGS = "download_sightings"
+
+_SIGHTINGS_SCHEMA = "listing int, file_id bigint, source_url string, shown boolean"
+_BY_COURSE = ("progress_rows", "roster_rows")
+
 
 def require_columns(frame: DataFrame, required: Iterable[str], source: str) -> DataFrame:
     """Return the frame, or raise an error that names the columns it lacks."""
@@ -75,41 +88,103 @@ def file_stream(
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables: ``{folder}/{name}.parquet``, except for those given as DataFrames."""
+    """The input tables in a folder, except for those ``given`` as DataFrames.
+
+    A table is ``{folder}/{name}.parquet`` together with what imports have committed there, by default up to the last
+    ``version``. Imported sheets and tabs take the place of the plain table, imported courses that of their rows in it,
+    and imported downloads come on top.
+    """
 
     spark: SparkSession
     folder: str | None = None
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    version: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.given:
-            return self.given[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.given[name] if name in self.given else self._read(name, with_further=False)
+
+    def or_empty(self, name: str) -> DataFrame:
+        """A table that need not exist yet."""
+        if name in self.given or _is_imported(name, self._version(name)) or exists(self.spark, self._path(name)):
+            return self[name]
+        return local_frame(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it. A table that was given must be a stream itself."""
         if name in self.given:
             return self.given[name]
         # As a pattern, the path may name a single file as well as a folder.
-        return file_stream(self.spark, self._path(f"{{{name}}}"), SCHEMAS[name], files_per_batch)
+        names = f"{name},{DOWNLOAD_TEXTS}" if name == "downloads" else name
+        return file_stream(self.spark, self._path(f"{{{names}}}"), SCHEMAS[name], files_per_batch)
 
     def using(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them exchanged."""
         return replace(self, given={**self.given, **frames})
 
     def checked(self, *names: str) -> Tables:
-        """Read these tables by their stored schemas, and fail if one lacks a declared column.
+        """Read these tables with all their columns and as of one commit, and fail if one lacks a declared column.
 
-        Jobs that publish start with this. It also lets the further columns of a table through.
+        Jobs that publish start with this.
         """
-        frames = concurrently(self.spark, *(partial(self._checked, name) for name in names))
-        return self.using(**dict(zip(names, frames)))
+        pinned = replace(self, version=self.folder and Version.of(self.spark, self.folder, self.version).number)
+
+        def read(name: str) -> DataFrame:
+            frame = self.given[name] if name in self.given else pinned._read(name, with_further=True)
+            return require_columns(frame, _declared(name), name)
+
+        return pinned.using(**dict(zip(names, concurrently(self.spark, *(partial(read, name) for name in names)))))
+
+    def _read(self, name: str, with_further: bool) -> DataFrame:
+        path, version = self._path(name), self._version(name)
 
-    def _checked(self, name: str) -> DataFrame:
-        frame = self.given[name] if name in self.given else self.spark.read.parquet(self._path(name))
-        return require_columns(frame, StructType.fromDDL(SCHEMAS[name]).names, name)
+        def plain() -> DataFrame:
+            # Inferring a schema takes a job, which a table with just the declared columns doesn't need.
+            if with_further and set(stored_columns(self.spark, path)) != set(_declared(name)):
+                return self.spark.read.parquet(path)
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+        if not _is_imported(name, version):
+            return plain()
+        if name not in (*_BY_COURSE, "downloads"):
+            return version.read(name, SCHEMAS[name])
+        earlier = [plain()] if exists(self.spark, path) else []
+        if name == "downloads":
+            texts = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(DOWNLOAD_TEXTS))
+            return _as_sighted(texts, earlier, version.read(SIGHTINGS, _SIGHTINGS_SCHEMA))
+        imported = version.read(name, f"{SCHEMAS[name]}, {FURTHER} {FURTHER_TYPE}" if with_further else SCHEMAS[name])
+        return union_by_name([imported, *(rows.where(~F.col("course").isin(*version.parts(name))) for rows in earlier)])
+
+    def _version(self, name: str) -> Version:
+        return Version.of(self.spark, self._folder(name), self.version)
 
     def _path(self, name: str) -> str:
+        return f"{self._folder(name)}/{name}.parquet"
+
+    def _folder(self, name: str) -> str:
         if self.folder is None:
             raise KeyError(f"The table {name} was not given, and there is no folder to read it from.")
-        return f"{self.folder}/{name}.parquet"
+        return self.folder
+
+
+def _declared(name: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
+def _is_imported(name: str, version: Version) -> bool:
+    """One import makes both tables of the course folders, also if these hold files of just one kind."""
+    committed = _BY_COURSE if name in _BY_COURSE else [SIGHTINGS if name == "downloads" else name]
+    return not version.tables.keys().isdisjoint(committed)
+
+
+def _as_sighted(texts: DataFrame, earlier: list[DataFrame], sightings: DataFrame) -> DataFrame:
+    """Downloads with all their listings and their last link. An imported text counts once it has a sighting."""
+    seen = sightings.groupBy("file_id").agg(
+        F.expr("collect_list(if(shown, listing, NULL)) AS seen_in"), F.max_by("source_url", "listing").alias("link")
+    )
+    current = {
+        "source_url": F.expr("if(seen_in IS NULL, source_url, link)"),
+        "listings": F.expr("coalesce(sort_array(listings || seen_in), listings)"),
+    }
+    imported = texts.withColumn("listings", F.array().cast("array<int>")).join(seen, "file_id")
+    files = union_by_name([imported, *(rows.join(seen, "file_id", "left") for rows in earlier)])
+    return files.withColumns(current).drop("seen_in", "link")

@@ -10,7 +10,9 @@ from tests.support import rows_of, write_tables
 # The jobs that branch on, collect or write something while they are being built.
 EAGER_JOBS = [
     "full_reporting_run",
+    "catch_up_run",
     "scheduled_reporting_runs",
+    "stale_rosters",
     "configured_publication",
     "checked_import",
     "handled_mail_ledger",

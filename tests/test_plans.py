@@ -13,7 +13,7 @@ from rollbook.operators.report import SUMMARY_COLUMNS, heavy_learners, join_modu
 from rollbook.session import session_settings
 from rollbook.storage import materialize
 from tests.programme import ADA, DEMO, submission
-from tests.support import assert_same_rows, final_plan, rows_of, stated, tables_with
+from tests.support import assert_same_rows, final_plan, jobs_of, rows_of, stated, tables_with
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +30,13 @@ def test_the_report_needs_no_python_no_cross_join_and_no_single_partition(spark,
     assert_same_rows(rows.select(SUMMARY_COLUMNS), stated(handmade, "master_report"))
 
 
+def test_a_run_for_all_courses_takes_few_jobs(spark, sample):
+    usual = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.files.maxPartitionBytes": "128m"}
+    with session_settings(spark, usual), jobs_of(spark) as jobs:
+        JOBS["master_report"](spark, sample)
+    assert 10 < len(jobs) < 69
+
+
 def test_answers_are_shuffled_once_on_their_way_into_one_row_per_learner(spark, handmade):
     records = Records.open(spark, handmade)
     plan = final_plan(join_modules(records.submissions, materialize(records.grouped_learners), records.modules).rows())

@@ -5,32 +5,91 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook import storage, task_files
 from rollbook.errors import SharedFolderError
-from rollbook.functions.csv_text import header_line, join_cells
+from rollbook.operators.layout import column_types
 from rollbook.scaling.lookups import local_frame
 from rollbook.sinks import keyed_table
+from rollbook.sinks.course_reports import Report, write_course_reports
 from rollbook.sinks.keyed_table import KeyedTable
-from rollbook.sinks.named_files import copy_named_files, safe_name, write_named_files
-from rollbook.sinks.snapshots import course_folder, replace_courses, write_csv_snapshots
+from rollbook.sinks.named_files import copy_files, copy_named_files, safe_name, write_named_files
+from rollbook.sinks.run_logs import RunLogs
+from rollbook.sinks.snapshots import append_rows, course_folder, replace_courses
 from rollbook.storage import shared_folder
+from rollbook.task_files import Folder
 from tests.programme import AWKWARD_TEXT, LONG_TEXT, MESSY
-from tests.support import assert_same_rows, fail, read_csv, rows_of
-
-
-def test_a_snapshot_keeps_text_and_order_across_part_files(spark, tmp_path, many_tasks):
-    rows = [(f"{n:03d}", text) for n, text in enumerate([AWKWARD_TEXT, LONG_TEXT, "#", "\\", "a\rb", "", None] * 10)]
-    cells = local_frame(spark, rows[::-1], "n string, text string")
-    lines = cells.select(F.lit("A"), "n", join_cells(F.array("n", "text")))
-    lines = local_frame(spark, [("B", None, None)], "course string, n string, line string").union(lines)
-    headers = {"A": header_line(["n", " a.b, c"]), "B": header_line(["x", "X"])}
-    write_csv_snapshots(lines.orderBy("course", "n"), headers, str(tmp_path))
-    assert len(list(tmp_path.glob("course=A/part-*"))) > 1
-    assert read_csv(tmp_path / "course=A") == [["n", " a.b, c"], *([n, text or ""] for n, text in rows)]
-    assert read_csv(tmp_path / "course=B") == [["x", "X"]]
+from tests.support import assert_same_rows, fail, jobs_of, read_csv, rows_of
+
+
+class TestCourseReports:
+    HEADINGS = {"A": ["% Completed", " a.b, c", "x", "X"], MESSY: ["x", "X"], "C": ["Course"]}
+    TEXTS = [AWKWARD_TEXT, LONG_TEXT, "#", "\\", "a\rb", "", None]
+
+    def write(self, spark, root: Path, count: int, max_task_rows: int, last: str = "z") -> list[list]:
+        cells = [[f"{n}.5", self.TEXTS[n % 7], "x", "X"] for n in range(count)]
+        rows = [*(("A", n, own) for n, own in enumerate(cells)), ("C", 0, [last]), ("not asked for", 0, [])]
+        reports = {
+            course: Report(headings, column_types(headings), sum(row[0] == course for row in rows))
+            for course, headings in self.HEADINGS.items()
+        }
+        frame = local_frame(spark, rows[::-1], "course string, n int, cells array<string>")
+        roots = {kind: f"{root}/{kind}" for kind in ("csv", "parquet")}
+        write_course_reports(frame, reports, ["n"], roots, max_task_rows)
+        return cells
+
+    def test_text_and_order_survive_as_a_report_grows_into_parts_and_shrinks(self, spark, tmp_path, many_tasks):
+        for count, max_task_rows, in_parts in [(20, 50, False), (9, 50, False), (70, -1, True), (1, 50, False)]:
+            cells = self.write(spark, tmp_path, count, max_task_rows)
+            parts = [part.name for part in tmp_path.glob("csv/course=A/part-*")]
+            assert (len(parts) > 1) == in_parts and all(name.endswith(".csv") for name in parts)
+            found = {course: read_csv(Path(course_folder(f"{tmp_path}/csv", course))) for course in self.HEADINGS}
+            assert found == {
+                "A": [self.HEADINGS["A"], *([cell or "" for cell in own] for own in cells)],
+                MESSY: [["x", "X"]],
+                "C": [["Course"], ["z"]],
+            }
+            table = spark.read.parquet(f"{tmp_path}/parquet/course=A")
+            assert table.columns == ["% Completed", " a.b, c", "x", "X_y"]
+            assert_same_rows(table, [(float(number), *rest) for number, *rest in cells])
+            assert spark.read.parquet(course_folder(f"{tmp_path}/parquet", MESSY)).columns == ["x", "X_y"]
+
+    def test_any_number_of_small_courses_share_their_jobs(self, spark, tmp_path):
+        reports = {str(n): Report([f"c{n}"], column_types([f"c{n}"]), 0) for n in range(40)}
+        rows = local_frame(spark, [], "course string, cells array<string>")
+        with jobs_of(spark) as jobs:
+            write_course_reports(rows, reports, [], {"csv": str(tmp_path)})
+        assert len(jobs) <= 2 and len(list(tmp_path.glob("*/*"))) == 40
+
+    @pytest.mark.parametrize("max_task_rows", [0, 50])
+    def test_a_write_that_fails_leaves_the_earlier_table(self, spark, tmp_path, max_task_rows):
+        self.write(spark, tmp_path, 3, max_task_rows)
+        rows = local_frame(spark, [("A", ["no number"])], "course string, cells array<string>")
+        reports = {"A": Report(["% Completed"], column_types(["% Completed"]), 1)}
+        with pytest.raises(Exception, match="no number"):
+            write_course_reports(rows, reports, [], {"parquet": f"{tmp_path}/parquet"}, max_task_rows)
+        assert spark.read.parquet(f"{tmp_path}/parquet/course=A").count() == 3
+
+
+def test_small_logs_take_one_job_together_and_large_ones_are_written_whole(spark, tmp_path):
+    for counts in [(3, 0, 5), (2, 9_000, 1), (1, 1, 1)]:
+        frames = {f"{tmp_path}/{place}": spark.range(count).toDF(f"n{place}") for place, count in enumerate(counts)}
+        with jobs_of(spark) as jobs:
+            RunLogs(frames, None).write()
+        assert len(jobs) == 1 or counts != (3, 0, 5)
+        for root, frame in frames.items():
+            assert_same_rows(spark.read.parquet(f"{root}/all"), frame.toArrow())
+
+
+def test_an_append_does_not_take_in_what_a_killed_one_left_behind(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/_temporary/0/task_202301010000000000000000000000000_0001_m_000000")
+    append_rows(spark.range(3), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 def test_replacing_courses_empties_those_without_rows_and_spares_the_others(spark, tmp_path):
@@ -83,6 +142,48 @@ def test_a_large_file_is_sorted_by_several_tasks_into_one_and_leaves_nothing_whe
     assert write_and_copy({"f/A: big.csv": 2})[1] == {**files, "A: big.csv": ["n", "0", "1"]}
 
 
+def test_a_store_that_can_join_files_joins_the_slices_itself(spark, tmp_path, monkeypatch):
+    # Without its layer of checksums, the local file system offers the same call as HDFS.
+    locate, joined = storage._locate, []
+
+    def without_checksums(session, location: str):
+        file_system, path = locate(session, location)
+        joined.extend([location] * location.endswith("big.csv"))
+        return file_system.getRawFileSystem(), path
+
+    write_numbers(spark, tmp_path, {"f/big.csv": 2})
+    monkeypatch.setattr(storage, "_locate", without_checksums)
+    receipts = write_numbers(spark, tmp_path, {"f/big.csv": 120_000, "f/small.csv": 1})
+    assert_same_rows(receipts, [("f/big.csv", 120_000, 8), ("f/small.csv", 1, 0)])
+    assert len(joined) == 1 and (tmp_path / "f/big.csv").read_text().split() == ["n", *map(str, range(120_000))]
+    assert sorted(file.name for file in tmp_path.rglob("*") if file.is_file()) == ["big.csv", "small.csv"]
+
+
+def test_a_delivery_within_one_store_sends_no_bytes_through_python(tmp_path, monkeypatch):
+    (tmp_path / "report.csv").write_text("new")
+    (tmp_path / "folders/lab").mkdir(parents=True)
+    (tmp_path / "folders/lab/copy.csv").write_text("outdated")
+    for method in ("stream_into", "create"):
+        monkeypatch.setattr(Folder, method, fail)
+    wanted = pa.record_batch({"path": ["report.csv"] * 2, "target_path": ["lab/copy.csv", "new/copy.csv"]})
+    assert list(copy_files(f"file:{tmp_path}", f"file:{tmp_path}/folders", [wanted])) == [wanted]
+    assert [file.read_text() for file in tmp_path.glob("folders/*/*")] == ["new", "new"]
+
+
+@pytest.mark.parametrize("same_store", [True, False])
+def test_a_delivery_is_streamed_to_another_store_or_if_the_store_cannot_copy(tmp_path, monkeypatch, same_store):
+    class WithoutCopies(fs.LocalFileSystem):
+        copy_file = fail
+
+        def equals(self, _: fs.FileSystem) -> bool:
+            return same_store
+
+    (tmp_path / "report.csv").write_text("new")
+    monkeypatch.setattr(task_files, "open_store", lambda root: (WithoutCopies(), root))
+    Folder(f"{tmp_path}/folders").copy_from(Folder(str(tmp_path)), "report.csv", "lab/copy.csv")
+    assert [file.read_text() for file in tmp_path.glob("folders/*/*")] == ["new"]
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path) -> KeyedTable:

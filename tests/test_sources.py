@@ -12,9 +12,11 @@ import pytest
 from rollbook import Tables
 from rollbook.errors import CourseRefusedError, MalformedInputError, MissingColumnError, MissingInputError
 from rollbook.operators.courses import configured_courses, lookup_config
+from rollbook.operators.further import spread_further
 from rollbook.operators.routing import group_roles
+from rollbook.plans.course_imports import import_course_folders
 from rollbook.plans.downloads import download_folder_records, new_downloads
-from rollbook.plans.imports import import_course_folders, import_downloads, import_mail, import_sheets
+from rollbook.plans.imports import import_downloads, import_mail, import_sheets
 from rollbook.plans.mail import export_notices
 from rollbook.plans.progress import grouped_progress
 from rollbook.plans.workbook_imports import import_history, import_workbooks
@@ -94,7 +96,8 @@ def test_course_folders_become_tables_that_jobs_can_run_on(spark, tmp_path):
     )
     rejects = spark.read.parquet(f"{tables}/rejected_rosters/all")
     assert_same_rows(rejects, [("Art 2023", "roster", "Group_A_Broken.csv", "no_email", 2)])
-    assert_same_rows(spark.read.parquet(f"{tables}/roster_rows.parquet").select("course_y"), [("x",), (None,)])
+    rosters = Tables(spark, str(tables)).checked("roster_rows")["roster_rows"]
+    assert_same_rows(spread_further(rosters, ["course"]).select("course_y"), [("x",), (None,)])
     grouped = grouped_progress(spark, tables).select("group_name", "pct_completed", "`Seat No.`")
     assert_same_rows(grouped, [("École: 1+1 100%", 40, "7")])
 
