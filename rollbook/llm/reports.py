@@ -116,7 +116,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
-    return jaccard_join(read_table(spark, folder, "documents"), shingle_words=3, min_similarity=0.9).components()
+    documents = read_table(spark, folder, "documents")
+    return jaccard_join(documents, shingle_words=3, min_similarity=0.9, all_links=False).components()
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from rollbook.scaling.components import connected_components
 from rollbook.scaling.joins import splittable_join
 from rollbook.storage import materialize
 
-SHINGLES_IN_MEMORY = 2_000_000
+SHINGLES_IN_MEMORY = 1_200_000
 
 _MIN_BUCKETS = 8
 _SEVERAL_OWNERS = 0
@@ -46,8 +46,9 @@ def sets_that_may_link(texts: DataFrame, sets: DataFrame, width: int, similarity
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _tallies(*_count_private_shingles(batches), buckets)
 
-    tallies = parcels.groupBy("bucket").applyInArrow(tally, "shard bigint, owners array<bigint>, counts array<int>")
-    private = map_groups(tallies, "shard", _add_up, "owner bigint, private bigint")
+    by_bucket = parcels.repartition(buckets, "bucket").groupBy("bucket")
+    tallies = by_bucket.applyInArrow(tally, "shard bigint, owners array<bigint>, counts array<int>")
+    private = map_groups(tallies.repartition(buckets, "shard"), "shard", _add_up, "owner bigint, private bigint")
     hopeless = (
         private.unionByName(sets.select("owner", "n_shingles"), allowMissingColumns=True)
         .groupBy("owner")

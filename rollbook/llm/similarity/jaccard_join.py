@@ -28,13 +28,18 @@ from rollbook.storage import materialize
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A prepared join: narrow tables of the documents and their distinct sets, and the regions that hold all links."""
+    """A prepared join: narrow tables of the documents and their distinct sets, and the regions that hold all links.
+
+    Unless it keeps ``all_links``, ``shortcuts`` stand for those among sets that are known to be connected.
+    """
 
     documents: DataFrame
     members: DataFrame
     sets: DataFrame
     regions: DataFrame
+    shortcuts: DataFrame
     find_links: Callable
+    all_links: bool
 
     def membership(self) -> DataFrame:
         """Per document: ``doc_id`` and ``representative``, the least id among the documents with the same set."""
@@ -44,6 +49,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Each link between different sets once: representatives ``left_id`` and ``right_id``, and ``similarity``."""
+        if not self.all_links:
+            raise ValueError("Only a join that keeps all links can list them.")
         links = self._per_region(_list_links, "one bigint, other bigint, similarity double")
         for end in ("one", "other"):
             links = splittable_join(links, self.sets.select("set_id", "first_id").toDF(end, f"{end}_id"), [end])
@@ -51,7 +58,7 @@ class JaccardJoin:
         return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
 
     def components(self) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, if all links are kept, ``n_links``.
 
         ``component_id`` is the least id that links lead to, and ``n_links`` counts the other rows that a document
         is linked with, copies included. Links are reduced inside their regions and never listed.
@@ -60,7 +67,7 @@ class JaccardJoin:
             "key.doc_id",
             "n_shingles",
             F.coalesce("keeper.key.doc_id", "key.doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if self.all_links else []),
         )
 
     def distinct_documents(self) -> DataFrame:
@@ -88,7 +95,8 @@ class JaccardJoin:
     def _groups(self) -> DataFrame:
         """For each set with links or copies: its number of links, and the first document of its component."""
         summaries = materialize(self._per_region(_summarise_links, "set_id bigint, root bigint, partners bigint"))
-        edges = summaries.where("set_id <> root").selectExpr("set_id AS source", "root AS target").distinct()
+        edges = summaries.where("set_id <> root").selectExpr("set_id AS source", "root AS target")
+        edges = edges.union(self.shortcuts).distinct()
         grouped = materialize(
             self.sets.join(connected_components(edges).toDF("set_id", "component"), "set_id", "left")
             .where("component IS NOT NULL OR copies > 1")
@@ -102,12 +110,19 @@ class JaccardJoin:
 
 
 def jaccard_join(
-    documents: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, limits: RegionLimits = RegionLimits()
+    documents: DataFrame,
+    shingle_words: int = 5,
+    min_similarity: float = 0.8,
+    limits: RegionLimits = RegionLimits(),
+    all_links: bool = True,
 ) -> JaccardJoin:
     """Link the documents whose intersection is at least ``min_similarity`` of their union, ties included.
 
     A text of fewer than ``shingle_words`` words has one shingle. One without words, null too, is linked with
     nothing. Repeated rows are copies of each other, and a null id comes after all others.
+
+    A crowd of near copies has links by the square of its size. Without ``all_links`` they can be neither listed nor
+    counted, but the components are the same, and a crowd that hangs together costs only in proportion to its size.
     """
     similarity = Fraction(min_similarity).limit_denominator(10**6)
     if not 0 < similarity <= 1 or shingle_words < 1:
@@ -134,8 +149,10 @@ def jaccard_join(
     points = materialize(chosen.dropDuplicates(["set_id"]).withColumn("shingles", shingles).drop("key", "text"))
 
     islands = islands_of(points, similarity).select("set_id", F.col("island").cast("string").alias("region"))
-    regions = task_regions(join_stored(points, materialize(islands), ["set_id"]), similarity, limits)
-    return JaccardJoin(documents, members, sets, regions, partial(links_in, similarity=similarity, limits=limits))
+    placed = join_stored(points, materialize(islands), ["set_id"])
+    regions, shortcuts = task_regions(placed, similarity, limits, all_links)
+    find_links = partial(links_in, similarity=similarity, limits=limits)
+    return JaccardJoin(documents, members, sets, regions, shortcuts, find_links, all_links)
 
 
 def _list_links(find_links: Callable, region: pa.Table) -> pa.Table:

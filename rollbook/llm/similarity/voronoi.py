@@ -7,13 +7,15 @@ its own nearest one. Sets inside this window are copied into the cell as guests,
 once. Sets far from all pivots form a cell of their own, as they would otherwise be guests everywhere.
 
 Regions too large for a task are split by Spark, and the recursion goes on inside the tasks. A large region that
-pivots cannot thin out, such as a crowd of near copies, is cut into tiles that tasks compare exactly.
+pivots cannot thin out, such as a crowd of near copies, is cut into tiles that tasks compare exactly. Where only
+components are wanted, its *core* is found first: the sets that links within their own slice lead to one pivot. These
+are connected already, and meet each other in no tile.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.columns import join_stored
 from rollbook.llm.similarity.shingles import SetIndex, sets_in
-from rollbook.scaling.joins import shuffle_tasks
+from rollbook.scaling.joins import shuffle_tasks, splittable_join
+from rollbook.scaling.lookups import local_frame
 from rollbook.storage import materialize
 
 # A pivot's cell ends at this distance.
@@ -36,6 +39,7 @@ MAX_WORK_LEFT = 0.8
 MAX_COPIES = 2.5
 
 _ROUNDING = 1e-9
+_PLACED = "region string, cell bigint, set_id bigint, home boolean, n_shingles bigint"
 
 
 @dataclass(frozen=True)
@@ -63,13 +67,17 @@ def cells_of(distances: np.ndarray, home: np.ndarray, reach: float) -> tuple[np.
     return np.where(home, own, -1), np.hstack([in_window, near_the_rest])
 
 
-def task_regions(members: DataFrame, similarity: Fraction, limits: RegionLimits) -> DataFrame:
+def task_regions(
+    members: DataFrame, similarity: Fraction, limits: RegionLimits, all_links: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Split the regions of stored ``(region, set_id, copies, n_shingles, shingles)`` rows until each fits a task.
 
-    The result adds ``home``, and ``side``: 0, or in a tile of two blocks the block that a set belongs to.
+    The result adds ``home``, and ``side``: 0, or in a tile of two blocks the block that a set belongs to. Without
+    ``all_links``, the links within cores are in no region, and the second result has edges in their place.
     """
     members = members.withColumn("home", F.lit(True))
-    finished = []
+    no_cores = local_frame(members.sparkSession, [], "region string, set_id bigint, hub bigint")
+    finished, edges = [], no_cores.drop("region").toDF("source", "target")
     while True:
         large = materialize(
             _sizes(members, "region").where(
@@ -77,18 +85,21 @@ def task_regions(members: DataFrame, similarity: Fraction, limits: RegionLimits)
             )
         )
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, finished, members.withColumn("side", F.lit(0)))
+            return reduce(DataFrame.unionByName, finished, members.withColumn("side", F.lit(0))), edges
         finished.append(join_stored(members, large, ["region"], "left_anti").withColumn("side", F.lit(0)))
 
-        placed = materialize(_place(members, large, similarity, limits))
+        place = partial(_place_slice, float(1 - similarity))
+        placed = materialize(_map_slices(members, large, limits, place, _PLACED))
         cells = _sizes(placed, "region", "cell").where("homes > 0 AND sets > 1")
         outcomes = cells.groupBy("region").agg(F.sum(_work()).alias("work_left"), F.sum("sets").alias("copies"))
         no_gain = (F.col("work_left") > MAX_WORK_LEFT * _work()) | (F.col("copies") > MAX_COPIES * F.col("sets"))
         stuck = materialize(large.join(outcomes, "region").where(no_gain))
-        finished.append(_tiles(members, stuck, limits))
+        cores = no_cores if all_links or stuck.isEmpty() else _cores(members, stuck, similarity, limits)
+        finished.append(_tiles(members, stuck, cores, limits))
+        edges = edges.union(cores.select("set_id", "hub"))
 
         if (new_regions := materialize(cells.join(stuck, "region", "left_anti"))).isEmpty():
-            return reduce(DataFrame.unionByName, finished)
+            return reduce(DataFrame.unionByName, finished), edges
         moves = join_stored(placed, new_regions, ["region", "cell"], "left_semi")
         moved = members.drop("home").join(moves.drop("n_shingles"), ["region", "set_id"])
         members = materialize(moved.withColumn("region", F.concat_ws("/", "region", "cell")).drop("cell"))
@@ -143,24 +154,21 @@ def _one_of(parts: Column | int, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "region", "set_id"), F.lit(parts))
 
 
-def _place(members: DataFrame, large: DataFrame, similarity: Fraction, limits: RegionLimits) -> DataFrame:
-    """A narrow row for each cell that a set of a large region enters. Each slice of a region gets all its pivots."""
+def _map_slices(members: DataFrame, large: DataFrame, limits: RegionLimits, work: Callable, schema: str) -> DataFrame:
+    """Call a function with each slice of the large regions, and with all pivots of its region."""
     slices = F.ceil(F.greatest(F.col("total") / limits.task_shingles, F.col("sets") / limits.task_sets))
     crowd = join_stored(members, large.select("region", slices.alias("slices")), ["region"])
     pivots = (
         crowd.where("home")
         .groupBy("region", "slices", _one_of(limits.pivots, "pivot").alias("pivot"))
-        .agg(F.min_by("shingles", F.struct(F.xxhash64("region", "set_id"), "set_id")).alias("shingles"))
-        .select("region", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "pivot", "shingles")
+        .agg(F.min_by(F.struct("set_id", "shingles"), F.struct(F.xxhash64("region", "set_id"), "set_id")).alias("own"))
+        .select("region", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "pivot", "own.*")
     )
     sliced = crowd.select("region", _one_of(F.col("slices"), "slice").alias("slice"), "set_id", "home", "shingles")
     return (
         sliced.groupBy("region", "slice")
         .cogroup(pivots.toDF(*pivots.columns).groupBy("region", "slice"))
-        .applyInArrow(
-            partial(_place_slice, float(1 - similarity)),
-            "region string, cell bigint, set_id bigint, home boolean, n_shingles bigint",
-        )
+        .applyInArrow(work, schema)
     )
 
 
@@ -180,23 +188,54 @@ def _place_slice(reach: float, members: pa.Table, pivots: pa.Table) -> pa.Table:
     )
 
 
-def _tiles(members: DataFrame, regions: DataFrame, limits: RegionLimits) -> DataFrame:
-    """Cut regions into blocks, and make a tile of each block and of each two blocks.
+def _cores(members: DataFrame, regions: DataFrame, similarity: Fraction, limits: RegionLimits) -> DataFrame:
+    """``(region, set_id, hub)`` for the sets that lead to the pivot to which most sets of their region do."""
+    connect = partial(_connect_slice, similarity)
+    led = materialize(_map_slices(members, regions, limits, connect, "region string, set_id bigint, hub bigint"))
+    hubs = led.groupBy("region").agg(F.mode("hub", deterministic=True).alias("hub"))
+    return materialize(splittable_join(led, hubs, ["region", "hub"]))
+
+
+def _connect_slice(similarity: Fraction, members: pa.Table, pivots: pa.Table) -> pa.Table:
+    """For each set that links within the slice lead to any pivot, the first such pivot."""
+    pivots = pivots.sort_by("pivot")
+    index = SetIndex(sets_in(pivots["shingles"]) + sets_in(members["shingles"]))
+    hubs = np.full(len(index.sizes), -1)
+    for pivot in range(len(pivots)):
+        waiting = [pivot] if hubs[pivot] < 0 else []
+        while waiting and hubs.min() < 0:
+            common, union = index.compare(waiting.pop())
+            reached = np.flatnonzero((hubs < 0) & (similarity.denominator * common >= similarity.numerator * union))
+            hubs[reached] = pivot
+            waiting += reached.tolist()
+    rows = np.flatnonzero(hubs[len(pivots) :] >= 0)
+    led = members.select(["region", "set_id"]).take(rows)
+    return led.append_column("hub", pivots["set_id"].take(hubs[len(pivots) + rows]))
+
+
+def _tiles(members: DataFrame, regions: DataFrame, cores: DataFrame, limits: RegionLimits) -> DataFrame:
+    """Cut regions into blocks, and make a tile of each block and of each two blocks, unless both are of the core.
 
     Small blocks cost copies, so they are no smaller than memory demands or than gives every task a few tiles.
     """
-    enough_tiles = F.lit(math.ceil(math.sqrt(4 * shuffle_tasks(members))))
-    for_speed = F.least(4 * F.col("sets") / limits.task_sets, enough_tiles)
-    blocks = F.ceil(F.greatest(2 * F.col("total") / limits.task_shingles, for_speed))
-    own, other = _one_of(F.col("blocks"), "block"), F.col("other")
+    crowd = join_stored(join_stored(members, regions, ["region"], "left_semi"), cores, ["region", "set_id"], "left")
+    enough_tiles, is_outer = F.lit(math.ceil(math.sqrt(4 * shuffle_tasks(members)))), F.isnull("hub")
+
+    def blocks_for(chosen: Column) -> Column:
+        for_speed = F.least(4 * F.count_if(chosen) / limits.task_sets, enough_tiles)
+        return F.ceil(F.greatest(2 * F.sum(F.when(chosen, F.col("n_shingles"))) / limits.task_shingles, for_speed))
+
+    counts = crowd.groupBy("region").agg(blocks_for(is_outer).alias("outer"), blocks_for(~is_outer).alias("inner"))
+    outer, inner, other = F.col("outer"), F.col("inner"), F.col("other")
+    own = F.when(is_outer, _one_of(outer, "block")).otherwise(outer + _one_of(inner, "block"))
     return (
-        join_stored(members, regions.select("region", blocks.alias("blocks")), ["region"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_stored(crowd, materialize(counts.where(outer > 0)), ["region"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), outer + F.when(is_outer, inner).otherwise(0) - 1)))
         .withColumns(
             {
                 "region": F.concat_ws("#", "region", F.least(own, other), F.greatest(own, other)),
                 "side": F.sign(own - other).cast("int"),
             }
         )
-        .drop("blocks", "other")
+        .drop("hub", "outer", "inner", "other")
     )

@@ -1,38 +1,2 @@
--- The intersection of every two documents that share a shingle, and all that each document's links lead to.
-WITH RECURSIVE texts AS (
-    SELECT
-        doc_id,
-        regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
-        ) AS words
-    FROM documents
-),
-shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS shingle
-    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
-    QUALIFY place <= greatest(n - 2, 1)
-),
-sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-links AS MATERIALIZED (
-    SELECT one, other
-    FROM (
-        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
-        FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
-        GROUP BY ALL
-    )
-    JOIN sizes a ON a.doc_id = one
-    JOIN sizes b ON b.doc_id = other
-    WHERE 100 * common >= 90 * (a.n_shingles + b.n_shingles - common)
-),
-reached AS (
-    SELECT doc_id, doc_id AS reached_id FROM texts
-    UNION
-    SELECT doc_id, other FROM reached JOIN links ON one = reached_id
-)
-SELECT
-    doc_id,
-    n_shingles,
-    (SELECT min(reached_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
-FROM sizes
+-- uses: near_copy_links
+SELECT doc_id, n_shingles, component_id FROM near_copy_links

@@ -91,6 +91,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
         join.components(),
         [(n, len(sets[n]), min(groups[n]), sum(n in pair for pair in links)) for n in range(len(texts))],
     )
+    without_links = jaccard_join(documents(spark, texts), width, float(least), limits, all_links=False)
+    assert_same_rows(without_links.components(), [(n, len(sets[n]), min(groups[n])) for n in range(len(texts))])
     firsts = [sets.index(own) if own else place for place, own in enumerate(sets)]
     assert_same_rows(join.membership(), enumerate(firsts))
     between_sets = [(a, b, round(links[a, b], 8)) for a, b in links if (firsts[a], firsts[b]) == (a, b)]
@@ -100,6 +102,17 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
         assert any(name.count("/") > 1 for name in names) and any("#" in name for name in names)
 
 
+def test_a_crowd_that_hangs_together_needs_no_tiles_and_a_very_long_text_is_compared_whole(spark):
+    base, long = prose("crowd", 200), prose("long", 300_000)
+    crowd = [" ".join([*base[: n % 200], f"typo{n}", *base[n % 200 + 1 :]]) for n in range(1_500)]
+    corpus = documents(spark, [*crowd, *(" ".join(long[:length]) for length in (300_000, 271_000, 240_000))])
+    join = jaccard_join(corpus, 3, 0.9, all_links=False)
+    assert_same_rows(join.components().groupBy("component_id").count(), [(0, 1_500), (1_500, 2), (1_502, 1)])
+    assert join.regions.count() <= 3
+    with pytest.raises(ValueError, match="all links"):
+        join.pairs()
+
+
 @pytest.mark.parametrize("broadcast_rows", [10**6, 0])
 def test_one_row_of_each_group_stays_whatever_its_id(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(columns, "MAX_BROADCAST_ROWS", broadcast_rows)
@@ -112,3 +125,5 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, monkeypatch, broadca
 
 def test_the_report_agrees_with_sql(spark, sample):
     assert_same_rows(near_copy_components(spark, str(sample)), stated(sample, "near_copy_components"))
+    with_links = jaccard_join(spark.read.parquet(f"{sample}/documents.parquet"), 3, 0.9).components()
+    assert_same_rows(with_links, stated(sample, "near_copy_links"))
