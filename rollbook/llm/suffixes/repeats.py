@@ -1,7 +1,7 @@
 """Removing every passage that an earlier document already holds (after Lee et al., 2022).
 
 Texts are cut into overlapping stretches, ``routing`` brings equal windows of bytes together, and every task builds
-the suffix arrays of its ``shards``, which alone decide what is repeated. A passage of very many documents is spread
+the suffix arrays of its ``shards``, which decide what is repeated. A passage of very many documents is spread
 over many shards. Its first occurrence in each then meets the others in a further, much smaller pass.
 """
 
@@ -40,7 +40,7 @@ class Search:
     window_bytes: int = 50
     stretch_windows: int = 4096
     crowd: int = 256
-    shard_bytes: int = 2**21
+    shard_bytes: int = 2**22
     memory_bytes: int = 2**24
     scratch_folder: str | None = None
 

@@ -29,6 +29,8 @@ from rollbook.scaling.joins import shuffle_tasks
 STRETCH = "place bigint, text_hash bigint, start bigint, bytes binary"
 ANCHORS_PER_BLOCK = 400_000
 
+# Only a part of the text travels, and small shards cost more per byte.
+_BLOCKS_PER_SORTER = 3
 _PARCEL = "block bigint, bucket bigint, anchors array<int>, homes array<int>, holders array<int>"
 _LOW_HALF = 2**32 - 1
 
@@ -51,7 +53,8 @@ def route(stretches: DataFrame, windows: int, window_bytes: int, anchor_bytes: i
     shared = map_groups(counted, "bucket", census.tally, _PARCEL).repartition(blocks, "block")
     both = in_blocks.groupBy("block").cogroup(shared.groupBy("block"))
     pieces = both.applyInArrow(lambda own, found: census.cut(own, found), f"{STRETCH}, route bigint, salted boolean")
-    return pieces.repartition(blocks, "route").sortWithinPartitions("route")
+    sorters = max(blocks // _BLOCKS_PER_SORTER, shuffle_tasks(stretches))
+    return pieces.repartition(sorters, "route").sortWithinPartitions("route")
 
 
 class _Runs(NamedTuple):

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rollbook.llm.arrays import bytes_of, ranges, starts_of_runs
 from rollbook.llm.suffixes.induced_sort import sort_suffixes
@@ -31,7 +32,8 @@ def find_in_shards(
     A window that is the first on a salted route stays open, since an earlier one may lie on another.
     """
     shard, last_route = _Shard(window_bytes, space), None
-    for batch in pieces:
+    for batch, copies in map(_folded, pieces):
+        yield copies
         routes, offsets, taken = batch["route"].to_numpy(), bytes_of(batch["bytes"])[1], 0
         for first in np.flatnonzero(starts_of_runs(routes)).tolist():
             if routes[first] != last_route and shard.length + offsets[first] - offsets[taken] >= shard_bytes:
@@ -44,6 +46,27 @@ def find_in_shards(
         yield from shard.findings()
 
 
+def _folded(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Equal pieces are sorted once, for their earliest document. The others are findings as they stand."""
+    content, places = pieces["bytes"].dictionary_encode().indices.to_numpy(), pieces["place"].to_numpy()
+    earliest = np.full(len(places), LAST_PLACE)
+    np.minimum.at(earliest, content, places)
+    is_copy = places > earliest[content]
+    copies = pieces.filter(is_copy)
+    ends = pc.add(copies["start"], pc.binary_length(copies["bytes"]))
+    found = copies.select(["place", "text_hash", "start"]).append_column("bytes", pa.nulls(len(ends), pa.binary()))
+    return _contested(pieces.filter(~is_copy)), found.append_column("end", ends)
+
+
+def _contested(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out the routes of a single document, unless they are salted or may go on in another batch."""
+    opens, places = starts_of_runs(pieces["route"].to_numpy()), pieces["place"].to_numpy()
+    route = np.cumsum(opens)
+    has_several = np.bincount(route, starts_of_runs(places) & ~opens) > 0
+    at_edge = (route == 1) | (route == opens.sum())
+    return pieces.filter(has_several[route] | at_edge | pieces["salted"].to_numpy(zero_copy_only=False))
+
+
 class _Shard:
     """Pieces end to end. Each is followed by a 1, and a byte stands as its value plus 2."""
 
