@@ -24,7 +24,7 @@ from rollbook.scaling.components import connected_components
 from rollbook.scaling.joins import splittable_join
 from rollbook.storage import materialize
 
-SHINGLES_IN_MEMORY = 1_200_000
+SHINGLES_IN_MEMORY = 2_000_000
 
 _MIN_BUCKETS = 8
 _SEVERAL_OWNERS = 0
@@ -95,7 +95,8 @@ def _deal_shingles(width: int, buckets: int, batches: Iterable[pa.RecordBatch])
             shingles = shingle_set(text, width)
             if len(shingles) and held.setdefault(owner_key(digest_of(shingles)), shingles) is shingles:
                 size += len(shingles)
-            if size >= SHINGLES_IN_MEMORY:
+            # Packing takes about twice the memory per shingle that counting does.
+            if 2 * size >= SHINGLES_IN_MEMORY:
                 yield _parcels(held, buckets)
                 held, size = {}, 0
     if held:
