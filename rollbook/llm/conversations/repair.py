@@ -23,7 +23,7 @@ from pyspark.sql.types import DataType
 from rollbook.llm.batches import map_groups, readable, values_of
 from rollbook.llm.columns import text_or_empty
 from rollbook.llm.conversations.glr import ACCEPTED, BOTTOM, DELETE, INSERT, KEEP, Grammar, Repair, Turn
-from rollbook.scaling.joins import splittable_join
+from rollbook.scaling.joins import shuffle_tasks, splittable_join
 from rollbook.scaling.lookups import heavy_keys
 from rollbook.scaling.ordering import number_rows
 from rollbook.storage import materialize
@@ -129,8 +129,10 @@ def repair_conversations(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
     lasts = rows.groupBy("key").agg(F.expr(f"max(position) div {segment_turns:d} AS last")).where("last > 0")
+    # Segments are few bytes but costly to parse, so their tasks must not be merged.
+    spread = splittable_join(segments, lasts, ["key"], "left").repartition(shuffle_tasks(rows), *_SEGMENT)
     readings = materialize(
-        splittable_join(segments, lasts, ["key"], "left").select(
+        spread.select(
             *_SEGMENT,
             F.isnull("last").alias("is_whole"),
             F.col("turns.position")[0].alias("first"),
