@@ -1,13 +1,15 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, mask secrets, and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, where the labels
-and the benchmark lie. Further columns pass through, and no documents in give none out.
+and the benchmark lie. In every stage, texts of any length are read whole, further columns of any name pass through,
+and no documents in give none out.
 """
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,9 @@ from rollbook.llm.quality import fit_quality_rules, keep_good_documents
 from rollbook.llm.reports import standard_mix
 from rollbook.llm.secret_scan import MASK, mask_secrets
 from rollbook.llm.similarity.jaccard_join import jaccard_join
+from rollbook.operators.columns import free_name
 from rollbook.session import build_session
-from rollbook.storage import materialize, stored_once
+from rollbook.storage import materialize, stored_once, temporary_copy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group that 80% of five-word shingles link; a repeated row once."""
-    return jaccard_join(docs, shingle_words=5, min_similarity=0.8).distinct_documents()
+    return jaccard_join(docs, shingle_words=5, min_similarity=0.8, all_links=False).distinct_documents()
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask plain and encoded secrets, and correct ``n_chars`` for the masks. Every row stays."""
+    """Mask plain and encoded secrets, and correct ``n_chars`` for the masks. Every row stays, and null stays null."""
     masked = mask_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -48,8 +51,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it, numbered in ``epoch``. Null is a source too."""
-    return standard_mix(docs).rows()
+    """Give each document as often as the standard mix takes it. Null is a source too, and repeated rows go together.
+
+    The copies are numbered in ``epoch``, or in ``epoch_y`` if that name is taken.
+    """
+    return standard_mix(docs).rows(free_name("epoch", docs.columns))
 
 
 STAGES = [
@@ -62,11 +68,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads what the one before wrote to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for place, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, materialize(docs) if place else docs, sf_dir)
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each reads what the one before wrote to the shared folder, and that copy is removed once the next is written.
+    """
+    docs, (*early, before_last, last) = read_table(spark, sf_dir, "documents"), (stage for _, stage in STAGES)
+    with ExitStack() as copies:
+        for stage in early:
+            with copies.pop_all():
+                docs = copies.enter_context(temporary_copy(spark, stage(spark, docs, sf_dir)))
+        docs = materialize(before_last(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
 
 
 def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
