@@ -16,7 +16,7 @@ from tests.llm.support import prose
 from tests.support import assert_same_rows, fail, rows_of
 
 SCHEMAS = {
-    "documents": "doc_id bigint, text string, source string, n_chars bigint, row string, key string",
+    "documents": "doc_id bigint, text string, source string, n_chars bigint, row string, epoch string",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
@@ -55,6 +55,15 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path
     assert [sum(row[2] == source for row in mixed) for source in ("a", None)] == [38, 21]
 
 
+def test_a_very_long_line_goes_through_all_stages_and_loses_only_its_secret(spark, tmp_path):
+    # The password is made up.
+    text = f"{' '.join(prose('long', 200_000))} password%{'25' * 5}3Dhunter22 end"
+    rows = [(doc_id, f"{text}{more}", "a", 0, "r", "mine") for doc_id, more in enumerate(["", " and more"])]
+    masked = text.replace("hunter22", "[SECRET]")
+    found = rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=rows)))
+    assert sorted(found) == [(0, masked, "a", len(masked), "r", "mine", epoch) for epoch in range(2)]
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     texts = [" ".join(prose(doc_id % 5, 100)) for doc_id in range(8)]
     rows = [(doc_id, text, "a", len(text), "r", "k") for doc_id, text in enumerate(texts)]
