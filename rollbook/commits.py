@@ -24,9 +24,9 @@ WHOLE = "/"
 
 
 class Part(NamedTuple):
-    """A ``folder`` under that of the tables, none if it has no rows, and a mark of the files that it was made from."""
+    """The ``folders`` of its rows, under that of the tables, and a mark of the files that it was made from."""
 
-    folder: str | None
+    folders: list[str]
     made_from: str | None = None
 
 
@@ -58,7 +58,7 @@ class Version:
 
     def read(self, table: str, schema: str) -> DataFrame:
         """The rows of all parts of a table, in one scan."""
-        folders = [f"{self.root}/{part.folder}" for part in self.parts(table).values() if part.folder]
+        folders = [f"{self.root}/{folder}" for part in self.parts(table).values() for folder in part.folders]
         return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
 
 
@@ -81,7 +81,7 @@ class Import:
 
     def write(self, table: str, rows: DataFrame, name: str = WHOLE) -> None:
         """Stage rows as one part."""
-        self.put(table, name, Part(self.stage(table, rows)))
+        self.put(table, name, Part([self.stage(table, rows)]))
 
     def commit(self) -> Version:
         """Make all changes count, on top of what others have committed meanwhile, unless that is to the same parts."""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.commits import Import, Part, Version
@@ -35,6 +36,31 @@ MANIFEST_SCHEMA = (
 )
 
 _USUAL_HEADINGS = {"progress": PROGRESS_HEADINGS, "roster": ROSTER_HEADINGS}
+_FILE = ["course", "input_kind", "path", "file_size", "saved_at"]
+
+
+class _FileSet(NamedTuple):
+    """A course's files of one kind: a mark of all, one of those that the manifest lists, and their ``stored`` rows."""
+
+    course: str
+    kind: str
+    mark: str
+    listed_mark: str | None
+    stored: Part
+
+    @property
+    def has_changed(self) -> bool:
+        return self.stored.made_from != self.mark
+
+    @property
+    def is_intact(self) -> bool:
+        """Whether every file that the stored rows came from is still there as it was."""
+        return self.stored.made_from == self.listed_mark
+
+    @property
+    def kept(self) -> Part:
+        """What is left of the stored rows, before those of the files that are read come on top."""
+        return Part(self.stored.folders if self.is_intact else [], self.mark)
 
 
 def import_course_folders(
@@ -48,33 +74,36 @@ def import_course_folders(
 
     The files may also lie in the course's subfolder for exports, while its subfolder of reports is left out. Every
     file is read by its own header, and all its columns are kept. A course's exports, if the folder has any, take the
-    place of its earlier ones, and so do its rosters. Nothing else is read or written: not the courses that the folder
-    lacks, nor those whose files have the same paths, sizes and times as at their last import.
+    place of its earlier ones, and so do its rosters. The courses that the folder lacks are neither read nor written.
+
+    A file that has the same path, size and time as at the last import is not read again, so a new export costs only its
+    own size. If a file has gone or was saved again, its course's files of that kind are all read anew.
 
     Files that lack a heading are quarantined. A roster is skipped, while a progress export is refused, and its course
     keeps all that it had. So does every course if the import stops. Returns one row per stored record of the folder's
     other courses, with its file's ``kind`` and subject.
     """
     version = Version.of(spark, output_root(spark, tables_dir))
-    files = materialize(_course_files(spark, folder, rules, course))
-    marks = _listing_marks(files)
-    stored = {name: part.made_from for name, part in version.parts(MANIFEST).items()}
-    changed = {name: mark for name, mark in marks.items() if stored.get(name) != mark}
-
-    described = version.read(MANIFEST, MANIFEST_SCHEMA).where(F.col("course").isin(marks.keys() - changed.keys()))
-    refused: Collection[str] = ()
-    if changed:
-        parsed = materialize(scan_csv_files(files.where(F.col("course").isin(*changed)), folder))
+    manifest = version.read(MANIFEST, MANIFEST_SCHEMA)
+    listed = manifest.select(*_FILE, F.lit(True).alias("listed"))
+    files = materialize(_course_files(spark, folder, rules, course).join(listed, _FILE, "left"))
+    sets = _file_sets(files, version)
+    is_outdated = _in_any(each for each in sets if not each.is_intact)
+
+    described = manifest.where(_in_any(sets) & ~is_outdated)
+    refused: set[str] = set()
+    if changed := [each for each in sets if each.has_changed]:
+        unread = files.where(_in_any(changed) & (F.isnull("listed") | is_outdated)).drop("listed")
+        parsed = materialize(scan_csv_files(unread, folder))
         counts = parsed.groupBy("path").agg(F.max("record_no").alias("records"))
-        manifest = with_verdicts(parsed.where("record_no = 0")).join(counts, "path").select(described.columns)
-        manifest = materialize(manifest)
-        version, refused = _commit_courses(Import(version), parsed, manifest, changed)
-        described = described.union(manifest)
+        read = materialize(with_verdicts(parsed.where("record_no = 0")).join(counts, "path").select(manifest.columns))
+        version, refused = _commit_courses(Import(version), changed, parsed, read, manifest.where(~is_outdated))
+        described = described.union(read)
     _quarantine(described, Outputs.under(spark, version.root), course)
 
     tables = Tables(spark, version.root, version=version.number)
     records = union_by_name(tables.or_empty(f"{kind}_rows").withColumn("kind", F.lit(kind)) for kind in _USUAL_HEADINGS)
-    return records.where(F.col("course").isin(marks.keys() - refused)).select(
+    return records.where(F.col("course").isin({each.course for each in sets} - refused)).select(
         "course", "file_name", "kind", name_from_file("file_name").alias("report_name"), *ROSTER_HEADINGS
     )
 
@@ -91,35 +120,51 @@ def _course_files(spark: SparkSession, folder: str, rules: Rules, only: str | No
     )
 
 
-def _listing_marks(files: DataFrame) -> dict[str, str]:
-    """For each course a text that changes if any of its files comes, goes or is saved again."""
-    hashes = F.xxhash64("path", "file_size", "saved_at", "input_kind").cast("decimal(38)")
-    return dict(collect_bounded(files.groupBy("course").agg(F.sum(hashes).cast("string")), "courses"))
+def _file_sets(files: DataFrame, version: Version) -> list[_FileSet]:
+    """A mark is a text that changes if any of its files comes, goes or is saved again."""
+    hashes = F.xxhash64(*_FILE).cast("decimal(38)")
+    marks = (F.sum(own).cast("string") for own in (hashes, F.when(F.col("listed"), hashes)))
+    return [
+        _FileSet(*row, version.parts(f"{row.input_kind}_rows").get(row.course, Part([])))
+        for row in collect_bounded(files.groupBy("course", "input_kind").agg(*marks), "courses")
+    ]
+
+
+def _in_any(sets: Iterable[_FileSet]) -> Column:
+    return F.concat_ws("/", "input_kind", "course").isin([f"{each.kind}/{each.course}" for each in sets])
 
 
 def _commit_courses(
-    update: Import, parsed: DataFrame, manifest: DataFrame, marks: dict[str, str]
+    update: Import, changed: Sequence[_FileSet], parsed: DataFrame, read: DataFrame, still_listed: DataFrame
 ) -> tuple[Version, set[str]]:
-    """Give each course that isn't refused new parts, with one job per table for all of them."""
-    kinds = manifest.groupBy("course", "input_kind").agg(
-        F.expr("bool_or(verdict = 'refused') AS refused"), F.expr("bool_or(verdict = 'accepted' AND records > 0)")
+    """Give each course that isn't refused its new rows and manifest, with one job per table for all of them."""
+    outcomes = read.groupBy("course", "input_kind").agg(
+        F.expr("bool_or(verdict = 'refused') AS refused"),
+        F.expr("bool_or(verdict = 'accepted' AND records > 0) AS filled"),
     )
-    kinds = collect_bounded(kinds, "courses")
-    refused = {each.course for each in kinds if each.refused}
+    outcomes = collect_bounded(outcomes, "courses")
+    refused = {each.course for each in outcomes if each.refused}
+    admitted = [each for each in changed if each.course not in refused]
 
-    def stage(table: str, rows: DataFrame, filled: dict[str, bool]) -> None:
+    def stage(table: str, rows: DataFrame, kept: Mapping[str, Part], filled: Collection[str]) -> None:
+        if not kept:
+            return
         # A digest makes a sound folder name of any course.
-        folder = update.stage(table, rows.where(~F.col("course").isin(refused)).withColumn("of", F.md5("course")), "of")
-        for course in filled.keys() - refused:
-            own = f"{folder}/of={hashlib.md5(course.encode()).hexdigest()}"
-            update.put(table, course, Part(own if filled[course] else None, marks[course]))
+        folder = update.stage(table, rows.where(F.col("course").isin(*kept)).withColumn("of", F.md5("course")), "of")
+        for course, part in kept.items():
+            added = [f"{folder}/of={hashlib.md5(course.encode()).hexdigest()}"] if course in filled else []
+            update.put(table, course, part._replace(folders=part.folders + added))
 
     def stage_records(kind: str) -> None:
-        filled = {course: has_records for course, its_kind, _, has_records in kinds if its_kind == kind}
-        stage(f"{kind}_rows", _records_of(parsed, kind), filled)
+        kept = {each.course: each.kept for each in admitted if each.kind == kind}
+        filled = {each.course for each in outcomes if each.input_kind == kind and each.filled}
+        stage(f"{kind}_rows", _records_of(parsed, kind), kept, filled)
+
+    def stage_manifest() -> None:
+        emptied = {each.course: Part([]) for each in admitted}
+        stage(MANIFEST, still_listed.union(read), emptied, filled=emptied)
 
-    steps = [partial(stage_records, kind) for kind in _USUAL_HEADINGS]
-    concurrently(parsed.sparkSession, *steps, lambda: stage(MANIFEST, manifest, dict.fromkeys(marks, True)))
+    concurrently(parsed.sparkSession, *(partial(stage_records, kind) for kind in _USUAL_HEADINGS), stage_manifest)
     return update.commit(), refused
 
 

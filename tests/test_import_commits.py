@@ -108,6 +108,43 @@ class TestCourseFolders:
         rejects = spark.read.parquet(f"{tables.folder}/rejected_rosters/all")
         assert_same_rows(rejects.select("item"), [("Group_Broken.csv",)])
 
+    def test_a_new_file_is_added_without_reading_or_writing_its_courses_others(self, spark, tmp_path, stored):
+        tables, art = Tables(spark, f"{tmp_path}/t"), tmp_path / "in/Art"
+        self.save_course(art, ADA)
+        save(art / "Group_Broken.csv", ["Mail"], [CY])
+        import_course_folders(spark, f"{tmp_path}/in", tables.folder)
+        progress, rosters = (files_of(tables[table]) for table in ("progress_rows", "roster_rows"))
+
+        for path in art.iterdir():
+            spoil_unnoticed(path)
+        save(art / "Group_Studio.csv", ["Email"], [BO], [BO])
+        assert import_course_folders(spark, f"{tmp_path}/in", tables.folder).count() == 4
+        assert files_of(tables["progress_rows"]) == progress
+        assert files_of(tables["roster_rows"]).items() > rosters.items()
+        assert stored("roster_rows", "email") == [(ADA,), (BO,), (BO,)]
+        rejects = spark.read.parquet(f"{tables.folder}/rejected_rosters/all")
+        assert_same_rows(rejects.select("item"), [("Group_Broken.csv",)])
+
+    def test_the_rows_follow_the_folder_as_files_come_change_and_go(self, spark, tmp_path, stored):
+        def emails_after_import() -> list[list[str]]:
+            import_course_folders(spark, f"{tmp_path}/in", tmp_path / "t")
+            return [[email for (email,) in stored(table, "email")] for table in ("progress_rows", "roster_rows")]
+
+        self.save_course(art := tmp_path / "in/Art", ADA)
+        save(art / "Group_Studio.csv", ["Email"], [BO])
+        assert emails_after_import() == [[ADA], [ADA, BO]]
+
+        # The new export lacks its headings at first, and holds back the changed roster until it is mended.
+        spoil_unnoticed(art / "Progress Report_Art.csv")
+        save(later := art / "Downloaded Reports/Progress Report_Art.csv", ["E-mail"], [BO])
+        save(art / "Group_Lab.csv", ["Email"], [CY], [CY])
+        assert emails_after_import() == [[ADA], [ADA, BO]]
+        save_progress(later, ["Email"], [BO])
+        assert emails_after_import() == [[ADA, BO], [BO, CY, CY]]
+
+        (art / "Group_Studio.csv").unlink()
+        assert emails_after_import() == [[ADA, BO], [CY, CY]]
+
     def test_each_course_has_its_own_columns_beside_the_courses_of_a_plain_table(self, spark, tmp_path, stored):
         write_tables(tmp_path / "t", TABLES)
         others = [row for row in stored("roster_rows", "course", "file_name") if row[0] != DEMO]
