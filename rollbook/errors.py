@@ -10,7 +10,7 @@ class MissingColumnError(RollbookError):
 
 
 class MissingInputError(RollbookError):
-    """A folder holds none of the files that an import looks for."""
+    """A file or folder that a job needs is not there."""
 
 
 class MalformedInputError(RollbookError):
