@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.errors import MissingInputError
 from rollbook.llm.batches import map_texts, share
 from rollbook.llm.columns import packed
 from rollbook.llm.offsets import Rewrite, View
@@ -64,6 +65,8 @@ class Tokenizer:
 
 def load_tokenizer(spark: SparkSession, ranks_file: str | None = None) -> Broadcast[Tokenizer]:
     """Send a ``.tiktoken`` vocabulary to the executors; by default ``DEFAULT_RANKS`` in ``$TOKENIZER_DIR``."""
+    if not ranks_file and "TOKENIZER_DIR" not in os.environ:
+        raise MissingInputError(f"Give a vocabulary's path, or set TOKENIZER_DIR to the folder of {DEFAULT_RANKS}.")
     path = Path(ranks_file) if ranks_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
     return share(spark, Tokenizer(ranks))

@@ -8,12 +8,14 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from rollbook.errors import MissingInputError
 from rollbook.llm.personal_data import mask_personal_data
 from rollbook.llm.reports import masked_token_counts
 from rollbook.llm.token_counts import PRE_TOKEN, apply_edits, load_tokenizer, token_count, with_token_trees
 from rollbook.scaling.lookups import local_frame
 from rollbook.storage import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, values
+from tests.support import assert_same_rows
 
 EDITS = "doc_id bigint, edits array<struct<start bigint, end bigint, text string>>"
 FRAGMENTS = [*" \n\t '.,s1é🙂\x1c", "  ", "'ll", "'r", "e", "word", " the", "42", "漢字。", "<|endoftext|>"]
@@ -77,6 +79,21 @@ def test_odd_edits_and_odd_texts_have_defined_results(spark, tokenizer, count):
     assert found == [{"text": text, "tokens": count(text), "edited": "mine"} for *_, text in cases]
 
 
+def test_repeated_rows_and_ids_each_follow_their_own_edits(spark, tokenizer, count):
+    outcomes = {"one two": [], "one, two": [(3, 3, ",")], "two": [(0, 4, "")]}
+    ids = (1, 1, None, None)
+    rows = [(doc_id, edits, "one two") for doc_id in ids for edits in outcomes.values()]
+    trees = with_token_trees(local_frame(spark, rows, f"{EDITS}, text string"), tokenizer)
+    edited = apply_edits(trees, "edits", tokenizer).select("doc_id", "text", token_count())
+    assert_same_rows(edited, [(doc_id, text, count(text)) for doc_id in ids for text in outcomes])
+
+
+def test_without_a_vocabulary_the_error_says_how_to_give_one(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(MissingInputError, match="TOKENIZER_DIR"):
+        load_tokenizer(spark)
+
+
 def test_the_report_counts_each_text_before_and_after_masking(spark, sample, count):
     corpus = spark.read.parquet(f"{sample}/documents.parquet")
     report = masked_token_counts(spark, str(sample)).toPandas().sort_values("doc_id")
