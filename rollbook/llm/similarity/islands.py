@@ -40,15 +40,16 @@ def sets_that_may_link(texts: DataFrame, sets: DataFrame, width: int, similarity
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(_MIN_BUCKETS, -(-total // SHINGLES_IN_MEMORY))
     parcels = texts.select("text").mapInArrow(
-        partial(_deal_shingles, width, buckets), "bucket bigint, owners binary, lengths binary, shingles binary"
+        partial(_deal_shingles, width, buckets), "bucket int, owners binary, lengths binary, shingles binary"
     )
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _tallies(*_count_private_shingles(batches), buckets)
 
-    by_bucket = parcels.repartition(buckets, "bucket").groupBy("bucket")
-    tallies = by_bucket.applyInArrow(tally, "shard bigint, owners array<bigint>, counts array<int>")
-    private = map_groups(tallies.repartition(buckets, "shard"), "shard", _add_up, "owner bigint, private bigint")
+    # Placed by their hashes, the more buckets there are, the more of them would meet in the fullest task.
+    by_bucket = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+    tallies = by_bucket.applyInArrow(tally, "shard int, owners array<bigint>, counts array<int>")
+    private = map_groups(tallies.repartitionById(buckets, "shard"), "shard", _add_up, "owner bigint, private bigint")
     hopeless = (
         private.unionByName(sets.select("owner", "n_shingles"), allowMissingColumns=True)
         .groupBy("owner")
@@ -114,7 +115,7 @@ def _parcels(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     first_runs = np.searchsorted(runs, starts)
     return pa.record_batch(
         {
-            "bucket": bucket[starts].astype(np.int64),
+            "bucket": bucket[starts].astype(np.int32),
             "owners": _cut_into_bytes(owners[runs], first_runs),
             "lengths": _cut_into_bytes(np.diff(runs, append=len(owners)).astype(np.uint32), first_runs),
             "shingles": _cut_into_bytes(shingles, starts),
@@ -148,7 +149,7 @@ def _count_private_shingles(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarr
 
 def _tallies(owners: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """A bucket's counts in one row per shard of the sets. A shard gets no more counts than its sets have shingles."""
-    shard = (owners >> 32) % shards
+    shard = ((owners >> 32) % shards).astype(np.int32)
     order = np.argsort(shard)
     starts = run_starts(shard[order])
     offsets = np.append(starts, len(order))

@@ -17,10 +17,11 @@ from rollbook.llm import columns
 from rollbook.llm.reports import near_copy_components
 from rollbook.llm.similarity import islands
 from rollbook.llm.similarity.jaccard_join import jaccard_join
+from rollbook.llm.similarity.shingles import digest_of, shingle_set
 from rollbook.llm.similarity.voronoi import RegionLimits, cells_of, links_in
 from rollbook.scaling.lookups import local_frame
 from tests.llm.support import ODD_TEXTS, documents, folded_words, prose, stated
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -58,6 +59,14 @@ def test_private_shingles_are_counted_alike_in_any_number_of_buckets(buckets):
     assert found == Counter(owner for owner, own in sets.items() for shingle in own if holders[shingle] == 1)
 
 
+def test_buckets_and_shards_are_each_shuffled_once_into_a_task_of_their_own(spark):
+    alone = islands.owner_key(digest_of(shingle_set("a b c d e", 1)))
+    sets = local_frame(spark, [(alone, 5), (1, 5)], "owner bigint, n_shingles bigint")
+    plan = final_plan(islands.sets_that_may_link(documents(spark, ["a b c d e"]), sets, 1, Fraction(4, 5))).lower()
+    assert plan.count("exchange shufflepartitionidpassthrough") == 2
+    assert "hashpartitioning(bucket" not in plan and "hashpartitioning(shard" not in plan
+
+
 def test_only_sets_near_a_boundary_are_copied():
     distances = np.array([[0.1, 0.9], [0.3, 0.45], [0.55, 1.0], [1.0, 1.0]])
     own, entered = cells_of(distances, np.array([True, True, False, True]), reach=0.1)
