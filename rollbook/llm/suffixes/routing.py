@@ -31,7 +31,7 @@ ANCHORS_PER_BLOCK = 400_000
 
 # Only a part of the text travels, and small shards cost more per byte.
 _BLOCKS_PER_SORTER = 3
-_PARCEL = "block bigint, bucket bigint, anchors array<int>, homes array<int>, holders array<int>"
+_PARCEL = "block int, bucket int, anchors array<int>, homes array<int>, holders array<int>"
 _LOW_HALF = 2**32 - 1
 
 
@@ -46,11 +46,11 @@ def route(stretches: DataFrame, windows: int, window_bytes: int, anchor_bytes: i
     census = _Census(window_bytes, anchor_bytes, crowd, blocks)
     in_blocks = (
         stretches.withColumn("mark", F.xxhash64("place", "text_hash", "start", F.lit(crowd)))
-        .withColumn("block", F.pmod(F.xxhash64("mark"), F.lit(blocks)))
-        .repartition(blocks, "block")
+        .withColumn("block", F.pmod(F.xxhash64("mark"), F.lit(blocks)).cast("int"))
+        .repartitionById(blocks, "block")
     )
-    counted = map_groups(in_blocks, "block", census.count, _PARCEL).repartition(blocks, "bucket")
-    shared = map_groups(counted, "bucket", census.tally, _PARCEL).repartition(blocks, "block")
+    counted = map_groups(in_blocks, "block", census.count, _PARCEL).repartitionById(blocks, "bucket")
+    shared = map_groups(counted, "bucket", census.tally, _PARCEL).repartitionById(blocks, "block")
     both = in_blocks.groupBy("block").cogroup(shared.groupBy("block"))
     pieces = both.applyInArrow(lambda own, found: census.cut(own, found), f"{STRETCH}, route bigint, salted boolean")
     sorters = max(blocks // _BLOCKS_PER_SORTER, shuffle_tasks(stretches))
@@ -158,10 +158,11 @@ def _parcels(blocks: np.ndarray, buckets: np.ndarray, *columns: np.ndarray) -> p
     firsts = np.flatnonzero(starts_of_runs(blocks) | starts_of_runs(buckets))
     offsets = pa.array(np.append(firsts, len(blocks)), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, column.astype(np.int32)) for column in columns]
-    return pa.table([blocks[firsts], buckets[firsts], *lists], ["block", "bucket", "anchors", "homes", "holders"])
+    addresses = [column[firsts].astype(np.int32) for column in (blocks, buckets)]
+    return pa.table([*addresses, *lists], ["block", "bucket", "anchors", "homes", "holders"])
 
 
 def _entries(parcels: pa.Table) -> list[np.ndarray]:
     lengths = pc.list_value_length(parcels["anchors"]).to_numpy()
-    addresses = [np.repeat(parcels[name].to_numpy(), lengths) for name in ("block", "bucket")]
+    addresses = [np.repeat(parcels[name].to_numpy().astype(np.int64), lengths) for name in ("block", "bucket")]
     return [*addresses, *(pc.list_flatten(parcels[name]).to_numpy() for name in ("anchors", "homes", "holders"))]
