@@ -1,8 +1,9 @@
 """Repairing conversations, given as rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-Spark orders the rows and finds their faults, and the parser sees only an initial and a cost for each. A long
-conversation is parsed in segments by many tasks, each from every stack that could stand before it. One small step then
-chains the cheapest of these readings, which gives the repair that a single parse would have found.
+Spark packs the rows into segments of bounded size and finds their faults, and the parser sees only an initial and a
+cost for each. An ordinary conversation is one segment, so its texts are shuffled once. A long one is parsed by many
+tasks, each from every stack that could stand before its segment. One small step then chains the cheapest of these
+readings, which gives the repair that a single parse would have found.
 """
 
 from __future__ import annotations
@@ -21,17 +22,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from rollbook.llm.batches import map_groups, readable, values_of
-from rollbook.llm.columns import text_or_empty
+from rollbook.llm.columns import join_stored, let, text_or_empty
 from rollbook.llm.conversations.glr import ACCEPTED, BOTTOM, DELETE, INSERT, KEEP, Grammar, Repair, Turn
 from rollbook.scaling.joins import shuffle_tasks, splittable_join
-from rollbook.scaling.lookups import heavy_keys
-from rollbook.scaling.ordering import number_rows
+from rollbook.scaling.ordering import range_slices, running_total
 from rollbook.storage import materialize
 
 FAULTS = ("blank", "duplicate", "truncated")
 LEGAL_PAIRS = ("su", "ua", "au")
 TRUNCATION_COST = 5
 SEGMENT_TURNS = 1_000
+BYTES_PER_TURN = 4_096
 
 _SPACES = " \t\n\v\f\r"
 _ORDER = ["turn", "role", "text"]
@@ -42,68 +43,99 @@ _DIGESTS_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class Repairs:
-    """The ``rows`` with their ``position`` and ``fault``, and the chosen repair of each of their ``segments``."""
+    """Segments with their ``rows``, the ``faults`` of these, and the chosen repair.
 
-    rows: DataFrame
-    segments: DataFrame
+    A segment in ``whole`` is a conversation. ``parts`` has those of the long conversations, if there are any.
+    """
+
+    whole: DataFrame
+    parts: DataFrame | None
     grammar: Grammar
 
+    @property
+    def segments(self) -> DataFrame:
+        """The segments of all conversations."""
+        return self.whole if self.parts is None else self.whole.unionByName(self.parts)
+
     def summary(self, legal_pairs: Iterable[str] = LEGAL_PAIRS) -> DataFrame:
         """Per conversation: its ``gaps``, the rows with each fault, ``illegal``, ``cost`` and ``audit``.
 
         ``gaps`` counts the turn numbers that are missing between the least and the greatest, and ``illegal`` the
         neighbouring rows whose role initials are no legal pair. ``audit`` has the initial of each edit, in order.
         """
-        counts = self.rows.groupBy("key").agg(
-            F.expr("coalesce(max(turn) - min(turn) + 1 - count(DISTINCT turn), 0)").cast("bigint").alias("gaps"),
-            *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
+        legal, in_order = list(legal_pairs), Window.partitionBy("key").orderBy("segment")
+
+        def is_illegal(first: Column, second: Column) -> Column:
+            return ~F.concat(first, second).isin(legal)
+
+        def rows_with(fault: str) -> Column:
+            return F.size(F.filter("faults", lambda found: found == fault))
+
+        numbers = F.array_distinct(F.array_compact(F.col("rows.turn").cast("array<bigint>")))
+        pairs = F.zip_with("given", F.slice("given", 2, F.size("given")), is_illegal)
+        inside = self.segments.withColumn("numbers", numbers).select(
+            *_SEGMENT,
+            F.array_min("numbers").alias("least"),
+            F.array_max("numbers").alias("greatest"),
+            F.element_at("given", 1).alias("opening"),
+            F.element_at("given", -1).alias("closing"),
+            F.expr("nvl(array_max(numbers) - array_min(numbers) + 1 - size(numbers), 0) AS gaps"),
+            *(rows_with(fault).alias(fault) for fault in FAULTS),
+            F.size(F.filter(pairs, lambda illegal: illegal)).alias("illegal"),
+            "cost",
+            "audit",
         )
-        given = F.flatten("parts.given")
-        pairs = F.zip_with(given, F.slice(given, 2, F.size(given)), lambda first, second: F.concat(first, second))
-        edits = (
-            self.segments.groupBy("key")
-            .agg(F.sum("cost"), F.sort_array(F.collect_list(F.struct("segment", "audit", "given"))))
-            .toDF("key", "cost", "parts")
-            .select(
-                "key",
-                F.size(F.filter(pairs, lambda pair: ~pair.isin(*legal_pairs))).cast("bigint").alias("illegal"),
-                "cost",
-                F.array_join("parts.audit", "").alias("audit"),
+        seams = {
+            "gaps": F.col("least") - F.lag("greatest").over(in_order) - 1,
+            "illegal": is_illegal(F.lag("closing").over(in_order), F.col("opening")).cast("int"),
+        }
+        counts = inside.withColumns({name: F.col(name) + F.greatest(more, F.lit(0)) for name, more in seams.items()})
+        return (
+            counts.groupBy("key")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("gaps", *FAULTS, "illegal", "cost")),
+                F.array_join(F.sort_array(F.collect_list(F.struct("segment", "audit")))["audit"], "").alias("audit"),
             )
+            .select("key.conv_id", "gaps", *FAULTS, "illegal", "cost", "audit")
         )
-        return counts.join(edits, "key").select("key.conv_id", "gaps", *FAULTS, "illegal", "cost", "audit")
 
     def turns(self) -> DataFrame:
         """The repaired rows: ``conv_id``, ``position`` from 0, ``role``, ``text``, ``edit`` and the old ``turn``.
 
         An inserted turn has an empty text and no old number.
         """
-        before = Window.partitionBy("key").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-        lengths = self.segments.select(*_SEGMENT, F.length("initials").alias("length"))
-        starts = lengths.select(*_SEGMENT, F.coalesce(F.sum("length").over(before), F.lit(0)).alias("start"))
+        return self._turns_of(self.segments)
+
+    def digests(self) -> DataFrame:
+        """The ``transcript_digests`` of the repaired rows. Only long conversations are shuffled for them."""
+        lines = F.transform(self._repaired(), lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+        digest = F.sha2(F.array_join(lines, "\n"), 256).alias("sha256")
+        whole = self.whole.where("initials <> ''").select("key.conv_id", digest)
+        return whole if self.parts is None else whole.unionByName(transcript_digests(self._turns_of(self.parts)))
+
+    def _turns_of(self, segments: DataFrame) -> DataFrame:
+        turns = segments.select("key.conv_id", "start", F.posexplode(self._repaired()).alias("number", "repaired"))
+        return turns.selectExpr("conv_id", "start + number AS position", "repaired.*")
+
+    def _repaired(self) -> Column:
+        """A segment's rows after the edits of its audit."""
         named = F.create_map(*(F.lit(text) for role in self.grammar.roles for text in (role[0], role)))
-        edits = (
-            splittable_join(self.segments, starts, _SEGMENT)
-            .selectExpr("*", "posexplode(split(audit, '')) AS (step, edit)")
-            .where(F.col("edit") != DELETE)
-            .withColumn("number", F.expr(f"length(replace(left(audit, step), '{DELETE}'))"))
-            .select(
-                "key",
-                F.expr(f"first + length(replace(left(audit, step), '{INSERT}')) AS position"),
-                F.expr("start + number AS new_position"),
-                named[F.expr("substring(initials, number + 1, 1)")].alias("new_role"),
-                "edit",
+
+        def with_row(edit: Column, step: Column) -> Column:
+            rows_before = F.length(F.replace(F.left("audit", step), F.lit(INSERT)))
+            return F.struct(edit.alias("edit"), F.when(edit != INSERT, F.get("rows", rows_before)).alias("row"))
+
+        def as_turn(step: Column, number: Column) -> Column:
+            edit, row, new_role = step["edit"], step["row"], named[F.substring("initials", number + 1, 1)]
+            return F.struct(
+                F.when(edit == KEEP, row["role"]).otherwise(new_role).alias("role"),
+                text_or_empty(row["text"]).alias("text"),
+                edit.alias("edit"),
+                row["turn"].alias("turn"),
             )
-        )
-        is_new = F.col("edit") == INSERT
-        return splittable_join(edits, self.rows, ["key", "position"], "left").select(
-            "key.conv_id",
-            F.col("new_position").alias("position"),
-            F.when(F.col("edit") == KEEP, F.col("role")).otherwise(F.col("new_role")).alias("role"),
-            F.when(is_new, "").otherwise(F.col("text")).alias("text"),
-            "edit",
-            F.when(~is_new, F.col("turn")).alias("turn"),
-        )
+
+        steps = F.transform(F.split("audit", ""), with_row)
+        return F.transform(F.filter(steps, lambda step: step["edit"] != DELETE), as_turn)
 
 
 def repair_conversations(
@@ -119,31 +151,24 @@ def repair_conversations(
     two must be deleted, and the third costs ``truncation_cost`` unless it is.
 
     Rows go by turn with null first, and ties by role and text. A null role or text is empty, and the rows without
-    an id are one conversation. Other columns are not read. No task parses more than ``segment_turns`` rows at once,
-    which changes no result.
+    an id are one conversation. Other columns are not read. A segment has at most ``segment_turns`` rows, and fewer if
+    they are long: each ``BYTES_PER_TURN`` of text count as one more. Where segments end changes no result.
     """
-    rows = materialize(_with_faults(_numbered(turns, segment_turns)))
-    surcharge = F.when(F.isnull("fault"), 0).when(F.col("fault") == "truncated", truncation_cost)
-    turn = F.struct("position", readable(F.left("role", F.lit(1))).alias("initial"), surcharge.alias("surcharge"))
-    segments = rows.groupBy("key", F.expr(f"position div {segment_turns:d} AS segment")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
-    lasts = rows.groupBy("key").agg(F.expr(f"max(position) div {segment_turns:d} AS last")).where("last > 0")
-    # Segments are few bytes but costly to parse, so their tasks must not be merged.
-    spread = splittable_join(segments, lasts, ["key"], "left").repartition(shuffle_tasks(rows), *_SEGMENT)
-    readings = materialize(
-        spread.select(
-            *_SEGMENT,
-            F.isnull("last").alias("is_whole"),
-            F.col("turns.position")[0].alias("first"),
-            F.col("turns.initial").alias("given"),
-            F.inline_outer(_readings(grammar, "turns", F.expr("segment = 0"), F.expr("segment = coalesce(last, 0)"))),
-        )
+
+    def surcharge(fault: Column) -> Column:
+        return F.when(F.isnull(fault), 0).when(fault == "truncated", truncation_cost)
+
+    given = F.transform("rows", lambda row: readable(F.left(row["role"], F.lit(1))))
+    parsed = materialize(
+        _segments(turns, segment_turns)
+        .withColumns({"faults": F.transform("rows", _fault), "given": given})
+        .withColumn("readings", _readings(grammar, "given", F.transform("faults", surcharge), "is_first", "is_last"))
     )
-    parts = readings.where("NOT is_whole")
-    choices = parts.select(*_SEGMENT, "source", "target", "cost", "rank")
-    chosen = splittable_join(parts, map_groups(choices, "key", _cheapest_chain, choices.schema), choices.columns)
-    return Repairs(rows, readings if parts.isEmpty() else readings.where("is_whole").unionByName(chosen), grammar)
+    is_whole = F.col("is_first") & F.col("is_last")
+    columns = [*_SEGMENT, "rows", "faults", "given", "start", "reading.cost", "reading.audit", "reading.initials"]
+    whole = parsed.where(is_whole).withColumns({"reading": F.col("readings")[0], "start": F.lit(0).cast("bigint")})
+    parts = parsed.where(~is_whole)
+    return Repairs(whole.select(columns), None if parts.isEmpty() else _chained(parts).select(columns), grammar)
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
@@ -156,30 +181,61 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_digests, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, sha256 string")
 
 
-def _numbered(turns: DataFrame, max_window_rows: int) -> DataFrame:
-    """The rows with their ``position``. The id goes into a struct, under which joins find a null one too."""
+def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Per segment: ``is_first``, ``is_last`` and its ``rows`` in order, each with whether its like was ``seen`` before.
+
+    The id goes into a struct, under which joins find a null one too.
+    """
     rows = turns.select(F.struct("conv_id"), "turn", text_or_empty("role"), text_or_empty()).toDF("key", *_ORDER)
-    number = F.row_number().over(Window.partitionBy("key").orderBy(*_ORDER)).cast("bigint")
-    if (long := heavy_keys(rows, ["key"], max_window_rows)).isEmpty():
-        numbered = rows.withColumn("position", number)
-    else:
-        spread = number_rows(rows.join(long, "key", "left_semi"), ["key"], _ORDER, "position")
-        numbered = rows.join(long, "key", "left_anti").withColumn("position", number).unionByName(spread)
-    return numbered.withColumn("position", F.col("position") - 1)
+    rows = rows.withColumn("weight", F.expr(f"1 + octet_length(text) div {BYTES_PER_TURN}"))
+    weights = rows.groupBy("key").agg(F.sum("weight").alias("total"))
+    long = materialize(weights.where(F.col("total") > segment_turns))
+    if long.isEmpty():
+        return _whole_segments(rows)
+    whole = _whole_segments(join_stored(rows, long, ["key"], "left_anti"))
+    return whole.unionByName(_cut_segments(join_stored(rows, long, ["key"]), segment_turns))
+
+
+def _whole_segments(rows: DataFrame) -> DataFrame:
+    """One segment per conversation, for conversations that are known to fit in one."""
+
+    def marked(said: Column) -> Column:
+        return F.transform("rows", lambda row, at: row.withField("seen", F.array_position(said, said[at]) <= at))
+
+    return _gathered(rows, ["key"], _ORDER).select(
+        "key",
+        F.lit(0).cast("bigint").alias("segment"),
+        F.lit(True).alias("is_first"),
+        F.lit(True).alias("is_last"),
+        let(F.transform("rows", lambda row: row.dropFields("turn")), marked).alias("rows"),
+    )
 
 
-def _with_faults(rows: DataFrame) -> DataFrame:
+def _cut_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """The segments of conversations with any ``total`` weight. No task sees more than a slice of one."""
+    placed = running_total(range_slices(rows, ["key"], _ORDER), ["key"], _ORDER, F.col("weight"), "reached")
+    placed = placed.withColumn("digest", F.unhex(F.sha2("text", 256)))
     content = ["key", "role", "digest"]
-    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    firsts = rows.groupBy(content).agg(F.min("position").alias("first"), F.count("*").alias("copies"))
-    ending = F.right(F.rtrim("text", F.lit(_SPACES)), F.lit(1))
-    fault = (
-        F.when(ending == "", "blank")
-        .when(F.col("position") > F.col("first"), "duplicate")
-        .when(~ending.isin(".", "!", "?"), "truncated")
+    firsts = placed.groupBy(content).agg(F.min("reached").alias("first"), F.count("*").alias("copies"))
+    marked = splittable_join(placed, firsts.where("copies > 1"), content, "left").withColumns(
+        {"seen": F.expr("nvl(reached > first, false)"), "segment": F.expr(f"(reached - weight) div {segment_turns:d}")}
+    )
+    segments = _gathered(marked, _SEGMENT, [*_ORDER, "seen"], F.expr("bool_or(reached = total) AS is_last"))
+    return segments.withColumn("is_first", F.col("segment") == 0)
+
+
+def _gathered(rows: DataFrame, keys: list[str], fields: list[str], *more: Column) -> DataFrame:
+    # Segments are costly to parse for their bytes, so their tasks must not be merged.
+    groups = rows.repartition(shuffle_tasks(rows), *keys).groupBy(keys)
+    return groups.agg(F.sort_array(F.collect_list(F.struct(fields))).alias("rows"), *more)
+
+
+def _fault(row: Column) -> Column:
+    ending = F.right(F.rtrim(row["text"], F.lit(_SPACES)), F.lit(1))
+    return let(
+        ending,
+        lambda last: F.when(last == "", "blank").when(row["seen"], "duplicate").when(~last.isin(*".!?"), "truncated"),
     )
-    with_firsts = splittable_join(rows, firsts.where("copies > 1"), content, "left")
-    return with_firsts.select("key", "position", *_ORDER, fault.alias("fault"))
 
 
 def _readings(grammar: Grammar, *turns_and_ends: Column | str) -> Column:
@@ -198,14 +254,28 @@ def _readings(grammar: Grammar, *turns_and_ends: Column | str) -> Column:
         audits = sorted({repair.audit for repair in found.values()})
         return [(*ends, cost, audits.index(audit), audit, initials) for ends, (cost, audit, initials) in found.items()]
 
-    def over_batch(segments: pa.Array, are_first: pa.Array, are_last: pa.Array) -> pa.Array:
-        shapes = (tuple(Turn(turn["initial"], turn["surcharge"]) for turn in turns) for turns in values_of(segments))
+    def over_batch(initials: pa.Array, surcharges: pa.Array, are_first: pa.Array, are_last: pa.Array) -> pa.Array:
+        shapes = (tuple(map(Turn, *segment)) for segment in zip(values_of(initials), values_of(surcharges)))
         # Most conversations have one of a few shapes.
         return pa.array(map(lru_cache(1024)(read), shapes, values_of(are_first), values_of(are_last)), arrow_type)
 
     return F.arrow_udf(over_batch, result_type)(*turns_and_ends)
 
 
+def _chained(parts: DataFrame) -> DataFrame:
+    """The segments of long conversations, each with its chosen ``reading`` and the position at which that starts."""
+    choices = parts.select(*_SEGMENT, F.posexplode("readings").alias("choice", "reading")).select(
+        *_SEGMENT,
+        "choice",
+        *(f"reading.{name}" for name in ("source", "target", "cost", "rank")),
+        F.length("reading.initials").alias("length"),
+    )
+    before = Window.partitionBy("key").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("length").over(before), F.lit(0)).alias("start")
+    chosen = materialize(map_groups(choices, "key", _cheapest_chain, choices.schema).select(*_SEGMENT, "choice", start))
+    return join_stored(parts, chosen, _SEGMENT).withColumn("reading", F.get("readings", "choice"))
+
+
 def _cheapest_chain(readings: pa.Table) -> pa.Table:
     """One reading per segment, each starting at the stack where the one before ends, and together the least.
 

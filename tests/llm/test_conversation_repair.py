@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm.conversations.glr import Grammar, Turn
-from rollbook.llm.conversations.repair import repair_conversations, transcript_digests
+from rollbook.llm.conversations.repair import BYTES_PER_TURN, repair_conversations, transcript_digests
 from rollbook.scaling.lookups import local_frame
 from tests.llm.conversations_by_hand import in_order, repaired, summary_of
 from tests.support import assert_same_rows, rows_of
@@ -103,4 +103,18 @@ def test_tables_with_odd_rows_and_a_long_conversation_are_repaired_as_by_hand(sp
     assert_same_rows(repairs.turns(), turns)
     digests = {(conv_id, summary_of(by_id[conv_id])[-1]) for conv_id in {turn[0] for turn in turns}}
     assert_same_rows(transcript_digests(repairs.turns()), digests)
+    assert_same_rows(repairs.digests(), digests)
     assert max(len(given) for (given,) in rows_of(repairs.segments.select("given"))) <= segment_turns
+
+
+def test_a_conversation_of_few_but_long_turns_is_cut_by_its_bytes(spark):
+    own = [(3 * turn, "user", f"{turn % 9} {'x' * 4 * BYTES_PER_TURN}.") for turn in range(10)]
+    repairs = repair_conversations(local_frame(spark, [(1, *row) for row in own], SCHEMA), segment_turns=10)
+    assert [len(given) for (given,) in rows_of(repairs.segments.select("given"))] == [2] * 5
+    assert rows_of(repairs.summary().join(repairs.digests(), "conv_id")) == [(1, *summary_of(own))]
+
+
+def test_ordinary_conversations_need_no_shuffle_after_the_parse(spark):
+    repairs = repair_conversations(local_frame(spark, [(1, 0, "user", "Hi?"), (1, 1, "user", "Hello.")], SCHEMA))
+    for result in (repairs.turns(), repairs.digests()):
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
