@@ -15,11 +15,12 @@ from hypothesis import strategies as st
 
 from rollbook.llm import columns
 from rollbook.llm.reports import near_copy_components
-from rollbook.llm.similarity import islands
+from rollbook.llm.similarity import islands, voronoi
 from rollbook.llm.similarity.jaccard_join import jaccard_join
 from rollbook.llm.similarity.shingles import digest_of, shingle_set
 from rollbook.llm.similarity.voronoi import RegionLimits, cells_of, links_in
 from rollbook.scaling.lookups import local_frame
+from rollbook.session import session_settings
 from tests.llm.support import ODD_TEXTS, documents, folded_words, prose, stated
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -122,6 +123,22 @@ def test_a_crowd_that_hangs_together_needs_no_tiles_and_a_very_long_text_is_comp
         join.pairs()
 
 
+def test_a_crowd_is_copied_into_no_more_tiles_as_shuffle_partitions_grow(spark):
+    crowd = spark.range(50_000).selectExpr("'crowd' AS region", "id AS set_id", "1 AS n_shingles")
+    regions = local_frame(spark, [("crowd",)], "region string")
+    no_cores = local_frame(spark, [], "region string, set_id bigint, hub bigint")
+    copies = voronoi._tiles(crowd, regions, no_cores, RegionLimits()).count()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        assert voronoi._tiles(crowd, regions, no_cores, RegionLimits()).count() == copies
+
+
+def test_under_half_of_its_shingles_rule_out_an_unrelated_text():
+    texts = pa.record_batch({"text": [" ".join(prose(seed, 404)) for seed in range(20)]})
+    parcels = islands._deal_shingles(5, 1, islands.screening_share(5, Fraction(4, 5)), [texts])
+    owners, private = islands._count_private_shingles(parcels)
+    assert len(owners) == 20 and 400 // 5 < private.min() and private.max() < 400 // 2
+
+
 @pytest.mark.parametrize("broadcast_rows", [10**6, 0])
 def test_one_row_of_each_group_stays_whatever_its_id(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(columns, "MAX_BROADCAST_ROWS", broadcast_rows)
