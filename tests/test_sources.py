@@ -19,7 +19,7 @@ from rollbook.plans.downloads import download_folder_records, new_downloads
 from rollbook.plans.imports import import_downloads, import_mail, import_sheets
 from rollbook.plans.mail import export_notices
 from rollbook.plans.progress import grouped_progress
-from rollbook.plans.workbook_imports import import_history, import_workbooks
+from rollbook.plans.workbook_imports import import_history, import_workbooks, scan_workbooks
 from rollbook.sources.csv_files import scan_csv_folder
 from rollbook.sources.sheets import CONFIG_HEADINGS, read_course_config, read_credential_sheet, read_routing_matrix
 from tests.programme import ADA, AWKWARD_TEXT, BO, CHECKIN_HEADINGS, DRIVE, FORM_HEADINGS, LONG_TEXT, link, mime, offer
@@ -147,6 +147,25 @@ def test_a_grown_workbook_adds_only_its_new_records_and_stored_ones_stay_as_they
     assert_same_rows(import_history(spark, str(tmp_path)).drop("tab_id"), [(first, 3, 47, 3), (second, 2, 34, 5)])
 
 
+def test_a_tab_saved_anew_is_parsed_only_if_its_bytes_or_its_files_differ(spark, tmp_path, monkeypatch):
+    first, second, parsed = datetime(2023, 1, 1), datetime(2023, 2, 1), []
+
+    def scan(tabs, folder):
+        parsed.append(sorted(tab for (tab,) in rows_of(tabs.select("tab_id"))))
+        return scan_workbooks(tabs, folder)
+
+    monkeypatch.setattr("rollbook.plans.workbook_imports.scan_workbooks", scan)
+    old = {"1.1_Same": "a", "2.2_Edited": "b", "3.3_Doubled": "c"}
+    for folder, answers in {"old": old, "new": {**old, "2.2_Edited": "B", "4.3_Doubled": "c"}}.items():
+        for name, answer in answers.items():
+            save(tmp_path / f"{folder}/book/{name}.csv", ["Why?", *FORM_HEADINGS], [answer, ADA])
+    before = rows_of(import_workbooks(spark, f"{tmp_path}/old", tmp_path, first, False).where("tab_id = 1"))
+    assert_same_rows(import_workbooks(spark, f"{tmp_path}/new", tmp_path, second, False).where("tab_id = 1"), before)
+    assert parsed == [[1, 2, 3], [2, 3, 3]]
+    history = import_history(spark, str(tmp_path)).select("tab_id", "loaded_at", "stored")
+    assert_same_rows(history, [(1, first, 1), (2, first, 1), (3, first, 1), (2, second, 2), (3, second, 2)])
+
+
 def test_each_import_of_downloads_is_the_next_listing(spark, tmp_path):
     (tmp_path / "mail").mkdir()
     import_mail(spark, f"{tmp_path}/mail", tmp_path)
