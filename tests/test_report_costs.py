@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from rollbook import Records
+from rollbook.operators.report import SUMMARY_COLUMNS
 from rollbook.plans.export_store import ExportStore
 from rollbook.plans.outputs import Outputs
+from rollbook.plans.wide_reports import WideReports
 from tests.programme import DEMO, MESSY
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of, stated
 
 
 def test_the_stores_revisions_are_merged_once_and_for_a_runs_own_courses(spark, handmade, tmp_path):
@@ -19,3 +23,11 @@ def test_the_stores_revisions_are_merged_once_and_for_a_runs_own_courses(spark,
     )
     assert "Join" not in final_plan(own) and 0 < own.count() < everyone.count()
     assert_same_rows(own, [row for row in rows_of(everyone) if row[0] == DEMO])
+
+
+def test_a_run_for_some_courses_leaves_the_answers_of_the_others_alone(spark, handmade, many_tasks):
+    records = Records.open(spark, handmade).prepared_for_reports()
+    guarded = F.when(F.col("course") == DEMO, F.col("answers")).otherwise(F.raise_error("another course's answers"))
+    records.submissions = records.submissions.withColumn("answers", guarded)
+    rows = WideReports.build(records, [DEMO]).rows.select(SUMMARY_COLUMNS)
+    assert_same_rows(rows, [row for row in rows_of(stated(handmade, "master_report")) if row[0] == DEMO])
