@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from rollbook import Records
 from rollbook.operators.report import SUMMARY_COLUMNS
+from rollbook.operators.routing import route_to_partners
+from rollbook.plans import partners
 from rollbook.plans.export_store import ExportStore
 from rollbook.plans.outputs import Outputs
 from rollbook.plans.wide_reports import WideReports
@@ -31,3 +33,17 @@ def test_a_run_for_some_courses_leaves_the_answers_of_the_others_alone(spark, ha
     records.submissions = records.submissions.withColumn("answers", guarded)
     rows = WideReports.build(records, [DEMO]).rows.select(SUMMARY_COLUMNS)
     assert_same_rows(rows, [row for row in rows_of(stated(handmade, "master_report")) if row[0] == DEMO])
+
+
+def test_only_the_rows_of_groups_with_a_partner_are_routed(spark, sample, monkeypatch):
+    unrouted = []
+
+    def route(rows, files):
+        groups = files.selectExpr("course", "roster_name AS group_name")
+        unrouted.append(rows.join(groups, groups.columns, "left_anti").count())
+        return route_to_partners(rows, files)
+
+    monkeypatch.setattr(partners, "SMALL_RUN_ROWS", 0)
+    monkeypatch.setattr(partners, "route_to_partners", route)
+    assert_same_rows(partners.partner_reports(spark, sample), stated(sample, "partner_reports"))
+    assert unrouted == [0]
