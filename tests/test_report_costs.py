@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook import Records
-from rollbook.operators.report import SUMMARY_COLUMNS
+from rollbook.operators.report import SUMMARY_COLUMNS, heavy_learners, of_possibly_heavy
 from rollbook.operators.routing import route_to_partners
 from rollbook.plans import partners
 from rollbook.plans.export_store import ExportStore
@@ -47,3 +48,12 @@ def test_only_the_rows_of_groups_with_a_partner_are_routed(spark, sample, monkey
     monkeypatch.setattr(partners, "route_to_partners", route)
     assert_same_rows(partners.partner_reports(spark, sample), stated(sample, "partner_reports"))
     assert unrouted == [0]
+
+
+@pytest.mark.parametrize("max_task_rows", [12, 100])
+def test_heavy_learners_are_all_found_among_a_part_of_the_submissions(spark, sample, max_task_rows):
+    records = Records.open(spark, sample)
+    narrowed = of_possibly_heavy(records.submissions, max_task_rows)
+    expected = rows_of(heavy_learners(records.submissions, records.rules, max_task_rows))
+    assert expected and narrowed.count() < records.submissions.count()
+    assert_same_rows(heavy_learners(narrowed, records.rules, max_task_rows), expected)
