@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import Records
-from rollbook.operators.report import SUMMARY_COLUMNS, heavy_learners, of_possibly_heavy
+from rollbook.operators.report import SUMMARY_COLUMNS, heavy_learners, is_even, of_possibly_heavy, report_rows
 from rollbook.operators.routing import route_to_partners
-from rollbook.plans import partners
+from rollbook.plans import partners, wide_reports
 from rollbook.plans.export_store import ExportStore
 from rollbook.plans.outputs import Outputs
 from rollbook.plans.wide_reports import WideReports
+from rollbook.storage import materialize
 from tests.programme import DEMO, MESSY
 from tests.support import assert_same_rows, final_plan, rows_of, stated
 
@@ -57,3 +58,20 @@ def test_heavy_learners_are_all_found_among_a_part_of_the_submissions(spark, sam
     expected = rows_of(heavy_learners(records.submissions, records.rules, max_task_rows))
     assert expected and narrowed.count() < records.submissions.count()
     assert_same_rows(heavy_learners(narrowed, records.rules, max_task_rows), expected)
+
+
+def test_an_even_report_meets_the_answers_without_shuffling_them_again(spark, handmade, many_tasks):
+    records = Records.open(spark, handmade).prepared_for_reports()
+    grouped = materialize(records.grouped_progress.join(records.listed_courses, "course"))
+    assert is_even(grouped, records.credentials) and not is_even(grouped, records.credentials, 7)
+    inputs = grouped, records.attendees, records.submissions, records.modules, records.credentials, records.rules
+    plain, even = (final_plan(report_rows(*inputs, even=even).select(SUMMARY_COLUMNS)) for even in (False, True))
+    assert even.count("Exchange hashpartitioning") == plain.count("Exchange hashpartitioning") - 1
+    with_heavy = report_rows(*inputs, heavy_learners(records.submissions, records.rules, 4), even=True)
+    assert_same_rows(with_heavy.select(SUMMARY_COLUMNS), stated(handmade, "master_report"))
+
+
+def test_a_large_run_gives_the_rows_of_a_small_one(spark, handmade, monkeypatch):
+    monkeypatch.setattr(wide_reports, "SMALL_RUN_ROWS", 0)
+    reports = WideReports.from_stored_exports(Records.open(spark, handmade))
+    assert_same_rows(reports.rows.select(SUMMARY_COLUMNS), stated(handmade, "master_report"))
