@@ -11,10 +11,10 @@ from rollbook.operators.routing import route_to_partners
 from rollbook.plans import partners, wide_reports
 from rollbook.plans.export_store import ExportStore
 from rollbook.plans.outputs import Outputs
-from rollbook.plans.wide_reports import WideReports
+from rollbook.plans.wide_reports import WideReports, read_report_cells
 from rollbook.storage import materialize
-from tests.programme import DEMO, MESSY
-from tests.support import assert_same_rows, final_plan, rows_of, stated
+from tests.programme import ADA, BO, DEMO, MESSY
+from tests.support import assert_same_rows, final_plan, rows_of, save, stated
 
 
 def test_the_stores_revisions_are_merged_once_and_for_a_runs_own_courses(spark, handmade, tmp_path):
@@ -75,3 +75,17 @@ def test_a_large_run_gives_the_rows_of_a_small_one(spark, handmade, monkeypatch)
     monkeypatch.setattr(wide_reports, "SMALL_RUN_ROWS", 0)
     reports = WideReports.from_stored_exports(Records.open(spark, handmade))
     assert_same_rows(reports.rows.select(SUMMARY_COLUMNS), stated(handmade, "master_report"))
+
+
+def test_only_the_records_of_repeated_members_are_shuffled_to_count_cells(spark, tmp_path, monkeypatch):
+    frame, headings, shuffled = type(spark.range(1)), ["Email", "Group", "Why?"], []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda rows, *by: shuffled.append(rows.count()) or repartition(rows, *by))
+    save(tmp_path / "course=Art/part-0.csv", headings, [ADA, "Lab", "a"], [ADA, "", "a"], [ADA, "Lab", "b"])
+    save(tmp_path / "course=Art/part-1.csv", headings, [ADA, "Lab", "a"], [BO, "Lab", "c"], [BO, "", ""])
+    for part in tmp_path.glob("*/*.csv"):
+        part.write_bytes(part.read_bytes().replace(b"\r\n", b"\n"))
+    cells = read_report_cells(spark, str(tmp_path), {"Art": headings}, {"Art": headings[:2]})
+    expected = [(ADA, "Lab", "a", 2), (ADA, "Lab", "b", 1), (ADA, "", "a", 1), (BO, "Lab", "c", 1)]
+    assert_same_rows(cells.drop("course", "column_name"), expected)
+    assert shuffled == [3]
