@@ -93,16 +93,24 @@ def reflection_themes(spark: SparkSession, source: Source, themes: int = 8, word
 
     topics = fit_topics(texts, themes, WORD_FEATURES)
     names = F.lit(_theme_names(topics.telling_features(words_per_theme), texts))
+    figures = {
+        **{f"led_{theme}": F.count_if(F.col("strongest") == theme) for theme in range(themes)},
+        **{f"weight_{theme}": F.sum(F.col("mix")[theme]) for theme in range(themes)},
+        "texts": F.count("*"),
+    }
     by_learner = (
         texts.select(*LEARNER, topics.mix_of("features").alias("mix"))
-        .selectExpr("*", "array_position(mix, array_max(mix)) - 1 AS strongest", "posexplode(mix) AS (theme, weight)")
-        .groupBy(*LEARNER, "theme")
-        .agg(F.expr("count(*) AS texts"), F.expr("count_if(theme = strongest) AS led"), F.expr("sum(weight) AS weight"))
+        .selectExpr("*", "array_position(mix, array_max(mix)) - 1 AS strongest")
+        .groupBy(LEARNER)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
+    # A row per theme comes last, as it would multiply every shuffle before it.
+    per_theme = (F.expr(f"({n} AS theme, led_{n} AS reflections, weight_{n} / texts AS share)") for n in range(themes))
     return (
         splittable_join(records.rosters, by_learner, LEARNER)
-        .groupBy("course", "group_name", "theme")
-        .agg(F.expr("sum(led) AS reflections"), F.expr("sum(weight) / sum(texts) AS share"))
+        .groupBy("course", "group_name")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .select("course", "group_name", F.inline(F.array(*per_theme)))
         .select(
             "course",
             "group_name",

@@ -23,6 +23,7 @@ PASSES = 12
 
 _STEPS_PER_TEXT = 10
 _WORDS_PER_STEP = 200_000
+_SIZE_CLASSES_PER_DOUBLING = 3
 _TINY = 1e-12
 
 # The task code below travels with the job, so executors don't need this package installed.
@@ -39,8 +40,8 @@ class Topics:
         """The shares of the topics in a text, which is given as a non-empty array of its words' features."""
 
         def mixes(texts: pa.Array) -> pa.Array:
-            rows = [row for mix, _, _ in _explain(texts, *self.shared.value) for row in mix.tolist()]
-            return pa.array(rows, pa.list_(pa.float64()))
+            rows = np.concatenate([mix for mix, _, _ in _explain(texts, *self.shared.value)])
+            return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.float64()))
 
         return F.arrow_udf(mixes, "array<double>")(features)
 
@@ -85,15 +86,34 @@ def _credit_words(shared: Broadcast, names: list[str], batches: Iterable[pa.Reco
 
 
 def _explain(texts: pa.Array, shares: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For some texts at a time: their mixes, their words' features, and each word's weight divided among the topics."""
+    """For some texts at a time: their mixes, their words' features, and each word's weight divided among the topics.
+
+    Texts of about one length form a dense block, padded by words without weight. A step is then two sums of products,
+    and the words' credits are spelled out only after the last.
+    """
     lengths = texts.value_lengths().to_numpy()
     for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(np.cumsum(lengths) // _WORDS_PER_STEP)) + 1):
         features, sizes = texts.take(rows).flatten().to_numpy(), lengths[rows]
-        # A text's words share its weight, so that one very long answer doesn't get a topic to itself.
-        likelihoods, own_weights = shares[features], (weights[features] / sizes.repeat(sizes))[:, None]
-        mix = np.ones((len(rows), shares.shape[1]))
-        for _ in range(_STEPS_PER_TEXT):
-            credits = likelihoods * mix.repeat(sizes, axis=0)
-            credits *= own_weights / credits.sum(axis=1, keepdims=True)
-            mix = np.add.reduceat(credits, np.cumsum(sizes) - sizes) + _TINY
-        yield mix / mix.sum(axis=1, keepdims=True), features, credits
+        starts, classes = np.cumsum(sizes) - sizes, np.ceil(np.log2(sizes) * _SIZE_CLASSES_PER_DOUBLING)
+        mix, words, credits = np.empty((len(rows), shares.shape[1])), [], []
+        for alike in (np.flatnonzero(classes == each) for each in np.unique(classes)):
+            places = np.arange(sizes[alike].max())[:, None]
+            block = features[starts[alike] + np.minimum(places, sizes[alike] - 1)]
+            # A text's words share its weight, so that one very long answer doesn't get a topic to itself.
+            own_weights = weights[block] / sizes[alike] * (places < sizes[alike])
+            mix[alike], credited = _settle(shares.take(block, axis=0), own_weights)
+            words.append(block.ravel())
+            credits.append(credited)
+        yield mix / mix.sum(axis=1, keepdims=True), np.concatenate(words), np.hstack(credits).T
+
+
+def _settle(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From likelihoods by place, text and topic: each text's mix, and for each topic its credit from every word."""
+    likelihoods = np.ascontiguousarray(likelihoods.transpose(2, 0, 1), np.float64)
+    mix = np.ones((len(likelihoods), weights.shape[1]))
+    for _ in range(_STEPS_PER_TEXT):
+        before, scales = mix, weights / np.einsum("kpt,kt->pt", likelihoods, mix)
+        mix = before * np.einsum("kpt,pt->kt", likelihoods, scales) + _TINY
+    likelihoods *= scales
+    likelihoods *= before[:, None]
+    return mix.T, likelihoods.reshape(len(mix), -1)
